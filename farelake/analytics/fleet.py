@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import instants
-from farelake.relational.ordered import Fold, Span, scan_groups
+from farelake.relational.ordered import Fold, Span, scan_positions
 from farelake.relational.skew import hot_key_test, salt
 from farelake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
 
@@ -91,7 +91,7 @@ def peak_concurrent_trips(silver: DataFrame) -> DataFrame:
     )
     level = Fold("sum", F.col("change"), Span.UP_TO_HERE)
     busy_days = (
-        scan_groups(changes, ["pickup_zone"], ["at"], level=level)
+        scan_positions(changes, ["pickup_zone"], ["at"], level=level)
         .groupBy("pickup_zone", instants.utc_date("at").alias("day"))
         .agg(
             F.max("level").alias("highest"),

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from farelake.functions.instants import MICROS_PER_SECOND, period_number
 from farelake.functions.numbers import is_finite
 from farelake.operators.incremental import first_loads
-from farelake.relational.joins import lookup
-from farelake.relational.ordered import Fold, Span, exact_percentiles, scan_groups
+from farelake.relational.joins import Lookup, byte_size, lookup
+from farelake.relational.ordered import Fold, Span, exact_percentiles, scan_rows
 from farelake.session import pin
 
 ROUTE = ("pickup_zone", "dropoff_zone")
@@ -17,15 +17,13 @@ def route_metrics(silver: DataFrame) -> DataFrame:
     """Trips, revenue and typical travel per route, ranked within each pickup zone."""
     sums = {"trip_count": F.lit(1), "revenue": F.col("fare_inr"), "distance": F.col("distance_km")}
     routes = exact_percentiles(silver, ROUTE, "duration_min", {"median_duration_min": 50}, sums)
-    carried = {name: Fold("max", F.col(name), Span.HERE) for name in (*sums, "median_duration_min")}
     # A hub has a route to every zone, so even its ranking is cut into slices.
-    ranked = scan_groups(
+    ranked = scan_rows(
         pin(routes.withColumn("busiest_first", -F.col("trip_count"))),
         ["pickup_zone"],
         ["busiest_first", "dropoff_zone"],
         route_rank=Fold("sum", F.lit(1), Span.UP_TO_HERE),
         departures=Fold("sum", F.col("trip_count"), Span.WHOLE_GROUP),
-        **carried,
     )
     return ranked.selectExpr(
         *ROUTE,
@@ -66,9 +64,7 @@ def resent_trips(silver: DataFrame, within_seconds: int = 60) -> DataFrame:
     """
     trip = ["driver_id", *ROUTE, "distance_km", "fare_inr"]
     events = pin(
-        first_loads(silver)
-        .filter("driver_id IS NOT NULL")
-        .select(
+        _events_with_twins(silver, trip).select(
             *trip,
             "event_id",
             "event_date",
@@ -96,3 +92,13 @@ def resent_trips(silver: DataFrame, within_seconds: int = 60) -> DataFrame:
         .filter("event_id != original_event_id")
         .select("event_id", "original_event_id", "group_size", "event_date", "fare_inr")
     )
+
+
+def _events_with_twins(silver: DataFrame, trip: list[str]) -> DataFrame:
+    """The events with a `driver_id` whose trip hashes like that of another row: few, as a rule."""
+    fingerprint = F.when(F.isnotnull("driver_id"), F.xxhash64(*trip))
+    rows = silver.withColumn("fingerprint", fingerprint)
+    shared = rows.dropna(subset="fingerprint").groupBy("fingerprint").count().filter("count > 1")
+    shared = pin(shared.drop("count"))
+    events = Lookup(first_loads(rows), ["fingerprint"], byte_size(shared), like=rows)
+    return events.join(shared, "left_semi")

@@ -76,20 +76,20 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """Every top-level key and JSON type that producers send, and the batches that held it."""
     # Read as text, "1" and 1 look alike, so every string is marked before the line is parsed.
     marked = F.regexp_replace("raw_line", _JSON_STRING, f'"{_STRING_MARK}$1')
-    pairs = F.map_entries(json_object(marked, MapType(STRING, STRING)))
-    # Most lines of a batch have the same shape. Counting shapes first leaves few to take apart.
-    shapes = (
+    objects = (
         quality.batch_lineage(lines)
-        .groupBy("source_batch_id", F.transform(pairs, _describe_pair).alias("shape"))
-        .count()
+        .withColumn("object", F.explode(F.array(json_object(marked, MapType(STRING, STRING)))))
+        .withColumn("keys", F.map_keys("object"))
+        .withColumn("has_repeats", F.expr("size(array_distinct(keys)) < size(keys)"))
     )
-    later_fields = "slice(shape.field, position + 2, size(shape))"
+    given_again = "has_repeats AND array_contains(slice(keys, pos + 2, size(keys)), key)"
+    field = F.substr("key", F.lit(len(_STRING_MARK) + 1))
     return (
-        shapes.select("*", F.posexplode("shape").alias("position", "pair"))
-        .filter(f"NOT array_contains({later_fields}, pair.field)")
-        .groupBy("pair.field", "pair.json_type")
+        objects.select("source_batch_id", "keys", "has_repeats", F.posexplode("object"))
+        .filter(f"NOT ({given_again})")
+        .groupBy(field.alias("field"), _json_type(F.col("value")).alias("json_type"))
         .agg(
-            F.sum("count").alias("records"),
+            F.count("*").alias("records"),
             F.count_distinct("source_batch_id").alias("batches"),
             F.min("source_batch_id").alias("first_batch"),
             F.max("source_batch_id").alias("last_batch"),
@@ -99,12 +99,11 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def _describe_pair(pair: Column) -> Column:
-    json_type = F.when(pair["value"].isNull(), "null")
+def _json_type(marked_value: Column) -> Column:
+    json_type = F.when(marked_value.isNull(), "null")
     for first_character, name in _JSON_TYPES.items():
-        json_type = json_type.when(pair["value"].startswith(first_character), name)
-    field = F.substr(pair["key"], F.lit(len(_STRING_MARK) + 1))
-    return F.struct(field.alias("field"), json_type.otherwise("number").alias("json_type"))
+        json_type = json_type.when(marked_value.startswith(first_character), name)
+    return json_type.otherwise("number")
 
 
 def batch_profile(lines: DataFrame) -> DataFrame:

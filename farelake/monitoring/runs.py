@@ -10,7 +10,7 @@ from farelake.operators.attempts import STALE_MINUTES, is_stale, latest_attempts
 from farelake.operators.audit import audit_error, is_successful, latest_audits
 from farelake.operators.manifest import claims_batch, eligible_batches
 from farelake.relational.intervals import count_overlaps
-from farelake.relational.ordered import Fold, Span, exact_percentiles, scan_groups
+from farelake.relational.ordered import Fold, Span, exact_percentiles, scan_positions, scan_rows
 from farelake.schemas import FAILED, RUNNING, SUCCESS
 from farelake.session import pin
 
@@ -77,7 +77,7 @@ def _attempt_spans(attempts: DataFrame) -> DataFrame:
     )
     # Every start leaves a mark just before itself, which ends the open attempts begun by then.
     marks = spans.selectExpr("batch_id", "first - 1 AS first", "true AS is_mark")
-    timeline = scan_groups(
+    timeline = scan_positions(
         spans.filter("last IS NULL").unionByName(marks, allowMissingColumns=True),
         ["batch_id"],
         ["first", "is_mark", "attempt_id"],
@@ -109,16 +109,15 @@ def failure_streaks(attempts: DataFrame) -> DataFrame:
     failed = F.col("status") == FAILED
     attempt = F.struct("started_at", "attempt_id", "finished_at")
     # Failures with the same number of other attempts before them form one streak.
-    timeline = scan_groups(
+    timeline = scan_rows(
         attempts,
         ["batch_id"],
         ["started_at", "attempt_id"],
-        failed=Fold("max", failed, Span.HERE),
         streak=Fold("sum", (~failed).cast("int"), Span.UP_TO_HERE),
         next_success=Fold("min", F.when(F.col("status") == SUCCESS, attempt), Span.FROM_HERE),
     )
     streaks = (
-        timeline.filter("failed")
+        timeline.filter(failed)
         .groupBy("batch_id", "streak")
         .agg(
             F.min(F.struct("started_at", "attempt_id")).alias("opener"),

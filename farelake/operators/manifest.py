@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions.batch_names import batch_id_of, path_error
 from farelake.operators.attempts import latest_attempts
 from farelake.operators.audit import is_successful, latest_audits
-from farelake.relational.ordered import Fold, Span, scan_groups
+from farelake.relational.ordered import Fold, Span, scan_rows
 from farelake.schemas import RUNNING, SUCCESS
 from farelake.session import pin
 
@@ -62,4 +62,4 @@ def next_batch(pending: DataFrame) -> DataFrame:
 def with_queue_position(pending: DataFrame) -> DataFrame:
     """Number the pending batches from 1 in the order automatic runs take them: newest first."""
     as_new_or_newer = Fold("sum", F.lit(1), Span.FROM_HERE)
-    return scan_groups(pin(pending), [], ["batch_id", "path"], queue_position=as_new_or_newer)
+    return scan_rows(pin(pending), [], ["batch_id"], queue_position=as_new_or_newer)

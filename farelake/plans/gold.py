@@ -26,18 +26,16 @@ def silver_to_gold(lake: Lake) -> dict[str, int]:
     lake.silver.recover()
     silver = lake.silver.read()
     lake.gold.overwrite(daily_zone_metrics(silver))
-    gold = lake.gold.read()
-    publish_gold(lake, gold)
-    sizes = dict(layer_counts(silver, gold).collect())
+    publish_gold(lake)
+    sizes = dict(layer_counts(silver, lake.gold.read()).collect())
     log.info("Published %(gold)d Gold rows built from %(silver)d Silver rows", sizes)
     return sizes
 
 
-def publish_gold(lake: Lake, gold: DataFrame) -> None:
-    """Make `gold` the whole content of the published table."""
+def publish_gold(lake: Lake) -> None:
+    """Make the stored Gold the whole content of the published table."""
     lake.published.recover()
-    earlier_dates = pin(lake.published.read().select("event_date").distinct())
-    lake.published.replace_partitions(gold, earlier_dates)
+    lake.published.mirror(lake.gold)
     lake.register_published()
 
 
@@ -91,17 +89,17 @@ def upsert_gold_groups(lake: Lake, since: datetime) -> None:
     lake.register_published()
 
 
-def repair_published(lake: Lake) -> DataFrame:
-    """Change exactly the published groups that are wrong, verify, and return the changes."""
+def repair_published(lake: Lake) -> tuple[DataFrame, Reconciliation]:
+    """Change exactly the published groups that are wrong. Returns the changes and a new verdict.
+
+    The verdict can still fail, because no published value agrees with a Silver group that is NaN
+    or infinite.
+    """
     lake.silver.recover()
     lake.published.recover()
-    expected = daily_zone_metrics(lake.silver.read())
-    aligned = reconciliation.align_metrics(expected, lake.published.read())
+    silver = lake.silver.read()
+    aligned = reconciliation.align_metrics(daily_zone_metrics(silver), lake.published.read())
     changes = pin(reconciliation.repair_actions(aligned))
     lake.published.merge(changes.select(*GOLD_KEYS), changes.filter("action != 'delete'"))
     lake.register_published()
-    result = reconcile(lake.silver.read(), lake.published.read())
-    # Over an empty Silver an empty table is the right repair, although it is nothing to publish.
-    if result.verdict.mismatches:
-        result.require_passed()
-    return changes
+    return changes, reconcile(silver, lake.published.read())

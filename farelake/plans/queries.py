@@ -14,7 +14,7 @@ from farelake.operators.incremental import first_loads
 from farelake.operators.metrics import gold_totals
 from farelake.plans import gold, ingest, ledger, maintenance, runs
 from farelake.schemas import AUDIT_COUNTS, QUARANTINE
-from farelake.sources.sandbox import STORED_TABLES, Sandbox, restore
+from farelake.sources.sandbox import HISTORY, Sandbox, restore
 from farelake.sources.snapshot import (
     BRONZE_PREFIX,
     PUBLISHED_AT,
@@ -61,11 +61,9 @@ def silver_to_gold(spark: SparkSession, snapshot: str) -> DataFrame:
 def first_load_to_gold(spark: SparkSession, snapshot: str) -> DataFrame:
     """The published table of a lake that is built from Bronze alone."""
     sandbox = restore(spark, snapshot, "bronze_lines")
-    lake = sandbox.lake
-    ingest.bronze_to_silver(lake, sandbox.store, TAKEN_AT)
-    gold.silver_to_gold(lake)
-    gold.reconcile(lake.silver.read(), lake.published.read())
-    return lake.published.read()
+    with suppress(CheckFailed):
+        runs.load_to_gold(sandbox.lake, sandbox.store, TAKEN_AT)
+    return sandbox.lake.published.read()
 
 
 def reconcile_gold(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -82,7 +80,9 @@ def upsert_gold_groups(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def repair_published_gold(spark: SparkSession, snapshot: str) -> DataFrame:
     """The inserts, replacements and deletes with which the published table is put right."""
-    return gold.repair_published(restore(spark, snapshot, "silver_trips", "published_metrics").lake)
+    lake = restore(spark, snapshot, "silver_trips", "published_metrics").lake
+    changes, _ = gold.repair_published(lake)
+    return changes
 
 
 def compact_silver(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -116,15 +116,15 @@ def finalize_attempts(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def process_named_batch(spark: SparkSession, snapshot: str, path: str = BULK_REPLAY) -> DataFrame:
     """The published table after the batch at `path` has been taken through to Gold."""
-    sandbox = restore(spark, snapshot, *STORED_TABLES)
+    sandbox = restore(spark, snapshot, *HISTORY)
     _rehearse(sandbox, runs.named_batch_run(sandbox.lake, f"{sandbox.store}/{path}", _clock))
     return sandbox.lake.published.read()
 
 
 def process_next_batch(spark: SparkSession, snapshot: str) -> DataFrame:
     """What the lake records of one automatic run; no row if nothing is pending."""
-    sandbox = restore(spark, snapshot, *STORED_TABLES)
-    lake, listing = sandbox.lake, sandbox.locate(read_table(spark, snapshot, "bronze_listing"))
+    sandbox = restore(spark, snapshot, *HISTORY)
+    lake, listing = sandbox.lake, sandbox.located("bronze_listing")
     run = _rehearse(sandbox, runs.next_batch_run(lake, listing, _clock))
     attempt = lake.attempts.read().join(run.attempts, "attempt_id", "left_semi")
     audited = latest_audits(lake.audit.read().filter(F.col("processed_at") == instant(TAKEN_AT)))
@@ -140,8 +140,8 @@ def process_next_batch(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def drain_pending_batches(spark: SparkSession, snapshot: str) -> DataFrame:
     """What each pending batch held and added when all are taken through to Gold, newest first."""
-    sandbox = restore(spark, snapshot, *STORED_TABLES)
-    listing = sandbox.locate(read_table(spark, snapshot, "bronze_listing"))
+    sandbox = restore(spark, snapshot, *HISTORY)
+    listing = sandbox.located("bronze_listing")
     run = _rehearse(sandbox, runs.backlog_run(sandbox.lake, listing, _clock))
     return run.ingested.selectExpr(
         "batch_id", "status AS audit_status", *AUDIT_COUNTS, "new_records", "new_revenue"
@@ -150,7 +150,7 @@ def drain_pending_batches(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def _rehearse(sandbox: Sandbox, run: runs.Run) -> runs.Run:
     """Execute a run in a sandbox. A failed check is a result here: the ledger shows it."""
-    sandbox.restore_empty_files(run.attempts)
+    sandbox.restore_batches(run.attempts)
     with suppress(CheckFailed):
         run.execute()
     return run
@@ -158,8 +158,7 @@ def _rehearse(sandbox: Sandbox, run: runs.Run) -> runs.Run:
 
 def _with_opened_attempts(spark: SparkSession, snapshot: str) -> Sandbox:
     sandbox = restore(spark, snapshot, "batch_attempts")
-    starts = sandbox.locate(read_table(spark, snapshot, "attempt_starts"))
-    ledger.open_attempts(sandbox.lake, starts)
+    ledger.open_attempts(sandbox.lake, sandbox.located("attempt_starts"))
     return sandbox
 
 

@@ -58,10 +58,7 @@ class Run:
     def _run_stages(self) -> None:
         lake = self.lake
         self.ingested = ingest.ingest_batches(lake, self.attempts, self._clock(), newest_first=True)
-        lake.register_silver()
-        lake.register_audit()
-        gold.silver_to_gold(lake)
-        gold.verify_published(lake)
+        _publish_and_verify(lake)
         if fault := check_audits(self.attempts, lake.audit.read()).filter("NOT passed").first():
             raise CheckFailed(f"The audit of {fault.batch_id} is unsound: {fault.error}")
         totals = check_gold(lake.published.read()).first()
@@ -115,3 +112,16 @@ def backlog_run(lake: Lake, listing: DataFrame | None = None, clock: Clock = utc
     It leaves the same Silver as repeating `next_batch_run` would, but rebuilds Gold only once.
     """
     return Run(lake, waiting_batches(lake, listing), clock)
+
+
+def load_to_gold(lake: Lake, path: str, now: datetime) -> None:
+    """Build or rebuild a lake from all batches at `path`, oldest first, without attempts."""
+    ingest.bronze_to_silver(lake, path, now)
+    _publish_and_verify(lake)
+
+
+def _publish_and_verify(lake: Lake) -> None:
+    lake.register_silver()
+    lake.register_audit()
+    gold.silver_to_gold(lake)
+    gold.verify_published(lake)

@@ -5,6 +5,11 @@ and survives a lost executor, and runs until its result is proven rather than fo
 steps.
 """
 
+import math
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,42 +25,65 @@ def node_weights(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.sum("out").alias("outflow"), F.sum("in").alias("inflow"))
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """`node_weights` with each node's weighted PageRank `score`, within a relative `tolerance`.
 
-    At the fixed point every node gets the same amount from random jumps. If what the scores imply
-    for that amount varies between nodes by less than the tolerance, so does every score's error.
+    Jumps are uniform, so the scores are proportional to the solution of x = 1 + damping * P'x. If
+    one more step would change no node by more than e, every node is within the share e of it.
     `edges` is read twice.
     """
     nodes = pin(node_weights(edges))
     count, total_weight = nodes.agg(F.count("*"), F.sum("inflow")).first()
     if count == 0:
         return nodes.withColumn("score", F.lit(0.0))
-    size = byte_size(nodes)
+    steps = [f"x{step}" for step in range(_RANK_STEPS_PER_CHECK + 1)]
+    size = byte_size(nodes.selectExpr("node", *[f"0D AS {step}" for step in steps]))
 
     shares = Lookup(edges, ["node"], size).join(nodes)
-    # A loop without weight keeps every node in the result, and hands on its previous score.
+    # A loop without a share keeps every node in the result, and hands on its earlier values.
     moves = shares.selectExpr("node", "target", f"{damping}D * weight / outflow AS share").union(
         nodes.selectExpr("node", "node AS target", "CAST(NULL AS DOUBLE) AS share")
     )
     along_moves = Lookup(pin(moves), ["node"], size)
-    gather = [F.expr("coalesce(sum(share * score), 0) AS received")]
-    gather.append(F.expr("sum(IF(share IS NULL, score, 0)) AS previous"))
-
-    jump = (1 - damping) / count
-    state = nodes.select("node", (F.col("inflow") * (damping / total_weight)).alias("received"))
-    while True:
-        for _ in range(_RANK_STEPS_PER_CHECK):
-            scores = state.select("node", (F.col("received") + jump).alias("score"))
-            state = along_moves.join(scores).groupBy(F.col("target").alias("node")).agg(*gather)
-        state = pin(state)
-        implied = F.expr("previous - received")
-        least, jump, most, mass = state.agg(
-            F.min(implied), F.avg(implied), F.max(implied), F.sum("previous")
-        ).first()
-        if most <= least * (1 + tolerance):
-            score = (F.col("received") + jump) / mass
-            return nodes.join(state.select("node", score.alias("score")), "node")
+
+    first_guess = F.col("inflow") * (count * damping / (1 - damping) / total_weight) + 1
+    estimate, change = nodes.select("node", first_guess.alias("x0")), math.inf
+    while change > tolerance / 2:
+        state = estimate
+        for done in range(1, len(steps)):
+            earlier = [f"sum(IF(share IS NULL, {step}, 0)) AS {step}" for step in steps[:done]]
+            newest = f"1 + coalesce(sum(share * {steps[done - 1]}), 0) AS {steps[done]}"
+            arrivals = along_moves.join(state).groupBy(F.col("target").alias("node"))
+            state = arrivals.agg(*map(F.expr, [*earlier, newest]))
+        estimate, change, mass = _extrapolate(pin(state), steps)
+    return nodes.join(estimate.select("node", (F.col("x0") / mass).alias("score")), "node")
+
+
+def _extrapolate(state: DataFrame, steps: Sequence[str]) -> tuple[DataFrame, float, float]:
+    """The best estimate `x0` from successive steps, its greatest remaining change, and its sum.
+
+    Reduced rank extrapolation blends the steps so that their changes nearly cancel, which saves
+    about two steps in three. The plain last step is kept whenever it leaves less change in total,
+    so the iteration always converges.
+    """
+    changes = [f"({after} - {before})" for before, after in pairwise(steps)]
+    products = state.selectExpr(*[f"sum({a} * {b})" for a in changes for b in changes]).first()
+    gram = np.reshape(products, (len(changes), len(changes)))
+    plain = np.eye(len(changes))[-1]
+    # Directions in which the weights can leave the last step while their sum stays 1.
+    away = np.eye(len(changes))[:-1] - plain
+    blended = plain - np.linalg.lstsq(away @ gram @ away.T, away @ gram @ plain)[0] @ away
+
+    def mix(weights: np.ndarray, columns: Sequence[str]) -> str:
+        return " + ".join(f"{w!r}D * {c}" for w, c in zip(weights.tolist(), columns, strict=True))
+
+    def summary(weights: np.ndarray) -> str:
+        change = f"abs({mix(weights, changes)})"
+        return f"array(sum({change}), max({change}), sum({mix(weights, steps[1:])}))"
+
+    of_plain, of_blended = state.selectExpr(summary(plain), summary(blended)).first()
+    weights, (_, change, mass) = (blended, of_blended) if of_blended < of_plain else (plain, of_plain)
+    return state.selectExpr("node", f"{mix(weights, steps[1:])} AS x0"), change, mass
 
 
 def link_components(links: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.relational.ordered import Fold, Span, scan_groups
+from farelake.relational.ordered import Fold, Span, scan_positions
 
 
 def count_overlaps(
@@ -22,7 +22,7 @@ def count_overlaps(
     )
     marks = others.selectExpr(*keys, "stack(2, first, 1, 0, last, 0, 1) AS (at, begins, ends)")
     # Marks have no span ID and nulls sort first, so a probe sees the marks at its own point.
-    timeline = scan_groups(
+    timeline = scan_positions(
         probes.unionByName(marks, allowMissingColumns=True),
         keys,
         ["at", span_id, "at_end"],

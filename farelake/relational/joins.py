@@ -50,12 +50,15 @@ class Lookup:
     A table of `table_bytes` within the limit is broadcast, and `rows` are not shuffled. Otherwise
     the rows of each hot key are dealt over many tasks, and each of those gets a copy of the key's
     table row. The choice is made once, so that a loop can join many tables of the same size.
+    Finding the hot keys reads `rows`, or `like` if something cheaper has the same hot keys.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], table_bytes: int):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], table_bytes: int, like: DataFrame | None = None
+    ):
         self._rows, self._keys = rows, list(keys)
         self._broadcast = table_bytes <= broadcast_limit(rows.sparkSession)
-        self._is_hot = None if self._broadcast else hot_key_test(rows, keys)
+        self._is_hot = None if self._broadcast else hot_key_test(like or rows, keys)
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left semi or left anti join in which null keys match each other."""

@@ -4,6 +4,9 @@ A window puts each group in one task, which fails when one group holds a third o
 fixed-size sample finds the large groups and cuts them, in order, into slices of similar size. Each
 slice gets its own window, and a table with one row per slice carries the totals across the cuts.
 The sample only decides the balance: any cuts give the same result.
+
+The input is read for the sample, for the result and, if a group is large, for the carried totals.
+Pin it if it is costly to compute.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,17 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from farelake.relational.joins import join_null_safe
-from farelake.relational.skew import shuffle_partitions
+from farelake.relational.skew import shuffle_partitions, urn_sample
 
 _SLICE = "_slice"
 _SLICES_PER_PARTITION = 4
-_MOST_SLICES = 4096
-_SAMPLES_PER_SLICE = 16
+_FEWEST_SLICES, _MOST_SLICES = 128, 8192
+_SAMPLES_PER_SLICE = 8
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 class Span(Enum):
-    """Which rows of its group a fold covers, seen from one position."""
+    """Which rows of its group a fold covers, seen from one position in the order."""
 
     HERE = auto()
     UP_TO_HERE = auto()
@@ -43,14 +46,12 @@ class Fold:
     value: Column
     span: Span
 
-    def aggregate(self, values: Column | str) -> Column:
+    def aggregate(self, name: str) -> Column:
         """Fold a column. Folding partial results gives the same as folding their rows."""
-        return F.call_function(self.function, values)
+        return F.call_function(self.function, name)
 
     def over(self, name: str, keys: Sequence[str], order: Sequence[str], last_row: int) -> Column:
         """Fold a column over the span. A running span ends `last_row` rows from the current."""
-        if self.span is Span.HERE:
-            return F.col(name)
         direction = F.desc if self.span is Span.FROM_HERE else F.asc
         window = Window.partitionBy(*keys).orderBy(*map(direction, order))
         end = Window.unboundedFollowing if self.span is Span.WHOLE_GROUP else last_row
@@ -65,76 +66,92 @@ class Fold:
         return F.least(local, carried) if self.function == "min" else F.greatest(local, carried)
 
 
-def scan_groups(
+def scan_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold
 ) -> DataFrame:
-    """One row per distinct `keys` and `order` (a position), with a column for each fold.
+    """Add a column for each fold to rows that are unique in `keys` and `order`.
 
-    Rows at the same position are combined before the shuffle, so copies cost nothing. Without
-    keys the whole table is one group. `rows` is read up to three times: pin it if it is costly.
+    Without keys the whole table is one group.
     """
+    return _scan(rows, keys, order, folds, combine_ties=False)
+
+
+def scan_positions(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold
+) -> DataFrame:
+    """One row per distinct `keys` and `order`, with a column for each fold.
+
+    Rows at the same position are combined before they are shuffled, so any number may tie.
+    """
+    return _scan(rows, keys, order, folds, combine_ties=True)
+
+
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    folds: Mapping[str, Fold],
+    combine_ties: bool,
+) -> DataFrame:
     is_large, slice_number = _slicing(rows, keys, order)
-    sliced = rows.withColumn(_SLICE, slice_number)
+    sliced = rows.withColumns({_SLICE: slice_number} | {n: fold.value for n, fold in folds.items()})
     slice_keys = [*keys, _SLICE]
-    partials = {name: fold.aggregate(fold.value).alias(name) for name, fold in folds.items()}
-    within_slices = (
-        sliced.groupBy(*slice_keys, *order)
-        .agg(*partials.values())
-        .withColumns({name: fold.over(name, slice_keys, order, 0) for name, fold in folds.items()})
+    spanning = {name: fold for name, fold in folds.items() if fold.span is not Span.HERE}
+
+    positions = _folded(sliced, [*slice_keys, *order], folds) if combine_ties else sliced
+    within_slices = positions.withColumns(
+        {name: fold.over(name, slice_keys, order, 0) for name, fold in spanning.items()}
     )
     if is_large is None:
         return within_slices.drop(_SLICE)
 
-    crossing = {name: fold for name, fold in folds.items() if fold.span is not Span.HERE}
-    carried = {name: f"_carried_{name}" for name in crossing}
+    carried = {name: f"_carried_{name}" for name in spanning}
     # One row per slice of a large group, so about `_MOST_SLICES` rows at most.
-    across_slices = (
-        sliced.filter(is_large)
-        .groupBy(*slice_keys)
-        .agg(*[partials[name] for name in crossing])
-        .withColumns({carried[n]: fold.over(n, keys, [_SLICE], -1) for n, fold in crossing.items()})
-        .drop(*crossing)
+    across_slices = _folded(sliced.filter(is_large), slice_keys, spanning).select(
+        *slice_keys,
+        *[fold.over(name, keys, [_SLICE], -1).alias(carried[name]) for name, fold in spanning.items()],
     )
-    completed = {n: fold.carry_in(F.col(n), F.col(carried[n])) for n, fold in crossing.items()}
     return (
         join_null_safe(within_slices, F.broadcast(across_slices), slice_keys, "left")
-        .withColumns(completed)
-        .select(*keys, *order, *folds)
+        .withColumns({n: fold.carry_in(F.col(n), F.col(carried[n])) for n, fold in spanning.items()})
+        .drop(_SLICE, *carried.values())
     )
 
 
+def _folded(rows: DataFrame, by: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    return rows.groupBy(*by).agg(*[fold.aggregate(name).alias(name) for name, fold in folds.items()])
+
+
 def _slicing(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[Column | None, Column]:
-    """A test for the rows of large groups (None if there are none), and each row's slice."""
-    slices = min(shuffle_partitions(rows) * _SLICES_PER_PARTITION, _MOST_SLICES)
-    sample_size = slices * _SAMPLES_PER_SLICE
-    group = F.xxhash64(*keys) if keys else F.lit(0)
-    position = F.struct(group.alias("_group"), *order)
-
-    # Every position draws a lot; the least lot in each of `sample_size` urns is kept.
-    lot = F.xxhash64(*keys, *order)
-    sample = rows.groupBy(F.pmod(lot, F.lit(sample_size))).agg(F.min_by(position, lot).alias("at"))
-    drawn = (
-        sample.orderBy("at")
-        .limit(sample_size)
-        .select("at._group", F.to_json("at", _JSON_OPTIONS))
-        .collect()
+    """A test for the rows of large groups (None if there are none), and each row's slice.
+
+    A group is large if it would fill half a shuffle partition alone.
+    """
+    partitions = shuffle_partitions(rows)
+    slices = min(max(partitions * _SLICES_PER_PARTITION, _FEWEST_SLICES), _MOST_SLICES)
+    group = (F.xxhash64(*keys) if keys else F.lit(0)).alias("_group")
+    sample = urn_sample(
+        rows.select(group, *order), F.xxhash64("_group", *order), slices * _SAMPLES_PER_SLICE
     )
+    as_json = F.to_json(F.struct(*sample.columns), _JSON_OPTIONS)
+    drawn = sample.select("_group", as_json).collect()
 
+    fewest_hits = max(2 * _SAMPLES_PER_SLICE, len(drawn) / (2 * partitions))
     large_groups, cuts = [], []
     for group_hash, members in groupby(drawn, key=lambda member: member[0]):
-        positions = [text for _, text in members]
-        if len(positions) >= 2 * _SAMPLES_PER_SLICE:
+        positions = [position for _, position in members]
+        if len(positions) >= fewest_hits:
             large_groups.append(group_hash)
             cuts.extend(positions[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE])
     if not cuts:
         return None, F.lit(0)
 
-    cut_type = ArrayType(sample.schema["at"].dataType)
-    cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _JSON_OPTIONS)
+    cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sample.schema), _JSON_OPTIONS)
     is_large = group.isin(large_groups)
-    return is_large, F.when(is_large, _bisect(cut_array, len(cuts), position)).otherwise(0)
+    cuts_passed = _bisect(cut_array, len(cuts), F.struct(group, *order))
+    return is_large, F.when(is_large, cuts_passed).otherwise(0)
 
 
 def _bisect(ascending: Column, length: int, value: Column) -> Column:
@@ -161,7 +178,7 @@ def exact_percentiles(
     """
     sums = sums or {}
     counted = F.col(column).isNotNull().cast("long")
-    ranked = scan_groups(
+    ranked = scan_positions(
         rows,
         keys,
         [column],

@@ -1,5 +1,6 @@
 """Finding hot keys, and dealing their rows over many tasks."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,8 @@ from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
 SALTS = 1024
 
-_SAMPLE_SIZE = 16_384
+_SAMPLES_PER_PARTITION = 32
+_MOST_SAMPLES = 65_536
 _FEWEST_HITS = 16
 
 
@@ -17,19 +19,28 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def urn_sample(rows: DataFrame, lot: Column, size: int) -> DataFrame:
+    """At most `size` rows, sorted, drawn in one pass without knowing how many there are.
+
+    Each row's hashed `lot` puts it in one of `size` urns, and the least lot in each urn is kept.
+    """
+    kept = [F.min_by(name, "_lot").alias(name) for name in rows.columns]
+    urns = rows.withColumn("_lot", lot).groupBy(F.pmod("_lot", F.lit(size)))
+    return urns.agg(*kept).select(*rows.columns).orderBy(*rows.columns).limit(size)
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate for the keys that would fill half a shuffle partition alone; None without any.
 
-    A fixed-size sample decides, so at most `_SAMPLE_SIZE / _FEWEST_HITS` hashes are collected. It
-    only affects how work is spread, never a result.
+    A sample of key hashes decides. It affects how work is spread, never a result.
     """
     key_hash = F.xxhash64(*keys)
-    # Every row draws a lot; the least lot in each of `_SAMPLE_SIZE` urns is kept.
-    lots = rows.select(key_hash.alias("hash"), F.expr("xxhash64(monotonically_increasing_id()) lot"))
-    sample = lots.groupBy(F.pmod("lot", F.lit(_SAMPLE_SIZE))).agg(F.expr("min_by(hash, lot) hash"))
-    hits = max(_FEWEST_HITS, _SAMPLE_SIZE // (2 * shuffle_partitions(rows)))
-    hot = sample.groupBy("hash").count().filter(F.col("count") >= hits).collect()
-    return key_hash.isin([row.hash for row in hot]) if hot else None
+    lot = F.xxhash64(F.monotonically_increasing_id())
+    size = min(shuffle_partitions(rows) * _SAMPLES_PER_PARTITION, _MOST_SAMPLES)
+    sample = urn_sample(rows.select(key_hash.alias("hash")), lot, size)
+    hits = Counter(row.hash for row in sample.collect())
+    hot = [found for found, count in hits.items() if count >= _FEWEST_HITS]
+    return key_hash.isin(hot) if hot else None
 
 
 def salt(rows: DataFrame, is_hot: Column) -> Column:

@@ -23,9 +23,9 @@ def read_bronze(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def list_landed_batches(spark: SparkSession, snapshot: str) -> DataFrame:
     """The path and size of every waiting batch, as found on storage."""
-    store = restore(spark, snapshot, "bronze_lines").store
-    return bronze.batch_manifest(spark, store).select(
-        F.substr("path", F.lit(len(store) + 2)).alias("path"),
+    sandbox = restore(spark, snapshot, "bronze_lines")
+    return bronze.batch_manifest(spark, sandbox.store).select(
+        sandbox.relative("path").alias("path"),
         F.col("batch_id").alias("source_batch_id"),
         "size_bytes",
     )

@@ -4,9 +4,10 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.relational.joins import lookup
 from farelake.session import scratch_path
 from farelake.sources.bronze import land_lines
 from farelake.sources.lake import Lake
@@ -14,33 +15,36 @@ from farelake.sources.snapshot import BRONZE_PREFIX, read_table
 from farelake.sources.store import Store
 from farelake.sources.tables import file_settings
 
-# The snapshot tables that describe what a lake stores.
-STORED_TABLES = (
-    "bronze_lines",
-    "silver_trips",
-    "quarantine_trips",
-    "published_metrics",
-    "batch_audit",
-    "batch_attempts",
-)
+# The snapshot tables that hold what earlier runs left behind.
+HISTORY = ("silver_trips", "quarantine_trips", "published_metrics", "batch_audit", "batch_attempts")
 
 
 @dataclass(frozen=True)
 class Sandbox:
-    """A `lake` in the shared folder, and the `store` under which the snapshot's paths lie."""
+    """A `lake` in the shared folder, and the `store` under which the `snapshot`'s paths lie."""
 
     lake: Lake
     store: str
+    snapshot: str
 
-    def locate(self, rows: DataFrame) -> DataFrame:
-        """Point the relative `path` of snapshot rows at this sandbox."""
+    def located(self, table: str) -> DataFrame:
+        """A snapshot table with its relative `path` pointed at this sandbox."""
+        rows = read_table(self.lake.spark, self.snapshot, table)
         return rows.withColumn("path", F.concat(F.lit(f"{self.store}/"), "path"))
 
-    def restore_empty_files(self, batches: DataFrame) -> None:
-        """Create those of the located `batches` for which the snapshot holds no line."""
+    def relative(self, path: str) -> Column:
+        """A column of located paths as the snapshot names them."""
+        return F.substr(path, F.lit(len(f"{self.store}/") + 1))
+
+    def restore_batches(self, batches: DataFrame) -> None:
+        """Restore the Bronze files that a run will read. One without lines is an empty file."""
+        lines = read_table(self.lake.spark, self.snapshot, "bronze_lines")
+        wanted = batches.select(self.relative("path").alias("path"))
+        land_lines(lookup(lines, wanted, ["path"], "left_semi"), self.store)
         store = Store(self.lake.spark, self.store)
-        for (path,) in batches.select("path").toLocalIterator():
-            store.touch(path)
+        without_lines = wanted.join(lines.select("path").distinct(), "path", "left_anti")
+        for (path,) in without_lines.toLocalIterator():
+            store.touch(f"{self.store}/{path}")
 
 
 def restore(spark: SparkSession, snapshot: str, *tables: str) -> Sandbox:
@@ -66,4 +70,4 @@ def restore(spark: SparkSession, snapshot: str, *tables: str) -> Sandbox:
         copies = [pool.submit(inheritable_thread_target(spark)(copy), name) for name in tables]
         for finished in copies:
             finished.result()
-    return Sandbox(lake, store)
+    return Sandbox(lake, store, snapshot)

@@ -6,6 +6,7 @@ Every change goes through Spark's own writer, and a table has one writer at a ti
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,14 @@ class Table:
         """Replace everything. The table is empty while this runs, so it must be rebuildable."""
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
+    def mirror(self, source: "Table") -> None:
+        """Take over the content of a table with the same layout, without an empty interval."""
+        column = self.partition_by[0]
+        dropped = sorted(self._partition_names() - source._partition_names())
+        self._write(source.read(), "overwrite", partitionOverwriteMode="dynamic")
+        if dropped:
+            self.clear_partitions(self.spark.range(1).select(F.explode(F.lit(dropped)).alias(column)))
+
     def replace_partitions(self, rows: DataFrame, partitions: DataFrame) -> None:
         """Make `rows` the whole content of their own partitions and of those in `partitions`.
 
@@ -162,6 +171,11 @@ class Table:
         if found is None or Store(self.spark, found).qualify(found) != location:
             raise LakeError(f"The table {name} already exists over {found}, not over {location}")
 
+    def _partition_names(self) -> set[str]:
+        start = f"{self.partition_by[0]}="
+        folders = [name for name in self._store.names(self.path) if name.startswith(start)]
+        return {unquote(name.removeprefix(start)) for name in folders}
+
     @property
     def _rewrites(self) -> str:
         return f"{self.path}_rewrites"

@@ -12,9 +12,10 @@ from farelake.plans.ingest import ingest_batches
 from farelake.plans.runs import Clock
 from farelake.schemas import LONG, STRING, struct_of
 from farelake.session import pin
-from farelake.sources.bronze import batch_path
+from farelake.sources.bronze import batch_path, literal_path
 from farelake.sources.lake import Lake
 from farelake.sources.revisions import RevisedTable
+from farelake.sources.tables import file_settings
 from farelake.streaming.triggers import StreamOptions, start
 
 _FILE = "path string, modificationTime timestamp, length long, content binary"
@@ -38,7 +39,8 @@ def start_ingest(
     Silver itself remembers the event IDs, so there is no state to expire.
     """
     reader = lake.spark.readStream.format("binaryFile").schema(_FILE)
-    files = reader.option("recursiveFileLookup", True).load(folder)
+    with file_settings(lake.spark):
+        files = reader.option("recursiveFileLookup", True).load(literal_path(folder))
     landed = files.select(batch_path(F.col("path")).alias("path"))
 
     def ingest(paths: DataFrame, _trigger: int) -> None:

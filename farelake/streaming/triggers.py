@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.session import settings
+from farelake.sources.tables import file_settings
 
 # State that never expires must be able to outgrow the heap.
 _STATE_SETTINGS = {
@@ -42,5 +43,5 @@ def start(
     if options.state_partitions:
         state["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     # The stream copies the session's settings as it starts.
-    with settings(changes.sparkSession, state):
+    with file_settings(changes.sparkSession), settings(changes.sparkSession, state):
         return writer.option("checkpointLocation", options.checkpoint).start()

@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from farelake.session import build_session
+from farelake.relational.joins import BROADCAST_LIMIT_SETTING
+from farelake.session import build_session, settings
 from farelake.sources.lake import Lake
+from tests.hostile import Hostile, write_snapshot
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -30,6 +32,24 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def unusual_spark(spark):
+    """A session far from UTC, without ANSI mode, in which nothing is small enough to broadcast."""
+    unusual = {
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        BROADCAST_LIMIT_SETTING: "0",
+    }
+    with settings(spark, unusual):
+        yield spark
+
+
+@pytest.fixture(scope="session")
+def hostile_snapshot(tmp_path_factory) -> Path:
+    return write_snapshot(tmp_path_factory.mktemp("hostile"), Hostile(seed=1).tables())
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the snapshots sf0.001, sf0.01 and sf0.1."""

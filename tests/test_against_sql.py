@@ -4,6 +4,7 @@ import pytest
 
 from farelake import catalog, plain_sql
 from tests.compare import assert_same_table, run_sql
+from tests.hostile import write_snapshot
 
 QUERIES = catalog.queries()
 STATED = sorted(plain_sql.names() & QUERIES.keys())
@@ -17,3 +18,17 @@ def check(spark, name, snapshot):
 @pytest.mark.parametrize("name", STATED)
 def test_on_a_realistic_snapshot(spark, data_dir, name):
     check(spark, name, data_dir / "sf0.01")
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_hostile_rows_in_an_unusual_session(unusual_spark, hostile_snapshot, name):
+    check(unusual_spark, name, hostile_snapshot)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_on_empty_tables(spark, tmp_path, name):
+    snapshot = write_snapshot(tmp_path, {})
+    if name in STATED:
+        check(spark, name, snapshot)
+    else:
+        assert QUERIES[name](spark, str(snapshot)).collect() == []
