@@ -1,6 +1,6 @@
 """Strict conversions from raw text. Whatever does not convert becomes null, never an error."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
@@ -9,8 +9,9 @@ from farelake.schemas import DOUBLE, INT, STRING, TIMESTAMP
 _BYTE_ORDER_MARK = "\ufeff"
 _BLANK = rf"\A{_BYTE_ORDER_MARK}?[ \t\r]*+\z"
 
-# Spark hands over bare NaN and Infinity tokens with quotes around them.
-_NUMBER = r'\A *+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|("?)(?:NaN|[+-]?Infinity)\1) *+\z'
+# The accepted numbers. Spark hands over bare NaN and Infinity tokens with quotes around them.
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_NUMBER = rf'\A *+(?:{_DECIMAL}|("?)(?:NaN|[+-]?Infinity)\1) *+\z'
 
 # The accepted ISO-8601 forms: a date from year 1, then an optional time and an optional offset.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -18,32 +19,27 @@ _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 _COMPLETE_TIME = rf"\A{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:{_OFFSET})\z"
 _ANY_TIME = rf"\A({_DATE})(?:[T ](\d\d)(?::(\d\d)(?::(\d\d)(?:[.,](\d++))?)?)?)?({_OFFSET})?\z"
 
-_END_KEY = "_end_of_line_"
-
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but spaces, tabs and carriage returns."""
-    return line.rlike(_BLANK)
+    return ~line.startswith("{") & line.rlike(_BLANK)
 
 
-def json_object(line: Column, shape: StructType | MapType) -> Column:
-    """Parse a line that is exactly one JSON object. Any other line gives null.
+def with_json_object(
+    rows: DataFrame, name: str, line: Column, shape: StructType | MapType
+) -> DataFrame:
+    """Add the column `name`: the parsed `line` if it is exactly one JSON object, otherwise null.
 
-    `from_json` ignores whatever follows the first value. The line is therefore parsed as the first
-    element of an array, and only counts if the parser finds the end marker right behind it.
+    `from_json` ignores whatever follows the first value, so the line is parsed as the content of
+    an array, which must then have one element. A line with a closing bracket could end that array
+    early. It is padded with more nulls than it has commas, and these must all be found too.
     """
-    if isinstance(shape, StructType):
-        shape = StructType(list(shape.fields)).add(_END_KEY, STRING)
     text = F.when(line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":""}}]'))
-    parsed = F.from_json(framed, ArrayType(shape), {"allowSingleQuotes": "false"})
-
-    def sole_object(values: Column) -> Column:
-        complete = (F.size(values) == 2) & F.get(values, 1)[_END_KEY].isNotNull()
-        return F.when(complete, F.get(values, 0))
-
-    # The one-element array binds the parsed value to a name, so that the line is parsed once.
-    return F.transform(F.array(parsed), sole_object)[0]
+    padding = F.when(line.contains("]"), F.regexp_count(line, F.lit(",")) + 1).otherwise(0)
+    framed = F.concat(F.lit("["), text, F.repeat(F.lit(",null"), padding), F.lit("]"))
+    values = F.from_json(framed, ArrayType(shape), {"allowSingleQuotes": "false"})
+    sole_value = F.when(F.size(name) == padding + 1, F.get(name, 0))
+    return rows.withColumn(name, values).withColumn(name, sole_value)
 
 
 def to_double(text: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from farelake.functions.instants import utc_date
-from farelake.functions.parsing import is_blank, json_object
+from farelake.functions.parsing import is_blank, with_json_object
 from farelake.operators import incremental, quality
 from farelake.relational.joins import lookup, narrow_to
 from farelake.relational.ranking import top_per_key
@@ -74,28 +74,36 @@ def reject_rule_counts(lines: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Every top-level key and JSON type that producers send, and the batches that held it."""
-    # Read as text, "1" and 1 look alike, so every string is marked before the line is parsed.
-    marked = F.regexp_replace("raw_line", _JSON_STRING, f'"{_STRING_MARK}$1')
-    objects = (
-        quality.batch_lineage(lines)
-        .withColumn("object", F.explode(F.array(json_object(marked, MapType(STRING, STRING)))))
-        .withColumn("keys", F.map_keys("object"))
-        .withColumn("has_repeats", F.expr("size(array_distinct(keys)) < size(keys)"))
-    )
-    given_again = "has_repeats AND array_contains(slice(keys, pos + 2, size(keys)), key)"
+    per_batch = _json_keys(lines).groupBy("key", "json_type", "source_batch_id").count()
     field = F.substr("key", F.lit(len(_STRING_MARK) + 1))
     return (
-        objects.select("source_batch_id", "keys", "has_repeats", F.posexplode("object"))
-        .filter(f"NOT ({given_again})")
-        .groupBy(field.alias("field"), _json_type(F.col("value")).alias("json_type"))
+        per_batch.withColumn("field", field)
+        .groupBy("field", "json_type", F.col("field").isin(*TRIP_FIELDS).alias("declared"))
         .agg(
-            F.count("*").alias("records"),
-            F.count_distinct("source_batch_id").alias("batches"),
+            F.sum("count").alias("records"),
+            F.count("*").alias("batches"),
             F.min("source_batch_id").alias("first_batch"),
             F.max("source_batch_id").alias("last_batch"),
         )
-        .withColumn("declared", F.col("field").isin(*TRIP_FIELDS))
-        .select("field", "json_type", "declared", "records", "batches", "first_batch", "last_batch")
+    )
+
+
+def _json_keys(lines: DataFrame) -> DataFrame:
+    """One row per line and marked top-level `key`, with the `json_type` of its last value."""
+    # Read as text, "1" and 1 look alike, so every string is marked before the line is parsed.
+    marked = F.regexp_replace("raw_line", _JSON_STRING, f'"{_STRING_MARK}$1')
+    texts = quality.batch_lineage(lines).select("source_batch_id", marked.alias("marked"))
+    objects = (
+        with_json_object(texts, "parsed", F.col("marked"), MapType(STRING, STRING))
+        .select("source_batch_id", F.explode(F.array("parsed")).alias("object"))
+        .withColumn("keys", F.map_keys("object"))
+        .withColumn("repeating", F.expr("IF(size(array_distinct(keys)) < size(keys), keys, NULL)"))
+    )
+    given_again = "array_contains(slice(repeating, pos + 2, size(repeating)), key)"
+    return (
+        objects.select("source_batch_id", "repeating", F.posexplode("object"))
+        .filter(f"repeating IS NULL OR NOT {given_again}")
+        .select("source_batch_id", "key", _json_type(F.col("value")).alias("json_type"))
     )
 
 

@@ -68,8 +68,8 @@ def stored_versions(silver: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def changed_fields() -> Column:
     """The facts in which a record differs from its stored version. Null equals null."""
-    changes = [F.expr(f"IF({name} <=> stored_{name}, NULL, '{name}')") for name in TRIP_FACTS]
-    return F.array_compact(F.array(*changes))
+    changes = [F.expr(f"IF({name} <=> stored_{name}, '', '{name}')") for name in TRIP_FACTS]
+    return F.array_remove(F.array(*changes), "")
 
 
 def corrections(incoming: DataFrame, silver: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType
 
 from farelake.functions.batch_names import batch_id_of
 from farelake.functions.instants import instant, utc_date
-from farelake.functions.parsing import convert, is_blank, json_object
+from farelake.functions.parsing import convert, is_blank, with_json_object
 from farelake.schemas import STRING, TRIP_FIELDS, TRIP_TYPES, struct_of
 
 # What a trip must satisfy to reach Silver, as SQL conditions named after the field they check.
@@ -40,12 +40,10 @@ def coerce_types(lines: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
     """
     as_text = struct_of(**dict.fromkeys(types, STRING))
     typed = [convert(F.col(f"_text.{name}"), kind).alias(name) for name, kind in types.items()]
+    parsed = with_json_object(lines, "_text", F.col("raw_line"), as_text)
     # Filters cannot be pushed below a generator. Below a plain projection, each condition would
     # get its own copy of the parse.
-    return (
-        lines.withColumn("_text", json_object(F.col("raw_line"), as_text))
-        .select(*lines.columns, F.inline(F.array(F.struct(*typed))))
-    )
+    return parsed.select(*lines.columns, F.inline(F.array(F.struct(*typed))))
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str] = TRIP_FIELDS) -> DataFrame:
@@ -75,8 +73,8 @@ def is_valid(rules: Mapping[str, str] = TRIP_RULES) -> Column:
 
 def failed_rules(rules: Mapping[str, str] = TRIP_RULES) -> Column:
     """The names of the rules that a record breaks, in rule order. Never null."""
-    broken = [F.when(F.expr(f"({test}) IS NOT TRUE"), name) for name, test in rules.items()]
-    return F.array_compact(F.array(*broken))
+    marks = [F.when(F.expr(condition), "").otherwise(name) for name, condition in rules.items()]
+    return F.array_remove(F.array(*marks), "")
 
 
 def classify(records: DataFrame, rules: Mapping[str, str] = TRIP_RULES) -> DataFrame:

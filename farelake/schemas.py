@@ -21,6 +21,11 @@ def struct_of(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def extended(schema: StructType, **types: DataType) -> StructType:
+    """A copy of `schema` with more columns at its end."""
+    return StructType([*schema.fields, *struct_of(**types).fields])
+
+
 TRIP_TYPES = {
     "event_id": STRING,
     "event_timestamp": TIMESTAMP,

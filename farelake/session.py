@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.errors import LakeError
@@ -71,7 +70,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer recognizes as such."""
-    return spark.range(0).limit(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(0).limit(0).selectExpr(*nulls)
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -80,13 +80,3 @@ def pin(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors inside a block. Lost blocks are recomputed from the source."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

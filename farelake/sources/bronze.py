@@ -1,31 +1,101 @@
-"""Bronze on storage: batches of JSON Lines, each one file or one folder of files."""
+"""Reading Bronze: raw batches of JSON Lines, as files on storage or archived in a table."""
 
 import re
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.errors import BadBatchPath
-from farelake.functions.batch_names import BATCH_ENDING, batch_id_of, has_batch_form
+from farelake.functions.batch_names import BATCH_ENDING, batch_id_of
 from farelake.operators.quality import bronze_records, with_event_date
+from farelake.relational.joins import lookup
 from farelake.schemas import TRIP_FIELDS
+from farelake.session import file_settings
 from farelake.sources.store import Store
-from farelake.sources.tables import file_settings, writer_by
 
-_JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
-}
 
-# The end of a path whose file is only one piece of a batch: any file in a folder that is named
-# like a batch file, or a file with the name that Spark gives its output.
-_PIECE = rf"(?<={re.escape(BATCH_ENDING)})/[^/]+\z|/part-\d{{5,}}[^/]*\z"
+@dataclass(frozen=True)
+class Scan:
+    """Whole `batches` that are read together, and all their `lines`. A batch may have none."""
 
-_RENAMES_AT_ONCE = 8
+    batches: DataFrame
+    lines: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "Scan":
+        """The scan of every batch that `lines` belong to."""
+        return cls(lines.select(batch_id_of("path").alias("batch_id")).distinct(), lines)
+
+
+class Bronze(Protocol):
+    """Where a lake's raw batches come from."""
+
+    @property
+    def prefix(self) -> str:
+        """What the path of every batch must start with."""
+
+    def listing(self) -> DataFrame:
+        """The `path` of everything that has landed, well named or not."""
+
+    def scans(self, batches: DataFrame, newest_first: bool = False) -> Iterator[Scan]:
+        """Read `batches`, given by `batch_id` and `path`, in as few scans as possible, in order."""
+
+
+@dataclass(frozen=True)
+class BronzeFolder:
+    """Batches on storage, each one file or one folder of files.
+
+    Spark needs the paths of a scan up front, so a long backlog is read `scan_size` batches at a time.
+    """
+
+    spark: SparkSession
+    folder: str
+    scan_size: int = 50_000
+
+    @property
+    def prefix(self) -> str:
+        return f"{self.folder.rstrip('/')}/"
+
+    def listing(self) -> DataFrame:
+        return batch_manifest(self.spark, self.folder)
+
+    def scans(self, batches: DataFrame, newest_first: bool = False) -> Iterator[Scan]:
+        batch_id = F.col("batch_id")
+        order = batch_id.desc() if newest_first else batch_id.asc()
+        remaining = batches.select("batch_id", "path")
+        while head := remaining.orderBy(order).limit(self.scan_size).collect():
+            if len(head) < self.scan_size:
+                yield Scan(remaining, read_lines(self.spark, [row.path for row in head]))
+                return
+            # Cut by ID, in case the limit fell between two paths of one batch.
+            taken = batch_id >= head[-1].batch_id if newest_first else batch_id <= head[-1].batch_id
+            part, remaining = remaining.filter(taken), remaining.filter(~taken)
+            yield Scan(part, read_lines(self.spark, [row.path for row in part.collect()]))
+
+
+@dataclass(frozen=True)
+class BronzeArchive:
+    """Batches kept as a table of `lines` by `path`, which reads far faster than many small files.
+
+    `inventory` lists what has landed. A listed batch without lines is empty.
+    """
+
+    lines: DataFrame
+    inventory: DataFrame
+    prefix: str
+
+    def listing(self) -> DataFrame:
+        return self.inventory
+
+    def scans(self, batches: DataFrame, newest_first: bool = False) -> Iterator[Scan]:
+        # The range reaches the scan, so that a run of one batch skips nearly all of the archive.
+        first, last = batches.agg(F.min("path"), F.max("path")).first()
+        lines = self.lines.filter(F.col("path").between(first, last))
+        if first != last:
+            lines = lookup(lines, batches.select("path"), ["path"], "left_semi")
+        yield Scan(batches, lines)
 
 
 def literal_path(path: str) -> str:
@@ -34,8 +104,14 @@ def literal_path(path: str) -> str:
 
 
 def batch_path(file_path: Column) -> Column:
-    """The path of the batch that a data file is, or is a piece of."""
-    return F.regexp_replace(file_path, _PIECE, "")
+    """The path of the batch that a data file is, or is a piece of.
+
+    A piece lies in a folder that is named like a batch file, or is named like Spark's output.
+    """
+    name = F.substring_index(file_path, "/", -1)
+    folder = F.left(file_path, F.length(file_path) - F.length(name) - 1)
+    is_piece = folder.endswith(BATCH_ENDING) | name.rlike(r"\Apart-\d{5}")
+    return F.when(is_piece, folder).otherwise(file_path)
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -47,7 +123,9 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     with file_settings(spark):
         lines = reader.text([literal_path(path) for path in paths])
     # Spark reports the file as a URI, in which a plus sign stands for itself.
-    file_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    file_path = F.when(uri.contains("%"), decoded).otherwise(uri)
     return lines.select(batch_path(file_path).alias("path"), "raw_line")
 
 
@@ -72,42 +150,3 @@ def batch_manifest(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.sum("length").alias("size_bytes"))
         .select("path", batch_id_of("path").alias("batch_id"), "size_bytes")
     )
-
-
-def land_bronze(events: DataFrame, folder: str) -> list[str]:
-    """Store events as JSON Lines under `<folder>/<batch_id>.jsonl`.
-
-    Events whose batch ID has the wrong form are left out. A batch that has landed before is never
-    changed; the names of such batches are returned.
-    """
-    named = events.filter(has_batch_form(F.col("batch_id"))).select(
-        F.concat("batch_id", F.lit(BATCH_ENDING)).alias("path"), *TRIP_FIELDS
-    )
-    return _write_batches(named, folder, "json", _JSON_OPTIONS)
-
-
-def land_lines(lines: DataFrame, folder: str) -> list[str]:
-    """As `land_bronze`, for lines that are stored unchanged under their relative `path`."""
-    return _write_batches(lines.select("path", "raw_line"), folder, "text", {})
-
-
-def _write_batches(
-    rows: DataFrame, folder: str, file_format: str, options: Mapping[str, str]
-) -> list[str]:
-    """Write all batches out of sight in one job, then let each appear whole by a rename."""
-    store = Store(rows.sparkSession, folder)
-    with store.work_folder(folder) as work:
-        with file_settings(rows.sparkSession):
-            writer_by(rows, ["path"]).format(file_format).options(**options).save(f"{work}/new")
-        staged = {
-            unquote(name.removeprefix("path=")): f"{work}/new/{name}"
-            for name in store.names(f"{work}/new")
-            if name.startswith("path=")
-        }
-        if escaping := [path for path in staged if ".." in path.split("/")]:
-            raise BadBatchPath(f"{escaping[0]} would lie outside {folder}")
-        for parent in {f"{folder}/{path}".rpartition("/")[0] for path in staged}:
-            store.make_folder(parent)
-        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-            moved = pool.map(lambda path: store.move(staged[path], f"{folder}/{path}"), staged)
-            return [path for path, landed in zip(staged, moved, strict=True) if not landed]
