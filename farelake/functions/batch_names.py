@@ -21,6 +21,12 @@ def has_batch_form(batch_id: Column) -> Column:
     return batch_id.rlike(rf"\A{BATCH_START}{STAMP_PATTERN}\z")
 
 
+def batch_day(batch_id: Column | str) -> Column:
+    """The `YYYYMMDD` of a batch ID's stamp, or `undated` if it has none."""
+    day = F.regexp_extract(batch_id, rf"\A{BATCH_START}([0-9]{{8}})_", 1)
+    return F.when(day == "", "undated").otherwise(day)
+
+
 def path_error(path: Column, prefix: str) -> Column:
     """The first naming fault of a path, or null if it names a batch directly under `prefix`."""
     name = F.substr(path, F.lit(len(prefix) + 1))

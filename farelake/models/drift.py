@@ -25,9 +25,9 @@ def detect_batch_drift(
     past batches differed from each other, plus the sampling error of its own number of records, so
     a small batch needs a larger departure to raise an alert.
     """
-    records = pin(quality.classify(quality.bronze_records(lines)).drop("raw_line", "path"))
+    records = pin(quality.classify_lines(lines).drop("raw_line", "path"))
     by_file = records.withColumn("batch_id", F.col("source_batch_id"))
-    waiting = _batch_metrics(audits.batch_counts(records, by_file), by_file.filter("is_valid"))
+    waiting = _batch_metrics(audits.batch_counts(records), by_file.filter("is_valid"))
 
     sound = audits.latest_audits(audit).filter(audits.audit_error().isNull())
     history = _batch_metrics(sound, silver.filter("batch_id IS NOT NULL"))

@@ -12,24 +12,23 @@ from farelake.schemas import AUDIT, AUDIT_COUNTS, SUCCESS, SUCCESS_WITH_REJECTIO
 _RECENCY = ("processed_at", "status", *AUDIT_COUNTS)
 
 
-def batch_counts(classified: DataFrame, batches: DataFrame) -> DataFrame:
-    """The four audit counts of each `batch_id` in `batches`; zeros for one without records.
+def batch_counts(classified: DataFrame) -> DataFrame:
+    """The four audit counts of each batch of classified lines; zeros if all its lines are blank.
 
     `silver_records` is the batch's distinct valid events, whether or not Silver has them already.
     Valid and invalid records are counted by separate tests, for `check_classification` to compare.
     """
     per_event = classified.groupBy(F.col("source_batch_id").alias("batch_id"), "event_id").agg(
-        F.count("*").alias("records"),
+        F.count_if("is_record").alias("records"),
         F.count_if("is_valid").alias("valid"),
-        F.count_if(F.size("failed_rules") > 0).alias("invalid"),
+        F.count_if(F.col("is_record") & (F.size("failed_rules") > 0)).alias("invalid"),
     )
-    counts = per_event.groupBy("batch_id").agg(
+    return per_event.groupBy("batch_id").agg(
         F.sum("records").alias("bronze_records"),
         F.sum("valid").alias("valid_records"),
         F.sum("invalid").alias("invalid_records"),
         F.count_if(F.col("valid") > 0).alias("silver_records"),
     )
-    return batches.select("batch_id").distinct().join(counts, "batch_id", "left").fillna(0)
 
 
 def check_classification(counts: DataFrame) -> DataFrame:

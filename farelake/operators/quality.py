@@ -82,6 +82,11 @@ def classify(records: DataFrame, rules: Mapping[str, str] = TRIP_RULES) -> DataF
     return records.withColumns({"is_valid": is_valid(rules), "failed_rules": failed_rules(rules)})
 
 
+def classify_lines(lines: DataFrame, fields: Sequence[str] = TRIP_FIELDS) -> DataFrame:
+    """Parse and classify every line. A blank one stays too, with `is_record` false."""
+    return classify(parse_lines(lines, fields)).withColumn("is_record", ~is_blank(F.col("raw_line")))
+
+
 def valid_trips(records: DataFrame, rules: Mapping[str, str] = TRIP_RULES) -> DataFrame:
     """The records that pass every rule."""
     return records.filter(is_valid(rules))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.functions.batch_names import batch_id_of
 from farelake.operators import (
     attempts,
     audit,
@@ -41,10 +40,8 @@ def invalid_trips(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def check_classification(spark: SparkSession, snapshot: str) -> DataFrame:
     """The audit counts of every waiting batch, and whether they account for each record."""
-    lines = lines_to_parse(spark, snapshot)
-    classified = quality.classify(quality.bronze_records(lines, quality.CHECKED_FIELDS))
-    batches = lines.select(batch_id_of("path").alias("batch_id"))
-    return audit.check_classification(audit.batch_counts(classified, batches))
+    classified = quality.classify_lines(lines_to_parse(spark, snapshot), quality.CHECKED_FIELDS)
+    return audit.check_classification(audit.batch_counts(classified))
 
 
 def dedupe_within_batch(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -6,110 +6,81 @@ comes last, so a run that stops anywhere is completed by running it again.
 """
 
 import logging
-from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from farelake.errors import CheckFailed
 from farelake.operators import audit, quality
 from farelake.operators.incremental import new_events
-from farelake.schemas import AUDIT, DOUBLE, LONG
-from farelake.session import cached, pin
-from farelake.sources.bronze import batch_manifest, read_lines
+from farelake.schemas import AUDIT, DOUBLE, LONG, extended
+from farelake.session import no_rows, pin
+from farelake.sources.bronze import read_lines
 from farelake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-# Spark needs the paths of a scan up front, so a long backlog is taken this many batches at a time.
-WAVE_SIZE = 50_000
-
-SUMMARY = StructType(list(AUDIT.fields)).add("new_records", LONG).add("new_revenue", DOUBLE)
-
-
-@dataclass(frozen=True)
-class _Wave:
-    """Batches that are read in one scan."""
-
-    batches: DataFrame
-    batch_ids: list[str]
-    paths: list[str]
-
-    def records(self) -> DataFrame:
-        """Their classified records. Only invalid ones keep their `raw_line`."""
-        lines = read_lines(self.batches.sparkSession, self.paths)
-        records = quality.classify(quality.bronze_records(lines)).drop("path")
-        return records.withColumn("raw_line", F.expr("IF(is_valid, NULL, raw_line)"))
+SUMMARY = extended(AUDIT, new_records=LONG, new_revenue=DOUBLE)
 
 
 def bronze_to_silver(lake: Lake, path: str, now: datetime) -> DataFrame:
-    """Ingest the batch at `path`, or every batch in that folder, as `ingest_batches` does."""
-    return ingest_batches(lake, pin(batch_manifest(lake.spark, path)), now)
+    """Ingest the batch file at `path`, or every batch in that folder, as `ingest_lines` does."""
+    return ingest_lines(lake, read_lines(lake.spark, [path]), now)
 
 
 def ingest_batches(
-    lake: Lake,
-    batches: DataFrame,
-    now: datetime,
-    newest_first: bool = False,
-    wave_size: int = WAVE_SIZE,
+    lake: Lake, batches: DataFrame, now: datetime, newest_first: bool = False
+) -> DataFrame:
+    """Ingest the batch at each `path` in `batches` from the lake's Bronze, as `ingest_lines` does."""
+    scans = lake.bronze.scans(batches, newest_first)
+    summaries = [ingest_lines(lake, lines, now, newest_first) for lines in scans]
+    return reduce(DataFrame.union, summaries, no_rows(lake.spark, SUMMARY))
+
+
+def ingest_lines(
+    lake: Lake, lines: DataFrame, now: datetime, newest_first: bool = False
 ) -> DataFrame:
-    """Ingest `batches`, given by `batch_id` and `path`. The first batch to hold an event wins it.
+    """Ingest the `lines` of whole batches. The first batch to hold an event wins it.
 
     Returns the appended audit rows, with the `new_records` and `new_revenue` that each batch added
     to Silver.
     """
     lake.silver.recover()
-    waves = _waves(batches, wave_size, newest_first)
-    summaries = [_ingest_wave(lake, wave, now, newest_first) for wave in waves]
-    return reduce(DataFrame.unionByName, summaries)
-
-
-def rebuild_quarantine(lake: Lake, path: str, now: datetime) -> None:
-    """Replace the stored rejects of the batches at `path`, leaving Silver and the audit alone."""
-    for wave in _waves(pin(batch_manifest(lake.spark, path)), WAVE_SIZE, newest_first=False):
-        _replace_quarantine(lake, wave, wave.records(), now)
-
-
-def _waves(batches: DataFrame, size: int, newest_first: bool) -> Iterator[_Wave]:
-    """Cut the batches, in loading order, into waves. The last one may be empty."""
-    batch_id = F.col("batch_id")
-    order = batch_id.desc() if newest_first else batch_id.asc()
-    remaining = batches.select("batch_id", "path")
-    while len(head := remaining.orderBy(order).limit(size).collect()) == size:
-        last = head[-1].batch_id
-        in_wave = batch_id >= last if newest_first else batch_id <= last
-        wave, remaining = remaining.filter(in_wave), remaining.filter(~in_wave)
-        # Read again by ID, in case the limit fell between two paths of one batch.
-        members = wave.collect()
-        yield _Wave(wave, [row.batch_id for row in members], [row.path for row in members])
-    yield _Wave(remaining, [row.batch_id for row in head], [row.path for row in head])
-
-
-def _ingest_wave(lake: Lake, wave: _Wave, now: datetime, newest_first: bool) -> DataFrame:
-    with cached(wave.records()) as records:
-        valid = records.filter("is_valid")
-        valid_rows = valid.count()
-        log.info("Ingesting %d batches with %d valid records", len(wave.paths), valid_rows)
-        with cached(new_events(valid, valid_rows, lake.silver.read(), newest_first)) as new:
-            # Pinned before the append, after which the same events would no longer be new.
-            summary = pin(_summarize(records, new, wave.batches, now))
-            _require_balanced(summary)
-            lake.silver.append(quality.stamp_ingestion(new, now))
-        _replace_quarantine(lake, wave, records, now)
+    classified = pin(_classified(lines))
+    valid = classified.filter("is_valid")
+    new = pin(new_events(valid, valid.count(), lake.silver.read(), newest_first))
+    summary = pin(_summarize(classified, new, now))
+    _require_balanced(summary)
+    lake.silver.append(quality.stamp_ingestion(new, now))
+    lake.quarantine.replace(summary, _rejects(classified, now))
     lake.audit.append(summary)
     return summary
 
 
-def _summarize(records: DataFrame, new: DataFrame, batches: DataFrame, now: datetime) -> DataFrame:
+def rebuild_quarantine(lake: Lake, lines: DataFrame, now: datetime) -> None:
+    """Replace the stored rejects of the batches of `lines`, leaving Silver and the audit alone."""
+    classified = pin(_classified(lines))
+    batches = classified.selectExpr("source_batch_id AS batch_id").distinct()
+    lake.quarantine.replace(pin(batches), _rejects(classified, now))
+
+
+def _classified(lines: DataFrame) -> DataFrame:
+    """Only the lines that may be quarantined keep their text."""
+    classified = quality.classify_lines(lines.select("path", "raw_line")).drop("path")
+    return classified.withColumn("raw_line", F.when(~F.col("is_valid"), F.col("raw_line")))
+
+
+def _rejects(classified: DataFrame, now: datetime) -> DataFrame:
+    return quality.stamp_ingestion(classified.filter("is_record AND NOT is_valid"), now)
+
+
+def _summarize(classified: DataFrame, new: DataFrame, now: datetime) -> DataFrame:
     added = new.groupBy(F.col("source_batch_id").alias("batch_id")).agg(
         F.count("*").alias("new_records"), F.sum("fare_inr").alias("new_revenue")
     )
-    counts = audit.batch_counts(records, batches).join(added, "batch_id", "left")
+    counts = audit.batch_counts(classified).join(added, "batch_id", "left")
     zeroed = {name: F.zeroifnull(name) for name in ("new_records", "new_revenue")}
     return audit.batch_audit(counts.withColumns(zeroed), now).select(*SUMMARY.names)
 
@@ -120,9 +91,3 @@ def _require_balanced(counts: DataFrame) -> None:
             f"{fault.batch_id} has {fault.bronze_records} records, but "
             f"{fault.valid_records} valid and {fault.invalid_records} invalid ones"
         )
-
-
-def _replace_quarantine(lake: Lake, wave: _Wave, records: DataFrame, now: datetime) -> None:
-    earlier = lake.quarantine.read().filter(F.col("source_batch_id").isin(wave.batch_ids))
-    lake.quarantine.clear_partitions(earlier)
-    lake.quarantine.append(quality.stamp_ingestion(records.filter("NOT is_valid"), now))

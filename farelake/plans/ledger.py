@@ -9,7 +9,7 @@ from farelake.sources.lake import Lake
 def open_attempts(lake: Lake, starts: DataFrame) -> None:
     """Record a RUNNING attempt for each requested run that is new and names a well-formed path."""
     known = lake.attempts.history()
-    lake.attempts.put(attempts.opened_attempts(known, starts, lake.bronze_prefix))
+    lake.attempts.put(attempts.opened_attempts(known, starts, lake.bronze.prefix))
 
 
 def finalize_attempts(lake: Lake, outcomes: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from farelake.operators import incremental, quality
 from farelake.session import pin
-from farelake.sources.bronze import read_bronze
 from farelake.sources.lake import Lake
 
 # A date is fragmented if it has several files and they average less than this.
@@ -35,14 +34,14 @@ def _dates_with_repeats(silver: DataFrame) -> DataFrame:
     return events.filter("copies > 1").select(F.explode("dates").alias("event_date"))
 
 
-def upsert_corrections(lake: Lake, path: str, now: datetime) -> None:
-    """Merge the batches at `path` into a compacted Silver, the newest version of an event winning.
+def upsert_corrections(lake: Lake, lines: DataFrame, now: datetime) -> None:
+    """Merge Bronze `lines` into a compacted Silver, the newest version of an event winning.
 
     The normal ingest ignores an event it has seen. This applies the corrections it dropped, and
     moves a trip whose time was corrected to its new date.
     """
     lake.silver.recover()
-    valid = quality.valid_trips(read_bronze(lake.spark, path))
+    valid = quality.valid_trips(quality.bronze_records(lines))
     incoming = pin(incremental.first_copies(valid, newest_first=True))
     changes = pin(incremental.corrections(incoming, lake.silver.read()))
     replaced = changes.selectExpr("event_id", "stored_event_date AS event_date").dropna()

@@ -14,11 +14,13 @@ from farelake.operators.incremental import first_loads
 from farelake.operators.metrics import gold_totals
 from farelake.plans import gold, ingest, ledger, maintenance, runs
 from farelake.schemas import AUDIT_COUNTS, QUARANTINE
-from farelake.sources.sandbox import HISTORY, Sandbox, restore
+from farelake.sources.lake import Lake
+from farelake.sources.sandbox import HISTORY, restore, restore_bronze_files
 from farelake.sources.snapshot import (
     BRONZE_PREFIX,
     PUBLISHED_AT,
     TAKEN_AT,
+    lines_to_parse,
     read_table,
     read_tables,
 )
@@ -31,39 +33,38 @@ BULK_REPLAY = f"{BRONZE_PREFIX}batch_20240227_030000.jsonl"
 
 def bronze_to_silver(spark: SparkSession, snapshot: str) -> DataFrame:
     """Silver after every waiting batch has been ingested, oldest first."""
-    tables = ("bronze_lines", "silver_trips", "quarantine_trips", "batch_audit")
-    sandbox = restore(spark, snapshot, *tables)
-    ingest.bronze_to_silver(sandbox.lake, sandbox.store, TAKEN_AT)
-    return sandbox.lake.silver.read()
+    lake = restore(spark, snapshot, "silver_trips", "quarantine_trips", "batch_audit")
+    ingest.bronze_to_silver(lake, restore_bronze_files(spark, snapshot), TAKEN_AT)
+    return lake.silver.read()
 
 
 def bronze_to_silver_audit(spark: SparkSession, snapshot: str) -> DataFrame:
     """The audit rows that ingesting every waiting batch appends, with the events each added."""
-    sandbox = restore(spark, snapshot, "bronze_lines", "silver_trips", "batch_audit")
-    appended = ingest.bronze_to_silver(sandbox.lake, sandbox.store, TAKEN_AT)
+    lake = restore(spark, snapshot, "silver_trips", "batch_audit")
+    appended = ingest.ingest_lines(lake, lines_to_parse(spark, snapshot), TAKEN_AT)
     return appended.select("batch_id", *AUDIT_COUNTS, "new_records", "status", "processed_at")
 
 
 def replace_quarantine(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The quarantine after the rejects of every waiting batch have replaced its earlier ones."""
-    sandbox = restore(spark, snapshot, "bronze_lines", "quarantine_trips")
-    ingest.rebuild_quarantine(sandbox.lake, sandbox.store, TAKEN_AT)
-    return sandbox.lake.quarantine.read().select(*QUARANTINE.names)
+    """A quarantine with a folder per batch, after every waiting batch has replaced its rejects."""
+    lake = restore(spark, snapshot, "quarantine_trips", quarantine_layout="batch")
+    ingest.rebuild_quarantine(lake, lines_to_parse(spark, snapshot), TAKEN_AT)
+    return lake.quarantine.read().select(*QUARANTINE.names)
 
 
 def silver_to_gold(spark: SparkSession, snapshot: str) -> DataFrame:
     """The published table after Gold has been rebuilt from all of Silver."""
-    lake = restore(spark, snapshot, "silver_trips", "published_metrics").lake
+    lake = restore(spark, snapshot, "silver_trips", "published_metrics")
     gold.silver_to_gold(lake)
     return lake.published.read()
 
 
 def first_load_to_gold(spark: SparkSession, snapshot: str) -> DataFrame:
     """The published table of a lake that is built from Bronze alone."""
-    sandbox = restore(spark, snapshot, "bronze_lines")
+    lake = restore(spark, snapshot)
     with suppress(CheckFailed):
-        runs.load_to_gold(sandbox.lake, sandbox.store, TAKEN_AT)
-    return sandbox.lake.published.read()
+        runs.load_to_gold(lake, restore_bronze_files(spark, snapshot), TAKEN_AT)
+    return lake.published.read()
 
 
 def reconcile_gold(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -73,41 +74,41 @@ def reconcile_gold(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def upsert_gold_groups(spark: SparkSession, snapshot: str) -> DataFrame:
     """The published table after the groups that gained trips since its publication are redone."""
-    lake = restore(spark, snapshot, "silver_trips", "published_metrics").lake
+    lake = restore(spark, snapshot, "silver_trips", "published_metrics")
     gold.upsert_gold_groups(lake, PUBLISHED_AT)
     return lake.published.read()
 
 
 def repair_published_gold(spark: SparkSession, snapshot: str) -> DataFrame:
     """The inserts, replacements and deletes with which the published table is put right."""
-    lake = restore(spark, snapshot, "silver_trips", "published_metrics").lake
+    lake = restore(spark, snapshot, "silver_trips", "published_metrics")
     changes, _ = gold.repair_published(lake)
     return changes
 
 
 def compact_silver(spark: SparkSession, snapshot: str) -> DataFrame:
     """Silver after compaction, with one row per event."""
-    lake = restore(spark, snapshot, "silver_trips").lake
+    lake = restore(spark, snapshot, "silver_trips")
     maintenance.compact_silver(lake)
     return lake.silver.read()
 
 
 def upsert_corrected_trips(spark: SparkSession, snapshot: str) -> DataFrame:
     """A compacted Silver after the newest version of every waiting event is merged in."""
-    sandbox = restore(spark, snapshot, "bronze_lines")
-    sandbox.lake.silver.append(first_loads(read_table(spark, snapshot, "silver_trips")))
-    maintenance.upsert_corrections(sandbox.lake, sandbox.store, TAKEN_AT)
-    return sandbox.lake.silver.read()
+    lake = restore(spark, snapshot)
+    lake.silver.append(first_loads(read_table(spark, snapshot, "silver_trips")))
+    maintenance.upsert_corrections(lake, lines_to_parse(spark, snapshot), TAKEN_AT)
+    return lake.silver.read()
 
 
 def open_attempts(spark: SparkSession, snapshot: str) -> DataFrame:
     """The attempt ledger after the requested runs are entered."""
-    return _with_opened_attempts(spark, snapshot).lake.attempts.read()
+    return _with_opened_attempts(spark, snapshot).attempts.read()
 
 
 def finalize_attempts(spark: SparkSession, snapshot: str) -> DataFrame:
     """The attempt ledger after the requested runs and then the reported outcomes are entered."""
-    lake = _with_opened_attempts(spark, snapshot).lake
+    lake = _with_opened_attempts(spark, snapshot)
     refused = ledger.finalize_attempts(lake, read_table(spark, snapshot, "attempt_outcomes"))
     for reason, count in refused.groupBy("reason").count().collect():
         log.info("Refused %d outcomes: %s", count, reason)
@@ -116,16 +117,15 @@ def finalize_attempts(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def process_named_batch(spark: SparkSession, snapshot: str, path: str = BULK_REPLAY) -> DataFrame:
     """The published table after the batch at `path` has been taken through to Gold."""
-    sandbox = restore(spark, snapshot, *HISTORY)
-    _rehearse(sandbox, runs.named_batch_run(sandbox.lake, f"{sandbox.store}/{path}", _clock))
-    return sandbox.lake.published.read()
+    lake = restore(spark, snapshot, *HISTORY)
+    _rehearse(runs.named_batch_run(lake, path, _clock))
+    return lake.published.read()
 
 
 def process_next_batch(spark: SparkSession, snapshot: str) -> DataFrame:
     """What the lake records of one automatic run; no row if nothing is pending."""
-    sandbox = restore(spark, snapshot, *HISTORY)
-    lake, listing = sandbox.lake, sandbox.located("bronze_listing")
-    run = _rehearse(sandbox, runs.next_batch_run(lake, listing, _clock))
+    lake = restore(spark, snapshot, *HISTORY)
+    run = _rehearse(runs.next_batch_run(lake, _clock))
     attempt = lake.attempts.read().join(run.attempts, "attempt_id", "left_semi")
     audited = latest_audits(lake.audit.read().filter(F.col("processed_at") == instant(TAKEN_AT)))
     totals = gold_totals(lake.published.read()).first()
@@ -140,26 +140,23 @@ def process_next_batch(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def drain_pending_batches(spark: SparkSession, snapshot: str) -> DataFrame:
     """What each pending batch held and added when all are taken through to Gold, newest first."""
-    sandbox = restore(spark, snapshot, *HISTORY)
-    listing = sandbox.located("bronze_listing")
-    run = _rehearse(sandbox, runs.backlog_run(sandbox.lake, listing, _clock))
+    run = _rehearse(runs.backlog_run(restore(spark, snapshot, *HISTORY), _clock))
     return run.ingested.selectExpr(
         "batch_id", "status AS audit_status", *AUDIT_COUNTS, "new_records", "new_revenue"
     )
 
 
-def _rehearse(sandbox: Sandbox, run: runs.Run) -> runs.Run:
-    """Execute a run in a sandbox. A failed check is a result here: the ledger shows it."""
-    sandbox.restore_batches(run.attempts)
+def _rehearse(run: runs.Run) -> runs.Run:
+    """Execute a run. A failed check is a result here: the ledger shows it."""
     with suppress(CheckFailed):
         run.execute()
     return run
 
 
-def _with_opened_attempts(spark: SparkSession, snapshot: str) -> Sandbox:
-    sandbox = restore(spark, snapshot, "batch_attempts")
-    ledger.open_attempts(sandbox.lake, sandbox.located("attempt_starts"))
-    return sandbox
+def _with_opened_attempts(spark: SparkSession, snapshot: str) -> Lake:
+    lake = restore(spark, snapshot, "batch_attempts")
+    ledger.open_attempts(lake, read_table(spark, snapshot, "attempt_starts"))
+    return lake
 
 
 def _clock() -> datetime:

@@ -15,7 +15,6 @@ from farelake.operators.metrics import check_gold
 from farelake.plans import gold, ingest, ledger
 from farelake.schemas import FAILED, SUCCESS
 from farelake.session import no_rows, pin
-from farelake.sources.bronze import batch_manifest
 from farelake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -84,34 +83,32 @@ class Run:
             raise OutcomeRefused(f"Attempt {refused.attempt_id} was not closed: {refused.reason}")
 
 
-def waiting_batches(lake: Lake, listing: DataFrame | None = None) -> DataFrame:
-    """The lake's pending batches. Pass the store's inventory as `listing` to save listing Bronze."""
-    if listing is None:
-        listing = batch_manifest(lake.spark, lake.bronze)
+def waiting_batches(lake: Lake) -> DataFrame:
+    """The `batch_id` and `path` of every landed batch that still needs a run."""
     attempts, audit = lake.attempts.read(), lake.audit.read()
-    return manifest.pending_batches(listing, attempts, audit, lake.bronze_prefix)
+    return manifest.pending_batches(lake.bronze.listing(), attempts, audit, lake.bronze.prefix)
 
 
 def named_batch_run(lake: Lake, path: str, clock: Clock = utc_now) -> Run:
     """The run of one batch, processed before or not. A badly named path raises `BadBatchPath`."""
     named = lake.spark.range(1, numPartitions=1).select(F.lit(path).alias("path"))
-    batch = manifest.validate_batch_paths(named, lake.bronze_prefix)
+    batch = manifest.validate_batch_paths(named, lake.bronze.prefix)
     if error := batch.first().error:
-        raise BadBatchPath(f"{path} is not a batch under {lake.bronze_prefix}: {error}")
+        raise BadBatchPath(f"{path} is not a batch under {lake.bronze.prefix}: {error}")
     return Run(lake, batch, clock)
 
 
-def next_batch_run(lake: Lake, listing: DataFrame | None = None, clock: Clock = utc_now) -> Run:
+def next_batch_run(lake: Lake, clock: Clock = utc_now) -> Run:
     """The run of the newest pending batch."""
-    return Run(lake, manifest.next_batch(waiting_batches(lake, listing)), clock)
+    return Run(lake, manifest.next_batch(waiting_batches(lake)), clock)
 
 
-def backlog_run(lake: Lake, listing: DataFrame | None = None, clock: Clock = utc_now) -> Run:
+def backlog_run(lake: Lake, clock: Clock = utc_now) -> Run:
     """The run of all pending batches.
 
     It leaves the same Silver as repeating `next_batch_run` would, but rebuilds Gold only once.
     """
-    return Run(lake, waiting_batches(lake, listing), clock)
+    return Run(lake, waiting_batches(lake), clock)
 
 
 def load_to_gold(lake: Lake, path: str, now: datetime) -> None:

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -47,6 +49,28 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def file_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which listing and writing many folders is spread evenly over the cores."""
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    return settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+            # Writing costs time per file, so even a small load over many folders needs every core.
+            "spark.sql.adaptive.enabled": "true",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        },
+    )
+
+
+def run_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run independent writes side by side, so that the tail of one does not leave cores idle."""
+    # The settings are held around all threads, so that one finishing does not undo them for others.
+    with file_settings(spark), ThreadPoolExecutor() as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(job)) for job in writes]:
+            running.result()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.batch_names import BATCH_ENDING, batch_id_of
@@ -16,19 +16,6 @@ from farelake.session import file_settings
 from farelake.sources.store import Store
 
 
-@dataclass(frozen=True)
-class Scan:
-    """Whole `batches` that are read together, and all their `lines`. A batch may have none."""
-
-    batches: DataFrame
-    lines: DataFrame
-
-    @classmethod
-    def of(cls, lines: DataFrame) -> "Scan":
-        """The scan of every batch that `lines` belong to."""
-        return cls(lines.select(batch_id_of("path").alias("batch_id")).distinct(), lines)
-
-
 class Bronze(Protocol):
     """Where a lake's raw batches come from."""
 
@@ -39,15 +26,18 @@ class Bronze(Protocol):
     def listing(self) -> DataFrame:
         """The `path` of everything that has landed, well named or not."""
 
-    def scans(self, batches: DataFrame, newest_first: bool = False) -> Iterator[Scan]:
-        """Read `batches`, given by `batch_id` and `path`, in as few scans as possible, in order."""
+    def scans(self, batches: DataFrame, newest_first: bool = False) -> Iterator[DataFrame]:
+        """The lines of the batches at the distinct values of `path` in `batches`, in loading order.
+
+        Each scan holds whole batches, and at least one line of each, if only a blank one.
+        """
 
 
 @dataclass(frozen=True)
 class BronzeFolder:
     """Batches on storage, each one file or one folder of files.
 
-    Spark needs the paths of a scan up front, so a long backlog is read `scan_size` batches at a time.
+    Spark needs the paths of a scan up front, so a backlog is read `scan_size` batches at a time.
     """
 
     spark: SparkSession
@@ -61,18 +51,20 @@ class BronzeFolder:
     def listing(self) -> DataFrame:
         return batch_manifest(self.spark, self.folder)
 
-    def scans(self, batches: DataFrame, newest_first: bool = False) -> Iterator[Scan]:
+    def scans(self, batches: DataFrame, newest_first: bool = False) -> Iterator[DataFrame]:
         batch_id = F.col("batch_id")
         order = batch_id.desc() if newest_first else batch_id.asc()
-        remaining = batches.select("batch_id", "path")
-        while head := remaining.orderBy(order).limit(self.scan_size).collect():
-            if len(head) < self.scan_size:
-                yield Scan(remaining, read_lines(self.spark, [row.path for row in head]))
-                return
+        remaining = batches.select(batch_id_of("path").alias("batch_id"), "path")
+        while len(head := remaining.orderBy(order).take(self.scan_size)) == self.scan_size:
             # Cut by ID, in case the limit fell between two paths of one batch.
             taken = batch_id >= head[-1].batch_id if newest_first else batch_id <= head[-1].batch_id
             part, remaining = remaining.filter(taken), remaining.filter(~taken)
-            yield Scan(part, read_lines(self.spark, [row.path for row in part.collect()]))
+            yield self._scan(part, part.collect())
+        if head:
+            yield self._scan(remaining, head)
+
+    def _scan(self, batches: DataFrame, listed: Sequence[Row]) -> DataFrame:
+        return _with_blank_line(read_lines(self.spark, [row.path for row in listed]), batches)
 
 
 @dataclass(frozen=True)
@@ -89,13 +81,18 @@ class BronzeArchive:
     def listing(self) -> DataFrame:
         return self.inventory
 
-    def scans(self, batches: DataFrame, newest_first: bool = False) -> Iterator[Scan]:
+    def scans(self, batches: DataFrame, newest_first: bool = False) -> Iterator[DataFrame]:
         # The range reaches the scan, so that a run of one batch skips nearly all of the archive.
         first, last = batches.agg(F.min("path"), F.max("path")).first()
         lines = self.lines.filter(F.col("path").between(first, last))
         if first != last:
             lines = lookup(lines, batches.select("path"), ["path"], "left_semi")
-        yield Scan(batches, lines)
+        yield _with_blank_line(lines, batches)
+
+
+def _with_blank_line(lines: DataFrame, batches: DataFrame) -> DataFrame:
+    """A blank line is no record, but it gets a batch audited even if its file is empty."""
+    return lines.select("path", "raw_line").union(batches.select("path", F.lit("")))
 
 
 def literal_path(path: str) -> str:

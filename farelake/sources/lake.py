@@ -2,22 +2,17 @@
 
 import hashlib
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import ArrayType, StructType
 
 from farelake import schemas
+from farelake.sources.bronze import Bronze, BronzeFolder
+from farelake.sources.quarantine import Layout, Quarantine
 from farelake.sources.revisions import RevisedTable
 from farelake.sources.store import Store
 from farelake.sources.tables import Table
 
-# Typing turns a bad value into null, so stored rejects also keep the line and what it broke.
-_STORED_REJECT = (
-    StructType(list(schemas.QUARANTINE.fields))
-    .add("failed_rules", ArrayType(schemas.STRING))
-    .add("raw_line", schemas.STRING)
-)
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -26,9 +21,9 @@ class Lake:
     spark: SparkSession
     root: str
     database: str
-    bronze: str
+    bronze: Bronze
     silver: Table
-    quarantine: Table
+    quarantine: Quarantine
     gold: Table
     published: Table
     audit: Table
@@ -36,12 +31,17 @@ class Lake:
 
     @classmethod
     def at(
-        cls, spark: SparkSession, root: str, database: str | None = None, bronze: str | None = None
-    ) -> "Lake":
+        cls,
+        spark: SparkSession,
+        root: str,
+        database: str | None = None,
+        bronze: Bronze | None = None,
+        quarantine_layout: Layout | None = None,
+    ) -> Self:
         """The lake under `root`, which need not exist yet.
 
         `database` holds its SQL tables, and defaults to a name derived from the root. `bronze` is
-        the folder in which batches land, if that is not `bronze/trips` under the root.
+        where its batches come from, if that is not the folder `bronze/trips` under the root.
         """
         root = root.rstrip("/")
         location = Store(spark, root).qualify(root)
@@ -50,11 +50,9 @@ class Lake:
             spark=spark,
             root=root,
             database=database or f"lake_{hashlib.sha256(location.encode()).hexdigest()[:12]}",
-            bronze=(bronze or f"{root}/bronze/trips").rstrip("/"),
+            bronze=bronze or BronzeFolder(spark, f"{root}/bronze/trips"),
             silver=Table(spark, f"{root}/silver/trips", schemas.SILVER, by_date),
-            quarantine=Table(
-                spark, f"{root}/quarantine/trips", _STORED_REJECT, ("source_batch_id", *by_date)
-            ),
+            quarantine=Quarantine.at(spark, f"{root}/quarantine", quarantine_layout),
             gold=Table(spark, f"{root}/gold/daily_zone_metrics", schemas.GOLD, by_date),
             published=Table(spark, f"{root}/serving/published_metrics", schemas.GOLD, by_date),
             audit=Table(spark, f"{root}/ledger/batch_audit", schemas.AUDIT),
@@ -63,11 +61,6 @@ class Lake:
             ),
         )
 
-    @property
-    def bronze_prefix(self) -> str:
-        """What the path of every batch must start with."""
-        return f"{self.bronze}/"
-
     def register_silver(self) -> str:
         """Make all of Silver, newly appended dates included, visible to SQL. Returns the name."""
         return self._register("silver_trips", self.silver)

@@ -4,28 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.instants import instant
+from farelake.session import scratch_path
 from farelake.sources import bronze
-from farelake.sources.sandbox import restore
+from farelake.sources.landing import land_bronze
+from farelake.sources.sandbox import restore, restore_bronze_files
 from farelake.sources.snapshot import PUBLISHED_AT, read_table
 
 
 def land_bronze_batches(spark: SparkSession, snapshot: str) -> DataFrame:
     """The producer's events as they read back after landing in Bronze as JSON Lines."""
-    folder = restore(spark, snapshot).lake.bronze
-    bronze.land_bronze(read_table(spark, snapshot, "trip_events"), folder)
+    folder = scratch_path(spark, "bronze")
+    land_bronze(read_table(spark, snapshot, "trip_events"), folder)
     return bronze.read_bronze(spark, folder).drop("event_date")
 
 
 def read_bronze(spark: SparkSession, snapshot: str) -> DataFrame:
     """The typed records of all waiting batch files, each naming the batch it came in."""
-    return bronze.read_bronze(spark, restore(spark, snapshot, "bronze_lines").store)
+    return bronze.read_bronze(spark, restore_bronze_files(spark, snapshot))
 
 
 def list_landed_batches(spark: SparkSession, snapshot: str) -> DataFrame:
     """The path and size of every waiting batch, as found on storage."""
-    sandbox = restore(spark, snapshot, "bronze_lines")
-    return bronze.batch_manifest(spark, sandbox.store).select(
-        sandbox.relative("path").alias("path"),
+    root = restore_bronze_files(spark, snapshot)
+    return bronze.batch_manifest(spark, root).select(
+        F.substr("path", F.lit(len(f"{root}/") + 1)).alias("path"),
         F.col("batch_id").alias("source_batch_id"),
         "size_bytes",
     )
@@ -33,7 +35,7 @@ def list_landed_batches(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def register_silver_partitions(spark: SparkSession, snapshot: str) -> DataFrame:
     """What SQL sees of each Silver date once the loads since the last publication are registered."""
-    lake = restore(spark, snapshot).lake
+    lake = restore(spark, snapshot)
     silver = read_table(spark, snapshot, "silver_trips")
     loaded_earlier = F.col("ingestion_timestamp") < instant(PUBLISHED_AT)
     lake.silver.append(silver.filter(loaded_earlier))

@@ -1,73 +1,45 @@
 """Disposable lakes restored from a snapshot, to see what a job would do without touching it."""
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from farelake.relational.joins import lookup
-from farelake.session import scratch_path
-from farelake.sources.bronze import land_lines
+from farelake.session import run_together, scratch_path
+from farelake.sources.bronze import BronzeArchive
 from farelake.sources.lake import Lake
-from farelake.sources.snapshot import BRONZE_PREFIX, read_table
-from farelake.sources.store import Store
-from farelake.sources.tables import file_settings
+from farelake.sources.landing import land_lines
+from farelake.sources.quarantine import Layout
+from farelake.sources.snapshot import BRONZE_PREFIX, lines_to_parse, read_table
 
 # The snapshot tables that hold what earlier runs left behind.
 HISTORY = ("silver_trips", "quarantine_trips", "published_metrics", "batch_audit", "batch_attempts")
 
 
-@dataclass(frozen=True)
-class Sandbox:
-    """A `lake` in the shared folder, and the `store` under which the `snapshot`'s paths lie."""
+def restore(
+    spark: SparkSession, snapshot: str, *tables: str, quarantine_layout: Layout | None = None
+) -> Lake:
+    """A lake in the shared folder that holds the named tables of the snapshot, and no others.
 
-    lake: Lake
-    store: str
-    snapshot: str
-
-    def located(self, table: str) -> DataFrame:
-        """A snapshot table with its relative `path` pointed at this sandbox."""
-        rows = read_table(self.lake.spark, self.snapshot, table)
-        return rows.withColumn("path", F.concat(F.lit(f"{self.store}/"), "path"))
-
-    def relative(self, path: str) -> Column:
-        """A column of located paths as the snapshot names them."""
-        return F.substr(path, F.lit(len(f"{self.store}/") + 1))
-
-    def restore_batches(self, batches: DataFrame) -> None:
-        """Restore the Bronze files that a run will read. One without lines is an empty file."""
-        lines = read_table(self.lake.spark, self.snapshot, "bronze_lines")
-        wanted = batches.select(self.relative("path").alias("path"))
-        land_lines(lookup(lines, wanted, ["path"], "left_semi"), self.store)
-        store = Store(self.lake.spark, self.store)
-        without_lines = wanted.join(lines.select("path").distinct(), "path", "left_anti")
-        for (path,) in without_lines.toLocalIterator():
-            store.touch(f"{self.store}/{path}")
-
-
-def restore(spark: SparkSession, snapshot: str, *tables: str) -> Sandbox:
-    """A sandbox whose lake holds the named tables of the snapshot, unchanged, and nothing else."""
-    folder = scratch_path(spark, "sandbox")
-    store = f"{folder}/store"
-    lake = Lake.at(spark, f"{folder}/tables", bronze=f"{store}/{BRONZE_PREFIX}")
-    Store(spark, folder).make_folder(lake.bronze)
+    Jobs never change Bronze, so the lake reads the snapshot's own lines where they lie.
+    """
+    listing = read_table(spark, snapshot, "bronze_listing")
+    bronze = BronzeArchive(lines_to_parse(spark, snapshot), listing, BRONZE_PREFIX)
+    root = scratch_path(spark, "sandbox")
+    lake = Lake.at(spark, root, bronze=bronze, quarantine_layout=quarantine_layout)
     writers = {
-        "bronze_lines": lambda lines: land_lines(lines, store),
         "silver_trips": lake.silver.append,
         "quarantine_trips": lake.quarantine.append,
         "published_metrics": lake.published.append,
         "batch_audit": lake.audit.append,
         "batch_attempts": lake.attempts.put,
     }
+    copies = [partial(writers[name], read_table(spark, snapshot, name)) for name in tables]
+    run_together(spark, *copies)
+    return lake
 
-    def copy(name: str) -> None:
-        writers[name](read_table(spark, snapshot, name))
 
-    # The settings are held around all threads, so that one finishing does not undo them for others.
-    with file_settings(spark), ThreadPoolExecutor(len(writers)) as pool:
-        copies = [pool.submit(inheritable_thread_target(spark)(copy), name) for name in tables]
-        for finished in copies:
-            finished.result()
-    return Sandbox(lake, store, snapshot)
+def restore_bronze_files(spark: SparkSession, snapshot: str) -> str:
+    """A new folder under which the snapshot's Bronze lines lie as the files they came from."""
+    folder = scratch_path(spark, "bronze")
+    land_lines(read_table(spark, snapshot, "bronze_lines"), folder)
+    return folder

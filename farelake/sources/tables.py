@@ -14,27 +14,14 @@ from pyspark.sql.types import StructType
 
 from farelake.errors import LakeError
 from farelake.relational.joins import lookup
-from farelake.session import no_rows, settings
+from farelake.session import file_settings, no_rows
 from farelake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-FILE_SETTINGS = {
-    # Writing costs time per file, so a small load over many folders should still use every core.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
-}
-
 _PENDING, _APPLIED = "_PENDING", "_APPLIED"
 
 
-def file_settings(spark: SparkSession):
-    """A block in which listing and writing many folders is spread evenly over the cores."""
-    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    return settings(spark, FILE_SETTINGS | listing)
-
-
 def writer_by(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
     """A partitioned writer that gives small partitions one file and splits large ones."""
     return rows.hint("rebalance", *columns).write.partitionBy(*columns)
@@ -53,9 +40,13 @@ class Table:
     def _store(self) -> Store:
         return Store(self.spark, self.path)
 
+    def exists(self) -> bool:
+        """Whether anything was ever written to the table."""
+        return self._store.exists(self.path)
+
     def read(self) -> DataFrame:
         """The rows stored now. A missing folder is an empty table; other read errors propagate."""
-        if not self._store.exists(self.path):
+        if not self.exists():
             return no_rows(self.spark, self.schema)
         with file_settings(self.spark):
             return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
@@ -71,7 +62,7 @@ class Table:
     def fragmented_partitions(self, small_file_bytes: int) -> DataFrame:
         """The partitions that have several files, averaging under `small_file_bytes`."""
         column = self.partition_by[0]
-        if not self._store.exists(self.path):
+        if not self.exists():
             return self.read().select(column)
         with file_settings(self.spark):
             files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)

@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.functions.batch_names import batch_id_of
 from farelake.functions.instants import utc_now
 from farelake.operators import quality
 from farelake.operators.audit import ingest_status
 from farelake.plans.ingest import ingest_batches
 from farelake.plans.runs import Clock
 from farelake.schemas import LONG, STRING, struct_of
-from farelake.session import pin
+from farelake.session import file_settings, pin
 from farelake.sources.bronze import batch_path, literal_path
 from farelake.sources.lake import Lake
 from farelake.sources.revisions import RevisedTable
-from farelake.sources.tables import file_settings
 from farelake.streaming.triggers import StreamOptions, start
 
 _FILE = "path string, modificationTime timestamp, length long, content binary"
@@ -29,10 +27,8 @@ BATCH_QUALITY = struct_of(
 )
 
 
-def start_ingest(
-    lake: Lake, folder: str, options: StreamOptions, clock: Clock = utc_now
-) -> StreamingQuery:
-    """Ingest every batch that lands under `folder`.
+def start_ingest(lake: Lake, options: StreamOptions, clock: Clock = utc_now) -> StreamingQuery:
+    """Ingest every batch that lands in the lake's Bronze folder.
 
     The stream carries file names, and each trigger ingests the batches they belong to whole. A
     batch whose files show up in two triggers is thus audited and quarantined in full both times.
@@ -40,12 +36,11 @@ def start_ingest(
     """
     reader = lake.spark.readStream.format("binaryFile").schema(_FILE)
     with file_settings(lake.spark):
-        files = reader.option("recursiveFileLookup", True).load(literal_path(folder))
+        files = reader.option("recursiveFileLookup", True).load(literal_path(lake.bronze.prefix))
     landed = files.select(batch_path(F.col("path")).alias("path"))
 
     def ingest(paths: DataFrame, _trigger: int) -> None:
-        batches = paths.distinct().withColumn("batch_id", batch_id_of("path"))
-        ingest_batches(lake, pin(batches), clock())
+        ingest_batches(lake, pin(paths.distinct()), clock())
 
     return start(landed, ingest, options)
 

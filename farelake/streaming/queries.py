@@ -1,9 +1,12 @@
 """Replays: each sends a snapshot through one stream, with restarts, and returns the final table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators.incremental import distinct_event_ids
 from farelake.session import scratch_path
+from farelake.sources.bronze import BronzeFolder
 from farelake.sources.sandbox import restore
 from farelake.sources.snapshot import BRONZE_PREFIX, TAKEN_AT, read_table, read_tables
 from farelake.streaming import ingest, ledger, trips
@@ -12,10 +15,11 @@ from farelake.streaming.replay import BatchFeed, Feed, replay
 
 def stream_bronze_to_silver(spark: SparkSession, snapshot: str) -> DataFrame:
     """The rows that Silver gains when the waiting batches land one after another."""
-    lake = restore(spark, snapshot, "silver_trips").lake
+    lake = restore(spark, snapshot, "silver_trips")
     known_before = distinct_event_ids(lake.silver.read())
     feed = BatchFeed(read_table(spark, snapshot, "bronze_lines"))
-    replay(lambda options: ingest.start_ingest(lake, feed.folder, options, lambda: TAKEN_AT), feed)
+    lake = replace(lake, bronze=BronzeFolder(spark, feed.folder))
+    replay(lambda options: ingest.start_ingest(lake, options, lambda: TAKEN_AT), feed)
     return lake.silver.read().join(known_before, "event_id", "left_anti")
 
 
@@ -30,7 +34,7 @@ def stream_batch_quality(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_gold_metrics(spark: SparkSession, snapshot: str) -> DataFrame:
     """The published metrics, kept current while trips arrive in any order."""
     feed = Feed(read_table(spark, snapshot, "silver_trips"))
-    lake = restore(spark, snapshot).lake
+    lake = restore(spark, snapshot)
     replay(lambda options: trips.start_gold_metrics(feed.stream, lake, options), feed)
     return lake.published.read()
 
@@ -55,6 +59,6 @@ def stream_attempt_ledger(spark: SparkSession, snapshot: str) -> DataFrame:
     """The attempt ledger, built from starts and outcomes that arrive out of order."""
     feeds = list(map(Feed, read_tables(spark, snapshot, "attempt_starts", "attempt_outcomes")))
     inputs = (*[feed.stream for feed in feeds], BRONZE_PREFIX)
-    table = restore(spark, snapshot).lake.attempts
+    table = restore(spark, snapshot).attempts
     replay(lambda options: ledger.start_attempt_ledger(*inputs, table, options), *feeds)
     return table.read()

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.session import pin, scratch_path
-from farelake.sources.bronze import batch_manifest, land_lines
+from farelake.sources.bronze import batch_manifest
+from farelake.sources.landing import land_lines
 from farelake.sources.store import Store
 from farelake.streaming.triggers import StreamOptions
 

@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.session import settings
-from farelake.sources.tables import file_settings
+from farelake.session import file_settings, settings
 
 # State that never expires must be able to outgrow the heap.
 _STATE_SETTINGS = {
