@@ -44,7 +44,7 @@ def screen_event_ids(events: DataFrame, summary: DataFrame) -> DataFrame:
     """
     any_word = summary.first()
     probes = _with_probe(events, any_word.words if any_word else 1)
-    needed = narrow_to(summary, probes, "word", events.count())
+    needed = narrow_to(summary, probes, "word")
     maybe_seen = F.expr("(bits & mask) <=> mask").alias("maybe_seen")
     return probes.join(needed, "word", "left").select(*events.columns, maybe_seen)
 

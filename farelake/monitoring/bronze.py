@@ -26,7 +26,7 @@ def line_fates(lines: DataFrame, silver: DataFrame) -> DataFrame:
     records = pin(parsed.withColumn("valid", quality.is_valid()).drop("raw_line"))
     valid = records.filter("valid")
 
-    known = incremental.distinct_event_ids(narrow_to(silver, valid, "event_id", lines.count()))
+    known = incremental.distinct_event_ids(narrow_to(silver, valid, "event_id"))
     events = (
         valid.groupBy("event_id")
         .agg(F.min("source_batch_id").alias("first_batch"))

@@ -79,7 +79,7 @@ def quarantine_resolution(quarantine: DataFrame, silver: DataFrame, lines: DataF
     )
     rejected = quarantine.filter("event_id IS NOT NULL")
     found = (
-        narrow_to(sightings, rejected, "event_id", quarantine.count())
+        narrow_to(sightings, rejected, "event_id")
         .groupBy("event_id")
         .agg(F.max("stored").alias("stored"))
         .join(distinct_event_ids(rejected), "event_id", "left_semi")

@@ -45,23 +45,20 @@ def distinct_event_ids(trips: DataFrame) -> DataFrame:
     return trips.select("event_id").distinct()
 
 
-def new_events(
-    valid: DataFrame, valid_rows: int, silver: DataFrame, newest_first: bool = False
-) -> DataFrame:
-    """The first copy of each event that Silver lacks.
-
-    All dates of Silver are searched, because a replay can carry another timestamp. `valid_rows`
-    bounds the size of `valid`; for a load of ordinary size Silver's IDs are then only scanned,
-    not shuffled.
+def new_events(valid: DataFrame, silver: DataFrame, newest_first: bool = False) -> DataFrame:
+    """The first copy of each event that Silver lacks. `valid` is read three times.
+
+    All dates of Silver are searched, because a replay can carry another timestamp. For a load of
+    ordinary size Silver's IDs are only scanned, not shuffled.
     """
-    known = distinct_event_ids(narrow_to(silver, valid, "event_id", valid_rows))
+    known = distinct_event_ids(narrow_to(silver, valid, "event_id"))
     candidates = first_copies(valid, newest_first)
     return candidates.join(known, "event_id", "left_anti").select(*candidates.columns)
 
 
 def stored_versions(silver: DataFrame, incoming: DataFrame) -> DataFrame:
     """The Silver rows to compare `incoming` with: one per event, its values prefixed `stored_`."""
-    stored = first_loads(narrow_to(silver, incoming, "event_id", incoming.count()))
+    stored = first_loads(narrow_to(silver, incoming, "event_id"))
     renamed = [f"{name} AS stored_{name}" for name in (*TRIP_FACTS, "event_date")]
     return stored.selectExpr("event_id", *renamed)
 

@@ -52,7 +52,7 @@ def dedupe_within_batch(spark: SparkSession, snapshot: str) -> DataFrame:
 def new_events(spark: SparkSession, snapshot: str) -> DataFrame:
     """The records that ingesting all of Bronze would add to Silver, with the batch of each."""
     valid = pin(valid_trips(spark, snapshot))
-    return incremental.new_events(valid, valid.count(), read_table(spark, snapshot, "silver_trips"))
+    return incremental.new_events(valid, read_table(spark, snapshot, "silver_trips"))
 
 
 def daily_zone_metrics(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -5,7 +5,6 @@ The three writes are separate commits. The first two change nothing when repeate
 comes last, so a run that stops anywhere is completed by running it again.
 """
 
-import logging
 from datetime import datetime
 from functools import reduce
 
@@ -13,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.errors import CheckFailed
+from farelake.functions.batch_names import batch_id_of
 from farelake.operators import audit, quality
 from farelake.operators.incremental import new_events
 from farelake.schemas import AUDIT, DOUBLE, LONG, extended
 from farelake.session import no_rows, pin
 from farelake.sources.bronze import read_lines
 from farelake.sources.lake import Lake
-
-log = logging.getLogger(__name__)
+from farelake.sources.tables import staged
 
 SUMMARY = extended(AUDIT, new_records=LONG, new_revenue=DOUBLE)
 
@@ -48,22 +47,23 @@ def ingest_lines(
     to Silver.
     """
     lake.silver.recover()
-    classified = pin(_classified(lines))
-    valid = classified.filter("is_valid")
-    new = pin(new_events(valid, valid.count(), lake.silver.read(), newest_first))
-    summary = pin(_summarize(classified, new, now))
-    _require_balanced(summary)
-    lake.silver.append(quality.stamp_ingestion(new, now))
-    lake.quarantine.replace(summary, _rejects(classified, now))
+    with staged(_classified(lines)) as classified:
+        unseen = new_events(classified.filter("is_valid"), lake.silver.read(), newest_first)
+        # Fixed before the append, after which the same events would no longer be new.
+        with staged(unseen) as new:
+            summary = pin(_summarize(classified, new, now))
+            _require_balanced(summary)
+            lake.silver.append(quality.stamp_ingestion(new, now))
+        lake.quarantine.replace(summary, _rejects(classified, now))
     lake.audit.append(summary)
     return summary
 
 
 def rebuild_quarantine(lake: Lake, lines: DataFrame, now: datetime) -> None:
     """Replace the stored rejects of the batches of `lines`, leaving Silver and the audit alone."""
-    classified = pin(_classified(lines))
-    batches = classified.selectExpr("source_batch_id AS batch_id").distinct()
-    lake.quarantine.replace(pin(batches), _rejects(classified, now))
+    batches = pin(lines.select(batch_id_of("path").alias("batch_id")).distinct())
+    with staged(_rejects(_classified(lines), now)) as rejects:
+        lake.quarantine.replace(batches, rejects)
 
 
 def _classified(lines: DataFrame) -> DataFrame:

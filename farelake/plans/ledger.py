@@ -3,18 +3,24 @@
 from pyspark.sql import DataFrame
 
 from farelake.operators import attempts
+from farelake.relational.joins import narrow_to
+from farelake.session import pin
 from farelake.sources.lake import Lake
 
 
 def open_attempts(lake: Lake, starts: DataFrame) -> None:
     """Record a RUNNING attempt for each requested run that is new and names a well-formed path."""
-    known = lake.attempts.history()
+    known = _history_of(lake, starts)
     lake.attempts.put(attempts.opened_attempts(known, starts, lake.bronze.prefix))
 
 
 def finalize_attempts(lake: Lake, outcomes: DataFrame) -> DataFrame:
     """Close each RUNNING attempt with its first outcome. Returns the outcomes that were refused."""
-    ledger = lake.attempts.read()
-    refused = attempts.refused_outcomes(ledger, outcomes)
+    ledger = pin(lake.attempts.current(_history_of(lake, outcomes)).drop("failure_reason"))
     lake.attempts.put(attempts.closed_attempts(ledger, outcomes))
-    return refused
+    return attempts.refused_outcomes(ledger, outcomes)
+
+
+def _history_of(lake: Lake, entries: DataFrame) -> DataFrame:
+    """At least the ledger's rows for these attempts. A few entries do not shuffle all the rest."""
+    return narrow_to(lake.attempts.history(), entries, "attempt_id")

@@ -80,14 +80,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return Lookup(rows, keys, byte_size(table)).join(table, how)
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: str, wanted_rows: int) -> DataFrame:
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop rows whose key `wanted` lacks, where that can be done without shuffling them.
 
-    `wanted_rows` is an upper bound on the size of `wanted`. Only fixed-width hashes are broadcast,
-    so the count proves their size. Too many of them, or a hash collision, lets other rows through:
-    an exact join must follow.
+    Only fixed-width hashes are broadcast, so counting `wanted` proves their size. Too many of them,
+    or a hash collision, lets other rows through: an exact join must follow.
     """
-    if wanted_rows * (_ROW_BYTES + _VALUE_BYTES) > broadcast_limit(rows.sparkSession):
+    if wanted.count() * (_ROW_BYTES + _VALUE_BYTES) > broadcast_limit(rows.sparkSession):
         return rows
     hashes = wanted.select(F.xxhash64(key).alias("_wanted"))
     return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")

@@ -1,6 +1,7 @@
 """Declared schemas of every table, so that no read depends on inference."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -13,7 +14,7 @@ from pyspark.sql.types import (
 )
 
 STRING, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-DATE, TIMESTAMP = DateType(), TimestampType()
+BOOLEAN, DATE, TIMESTAMP = BooleanType(), DateType(), TimestampType()
 
 
 def struct_of(**types: DataType) -> StructType:

@@ -7,27 +7,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.relational.ranking import first_per_key
+from farelake.schemas import BOOLEAN, LONG, extended
 from farelake.sources.store import Store
 from farelake.sources.tables import Table
 
-_FOLDER_START = "revision="
-
 
 @dataclass(frozen=True)
 class RevisedTable:
     """Each change is one more numbered folder of rows, and a key's newest row counts.
 
-    An update costs only its own size, and writing a revision again has no further effect.
+    An update costs only its own size, and writing the newest revision again has no further effect.
+    Once there are `most_revisions`, they are folded together into a new generation. Readers take
+    only the newest generation, so the store's retention rules may expire the others.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: tuple[str, ...]
+    most_revisions: int = 100
 
     def history(self) -> DataFrame:
-        """Every row ever written, with its `revision` and whether it `removed` its key."""
-        return self._log.read()
+        """The stored changes: rows with their `revision`, and whether they `removed` their key."""
+        return self._changes_in(self._folder(self._generation())).read()
 
     def current(self, history: DataFrame) -> DataFrame:
         """The rows that count within part of the history. Filter first to read less."""
@@ -46,14 +48,32 @@ class RevisedTable:
         if removed is not None:
             tombstones = removed.select(*self.keys, F.lit(True).alias("removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        number = max(self._revisions(), default=-1) + 1 if revision is None else revision
-        changes.write.mode("overwrite").parquet(f"{self.path}/{_FOLDER_START}{number}")
+        folder = self._folder(self._generation())
+        earlier = self._numbers(folder, "revision")
+        number = max(earlier, default=-1) + 1 if revision is None else revision
+        changes.write.mode("overwrite").parquet(f"{folder}/revision={number}")
+        if len(earlier) >= self.most_revisions:
+            self._fold_before(number)
+
+    def _fold_before(self, newest: int) -> None:
+        """The newest revision stays apart, because a restarted stream may write it again."""
+        history, store = self.history(), Store(self.spark, self.path)
+        is_older = F.col("revision") < newest
+        base = self.current(history.filter(is_older)).withColumn("revision", F.lit(newest - 1))
+        with store.work_folder(self.path) as work:
+            folded = self._changes_in(f"{work}/folded")
+            folded.append(history.filter(~is_older).unionByName(base, allowMissingColumns=True))
+            store.move(folded.path, self._folder(self._generation() + 1))
+
+    def _changes_in(self, folder: str) -> Table:
+        schema = extended(self.schema, removed=BOOLEAN, revision=LONG)
+        return Table(self.spark, folder, schema, ("revision",))
+
+    def _generation(self) -> int:
+        return max(self._numbers(self.path, "generation"), default=0)
 
-    @property
-    def _log(self) -> Table:
-        schema = StructType(list(self.schema.fields)).add("removed", "boolean").add("revision", "long")
-        return Table(self.spark, self.path, schema, ("revision",))
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/generation={generation}"
 
-    def _revisions(self) -> list[int]:
-        names = Store(self.spark, self.path).names(self.path)
-        return [int(n.removeprefix(_FOLDER_START)) for n in names if n.startswith(_FOLDER_START)]
+    def _numbers(self, folder: str, column: str) -> list[int]:
+        return [int(value) for value in Store(self.spark, folder).partition_values(folder, column)]

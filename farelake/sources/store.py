@@ -6,6 +6,7 @@ This is the only module that talks to Hadoop directly. It moves names, never dat
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,11 @@ class Store:
         entries = self._files.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def partition_values(self, folder: str, column: str) -> set[str]:
+        """The values of the `column=value` folders directly inside a folder, as text."""
+        pairs = [name.partition("=") for name in self.names(folder)]
+        return {unquote(value) for name, _, value in pairs if name == column}
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._files.mkdirs(self._path(folder))

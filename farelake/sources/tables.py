@@ -4,17 +4,18 @@ Every change goes through Spark's own writer, and a table has one writer at a ti
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.errors import LakeError
 from farelake.relational.joins import lookup
-from farelake.session import file_settings, no_rows
+from farelake.schemas import BOOLEAN, extended
+from farelake.session import file_settings, no_rows, shared_folder
 from farelake.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -22,9 +23,18 @@ log = logging.getLogger(__name__)
 _PENDING, _APPLIED = "_PENDING", "_APPLIED"
 
 
-def writer_by(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
-    """A partitioned writer that gives small partitions one file and splits large ones."""
-    return rows.hint("rebalance", *columns).write.partitionBy(*columns)
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, written to the shared folder for the length of a block.
+
+    Unlike pinned rows, they are then read by column, which pays for wide rows that are read often.
+    """
+    spark = rows.sparkSession
+    shared = shared_folder(spark)
+    with Store(spark, shared).work_folder(shared) as folder:
+        with file_settings(spark):
+            rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @dataclass(frozen=True)
@@ -76,28 +86,19 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._write(rows, "append")
+        self._save(self._arranged(rows), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything. The table is empty while this runs, so it must be rebuildable."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self._save(self._arranged(rows), "overwrite", partitionOverwriteMode="static")
 
     def mirror(self, source: "Table") -> None:
         """Take over the content of a table with the same layout, without an empty interval."""
         column = self.partition_by[0]
-        dropped = sorted(self._partition_names() - source._partition_names())
-        self._write(source.read(), "overwrite", partitionOverwriteMode="dynamic")
+        dropped = sorted(self._partition_values() - source._partition_values())
+        self._save(source.read(), "overwrite", partitionOverwriteMode="dynamic")
         if dropped:
-            self.clear_partitions(self.spark.range(1).select(F.explode(F.lit(dropped)).alias(column)))
-
-    def replace_partitions(self, rows: DataFrame, partitions: DataFrame) -> None:
-        """Make `rows` the whole content of their own partitions and of those in `partitions`.
-
-        The old files stay readable until the new ones are complete.
-        """
-        column = self.partition_by[0]
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        self.clear_partitions(partitions.select(column).subtract(rows.select(column).distinct()))
+            self.clear_partitions(self.spark.tvf.explode(F.lit(dropped)).toDF(column))
 
     def clear_partitions(self, partitions: DataFrame) -> None:
         """Empty the given partitions, all in one job.
@@ -112,10 +113,10 @@ class Table:
             markers.write.partitionBy(column).mode("overwrite").options(**options).text(self.path)
 
     def rewrite_partitions(self, rows: DataFrame, partitions: DataFrame) -> None:
-        """`replace_partitions` for rows that derive from this table, safe against a stop.
+        """Make `rows` the whole content of their own partitions and of those in `partitions`.
 
-        Folders cannot be swapped atomically, so the new content is saved beside the table first.
-        If the swap is cut short, `recover` repeats it from that copy.
+        The rows may derive from this table. Folders cannot be swapped atomically, so the rows are
+        saved beside the table first. If the swap is cut short, `recover` repeats it from that copy.
         """
         emptied = partitions.select(self.partition_by[0]).distinct()
         plan = rows.withColumn("_keep", F.lit(True)).unionByName(emptied, allowMissingColumns=True)
@@ -162,23 +163,29 @@ class Table:
         if found is None or Store(self.spark, found).qualify(found) != location:
             raise LakeError(f"The table {name} already exists over {found}, not over {location}")
 
-    def _partition_names(self) -> set[str]:
-        start = f"{self.partition_by[0]}="
-        folders = [name for name in self._store.names(self.path) if name.startswith(start)]
-        return {unquote(name.removeprefix(start)) for name in folders}
+    def _partition_values(self) -> set[str]:
+        return self._store.partition_values(self.path, self.partition_by[0])
 
     @property
     def _rewrites(self) -> str:
         return f"{self.path}_rewrites"
 
     def _apply_rewrite(self, folder: str) -> None:
-        schema = StructType(list(self.schema.fields)).add("_keep", "boolean")
+        schema = extended(self.schema, _keep=BOOLEAN)
         plan = self.spark.read.schema(schema).parquet(f"{folder}/plan")
-        self.replace_partitions(plan.filter("_keep"), plan.filter("_keep IS NULL"))
+        kept = self._arranged(plan.filter("_keep"))
+        self._save(kept, "overwrite", partitionOverwriteMode="dynamic")
+        sizes = plan.groupBy(self.partition_by[0]).agg(F.count("_keep").alias("kept_rows"))
+        if not (emptied := sizes.filter("kept_rows = 0")).isEmpty():
+            self.clear_partitions(emptied)
         self._store.move(f"{folder}/{_PENDING}", f"{folder}/{_APPLIED}")
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        rows = rows.to(self.schema)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's schema, with a small partition in one task and a large one split."""
+        conformed = rows.to(self.schema)
+        return conformed.hint("rebalance", *self.partition_by) if self.partition_by else conformed
+
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+        writer = rows.write.partitionBy(*self.partition_by).mode(mode).options(**options)
         with file_settings(rows.sparkSession):
-            writer = writer_by(rows, self.partition_by) if self.partition_by else rows.write
-            writer.mode(mode).options(**options).parquet(self.path)
+            writer.parquet(self.path)

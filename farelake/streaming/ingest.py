@@ -14,7 +14,7 @@ from farelake.session import file_settings, pin
 from farelake.sources.bronze import batch_path, literal_path
 from farelake.sources.lake import Lake
 from farelake.sources.revisions import RevisedTable
-from farelake.streaming.triggers import StreamOptions, start
+from farelake.streaming.triggers import StreamOptions, file_stream, start
 
 _FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -34,7 +34,7 @@ def start_ingest(lake: Lake, options: StreamOptions, clock: Clock = utc_now) ->
     batch whose files show up in two triggers is thus audited and quarantined in full both times.
     Silver itself remembers the event IDs, so there is no state to expire.
     """
-    reader = lake.spark.readStream.format("binaryFile").schema(_FILE)
+    reader = file_stream(lake.spark, _FILE).format("binaryFile")
     with file_settings(lake.spark):
         files = reader.option("recursiveFileLookup", True).load(literal_path(lake.bronze.prefix))
     landed = files.select(batch_path(F.col("path")).alias("path"))

@@ -5,10 +5,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators.incremental import distinct_event_ids
+from farelake.schemas import GOLD_KEYS
 from farelake.session import scratch_path
 from farelake.sources.bronze import BronzeFolder
 from farelake.sources.sandbox import restore
-from farelake.sources.snapshot import BRONZE_PREFIX, TAKEN_AT, read_table, read_tables
+from farelake.sources.snapshot import (
+    BRONZE_PREFIX,
+    TAKEN_AT,
+    lines_to_parse,
+    read_table,
+    read_tables,
+)
 from farelake.streaming import ingest, ledger, trips
 from farelake.streaming.replay import BatchFeed, Feed, replay
 
@@ -25,7 +32,7 @@ def stream_bronze_to_silver(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def stream_batch_quality(spark: SparkSession, snapshot: str) -> DataFrame:
     """Valid and rejected records per batch, counted while its lines arrive."""
-    feed = Feed(read_table(spark, snapshot, "bronze_lines"))
+    feed = Feed(lines_to_parse(spark, snapshot))
     table = ingest.batch_quality_table(spark, scratch_path(spark, "batch-quality"))
     replay(lambda options: ingest.start_batch_quality(feed.stream, table, options), feed)
     return table.read()
@@ -33,7 +40,7 @@ def stream_batch_quality(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def stream_gold_metrics(spark: SparkSession, snapshot: str) -> DataFrame:
     """The published metrics, kept current while trips arrive in any order."""
-    feed = Feed(read_table(spark, snapshot, "silver_trips"))
+    feed = _trips(spark, snapshot, *GOLD_KEYS, "fare_inr", "distance_km", "duration_min")
     lake = restore(spark, snapshot)
     replay(lambda options: trips.start_gold_metrics(feed.stream, lake, options), feed)
     return lake.published.read()
@@ -41,7 +48,7 @@ def stream_gold_metrics(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def stream_zone_demand(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each zone's trips and revenue over a sliding hour, kept current while trips arrive."""
-    feed = Feed(read_table(spark, snapshot, "silver_trips"))
+    feed = _trips(spark, snapshot, "pickup_zone", "event_timestamp", "passenger_count", "fare_inr")
     table = trips.zone_demand_table(spark, scratch_path(spark, "zone-demand"))
     replay(lambda options: trips.start_zone_demand(feed.stream, table, options), feed)
     return table.read()
@@ -49,7 +56,7 @@ def stream_zone_demand(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def stream_driver_shifts(spark: SparkSession, snapshot: str) -> DataFrame:
     """Working shifts, extended and joined while trips arrive in any order."""
-    feed = Feed(read_table(spark, snapshot, "silver_trips"))
+    feed = _trips(spark, snapshot, "driver_id", "event_timestamp", "duration_min", "fare_inr")
     table = trips.driver_shifts_table(spark, scratch_path(spark, "shifts"))
     replay(lambda options: trips.start_driver_shifts(feed.stream, table, options), feed)
     return table.read()
@@ -62,3 +69,7 @@ def stream_attempt_ledger(spark: SparkSession, snapshot: str) -> DataFrame:
     table = restore(spark, snapshot).attempts
     replay(lambda options: ledger.start_attempt_ledger(*inputs, table, options), *feeds)
     return table.read()
+
+
+def _trips(spark: SparkSession, snapshot: str, *columns: str) -> Feed:
+    return Feed(read_table(spark, snapshot, "silver_trips").select(*columns))

@@ -1,20 +1,22 @@
 """Replaying a stored table through a stream, to backfill it or to try it out."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.session import pin, scratch_path
-from farelake.sources.bronze import batch_manifest
+from farelake.functions.batch_names import batch_id_of
+from farelake.relational.skew import urn_sample
+from farelake.session import scratch_path
 from farelake.sources.landing import land_lines
 from farelake.sources.store import Store
-from farelake.streaming.triggers import StreamOptions
+from farelake.streaming.triggers import StreamOptions, parquet_stream
 
 INSTALMENTS = 3
 
+_SAMPLED_BATCHES = 64
+
 
 class Feed:
     """A `stream` to which all rows of a table are released, unchanged, in instalments."""
@@ -23,12 +25,10 @@ class Feed:
         self.spark = rows.sparkSession
         self._folder = scratch_path(self.spark, "feed")
         self._store = Store(self.spark, self._folder)
-        instalment = F.pmod(F.xxhash64(*rows.columns), F.lit(INSTALMENTS))
-        dealt = rows.withColumn("instalment", instalment)
+        dealt = rows.withColumn("instalment", F.pmod(F.xxhash64(*rows.columns), F.lit(INSTALMENTS)))
         dealt.write.partitionBy("instalment").parquet(f"{self._folder}/held")
         self._store.make_folder(f"{self._folder}/released")
-        reader = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(f"{self._folder}/released")
+        self.stream = parquet_stream(self.spark, f"{self._folder}/released/*", rows.schema)
 
     def release(self, instalment: int) -> None:
         """Let the stream see one more instalment."""
@@ -42,20 +42,18 @@ class BatchFeed:
 
     def __init__(self, lines: DataFrame):
         self.spark = lines.sparkSession
-        root = scratch_path(self.spark, "feed")
-        self._held, self.folder = f"{root}/held", f"{root}/released"
-        self._store = Store(self.spark, root)
-        self._store.make_folder(self.folder)
-        land_lines(lines, self._held)
+        self.folder = scratch_path(self.spark, "feed")
+        self._lines = lines.withColumn("batch", batch_id_of("path"))
+        sample = urn_sample(self._lines.select("batch"), F.xxhash64("batch"), _SAMPLED_BATCHES)
+        ids = ["", *[row.batch for row in sample.collect()]]
+        self._first_ids = [ids[len(ids) * number // INSTALMENTS] for number in range(INSTALMENTS)]
 
     def release(self, instalment: int) -> None:
-        """Land the oldest batches still held, as many as fall to one instalment."""
-        held = pin(batch_manifest(self.spark, self._held))
-        due = math.ceil(held.count() / (INSTALMENTS - instalment))
-        for (path,) in held.orderBy("batch_id").limit(due).select("path").toLocalIterator():
-            target = self.folder + path.removeprefix(self._held)
-            self._store.make_folder(target.rpartition("/")[0])
-            self._store.move(path, target)
+        """Land the batches from one instalment's first ID up to that of the next."""
+        due = self._lines.filter(F.col("batch") >= self._first_ids[instalment])
+        if instalment + 1 < INSTALMENTS:
+            due = due.filter(F.col("batch") < self._first_ids[instalment + 1])
+        land_lines(due, self.folder)
 
 
 def replay(start: Callable[[StreamOptions], StreamingQuery], *feeds: Feed | BatchFeed) -> None:

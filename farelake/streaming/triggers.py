@@ -1,10 +1,11 @@
-"""Starting a stream that hands each trigger's rows to a function."""
+"""Reading files as a stream, and starting a stream that hands each trigger to a function."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from farelake.session import file_settings, settings
 
@@ -32,6 +33,17 @@ class StreamOptions:
     state_partitions: int | None = None
 
 
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those that are a week old."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
+def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that appear under `path`."""
+    with file_settings(spark):
+        return file_stream(spark, schema).parquet(path)
+
+
 def start(
     changes: DataFrame, sink: Callable[[DataFrame, int], None], options: StreamOptions
 ) -> StreamingQuery:

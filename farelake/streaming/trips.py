@@ -82,7 +82,7 @@ def start_driver_shifts(
             )
         )
         earlier = table.history().filter(F.col("revision") < trigger)
-        stored = table.current(narrow_to(earlier, reach, "driver_id", reach.count()))
+        stored = table.current(narrow_to(earlier, reach, "driver_id"))
         nearby = pin(
             lookup(stored, reach, ["driver_id"])
             .filter("shift_end >= reach_from AND shift_start <= reach_to")
