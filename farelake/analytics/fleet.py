@@ -22,7 +22,8 @@ SHIFT = struct_of(
 
 
 def _with_end(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("ended_at", instants.plus_minutes("event_timestamp", F.col("duration_min")))
+    ended_at = instants.plus_minutes("event_timestamp", F.col("duration_min"))
+    return trips.withColumn("ended_at", ended_at)
 
 
 def hourly_zone_flow(silver: DataFrame) -> DataFrame:
@@ -33,9 +34,9 @@ def hourly_zone_flow(silver: DataFrame) -> DataFrame:
             dropoff_zone, ended_at, 0, 1, 0
         ) AS (zone, at, departures, arrivals, passengers)"""
     )
-    slot = [instants.utc_weekday("at").alias("weekday"), instants.utc_hour("at").alias("hour_of_day")]
+    weekday, hour = instants.utc_weekday("at"), instants.utc_hour("at")
     return (
-        movements.groupBy("zone", *slot)
+        movements.groupBy("zone", weekday.alias("weekday"), hour.alias("hour_of_day"))
         .agg(*[F.sum(name).alias(name) for name in ("departures", "arrivals", "passengers")])
         .withColumn("net_inflow", F.expr("arrivals - departures"))
     )
@@ -49,10 +50,15 @@ def driver_shifts(silver: DataFrame, break_minutes: int = BREAK_MINUTES) -> Data
 def single_trip_shifts(trips: DataFrame) -> DataFrame:
     """Each trip that has a `driver_id`, as a shift of its own. A negative duration counts as 0."""
     driven = trips.filter("driver_id IS NOT NULL")
-    timed = _with_end(driven.withColumn("duration_min", F.expr("bigint(greatest(duration_min, 0))")))
+    timed = _with_end(driven.withColumn("duration_min", F.greatest("duration_min", F.lit(0))))
     return timed.selectExpr(
-        "driver_id", "event_timestamp", "ended_at", "1L", "duration_min", "fare_inr"
-    ).toDF(*SHIFT.names)
+        "driver_id",
+        "event_timestamp AS shift_start",
+        "ended_at AS shift_end",
+        "1L AS trip_count",
+        "bigint(duration_min) AS driving_minutes",
+        "fare_inr AS revenue",
+    )
 
 
 def merge_shifts(shifts: DataFrame, break_minutes: int = BREAK_MINUTES) -> DataFrame:
@@ -86,31 +92,39 @@ def peak_concurrent_trips(silver: DataFrame) -> DataFrame:
     A running sum of starts and ends gives the level after every change. Trips are never copied to
     the days they span: a day inherits the level at which the last busy day closed.
     """
+    # From here on a zone has one row per calendar day, however many trips it has.
+    days = Window.partitionBy("pickup_zone").orderBy("day")
+    served_days = (
+        _daily_levels(silver)
+        .withColumn("opening", F.lag("closing", default=0).over(days))
+        .withColumn("until", F.when(F.col("closing") > 0, F.lead("day").over(days)))
+        .withColumn("service_date", F.explode(instants.days_until("day", "until")))
+    )
+    midnight = instants.utc_midnight("service_date")
+    opening, highest, closing = F.col("opening"), F.col("highest"), F.col("closing")
+    quiet = F.col("service_date") > F.col("day")
+    inherited = (opening >= highest) & (F.col("first_change_at") > midnight)
+    return served_days.select(
+        "pickup_zone",
+        "service_date",
+        F.when(quiet, closing).when(inherited, opening).otherwise(highest).alias("peak_trips"),
+        F.when(quiet | inherited, midnight).otherwise(F.col("highest_at")).alias("peak_at"),
+    ).filter("peak_trips > 0")
+
+
+def _daily_levels(silver: DataFrame) -> DataFrame:
+    """Per zone and day on which a trip starts or ends: the highest and last number under way."""
     changes = _with_end(silver.filter("duration_min > 0")).selectExpr(
         "pickup_zone", "stack(2, event_timestamp, 1, ended_at, -1) AS (at, change)"
     )
     level = Fold("sum", F.col("change"), Span.UP_TO_HERE)
-    busy_days = (
+    return (
         scan_positions(changes, ["pickup_zone"], ["at"], level=level)
         .groupBy("pickup_zone", instants.utc_date("at").alias("day"))
         .agg(
             F.max("level").alias("highest"),
-            F.expr("min(struct(-level, at)).at AS highest_at"),
+            F.min(F.struct(-F.col("level"), "at"))["at"].alias("highest_at"),
             F.min("at").alias("first_change_at"),
             F.max_by("level", "at").alias("closing"),
         )
     )
-    # From here on a zone has one row per calendar day, however many trips it has.
-    days = Window.partitionBy("pickup_zone").orderBy("day")
-    midnight = instants.utc_midnight("service_date")
-    quiet = F.expr("service_date > day")
-    inherited = F.expr("opening >= highest") & (F.col("first_change_at") > midnight)
-    peak = F.when(quiet, F.col("closing")).when(inherited, F.col("opening")).otherwise(F.col("highest"))
-    peak_at = F.when(quiet | inherited, midnight).otherwise(F.col("highest_at"))
-    return (
-        busy_days.withColumn("opening", F.lag("closing", default=0).over(days))
-        .withColumn("until", F.when(F.col("closing") > 0, F.lead("day").over(days)))
-        .withColumn("service_date", F.explode(instants.days_until("day", "until")))
-        .select("pickup_zone", "service_date", peak.alias("peak_trips"), peak_at.alias("peak_at"))
-        .filter("peak_trips > 0")
-    )

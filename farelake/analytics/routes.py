@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.instants import MICROS_PER_SECOND, period_number
 from farelake.functions.numbers import is_finite
-from farelake.operators.incremental import first_loads
+from farelake.operators.incremental import without_repeats
 from farelake.relational.joins import Lookup, byte_size, lookup
 from farelake.relational.ordered import Fold, Span, exact_percentiles, scan_rows
 from farelake.session import pin
@@ -78,12 +78,13 @@ def resent_trips(silver: DataFrame, within_seconds: int = 60) -> DataFrame:
         F.count("*").alias("events"),
     )
     in_order = Window.partitionBy(*trip).orderBy("cell")
+    chain = Window.partitionBy(*trip, "original_event_id")
     pause = F.col("earliest.at") - F.lag("latest_at").over(in_order)
     opens_chain = F.coalesce(pause > within_seconds * MICROS_PER_SECOND, F.lit(True))
     chains = (
         cells.withColumn("opener", F.when(opens_chain, F.col("earliest.event_id")))
         .withColumn("original_event_id", F.last("opener", ignorenulls=True).over(in_order))
-        .withColumn("group_size", F.sum("events").over(Window.partitionBy(*trip, "original_event_id")))
+        .withColumn("group_size", F.sum("events").over(chain))
         .filter("group_size > 1")
         .select(*trip, "cell", "original_event_id", "group_size")
     )
@@ -100,5 +101,5 @@ def _events_with_twins(silver: DataFrame, trip: list[str]) -> DataFrame:
     rows = silver.withColumn("fingerprint", fingerprint)
     shared = rows.dropna(subset="fingerprint").groupBy("fingerprint").count().filter("count > 1")
     shared = pin(shared.drop("count"))
-    events = Lookup(first_loads(rows), ["fingerprint"], byte_size(shared), like=rows)
+    events = Lookup(without_repeats(rows), ["fingerprint"], byte_size(shared), like=rows)
     return events.join(shared, "left_semi")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.instants import week_start
@@ -77,7 +77,7 @@ def active_drivers(silver: DataFrame) -> DataFrame:
 def zone_quantiles(silver: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Per pickup zone and measure: the exact extremes, and the estimated median and tail."""
 
-    def summary(measure: str):
+    def summary(measure: str) -> Column:
         value = F.when(is_finite(F.col(measure).cast("double")), F.col(measure).cast("double"))
         quantiles = F.percentile_approx(value, [0.5, 0.9, 0.99], round(1 / rank_error))
         return F.struct(
@@ -96,7 +96,9 @@ def zone_quantiles(silver: DataFrame, rank_error: float = 0.002) -> DataFrame:
     )
 
 
-def hot_keys(silver: DataFrame, fields: Sequence[str] = KEY_FIELDS, share: float = 0.01) -> DataFrame:
+def hot_keys(
+    silver: DataFrame, fields: Sequence[str] = KEY_FIELDS, share: float = 0.01
+) -> DataFrame:
     """The values of `fields` that each hold at least `share` of all trips.
 
     A frequent-items sketch names at most `2 / share` candidates per field and misses no hot value.
@@ -104,7 +106,7 @@ def hot_keys(silver: DataFrame, fields: Sequence[str] = KEY_FIELDS, share: float
     """
     total = silver.count()
     hashes = silver.select(*[F.xxhash64(field).alias(field) for field in fields])
-    candidates = {key for found in hashes.freqItems(list(fields), share / 2).first() for key in found}
+    candidates = set().union(*hashes.freqItems(list(fields), share / 2).first())
     return (
         silver.unpivot([], list(fields), "field", "value")
         .filter(F.isnotnull("value") & F.xxhash64("value").isin(candidates))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _LIMB_BITS = 20
 _LIMB = 1 << _LIMB_BITS
 
-# Values from this size on do not fit three limbs. They are summed as doubles, like NaN and infinity.
+# From this size on, values do not fit three limbs and are summed as doubles, like NaN and infinity.
 _OUTSIZED = "1e12"
 
 

@@ -2,8 +2,7 @@
 
 from datetime import date, timedelta
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.instants import utc_hour
@@ -26,54 +25,58 @@ def forecast_zone_demand(silver: DataFrame, first_day: date) -> DataFrame:
     zones borrow their weekly pattern from all zones together. What really happened, and the same
     day a week earlier, are given beside it.
     """
+    weekdays = pin(_weekday_means(silver, first_day))
+    overall = dict(weekdays.groupBy("day").sum("usual").collect())
+    all_trips = sum(overall.values()) or 1.0
+    overall_share = F.get(F.lit([overall.get(day, 0.0) / all_trips for day in range(_WEEK)]), "day")
+    borrowed = overall_share * F.sum("usual").over(Window.partitionBy("pickup_zone"))
+    trust = F.col("evidence") / (F.col("evidence") + _PRIOR_TRIPS)
+    return weekdays.select(
+        "pickup_zone",
+        F.date_add(F.lit(first_day), "day").alias("forecast_date"),
+        (trust * F.col("usual") + (1 - trust) * borrowed).alias("forecast_trips"),
+        "actual_trips",
+        "week_before_trips",
+    )
+
+
+def _weekday_means(silver: DataFrame, first_day: date) -> DataFrame:
+    """Seven rows per zone with history: the `usual` trips on each `day` of the forecast week."""
     decay = 0.5 ** (_WEEK / _HALF_LIFE_DAYS)
     offset = F.datediff("event_date", F.lit(first_day))
     # Week 0 is forecast; -1 is the last week of history, and has weight 1.
+    week = F.floor(offset / _WEEK)
     days = silver.filter(F.col("event_date") < first_day + timedelta(_WEEK)).select(
         "pickup_zone",
         offset.alias("offset"),
         F.pmod(offset, F.lit(_WEEK)).alias("day"),
-        F.floor(offset / _WEEK).alias("week"),
+        F.when(week < 0, F.pow(decay, -1 - week)).otherwise(0).alias("weighted"),
+        (week == 0).cast("int").alias("actual"),
+        (week == -1).cast("int").alias("week_before"),
     )
 
-    def per_weekday(value: str) -> Column:
-        return F.array(*[F.expr(f"sum(IF(day = {day}, {value}, 0))") for day in range(_WEEK)])
+    def per_day(name: str) -> Column:
+        sums = [F.expr(f"sum(IF(day = {day}, {name}, 0))") for day in range(_WEEK)]
+        return F.array(*sums).alias(name)
 
-    zones = pin(
-        days.groupBy("pickup_zone")
-        .agg(
-            F.least(F.min("offset"), F.lit(-_WEEK)).alias("since"),
-            F.min("week").alias("first_week"),
-            per_weekday(f"IF(week < 0, pow({decay}, -1 - week), 0)").alias("weighted"),
-            per_weekday("int(week = 0)").alias("actual"),
-            per_weekday("int(week = -1)").alias("week_before"),
-        )
-        .filter("first_week < 0")
-        .selectExpr("*", "posexplode(weighted) AS (day, trips)")
-        .selectExpr(
+    zones = days.groupBy("pickup_zone").agg(
+        F.min("offset").alias("first_offset"), *map(per_day, ("weighted", "actual", "week_before"))
+    )
+    # Every occurrence of the weekday since the zone's first trip counts, with or without trips.
+    weeks = F.greatest(F.floor((F.col("day") - F.col("first_offset")) / _WEEK), F.lit(1))
+    weight_of_weeks = (1 - F.pow(decay, weeks)) / (1 - decay)
+    return (
+        zones.filter("first_offset < 0")
+        .select("*", F.posexplode("weighted").alias("day", "weighted_trips"))
+        .select(
             "pickup_zone",
             "day",
-            # The sum of the weights of this weekday's occurrences, with or without trips.
-            f"trips * (1 - {decay}) / (1 - pow({decay}, (day - since) div {_WEEK})) AS usual",
-            "aggregate(weighted, 0D, (total, trips) -> total + trips) AS evidence",
-            "actual[day] AS actual_trips",
-            "week_before[day] AS week_before_trips",
+            (F.col("weighted_trips") / weight_of_weeks).alias("usual"),
+            F.aggregate("weighted", F.lit(0.0), lambda a, b: a + b).alias("evidence"),
+            F.get("actual", "day").alias("actual_trips"),
+            F.get("week_before", "day").alias("week_before_trips"),
         )
     )
-    usual = np.array(zones.agg(per_weekday("usual")).first()[0], dtype=float)
-    pattern = usual / usual.sum() if usual.sum() > 0 else np.zeros(_WEEK)
-
-    from_all_zones = F.expr("sum(usual) OVER (PARTITION BY pickup_zone)") * F.get(
-        F.lit(pattern.tolist()), "day"
-    )
-    trust = F.expr(f"evidence / (evidence + {_PRIOR_TRIPS})")
-    return zones.select(
-        "pickup_zone",
-        F.date_add(F.lit(first_day), "day").alias("forecast_date"),
-        (trust * F.col("usual") + (1 - trust) * from_all_zones).alias("forecast_trips"),
-        "actual_trips",
-        "week_before_trips",
-    )
 
 
 def cluster_zone_rhythms(silver: DataFrame, clusters: int = 3) -> DataFrame:

@@ -31,31 +31,42 @@ def detect_batch_drift(
 
     sound = audits.latest_audits(audit).filter(audits.audit_error().isNull())
     history = _batch_metrics(sound, silver.filter("batch_id IS NOT NULL"))
-    within = "coalesce(try_divide(sum(variance * records), sum(records - 1)), 0)"
-    one_row_per_metric = history.groupBy("metric").agg(
-        F.avg("observed").alias("usual"),
-        F.expr(within).alias("within"),
-        F.expr(f"greatest(var_pop(observed) - {within} * avg(1 / records), 0)").alias("between"),
+    one_row_per_metric = _norms(history)
+
+    expected_variance = F.col("between_batches") + F.col("within_batch") / F.col("records")
+    deviation = F.greatest(F.sqrt(expected_variance), F.lit(_LEAST_DEVIATION))
+    z_score = (F.col("observed") - F.col("usual")) / deviation
+    return waiting.join(F.broadcast(one_row_per_metric), "metric", "left").select(
+        F.col("batch_id").alias("source_batch_id"),
+        "metric",
+        "records",
+        "observed",
+        "usual",
+        z_score.alias("z_score"),
+        F.coalesce(F.abs(z_score) >= alert_z, F.lit(False)).alias("alert"),
     )
 
-    deviation = f"greatest(sqrt(`between` + `within` / records), {_LEAST_DEVIATION})"
-    return (
-        waiting.join(F.broadcast(one_row_per_metric), "metric", "left")
-        .selectExpr(
-            "batch_id AS source_batch_id",
-            "metric",
-            "records",
-            "observed",
-            "usual",
-            f"(observed - usual) / {deviation} AS z_score",
-        )
-        .withColumn("alert", F.coalesce(F.abs("z_score") >= alert_z, F.lit(False)))
+
+def _norms(history: DataFrame) -> DataFrame:
+    """Per metric: its `usual` value, and its variance within a batch and between batches."""
+    records = F.col("records")
+    within = F.zeroifnull(F.try_divide(F.sum(F.col("variance") * records), F.sum(records - 1)))
+    # Part of the spread of the batches' means is only their sampling error.
+    between = F.greatest(F.var_pop("observed") - within * F.avg(1 / records), F.lit(0.0))
+    return history.groupBy("metric").agg(
+        F.avg("observed").alias("usual"),
+        within.alias("within_batch"),
+        between.alias("between_batches"),
     )
 
 
 def _batch_metrics(counts: DataFrame, trips: DataFrame) -> DataFrame:
     """Per batch and metric: the mean over its `records` (`observed`), and their `variance`."""
-    shares = counts.filter("bronze_records > 0").selectExpr(
+    return _count_metrics(counts).unionByName(_trip_metrics(trips)).filter("records > 0")
+
+
+def _count_metrics(counts: DataFrame) -> DataFrame:
+    metrics = counts.filter("bronze_records > 0").selectExpr(
         "batch_id",
         """stack(3,
             'log_size', 1L, ln(bronze_records),
@@ -63,8 +74,10 @@ def _batch_metrics(counts: DataFrame, trips: DataFrame) -> DataFrame:
             'repeat_share', valid_records, 1 - try_divide(silver_records, valid_records)
         ) AS (metric, records, observed)""",
     )
-    from_counts = shares.withColumn("variance", F.expr("IF(records > 1, observed * (1 - observed), 0)"))
+    return metrics.withColumn("variance", F.expr("IF(records > 1, observed * (1 - observed), 0)"))
 
+
+def _trip_metrics(trips: DataFrame) -> DataFrame:
     distance = safe_log("distance_km")
     unlabelled = F.expr("payment_method IS NULL OR vehicle_type IS NULL OR driver_id IS NULL")
     measures = {
@@ -76,15 +89,15 @@ def _batch_metrics(counts: DataFrame, trips: DataFrame) -> DataFrame:
     summaries = [
         F.struct(
             F.lit(name).alias("metric"),
-            F.count(value).alias("records"),
-            F.avg(value).alias("observed"),
-            F.var_pop(value).alias("variance"),
+            F.count(name).alias("records"),
+            F.avg(name).alias("observed"),
+            F.var_pop(name).alias("variance"),
         )
-        for name, value in measures.items()
+        for name in measures
     ]
-    from_trips = (
-        trips.groupBy("batch_id")
+    return (
+        trips.withColumns(measures)
+        .groupBy("batch_id")
         .agg(F.array(*summaries).alias("summaries"))
         .select("batch_id", F.inline("summaries"))
     )
-    return from_counts.unionByName(from_trips).filter("records > 0")

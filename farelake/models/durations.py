@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.instants import SECONDS_PER_DAY, period_number
 from farelake.functions.numbers import is_finite, safe_log
-from farelake.operators.incremental import first_loads
+from farelake.operators.incremental import without_repeats
 from farelake.session import pin
 
 _SLOTS_PER_DAY = 48
@@ -33,7 +33,7 @@ def predict_trip_duration(silver: DataFrame, cutoff: date) -> DataFrame:
     uses one mean pace for all trips, for comparison.
     """
     events = pin(
-        first_loads(silver)
+        without_repeats(silver)
         .filter(is_finite("distance_km"))
         .select("event_id", "event_date", "distance_km", "duration_min", time_slot().alias("slot"))
     )

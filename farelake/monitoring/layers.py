@@ -129,9 +129,10 @@ def gold_version_history(silver: DataFrame) -> DataFrame:
 
 def zone_freshness(silver: DataFrame, published: DataFrame, now: datetime) -> DataFrame:
     """Per zone: how old its newest data is, and how far the published table trails Silver."""
+    published_days = published.selectExpr(*GOLD_KEYS, "true AS published")
     days = (
         silver.select(*GOLD_KEYS, "event_timestamp", "ingestion_timestamp")
-        .unionByName(published.selectExpr(*GOLD_KEYS, "true AS published"), allowMissingColumns=True)
+        .unionByName(published_days, allowMissingColumns=True)
         .groupBy(*GOLD_KEYS)
         .agg(
             F.max("event_timestamp").alias("event_at"),
@@ -147,3 +148,23 @@ def zone_freshness(silver: DataFrame, published: DataFrame, now: datetime) -> Da
         F.expr("count_if(published IS NULL) AS unpublished_days"),
     )
     return zones.filter("last_ingested_at IS NOT NULL")
+
+
+def zone_spellings(silver: DataFrame) -> DataFrame:
+    """Pickup zones that differ from a commoner one only in case, white space or Unicode form.
+
+    Gold compares zones exactly, so each such spelling takes trips and revenue from its zone's row.
+    """
+    tidied = F.trim(F.regexp_replace("pickup_zone", r"(?U)\s+", " "))
+    spellings = pin(
+        silver.groupBy("pickup_zone")
+        .agg(F.count("*").alias("trip_count"), exact_total("fare_inr").alias("fares"))
+        .select("pickup_zone", "trip_count", rounded_sum("fares").alias("revenue"))
+    ).withColumn("zone", F.collate(tidied, "UNICODE_CI"))
+    commonest = F.min(F.struct(-F.col("trip_count"), "pickup_zone"))["pickup_zone"]
+    usual = spellings.groupBy("zone").agg(commonest.alias("usual_spelling"))
+    return (
+        spellings.join(usual, "zone")
+        .filter("pickup_zone != usual_spelling")
+        .select("pickup_zone", "usual_spelling", "trip_count", "revenue")
+    )

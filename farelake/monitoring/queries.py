@@ -118,3 +118,8 @@ def zone_freshness(spark: SparkSession, snapshot: str) -> DataFrame:
     """How old each zone's newest data is, and how far the published metrics trail it."""
     silver, published = read_tables(spark, snapshot, "silver_trips", "published_metrics")
     return layers.zone_freshness(silver, published, TAKEN_AT)
+
+
+def zone_spellings(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The stray spellings of each pickup zone, and the trips and revenue filed under them."""
+    return layers.zone_spellings(read_table(spark, snapshot, "silver_trips"))

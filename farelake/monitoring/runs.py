@@ -139,21 +139,9 @@ def daily_backlog(
     listing: DataFrame, attempts: DataFrame, audit: DataFrame, prefix: str
 ) -> DataFrame:
     """Per day, quiet ones too: batches landed, batches first processed, and those left waiting."""
-    by_attempt = attempts.groupBy("batch_id").agg(
-        F.min(F.when(F.col("status") == SUCCESS, F.col("finished_at"))).alias("succeeded_at"),
-        F.lit(True).alias("attempted"),
-    )
-    by_audit = audit.filter(is_successful()).groupBy("batch_id").agg(
-        F.min("processed_at").alias("audited_at")
-    )
-    done_at = F.expr("IF(attempted, succeeded_at, audited_at)")
-    cleared_at = F.when(done_at.isNotNull(), F.greatest(done_at, "landed_at"))
     busy_days = (
-        eligible_batches(listing, prefix)
-        .join(by_attempt, "batch_id", "left")
-        .join(by_audit, "batch_id", "left")
-        .select(instants.utc_date("landed_at").alias("a"), instants.utc_date(cleared_at).alias("b"))
-        .selectExpr("stack(2, a, 1, 0, b, 0, 1) AS (day, landed, cleared)")
+        _waiting_periods(eligible_batches(listing, prefix), attempts, audit)
+        .selectExpr("stack(2, landed_on, 1, 0, cleared_on, 0, 1) AS (day, landed, cleared)")
         .filter("day IS NOT NULL")
         .groupBy("day")
         .agg(F.sum("landed").alias("landed"), F.sum("cleared").alias("cleared"))
@@ -173,6 +161,23 @@ def daily_backlog(
     )
 
 
+def _waiting_periods(batches: DataFrame, attempts: DataFrame, audit: DataFrame) -> DataFrame:
+    """The days on which each batch landed and first succeeded. Attempts outrank audit rows."""
+    by_attempt = attempts.groupBy("batch_id").agg(
+        F.min(F.when(F.col("status") == SUCCESS, F.col("finished_at"))).alias("succeeded_at"),
+        F.lit(True).alias("attempted"),
+    )
+    ingests = audit.filter(is_successful())
+    by_audit = ingests.groupBy("batch_id").agg(F.min("processed_at").alias("audited_at"))
+    done_at = F.expr("IF(attempted, succeeded_at, audited_at)")
+    cleared_at = F.when(done_at.isNotNull(), F.greatest(done_at, "landed_at"))
+    history = batches.join(by_attempt, "batch_id", "left").join(by_audit, "batch_id", "left")
+    return history.select(
+        instants.utc_date("landed_at").alias("landed_on"),
+        instants.utc_date(cleared_at).alias("cleared_on"),
+    )
+
+
 def daily_run_summary(attempts: DataFrame) -> DataFrame:
     """Per day: the runs that started, how they ended, and how long the successful ones took."""
     dated = attempts.withColumn("run_date", instants.utc_date("started_at"))
@@ -187,7 +192,8 @@ def daily_run_summary(attempts: DataFrame) -> DataFrame:
     seconds = instants.micros_between("started_at", "finished_at") / instants.MICROS_PER_SECOND
     timed = dated.withColumn("seconds", seconds).filter((status == SUCCESS) & (seconds >= 0))
     percents = {"median_seconds": 50, "p95_seconds": 95}
-    return counts.join(exact_percentiles(timed, ["run_date"], "seconds", percents), "run_date", "left")
+    durations = exact_percentiles(timed, ["run_date"], "seconds", percents)
+    return counts.join(durations, "run_date", "left")
 
 
 def failure_reason_groups(attempts: DataFrame) -> DataFrame:

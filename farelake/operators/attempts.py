@@ -47,6 +47,17 @@ def stale_attempts(
     )
 
 
+def expiries(stale: DataFrame, now: datetime) -> DataFrame:
+    """A FAILED outcome for each of the `stale_attempts`."""
+    return stale.select(
+        "attempt_id",
+        F.lit(FAILED).alias("status"),
+        instant(now).alias("finished_at"),
+        F.lit("StaleAttempt").alias("error_type"),
+        F.format_string("no outcome after %d minutes", "age_minutes").alias("error_message"),
+    )
+
+
 def accepted_starts(starts: DataFrame, prefix: str) -> DataFrame:
     """The requested runs whose Bronze path is well formed."""
     return starts.filter(path_error(F.col("path"), prefix).isNull())
@@ -76,9 +87,10 @@ def failure_reason() -> Column:
 
 def closed_attempts(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The ledger rows that `outcomes` change: each RUNNING attempt takes its first outcome."""
-    running = ledger.filter(F.col("status") == RUNNING).select("attempt_id", "batch_id", "started_at")
     return (
-        running.join(first_per_key(outcomes, ["attempt_id"], OUTCOME_ORDER), "attempt_id")
+        ledger.filter(F.col("status") == RUNNING)
+        .select("attempt_id", "batch_id", "started_at")
+        .join(first_per_key(outcomes, ["attempt_id"], OUTCOME_ORDER), "attempt_id")
         .withColumn("failure_reason", failure_reason())
         .select(*ATTEMPT.names)
     )

@@ -7,9 +7,10 @@ the same copy.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.relational.joins import narrow_to
+from farelake.relational.joins import hashes_fit_broadcast, narrow_to
 from farelake.relational.ranking import first_per_key
 from farelake.schemas import TRIP_FACTS, TRIP_FIELDS
+from farelake.session import pin
 
 # Between copies in one batch the earliest trip wins, then the least in the other fields.
 _COPY_ORDER = [name for name in TRIP_FIELDS if name != "event_id"]
@@ -40,6 +41,25 @@ def first_loads(silver: DataFrame) -> DataFrame:
     return first_per_key(silver, ["event_id"], ["ingestion_timestamp", *_COPY_ORDER, "event_date"])
 
 
+def repeated_id_hashes(silver: DataFrame) -> DataFrame:
+    """Each `id_hash` that several rows share, pinned. A collision only adds a harmless suspect."""
+    copies = silver.groupBy(F.xxhash64("event_id").alias("id_hash")).count()
+    return pin(copies.filter("count > 1").drop("count"))
+
+
+def without_repeats(silver: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """`first_loads` for a whole Silver, given its `repeated_id_hashes` if those are at hand.
+
+    Repeats are accidents and few, so as a rule only they are shuffled whole.
+    """
+    repeated = repeated_id_hashes(silver) if repeated is None else repeated
+    if not hashes_fit_broadcast(repeated):
+        return first_loads(silver)
+    is_suspect = F.xxhash64("event_id") == F.col("id_hash")
+    suspects = silver.join(F.broadcast(repeated), is_suspect, "left_semi")
+    return silver.join(F.broadcast(repeated), is_suspect, "left_anti").union(first_loads(suspects))
+
+
 def distinct_event_ids(trips: DataFrame) -> DataFrame:
     """The set of event IDs. Copies collapse before the shuffle."""
     return trips.select("event_id").distinct()

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from farelake.functions.numbers import exact_total, is_finite, rounded_mean, rounded_sum
 from farelake.schemas import GOLD_KEYS
 
+TOP_ZONE_DAYS = 20
+
 
 def daily_zone_metrics(silver: DataFrame) -> DataFrame:
     """Trips, revenue and mean fare, distance and duration per date and pickup zone.
@@ -28,17 +30,26 @@ def daily_zone_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
-def top_zone_days(gold: DataFrame, n: int = 20) -> DataFrame:
+def top_zone_days(gold: DataFrame, n: int = TOP_ZONE_DAYS) -> DataFrame:
     """The busiest zones of the most recent days, numbered by `position`."""
     order = [F.desc("event_date"), F.desc("trip_count"), F.asc("pickup_zone")]
     position = F.row_number().over(Window.orderBy(*order))
     return gold.orderBy(*order).limit(n).select(position.alias("position"), "*")
 
 
+def newest_dates(silver: DataFrame, groups: int = TOP_ZONE_DAYS) -> DataFrame:
+    """The trips of just enough of the newest dates to make `groups` Gold rows.
+
+    Finding the cut reads two columns. Aggregating the result then skips all older partitions.
+    """
+    newest = silver.select(*GOLD_KEYS).distinct().orderBy(F.desc("event_date")).limit(groups)
+    return silver.filter(F.col("event_date") >= newest.agg(F.min("event_date")).first()[0])
+
+
 def gold_totals(gold: DataFrame) -> DataFrame:
     """One row: the number of Gold rows, and their revenue to the cent (0 without any)."""
-    totals = gold.agg(F.count("*").alias("gold_rows"), exact_total("total_revenue").alias("revenue"))
-    revenue = F.coalesce(rounded_sum("revenue"), F.lit(0.0))
+    totals = gold.agg(F.count("*").alias("gold_rows"), exact_total("total_revenue").alias("fares"))
+    revenue = F.coalesce(rounded_sum("fares"), F.lit(0.0))
     return totals.select("gold_rows", revenue.alias("total_revenue"))
 
 

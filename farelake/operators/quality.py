@@ -84,7 +84,8 @@ def classify(records: DataFrame, rules: Mapping[str, str] = TRIP_RULES) -> DataF
 
 def classify_lines(lines: DataFrame, fields: Sequence[str] = TRIP_FIELDS) -> DataFrame:
     """Parse and classify every line. A blank one stays too, with `is_record` false."""
-    return classify(parse_lines(lines, fields)).withColumn("is_record", ~is_blank(F.col("raw_line")))
+    classified = classify(parse_lines(lines, fields))
+    return classified.withColumn("is_record", ~is_blank(F.col("raw_line")))
 
 
 def valid_trips(records: DataFrame, rules: Mapping[str, str] = TRIP_RULES) -> DataFrame:

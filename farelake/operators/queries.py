@@ -62,7 +62,8 @@ def daily_zone_metrics(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def top_zone_days(spark: SparkSession, snapshot: str) -> DataFrame:
     """The twenty busiest pickup zones of the most recent days."""
-    return metrics.top_zone_days(daily_zone_metrics(spark, snapshot))
+    recent = metrics.newest_dates(read_table(spark, snapshot, "silver_trips"))
+    return metrics.top_zone_days(metrics.daily_zone_metrics(recent))
 
 
 def layer_counts(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -37,7 +37,7 @@ def align_metrics(
     found = _labelled(actual, "actual").withColumn("published", F.lit(True))
     paired = lookup(found, wanted.dropna(subset=keys), keys, "left")
     absent = wanted.join(actual.select(*keys).distinct(), keys, "left_anti")
-    rows = paired.unionByName(absent.withColumn("published", F.lit(False)), allowMissingColumns=True)
+    rows = paired.unionByName(absent, allowMissingColumns=True)
     problem = (
         F.when(F.isnull("expected_trip_count"), "unexpected")
         .when(F.isnull("actual_trip_count"), "missing")
@@ -101,7 +101,7 @@ def check_reconciliation(aligned: DataFrame) -> DataFrame:
 
 
 def repair_actions(aligned: DataFrame) -> DataFrame:
-    """One `insert`, `replace` or `delete` per key that is wrong, with the metrics it should have."""
+    """One `insert`, `replace` or `delete` per wrong key, with the metrics it should have."""
     action = (
         F.when(F.isnull("trip_count"), "delete")
         .when(F.col("published_rows") == 0, "insert")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.errors import CheckFailed
 from farelake.functions.instants import instant
 from farelake.operators import reconciliation
-from farelake.operators.metrics import daily_zone_metrics, layer_counts
+from farelake.operators.metrics import check_gold, daily_zone_metrics, layer_counts
 from farelake.schemas import GOLD_KEYS
 from farelake.session import pin
 from farelake.sources.lake import Lake
@@ -59,10 +59,8 @@ def reconcile(silver: DataFrame, published: DataFrame) -> Reconciliation:
     aligned = reconciliation.align_metrics(daily_zone_metrics(silver), published)
     verdict = reconciliation.check_reconciliation(aligned).first()
     report = reconciliation.mismatch_report(aligned)
-    log.info(
-        "%(expected_groups)d groups expected, %(actual_groups)d published, %(mismatches)d mismatched",
-        verdict.asDict(),
-    )
+    counts = (verdict.expected_groups, verdict.actual_groups, verdict.mismatches)
+    log.info("%d groups expected, %d published, %d mismatched", *counts)
     if verdict.mismatches and log.isEnabledFor(logging.INFO):
         for mismatch in reconciliation.mismatch_sample(report).collect():
             log.info("Mismatch: %s", mismatch.asDict())
@@ -74,6 +72,13 @@ def verify_published(lake: Lake) -> None:
     reconcile(lake.silver.read(), lake.published.read()).require_passed()
 
 
+def verify_totals(lake: Lake) -> None:
+    """Raise unless the published table has rows, and a revenue that is finite and not negative."""
+    totals = check_gold(lake.published.read()).first()
+    if not totals.passed:
+        raise CheckFailed(f"Gold has {totals.gold_rows} rows and revenue {totals.total_revenue}")
+
+
 def upsert_gold_groups(lake: Lake, since: datetime) -> None:
     """Republish only the groups that gained a trip at or after `since`.
 

@@ -15,6 +15,7 @@ from farelake.errors import CheckFailed
 from farelake.functions.batch_names import batch_id_of
 from farelake.operators import audit, quality
 from farelake.operators.incremental import new_events
+from farelake.relational.joins import narrow_to
 from farelake.schemas import AUDIT, DOUBLE, LONG, extended
 from farelake.session import no_rows, pin
 from farelake.sources.bronze import read_lines
@@ -32,7 +33,7 @@ def bronze_to_silver(lake: Lake, path: str, now: datetime) -> DataFrame:
 def ingest_batches(
     lake: Lake, batches: DataFrame, now: datetime, newest_first: bool = False
 ) -> DataFrame:
-    """Ingest the batch at each `path` in `batches` from the lake's Bronze, as `ingest_lines` does."""
+    """Ingest each `path` in `batches` from the lake's Bronze, as `ingest_lines` does."""
     scans = lake.bronze.scans(batches, newest_first)
     summaries = [ingest_lines(lake, lines, now, newest_first) for lines in scans]
     return reduce(DataFrame.union, summaries, no_rows(lake.spark, SUMMARY))
@@ -66,6 +67,13 @@ def rebuild_quarantine(lake: Lake, lines: DataFrame, now: datetime) -> None:
         lake.quarantine.replace(batches, rejects)
 
 
+def verify_audits(lake: Lake, batches: DataFrame) -> None:
+    """Raise unless the newest audit row of each `batch_id` in `batches` is sound."""
+    ledger = narrow_to(lake.audit.read(), batches, "batch_id")
+    if fault := audit.check_audits(batches, ledger).filter("NOT passed").first():
+        raise CheckFailed(f"The audit of {fault.batch_id} is unsound: {fault.error}")
+
+
 def _classified(lines: DataFrame) -> DataFrame:
     """Only the lines that may be quarantined keep their text."""
     classified = quality.classify_lines(lines.select("path", "raw_line")).drop("path")

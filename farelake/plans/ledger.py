@@ -1,5 +1,7 @@
 """Writing to the attempt ledger."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from farelake.operators import attempts
@@ -21,6 +23,19 @@ def finalize_attempts(lake: Lake, outcomes: DataFrame) -> DataFrame:
     return attempts.refused_outcomes(ledger, outcomes)
 
 
+def expire_stale_attempts(
+    lake: Lake, now: datetime, stale_minutes: int = attempts.STALE_MINUTES
+) -> DataFrame:
+    """Close the stale attempts as FAILED, and return them as they were found.
+
+    A run that died keeps its batch out of automatic selection for good; this makes it pending
+    again. Only call it when those runs are known to be dead.
+    """
+    stale = pin(attempts.stale_attempts(lake.attempts.read(), now, stale_minutes))
+    lake.attempts.put(attempts.closed_attempts(stale, attempts.expiries(stale, now)))
+    return stale
+
+
 def _history_of(lake: Lake, entries: DataFrame) -> DataFrame:
     """At least the ledger's rows for these attempts. A few entries do not shuffle all the rest."""
     return narrow_to(lake.attempts.history(), entries, "attempt_id")

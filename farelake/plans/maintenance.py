@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators import incremental, quality
+from farelake.relational.joins import lookup
 from farelake.session import pin
 from farelake.sources.lake import Lake
 
@@ -20,18 +21,19 @@ def compact_silver(lake: Lake, small_file_bytes: int = SMALL_FILE_BYTES) -> None
     copies sees every one of them.
     """
     lake.silver.recover()
-    fragmented = lake.silver.fragmented_partitions(small_file_bytes)
-    dates = pin(_dates_with_repeats(lake.silver.read()).union(fragmented).distinct())
-    compacted = incremental.first_loads(lake.silver.read_partitions(dates))
+    silver = lake.silver.read()
+    repeated = incremental.repeated_id_hashes(silver)
+    places = silver.select(F.xxhash64("event_id").alias("id_hash"), "event_date")
+    with_repeats = lookup(places, repeated, ["id_hash"], "left_semi").select("event_date")
+    dates = pin(with_repeats.union(_fragmented_dates(lake, small_file_bytes)).distinct())
+    compacted = incremental.without_repeats(lake.silver.read_partitions(dates), repeated)
     lake.silver.rewrite_partitions(compacted, dates)
 
 
-def _dates_with_repeats(silver: DataFrame) -> DataFrame:
-    # An event's set has one entry per Silver partition at most, however many copies there are.
-    events = silver.groupBy("event_id").agg(
-        F.count("*").alias("copies"), F.collect_set("event_date").alias("dates")
-    )
-    return events.filter("copies > 1").select(F.explode("dates").alias("event_date"))
+def _fragmented_dates(lake: Lake, small_file_bytes: int) -> DataFrame:
+    fragmented = (F.count("*") > 1) & (F.avg("length") < small_file_bytes)
+    dates = lake.silver.files().groupBy("event_date").agg(fragmented.alias("fragmented"))
+    return dates.filter("fragmented").select("event_date")
 
 
 def upsert_corrections(lake: Lake, lines: DataFrame, now: datetime) -> None:

@@ -1,7 +1,8 @@
 """Rehearsals: each runs one job on a sandbox copy of the snapshot and returns the outcome."""
 
 import logging
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from farelake.errors import CheckFailed
 from farelake.functions.instants import instant
 from farelake.operators.audit import latest_audits
-from farelake.operators.incremental import first_loads
+from farelake.operators.incremental import without_repeats
 from farelake.operators.metrics import gold_totals
 from farelake.plans import gold, ingest, ledger, maintenance, runs
 from farelake.schemas import AUDIT_COUNTS, QUARANTINE
@@ -62,7 +63,7 @@ def silver_to_gold(spark: SparkSession, snapshot: str) -> DataFrame:
 def first_load_to_gold(spark: SparkSession, snapshot: str) -> DataFrame:
     """The published table of a lake that is built from Bronze alone."""
     lake = restore(spark, snapshot)
-    with suppress(CheckFailed):
+    with _failed_check_logged():
         runs.load_to_gold(lake, restore_bronze_files(spark, snapshot), TAKEN_AT)
     return lake.published.read()
 
@@ -96,7 +97,7 @@ def compact_silver(spark: SparkSession, snapshot: str) -> DataFrame:
 def upsert_corrected_trips(spark: SparkSession, snapshot: str) -> DataFrame:
     """A compacted Silver after the newest version of every waiting event is merged in."""
     lake = restore(spark, snapshot)
-    lake.silver.append(first_loads(read_table(spark, snapshot, "silver_trips")))
+    lake.silver.append(without_repeats(read_table(spark, snapshot, "silver_trips")))
     maintenance.upsert_corrections(lake, lines_to_parse(spark, snapshot), TAKEN_AT)
     return lake.silver.read()
 
@@ -115,6 +116,13 @@ def finalize_attempts(spark: SparkSession, snapshot: str) -> DataFrame:
     return lake.attempts.read()
 
 
+def expire_stale_attempts(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The attempt ledger after its stale attempts are closed as FAILED, to be run again."""
+    lake = restore(spark, snapshot, "batch_attempts")
+    ledger.expire_stale_attempts(lake, TAKEN_AT)
+    return lake.attempts.read()
+
+
 def process_named_batch(spark: SparkSession, snapshot: str, path: str = BULK_REPLAY) -> DataFrame:
     """The published table after the batch at `path` has been taken through to Gold."""
     lake = restore(spark, snapshot, *HISTORY)
@@ -146,9 +154,17 @@ def drain_pending_batches(spark: SparkSession, snapshot: str) -> DataFrame:
     )
 
 
+@contextmanager
+def _failed_check_logged() -> Iterator[None]:
+    """A rehearsal shows what a job leaves behind even when one of its checks stops it."""
+    try:
+        yield
+    except CheckFailed as failure:
+        log.warning("The job stopped at a check: %s", failure)
+
+
 def _rehearse(run: runs.Run) -> runs.Run:
-    """Execute a run. A failed check is a result here: the ledger shows it."""
-    with suppress(CheckFailed):
+    with _failed_check_logged():
         run.execute()
     return run
 

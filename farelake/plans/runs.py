@@ -7,11 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.errors import BadBatchPath, CheckFailed, OutcomeRefused
+from farelake.errors import BadBatchPath, OutcomeRefused
 from farelake.functions.instants import instant, utc_now
 from farelake.operators import manifest
-from farelake.operators.audit import check_audits
-from farelake.operators.metrics import check_gold
 from farelake.plans import gold, ingest, ledger
 from farelake.schemas import FAILED, SUCCESS
 from farelake.session import no_rows, pin
@@ -50,7 +48,7 @@ class Run:
         except Exception as error:
             self._record_failure(error)
             raise
-        self._close(SUCCESS)
+        self._close()
         log.info("Run complete: Gold is published and verified")
         return True
 
@@ -58,26 +56,23 @@ class Run:
         lake = self.lake
         self.ingested = ingest.ingest_batches(lake, self.attempts, self._clock(), newest_first=True)
         _publish_and_verify(lake)
-        if fault := check_audits(self.attempts, lake.audit.read()).filter("NOT passed").first():
-            raise CheckFailed(f"The audit of {fault.batch_id} is unsound: {fault.error}")
-        totals = check_gold(lake.published.read()).first()
-        if not totals.passed:
-            raise CheckFailed(f"Gold has {totals.gold_rows} rows and revenue {totals.total_revenue}")
+        ingest.verify_audits(lake, self.attempts)
+        gold.verify_totals(lake)
 
     def _record_failure(self, error: Exception) -> None:
         try:
-            self._close(FAILED, type(error).__name__, str(error))
+            self._close(error)
         except Exception as ledger_error:
             log.exception("The failure could not be recorded")
             error.add_note(f"Recording this failure failed too: {ledger_error!r}")
 
-    def _close(self, status: str, error_type: str | None = None, message: str | None = None) -> None:
+    def _close(self, error: Exception | None = None) -> None:
         outcomes = self.attempts.select(
             "attempt_id",
-            F.lit(status).alias("status"),
+            F.lit(FAILED if error else SUCCESS).alias("status"),
             instant(self._clock()).alias("finished_at"),
-            F.lit(error_type).cast("string").alias("error_type"),
-            F.lit(message).cast("string").alias("error_message"),
+            F.lit(type(error).__name__ if error else "").alias("error_type"),
+            F.lit(str(error) if error else "").alias("error_message"),
         )
         if refused := ledger.finalize_attempts(self.lake, outcomes).first():
             raise OutcomeRefused(f"Attempt {refused.attempt_id} was not closed: {refused.reason}")

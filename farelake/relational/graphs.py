@@ -8,15 +8,26 @@ steps.
 import math
 from collections.abc import Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.relational.joins import Lookup, byte_size, lookup
 from farelake.session import pin
 
-_RANK_STEPS_PER_CHECK = 5
+# The columns for a PageRank estimate and the five steps that are taken from it between checks.
+_STEPS = tuple(f"step_{number}" for number in range(6))
+
+
+class _Estimate(NamedTuple):
+    """Unscaled PageRank `values`, their sum, and how much one more step would change them."""
+
+    values: DataFrame
+    mass: float
+    total_change: float
+    greatest_change: float
 
 
 def node_weights(edges: DataFrame) -> DataFrame:
@@ -36,54 +47,68 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     count, total_weight = nodes.agg(F.count("*"), F.sum("inflow")).first()
     if count == 0:
         return nodes.withColumn("score", F.lit(0.0))
-    steps = [f"x{step}" for step in range(_RANK_STEPS_PER_CHECK + 1)]
-    size = byte_size(nodes.selectExpr("node", *[f"0D AS {step}" for step in steps]))
+    along_moves = _moves(edges, nodes, damping)
+    first_guess = F.col("inflow") * (count * damping / (1 - damping) / total_weight) + 1
+    values = nodes.select("node", first_guess.alias(_STEPS[0]))
+    estimate = _Estimate(values, count / (1 - damping), math.inf, math.inf)
+    while estimate.greatest_change > tolerance / 2:
+        estimate = _extrapolate(pin(_take_steps(along_moves, estimate.values)))
+    scores = estimate.values.select("node", (F.col(_STEPS[0]) / estimate.mass).alias("score"))
+    return nodes.join(scores, "node")
 
-    shares = Lookup(edges, ["node"], size).join(nodes)
-    # A loop without a share keeps every node in the result, and hands on its earlier values.
-    moves = shares.selectExpr("node", "target", f"{damping}D * weight / outflow AS share").union(
-        nodes.selectExpr("node", "node AS target", "CAST(NULL AS DOUBLE) AS share")
-    )
-    along_moves = Lookup(pin(moves), ["node"], size)
 
-    first_guess = F.col("inflow") * (count * damping / (1 - damping) / total_weight) + 1
-    estimate, change = nodes.select("node", first_guess.alias("x0")), math.inf
-    while change > tolerance / 2:
-        state = estimate
-        for done in range(1, len(steps)):
-            earlier = [f"sum(IF(share IS NULL, {step}, 0)) AS {step}" for step in steps[:done]]
-            newest = f"1 + coalesce(sum(share * {steps[done - 1]}), 0) AS {steps[done]}"
-            arrivals = along_moves.join(state).groupBy(F.col("target").alias("node"))
-            state = arrivals.agg(*map(F.expr, [*earlier, newest]))
-        estimate, change, mass = _extrapolate(pin(state), steps)
-    return nodes.join(estimate.select("node", (F.col("x0") / mass).alias("score")), "node")
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> Lookup:
+    """The `share` of its value that each node hands to each target in one step.
 
+    Every node also has a loop without a share, which keeps it and its earlier steps in the result.
+    """
+    state_bytes = byte_size(nodes.select("node", *[F.lit(0.0).alias(step) for step in _STEPS]))
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    moves = Lookup(edges, ["node"], state_bytes).join(nodes).select("node", "target", share)
+    loops = nodes.selectExpr("node", "node AS target")
+    return Lookup(pin(moves.unionByName(loops, allowMissingColumns=True)), ["node"], state_bytes)
 
-def _extrapolate(state: DataFrame, steps: Sequence[str]) -> tuple[DataFrame, float, float]:
-    """The best estimate `x0` from successive steps, its greatest remaining change, and its sum.
+
+def _take_steps(along_moves: Lookup, state: DataFrame) -> DataFrame:
+    """Add the remaining `_STEPS` to a state that holds the first, at one shuffle each."""
+    for done, (last, step) in enumerate(pairwise(_STEPS), start=1):
+        kept = [f"sum({name}) FILTER (WHERE share IS NULL) AS {name}" for name in _STEPS[:done]]
+        received = f"1 + coalesce(sum(share * {last}), 0) AS {step}"
+        arrivals = along_moves.join(state).groupBy(F.col("target").alias("node"))
+        state = arrivals.agg(*map(F.expr, [*kept, received]))
+    return state
+
+
+def _extrapolate(state: DataFrame) -> _Estimate:
+    """The best estimate that successive steps allow.
 
     Reduced rank extrapolation blends the steps so that their changes nearly cancel, which saves
     about two steps in three. The plain last step is kept whenever it leaves less change in total,
     so the iteration always converges.
     """
-    changes = [f"({after} - {before})" for before, after in pairwise(steps)]
+    changes = [f"({after} - {before})" for before, after in pairwise(_STEPS)]
     products = state.selectExpr(*[f"sum({a} * {b})" for a in changes for b in changes]).first()
     gram = np.reshape(products, (len(changes), len(changes)))
-    plain = np.eye(len(changes))[-1]
-    # Directions in which the weights can leave the last step while their sum stays 1.
-    away = np.eye(len(changes))[:-1] - plain
-    blended = plain - np.linalg.lstsq(away @ gram @ away.T, away @ gram @ plain)[0] @ away
+    values, summaries = [], []
+    for weights in (np.eye(len(changes))[-1], _cancelling_weights(gram)):
+        value, change = _blend(weights, _STEPS[1:]), F.abs(_blend(weights, changes))
+        values.append(state.select("node", value.alias(_STEPS[0])))
+        summaries.append(F.array(F.sum(value), F.sum(change), F.max(change)))
+    measured = zip(values, state.agg(*summaries).first(), strict=True)
+    candidates = [_Estimate(rows, *summary) for rows, summary in measured]
+    return min(candidates, key=lambda candidate: candidate.total_change)
 
-    def mix(weights: np.ndarray, columns: Sequence[str]) -> str:
-        return " + ".join(f"{w!r}D * {c}" for w, c in zip(weights.tolist(), columns, strict=True))
 
-    def summary(weights: np.ndarray) -> str:
-        change = f"abs({mix(weights, changes)})"
-        return f"array(sum({change}), max({change}), sum({mix(weights, steps[1:])}))"
+def _cancelling_weights(gram: np.ndarray) -> np.ndarray:
+    """The weights, adding up to 1, that give the shortest blend of vectors with these products."""
+    unit = np.eye(len(gram))
+    last, away = unit[-1], unit[:-1] - unit[-1]
+    return last - np.linalg.lstsq(away @ gram @ away.T, away @ gram @ last)[0] @ away
 
-    of_plain, of_blended = state.selectExpr(summary(plain), summary(blended)).first()
-    weights, (_, change, mass) = (blended, of_blended) if of_blended < of_plain else (plain, of_plain)
-    return state.selectExpr("node", f"{mix(weights, steps[1:])} AS x0"), change, mass
+
+def _blend(weights: np.ndarray, terms: Sequence[str]) -> Column:
+    weighted = zip(weights.tolist(), terms, strict=True)
+    return F.expr(" + ".join(f"{weight!r}D * {term}" for weight, term in weighted))
 
 
 def link_components(links: DataFrame) -> DataFrame:
@@ -92,11 +117,8 @@ def link_components(links: DataFrame) -> DataFrame:
     Following the links always ends in a cycle, whose least node names the component. Each step
     doubles how far every node has looked ahead, so a chain of n nodes takes about log2(n) steps.
     """
-    state = pin(
-        links.selectExpr(
-            "node", "coalesce(target, node) AS ahead", "node AS least", "IF(false, node, NULL) root"
-        )
-    )
+    start = links.selectExpr("node", "coalesce(target, node) AS ahead", "node AS least")
+    state = pin(start.withColumn("root", F.lit(None).cast(links.schema["node"].dataType)))
     while not state.filter("root IS NULL").isEmpty():
         onward = state.toDF("ahead", "next_ahead", "next_least", "next_root")
         # A node that is the least of two stretches in a row was passed twice: it is on the cycle.
@@ -121,7 +143,8 @@ def shortest_paths(edges: DataFrame, nodes: DataFrame, origins: DataFrame) -> Da
     along_edges = Lookup(edges, ["node"], byte_size(nodes.selectExpr("node", *step_columns)))
     reached = pin(origins.selectExpr("node", *step_columns))
     while not (frontier := reached.filter("improved")).isEmpty():
-        offers = along_edges.join(frontier).selectExpr("target", "total + weight", "legs + 1", "true")
+        onward = along_edges.join(frontier)
+        offers = onward.selectExpr("target", "total + weight", "legs + 1", "true")
         candidates = reached.withColumn("improved", F.lit(False)).union(offers)
         best = F.min(F.struct("total", "legs", "improved")).alias("best")
         reached = pin(candidates.groupBy("node").agg(best).select("node", "best.*"))

@@ -58,7 +58,8 @@ class Lookup:
     ):
         self._rows, self._keys = rows, list(keys)
         self._broadcast = table_bytes <= broadcast_limit(rows.sparkSession)
-        self._is_hot = None if self._broadcast else hot_key_test(like or rows, keys)
+        sampled = rows if like is None else like
+        self._is_hot = None if self._broadcast else hot_key_test(sampled, keys)
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left semi or left anti join in which null keys match each other."""
@@ -80,13 +81,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return Lookup(rows, keys, byte_size(table)).join(table, how)
 
 
+def hashes_fit_broadcast(rows: DataFrame) -> bool:
+    """Whether one hash per row may be broadcast. Their width is fixed, so a count proves it."""
+    return rows.count() * (_ROW_BYTES + _VALUE_BYTES) <= broadcast_limit(rows.sparkSession)
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop rows whose key `wanted` lacks, where that can be done without shuffling them.
 
-    Only fixed-width hashes are broadcast, so counting `wanted` proves their size. Too many of them,
-    or a hash collision, lets other rows through: an exact join must follow.
+    Too many wanted rows, or a hash collision, lets other rows through: an exact join must follow.
     """
-    if wanted.count() * (_ROW_BYTES + _VALUE_BYTES) > broadcast_limit(rows.sparkSession):
+    if not hashes_fit_broadcast(wanted):
         return rows
     hashes = wanted.select(F.xxhash64(key).alias("_wanted"))
     return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")

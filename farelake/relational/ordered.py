@@ -105,21 +105,20 @@ def _scan(
     if is_large is None:
         return within_slices.drop(_SLICE)
 
-    carried = {name: f"_carried_{name}" for name in spanning}
+    carried, completed = {}, {}
+    for name, fold in spanning.items():
+        carried[f"_carried_{name}"] = fold.over(name, keys, [_SLICE], -1)
+        completed[name] = fold.carry_in(F.col(name), F.col(f"_carried_{name}"))
     # One row per slice of a large group, so about `_MOST_SLICES` rows at most.
-    across_slices = _folded(sliced.filter(is_large), slice_keys, spanning).select(
-        *slice_keys,
-        *[fold.over(name, keys, [_SLICE], -1).alias(carried[name]) for name, fold in spanning.items()],
-    )
-    return (
-        join_null_safe(within_slices, F.broadcast(across_slices), slice_keys, "left")
-        .withColumns({n: fold.carry_in(F.col(n), F.col(carried[n])) for n, fold in spanning.items()})
-        .drop(_SLICE, *carried.values())
-    )
+    slice_totals = _folded(sliced.filter(is_large), slice_keys, spanning)
+    across_slices = slice_totals.withColumns(carried).drop(*spanning)
+    joined = join_null_safe(within_slices, F.broadcast(across_slices), slice_keys, "left")
+    return joined.withColumns(completed).drop(_SLICE, *carried)
 
 
 def _folded(rows: DataFrame, by: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    return rows.groupBy(*by).agg(*[fold.aggregate(name).alias(name) for name, fold in folds.items()])
+    totals = [fold.aggregate(name).alias(name) for name, fold in folds.items()]
+    return rows.groupBy(*by).agg(*totals)
 
 
 def _slicing(
@@ -135,6 +134,7 @@ def _slicing(
     sample = urn_sample(
         rows.select(group, *order), F.xxhash64("_group", *order), slices * _SAMPLES_PER_SLICE
     )
+    # As JSON, cuts of any type return to the plan exactly, and as a single literal.
     as_json = F.to_json(F.struct(*sample.columns), _JSON_OPTIONS)
     drawn = sample.select("_group", as_json).collect()
 

@@ -1,6 +1,7 @@
 """Declared schemas of every table, so that no read depends on inference."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -91,6 +92,9 @@ ATTEMPT_OUTCOME = struct_of(
 BRONZE_LINE = struct_of(path=STRING, line_no=LONG, raw_line=STRING)
 BRONZE_LISTING = struct_of(path=STRING, landed_at=TIMESTAMP)
 
+# What Spark's `binaryFile` source knows of a file. Only selecting `content` opens it.
+FILE = struct_of(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BinaryType())
+
 # The statuses that the two ledgers hold.
 RUNNING = "RUNNING"
 SUCCESS = "SUCCESS"

@@ -50,12 +50,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def file_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block in which listing, reading and writing many files is spread evenly over the cores."""
+    """A block that is set up for listing, reading and writing the many files of a lake."""
     listing_tasks = 2 * spark.sparkContext.defaultParallelism
     return settings(
         spark,
         {
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+            # Unlike the default INT96, these timestamps have statistics that let scans skip files.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             # Lets a task take a few hundred small batch files instead of thirty.
             "spark.sql.files.openCostInBytes": "512k",
             # Writing costs time per file, so even a small load over many folders needs every core.

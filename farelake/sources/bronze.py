@@ -1,6 +1,5 @@
 """Reading Bronze: raw batches of JSON Lines, as files on storage or archived in a table."""
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -13,7 +12,7 @@ from farelake.operators.quality import bronze_records, with_event_date
 from farelake.relational.joins import lookup
 from farelake.schemas import TRIP_FIELDS
 from farelake.session import file_settings
-from farelake.sources.store import Store
+from farelake.sources.store import Store, literal_path
 
 
 class Bronze(Protocol):
@@ -95,11 +94,6 @@ def _with_blank_line(lines: DataFrame, batches: DataFrame) -> DataFrame:
     return lines.select("path", "raw_line").union(batches.select("path", F.lit("")))
 
 
-def literal_path(path: str) -> str:
-    """Escape a path, which Spark's readers would otherwise take as a glob pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def batch_path(file_path: Column) -> Column:
     """The path of the batch that a data file is, or is a piece of.
 

@@ -35,7 +35,7 @@ class Quarantine(ABC):
         layouts = {"batch": _ByBatch(spark, root), "day": _ByDay(spark, root)}
         stored = next((name for name, found in layouts.items() if found.table.exists()), None)
         if stored and layout and stored != layout:
-            raise LakeError(f"The quarantine under {root} has a folder per {stored}, not per {layout}")
+            raise LakeError(f"The quarantine under {root} is laid out by {stored}, not by {layout}")
         return layouts[stored or layout or "day"]
 
     def read(self) -> DataFrame:
@@ -47,19 +47,24 @@ class Quarantine(ABC):
         self.table.append(self._filed(rejects))
 
     def replace(self, batches: DataFrame, rejects: DataFrame) -> None:
-        """Make `rejects` the only rows of each `batch_id` in `batches`. Other batches keep theirs."""
-        wanted = self._filed(batches.selectExpr("batch_id AS source_batch_id"))
-        held = self.table.read_partitions(wanted).select(*wanted.columns).distinct()
-        outdated = held.join(wanted, wanted.columns, "left_semi")
+        """Make `rejects` the only rows of each `batch_id` in `batches`, and leave the others."""
+        self.table.recover()
+        replaced = self._filed(batches.select(F.col("batch_id").alias("source_batch_id")))
+        stored = self._stored_near(replaced).select(*replaced.columns).distinct()
+        outdated = pin(stored.join(replaced, replaced.columns, "left_semi"))
         if outdated.isEmpty():
             self.append(rejects)
         else:
-            self._exchange(pin(outdated), rejects)
+            self._exchange(outdated, rejects)
 
     @abstractmethod
     def _filed(self, rows: DataFrame) -> DataFrame:
         """`rows` with the column that names the folder of their `source_batch_id`."""
 
+    @abstractmethod
+    def _stored_near(self, batches: DataFrame) -> DataFrame:
+        """A cheap scan that names every one of the filed `batches` that has stored rejects."""
+
     @abstractmethod
     def _exchange(self, outdated: DataFrame, rejects: DataFrame) -> None:
         """Remove the rows of the `outdated` batches, and add `rejects`."""
@@ -73,6 +78,9 @@ class _ByBatch(Quarantine):
     def _filed(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _stored_near(self, batches: DataFrame) -> DataFrame:
+        return self.table.files()
+
     def _exchange(self, outdated: DataFrame, rejects: DataFrame) -> None:
         self.table.clear_partitions(outdated)
         self.append(rejects)
@@ -86,5 +94,8 @@ class _ByDay(Quarantine):
     def _filed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("batch_day", batch_day("source_batch_id"))
 
+    def _stored_near(self, batches: DataFrame) -> DataFrame:
+        return self.table.read_partitions(batches)
+
     def _exchange(self, outdated: DataFrame, rejects: DataFrame) -> None:
         self.table.merge(outdated, self._filed(rejects))

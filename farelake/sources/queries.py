@@ -34,7 +34,7 @@ def list_landed_batches(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def register_silver_partitions(spark: SparkSession, snapshot: str) -> DataFrame:
-    """What SQL sees of each Silver date once the loads since the last publication are registered."""
+    """What SQL sees of each Silver date once the latest loads have been registered."""
     lake = restore(spark, snapshot)
     silver = read_table(spark, snapshot, "silver_trips")
     loaded_earlier = F.col("ingestion_timestamp") < instant(PUBLISHED_AT)

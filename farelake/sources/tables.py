@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 
 from farelake.errors import LakeError
 from farelake.relational.joins import lookup
-from farelake.schemas import BOOLEAN, extended
+from farelake.schemas import BOOLEAN, FILE, extended
 from farelake.session import file_settings, no_rows, shared_folder
-from farelake.sources.store import Store
+from farelake.sources.store import Store, literal_path
 
 log = logging.getLogger(__name__)
 
@@ -56,10 +56,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now. A missing folder is an empty table; other read errors propagate."""
-        if not self.exists():
-            return no_rows(self.spark, self.schema)
-        with file_settings(self.spark):
-            return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self._load("parquet", self.schema).select(*self.schema.names)
 
     def read_partitions(self, wanted: DataFrame) -> DataFrame:
         """The rows of the partitions that occur in `wanted`. No other partition is opened."""
@@ -69,20 +66,10 @@ class Table:
         chosen = column.isin([value for value in values if value is not None])
         return self.read().filter(chosen | column.isNull() if None in values else chosen)
 
-    def fragmented_partitions(self, small_file_bytes: int) -> DataFrame:
-        """The partitions that have several files, averaging under `small_file_bytes`."""
-        column = self.partition_by[0]
-        if not self.exists():
-            return self.read().select(column)
-        with file_settings(self.spark):
-            files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        value = F.regexp_extract("path", f"/{column}=([^/]*)/", 1)
-        return (
-            files.groupBy(value.try_cast(self.schema[column].dataType).alias(column))
-            .agg(((F.count("*") > 1) & (F.avg("length") < small_file_bytes)).alias("fragmented"))
-            .filter("fragmented")
-            .select(column)
-        )
+    def files(self) -> DataFrame:
+        """The `path`, `length` and partition values of every data file. None is opened."""
+        schema = StructType([*FILE, *[self.schema[name] for name in self.partition_by]])
+        return self._load("binaryFile", schema).select("path", "length", *self.partition_by)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -155,7 +142,10 @@ class Table:
             layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
             definition = f"{name} ({self.schema.toDDL()}) USING parquet {layout}"
             sql(f"CREATE TABLE {definition} LOCATION :location", {"location": location})
-        sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if self.partition_by else f"REFRESH TABLE {name}")
+        if self.partition_by:
+            sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        else:
+            self.spark.catalog.refreshTable(name)
 
     def _require_location(self, name: str, location: str) -> None:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
@@ -180,6 +170,12 @@ class Table:
             self.clear_partitions(emptied)
         self._store.move(f"{folder}/{_PENDING}", f"{folder}/{_APPLIED}")
 
+    def _load(self, file_format: str, schema: StructType) -> DataFrame:
+        if not self.exists():
+            return no_rows(self.spark, schema)
+        with file_settings(self.spark):
+            return self.spark.read.load(literal_path(self.path), file_format, schema)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's schema, with a small partition in one task and a large one split."""
         conformed = rows.to(self.schema)

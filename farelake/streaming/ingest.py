@@ -9,15 +9,14 @@ from farelake.operators import quality
 from farelake.operators.audit import ingest_status
 from farelake.plans.ingest import ingest_batches
 from farelake.plans.runs import Clock
-from farelake.schemas import LONG, STRING, struct_of
+from farelake.schemas import FILE, LONG, STRING, struct_of
 from farelake.session import file_settings, pin
-from farelake.sources.bronze import batch_path, literal_path
+from farelake.sources.bronze import batch_path
 from farelake.sources.lake import Lake
 from farelake.sources.revisions import RevisedTable
+from farelake.sources.store import literal_path
 from farelake.streaming.triggers import StreamOptions, file_stream, start
 
-_FILE = "path string, modificationTime timestamp, length long, content binary"
-
 BATCH_QUALITY = struct_of(
     source_batch_id=STRING,
     bronze_records=LONG,
@@ -34,7 +33,7 @@ def start_ingest(lake: Lake, options: StreamOptions, clock: Clock = utc_now) ->
     batch whose files show up in two triggers is thus audited and quarantined in full both times.
     Silver itself remembers the event IDs, so there is no state to expire.
     """
-    reader = file_stream(lake.spark, _FILE).format("binaryFile")
+    reader = file_stream(lake.spark, FILE).format("binaryFile")
     with file_settings(lake.spark):
         files = reader.option("recursiveFileLookup", True).load(literal_path(lake.bronze.prefix))
     landed = files.select(batch_path(F.col("path")).alias("path"))

@@ -17,12 +17,13 @@ def attempt_ledger(starts: DataFrame, outcomes: DataFrame, prefix: str) -> DataF
     Both inputs feed one aggregate that keeps the least start and the least outcome. Minimums do
     not depend on order or repeats, and an early outcome simply waits there for its start.
     """
-    started = accepted_starts(starts, prefix).select("attempt_id", F.struct(*START_ORDER).alias("s"))
-    ended = outcomes.select("attempt_id", F.struct(*OUTCOME_ORDER).alias("o"))
+    requests = accepted_starts(starts, prefix)
+    started = requests.select("attempt_id", F.struct(*START_ORDER).alias("start"))
+    ended = outcomes.select("attempt_id", F.struct(*OUTCOME_ORDER).alias("outcome"))
     return (
         started.unionByName(ended, allowMissingColumns=True)
         .groupBy("attempt_id")
-        .agg(F.min("s").alias("start"), F.min("o").alias("outcome"))
+        .agg(F.min("start").alias("start"), F.min("outcome").alias("outcome"))
         .filter("start IS NOT NULL")
         .select("attempt_id", "start.*", "outcome.*")
         .select(

@@ -33,7 +33,7 @@ class StreamOptions:
     state_partitions: int | None = None
 
 
-def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips those that are a week old."""
     return spark.readStream.schema(schema).option("maxFileAge", "36500d")
 

@@ -39,12 +39,15 @@ def start_gold_metrics(trips: DataFrame, lake: Lake, options: StreamOptions) ->
     return start(daily_zone_metrics(trips), upsert, options)
 
 
-def zone_demand(trips: DataFrame, length: str = "60 minutes", step: str = "30 minutes") -> DataFrame:
+def zone_demand(trips: DataFrame, length: str = "1 hour", step: str = "30 minutes") -> DataFrame:
     """Trips, passengers and revenue per pickup zone and sliding window, stored or streaming."""
     totals = trips.groupBy("pickup_zone", F.window("event_timestamp", length, step)).agg(
-        F.count("*"), F.sum("passenger_count"), F.sum("fare_inr")
+        F.count("*").alias("trip_count"),
+        F.sum("passenger_count").alias("passengers"),
+        F.sum("fare_inr").alias("revenue"),
     )
-    return totals.select("pickup_zone", "window.*", *totals.columns[2:]).toDF(*ZONE_DEMAND.names)
+    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    return totals.withColumns(bounds).select(*ZONE_DEMAND.names)
 
 
 def zone_demand_table(spark: SparkSession, path: str) -> RevisedTable:
