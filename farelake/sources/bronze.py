@@ -48,7 +48,7 @@ class BronzeFolder:
         return f"{self.folder.rstrip('/')}/"
 
     def listing(self) -> DataFrame:
-        return batch_manifest(self.spark, self.folder)
+        return batch_manifest(self.spark, self.folder).select("path")
 
     def scans(self, batches: DataFrame, newest_first: bool = False) -> Iterator[DataFrame]:
         batch_id = F.col("batch_id")

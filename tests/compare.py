@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with what DuckDB computes from the same snapshot."""
+"""Comparing a query's result with what DuckDB computes from the same snapshot."""
 
 import math
 from datetime import datetime
@@ -6,7 +6,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from farelake.sources.snapshot import TABLES
 
@@ -19,9 +18,8 @@ def run_sql(snapshot: Path | str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any row order. Floats may differ in their last bits."""
-    found = actual.toArrow()
     assert found.column_names == expected.column_names
     assert list(map(_kind, found.schema.types)) == list(map(_kind, expected.schema.types))
     assert found.num_rows == expected.num_rows

@@ -7,7 +7,7 @@ import pytest
 from farelake.relational.joins import BROADCAST_LIMIT_SETTING
 from farelake.session import build_session, settings
 from farelake.sources.lake import Lake
-from tests.hostile import Hostile, write_snapshot
+from farelake.sources.snapshot import read_table
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -21,7 +21,11 @@ def spark(tmp_path_factory):
         "farelake-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # No code runs long enough here to repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -32,28 +36,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def unusual_spark(spark):
-    """A session far from UTC, without ANSI mode, in which nothing is small enough to broadcast."""
-    unusual = {
-        "spark.sql.session.timeZone": "Pacific/Chatham",
-        "spark.sql.ansi.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        BROADCAST_LIMIT_SETTING: "0",
-    }
-    with settings(spark, unusual):
-        yield spark
+@pytest.fixture(params=["may broadcast", "too large to broadcast"])
+def either_size(request, spark):
+    """Runs a test twice, the second time on the path that joins take for large tables."""
+    limits = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, {} if request.param == "may broadcast" else limits):
+        yield
 
 
 @pytest.fixture(scope="session")
-def hostile_snapshot(tmp_path_factory) -> Path:
-    return write_snapshot(tmp_path_factory.mktemp("hostile"), Hostile(seed=1).tables())
+def realistic_snapshot() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
-@pytest.fixture(scope="session")
-def data_dir() -> Path:
-    """The folder that holds the snapshots sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+@pytest.fixture
+def realistic_silver(spark, realistic_snapshot):
+    return read_table(spark, str(realistic_snapshot), "silver_trips")
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""A small snapshot full of trouble. Everything in it, the damage included, is made up for the tests.
+"""A small snapshot full of trouble. All of it, the damage included, is made up for the tests.
 
 A third of the rows share one zone, driver, batch or event. Times lie on a coarse grid, so that ties
 and exact boundaries are common, and numbers include NaN, infinity, zero and half cents.
@@ -6,7 +6,7 @@ and exact boundaries are common, and numbers include NaN, infinity, zero and hal
 
 import math
 import random
-from datetime import UTC, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,7 +16,8 @@ from farelake.schemas import GOLD_METRICS, TRIP_FIELDS
 from farelake.sources.snapshot import BRONZE_PREFIX, TABLES
 from tests import rows
 
-ZONES = ["Hub", "hub", "Hub ", "", "Café", "Café", "～", "\U0001f695", "Quay", "Mill"]
+LOOKALIKES = ["Hub", "hub", "Hub ", "", "Caf\u00e9", "Cafe\u0301"]
+ZONES = [*LOOKALIKES, "\uff5e", "\U0001f695", "Quay", "Mill"]
 BATCHES = [rows.batch(number) for number in range(12)]
 BAD_NAMES = [
     "",
@@ -31,8 +32,11 @@ BAD_NAMES = [
     "batch_20240201_240000.jsonl",
     "batch_20240201_235960.jsonl",
 ]
-BROKEN_LINES = ["", " \t\r", "﻿", "null", "[1]", '{"event_id": "cut', "{}", '{"event_id": "x"} y']
-BAD_VALUES = [None, "", "n/a", "1,5", "0x10", "1d", 0, -1, 0.9, 4.9, " 3 ", "NaN", 2**32 + 2, True, [1]]
+BLANK_LINES = ["", " \t\r", "\ufeff"]
+BROKEN_LINES = [*BLANK_LINES, "null", "[1]", '{"event_id": "cut', "{}", '{"event_id": "x"} y']
+REASONS = [None, "", "Timeout: 12 s", "Timeout: 7 s\nat 3", "a\r\n", "\uff11"]
+BAD_TEXTS = ["", "n/a", "1,5", "0x10", "1d", " 3 ", "NaN"]
+BAD_VALUES = [*BAD_TEXTS, None, 0, -1, 0.9, 4.9, 2**32 + 2, True, [1]]
 
 
 def write_snapshot(folder: Path, tables: dict[str, list[dict]]) -> Path:
@@ -128,7 +132,7 @@ class Hostile:
             trip[self._any(*TRIP_FIELDS)] = self._any(*BAD_VALUES)
         extra = self._mostly({}, {"note": 'a "b" \\'}, {"Fare_inr": {"fare_inr": 1}}, {"": False})
         text = rows.line(**trip, **extra)
-        return self._mostly(text, f"﻿{text}", f" {text}\r", *BROKEN_LINES, odds=0.1)
+        return self._mostly(text, f"\ufeff{text}", f" {text}\r", *BROKEN_LINES, odds=0.1)
 
     def _lines(self, silver: list[dict]) -> list[dict]:
         paths = [BULK_REPLAY, *[self._path(batch) for batch in BATCHES[6:]]]
@@ -148,35 +152,43 @@ class Hostile:
 
     def _event(self) -> dict:
         event = self._trip(self._event_id()) | {self._any(*TRIP_FIELDS): None}
-        text = self._any('line\nbreak\r "quoted" \\   \U0001f695 \x00', "﻿", "NaN", "")
-        batch_id = self._mostly(self._skewed(BATCHES[:3]), "", "../up", "batch_99999999_999999", odds=0.2)
+        text = self._any('line\nbreak\r "quoted" \\ \u2028 \U0001f695 \x00', "\ufeff", "NaN", "")
+        odd_ids = ("", "../up", "batch_99999999_999999")
+        batch_id = self._mostly(self._skewed(BATCHES[:3]), *odd_ids, odds=0.2)
         return event | {"payment_method": text, "batch_id": batch_id}
 
     def _reject(self) -> dict:
         reject = self._trip(self._mostly(self._event_id(), None, odds=1 / 3))
         day = self._any(reject["event_timestamp"].date(), None)
-        source = self._skewed(BATCHES[:8])
-        return reject | {"source_batch_id": source, "ingestion_timestamp": rows.START, "event_date": day}
+        loaded = {"ingestion_timestamp": rows.START, "event_date": day}
+        return reject | loaded | {"source_batch_id": self._skewed(BATCHES[:8])}
 
     def _published(self, silver: list[dict]) -> list[dict]:
         groups = {}
         for row in silver:
             groups.setdefault((row["event_date"], row["pickup_zone"]), []).append(row)
-        table = [{"trip_count": 1}]
+        table = [{"trip_count": 1}, {"event_date": date(2023, 1, 1), "pickup_zone": "Gone"}]
         for (day, zone), trips in groups.items():
-            sums = [sum(t[name] for t in trips) for name in ("fare_inr", "distance_km", "duration_min")]
-            amounts = [sums[0], *[total / len(trips) for total in sums]]
-            nudged = [round(amount, 2) + self._mostly(0, 0.01, -0.01, 0.02, odds=0.2) for amount in amounts]
-            row = dict(zip(GOLD_METRICS, [len(trips), *nudged], strict=True))
-            row |= {"event_date": day, "pickup_zone": zone}
-            table += [row | self._mostly({}, *[{name: None} for name in row], odds=0.1)] * self._any(0, 1, 1)
-        return [*table, {"event_date": datetime(2023, 1, 1).date(), "pickup_zone": "Gone"}]
+            row = {"event_date": day, "pickup_zone": zone} | self._nearly_right_metrics(trips)
+            damage = self._mostly({}, *[{name: None} for name in row], odds=0.1)
+            table += [row | damage] * self._any(0, 1, 1)
+        return table
+
+    def _nearly_right_metrics(self, trips: list[dict]) -> dict:
+        measures = ("fare_inr", "distance_km", "duration_min")
+        sums = [sum(trip[name] for trip in trips) for name in measures]
+        amounts = [
+            round(amount, 2) + self._mostly(0, 0.01, -0.01, 0.02, odds=0.2)
+            for amount in (sums[0], *[total / len(trips) for total in sums])
+        ]
+        return dict(zip(GOLD_METRICS, [len(trips), *amounts], strict=True))
 
     def _ledger_batch(self, batches: int) -> str:
         return self._skewed([rows.batch(number) for number in range(batches)])
 
     def _audit(self) -> dict:
-        counts = self._mostly((10, 8, 2, 7), (0, 0, 0, 0), (-1, 0, 0, 0), (9, 8, 2, 7), (10, 8, 2, 9), odds=0.4)
+        odd_counts = ((0, 0, 0, 0), (-1, 0, 0, 0), (9, 8, 2, 7), (10, 8, 2, 9))
+        counts = self._mostly((10, 8, 2, 7), *odd_counts, odds=0.4)
         status = self._any("SUCCESS", "success", "SUCCESS_WITH_REJECTIONS", "FAILED", "SUCCESS\n")
         return rows.audit(self._ledger_batch(90), status, counts, self._time())
 
@@ -189,13 +201,16 @@ class Hostile:
             self._any("SUCCESS", "SUCCESS", "FAILED", "FAILED", "FAILED", "RUNNING", "failed"),
             started,
             finished_at=None if minutes is None else started + timedelta(minutes=minutes),
-            failure_reason=self._any(None, "", "Timeout: 12 s", "Timeout: 7 s\nat 3", "a\r\n", "１"),
+            failure_reason=self._any(*REASONS),
         )
 
     def _start(self) -> dict:
-        path = self._mostly(self._path(self._any(*BATCHES)), BRONZE_PREFIX + self._any(*BAD_NAMES), odds=0.2)
-        attempt_id = f"a{self._random.randrange(380, 440)}"
-        return {"attempt_id": attempt_id, "path": path, "started_at": self._any(rows.START, self._time())}
+        name = self._mostly(f"{self._any(*BATCHES)}.jsonl", *BAD_NAMES, odds=0.2)
+        return {
+            "attempt_id": f"a{self._random.randrange(380, 440)}",
+            "path": BRONZE_PREFIX + name,
+            "started_at": self._any(rows.START, self._time()),
+        }
 
     def _outcome(self) -> dict:
         return {

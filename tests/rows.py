@@ -1,7 +1,7 @@
 """Builders for small inputs. All trips, batches and errors here are made up for the tests."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -62,9 +62,21 @@ def line(event_id: str | None = "e1", **changes) -> str:
     return json.dumps(trip(event_id, **changes), default=datetime.isoformat, ensure_ascii=False)
 
 
-def attempt(attempt_id: str, batch_id: str, status: str, started_at: datetime = START, **rest) -> dict:
+def attempt(attempt_id: str, batch_id: str, status: str, started_at=START, **rest) -> dict:
     """A row of the attempt ledger."""
-    return dict(attempt_id=attempt_id, batch_id=batch_id, status=status, started_at=started_at, **rest)
+    opened = {"attempt_id": attempt_id, "batch_id": batch_id, "started_at": started_at}
+    return opened | {"status": status} | rest
+
+
+def outcome(attempt_id: str, status: str, finished_at=NOW, **rest) -> dict:
+    """A report of how a run ended."""
+    return {"attempt_id": attempt_id, "status": status, "finished_at": finished_at} | rest
+
+
+def gold(zone: str | None = "North", **changes) -> dict:
+    """The Gold row of one unchanged `trip` from that zone."""
+    metrics = (START.date(), zone, 1, 100.0, 100.0, 5.0, 20.0)
+    return dict(zip(schemas.GOLD.names, metrics, strict=True)) | changes
 
 
 def audit(batch_id: str, status: str = "SUCCESS", counts=(1, 1, 0, 1), processed_at=START) -> dict:
@@ -99,7 +111,7 @@ def bronze(spark: SparkSession, batches: Mapping[str, Iterable[str]]) -> DataFra
 
 def land(lake: Lake, batch_id: str, *lines: str) -> str:
     """Write a batch file into the lake's Bronze folder, and return its path."""
-    path = Path(lake.bronze, f"{batch_id}.jsonl")
+    path = Path(lake.bronze.prefix, f"{batch_id}.jsonl")
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{text}\n" for text in lines), encoding="utf-8")
     return str(path)
@@ -109,3 +121,17 @@ def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or the sorted tuples of several."""
     found = [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
     return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files under a folder. A rewrite always gives them new names."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def failing(message: str = "made-up outage") -> Callable[..., None]:
+    """A stand-in for any function, which raises an `OSError`."""
+
+    def fail(*_arguments, **_options) -> None:
+        raise OSError(message)
+
+    return fail

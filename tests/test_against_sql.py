@@ -1,34 +1,85 @@
-"""Every query that SQL can state must return what its plain statement returns."""
+"""Every query runs on realistic, hostile and empty tables, and returns what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from typing import NamedTuple
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from farelake import catalog, plain_sql
+from farelake.relational.joins import BROADCAST_LIMIT_SETTING
 from tests.compare import assert_same_table, run_sql
-from tests.hostile import write_snapshot
+from tests.hostile import Hostile, write_snapshot
 
 QUERIES = catalog.queries()
 STATED = sorted(plain_sql.names() & QUERIES.keys())
+UNSTATED = sorted(QUERIES.keys() - plain_sql.names())
 
+# Hostile rows meet a session far from UTC, without ANSI mode, in which nothing may be broadcast.
+HOSTILE_SETTINGS = {
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_LIMIT_SETTING: "0",
+}
 
-def check(spark, name, snapshot):
-    expected = run_sql(snapshot, plain_sql.statement(name))
-    assert_same_table(QUERIES[name](spark, str(snapshot)), expected)
 
+class Result(NamedTuple):
+    frame: DataFrame
+    rows: pa.Table
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_realistic_snapshot(spark, data_dir, name):
-    check(spark, name, data_dir / "sf0.01")
 
+@pytest.fixture(scope="module")
+def snapshots(realistic_snapshot, tmp_path_factory) -> dict[str, Path]:
+    return {
+        "realistic": realistic_snapshot,
+        "hostile": write_snapshot(tmp_path_factory.mktemp("hostile"), Hostile(seed=1).tables()),
+        "empty": write_snapshot(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, snapshots):
+    """Small queries mostly wait, so those of all selected tests run side by side."""
+
+    def run(name: str, tables: str) -> Result:
+        session = spark.newSession()
+        if tables == "hostile":
+            for key, value in HOSTILE_SETTINGS.items():
+                session.conf.set(key, value)
+        frame = QUERIES[name](session, str(snapshots[tables]))
+        return Result(frame, frame.toArrow())
+
+    selected = [item.callspec for item in request.session.items if item.module is request.module]
+    cases = dict.fromkeys((spec.params["name"], spec.params["tables"]) for spec in selected)
+    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.fixture
+def result(running, name, tables) -> Result:
+    return running[name, tables].result()
+
+
+@pytest.mark.parametrize("tables", ["realistic", "hostile", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_hostile_rows_in_an_unusual_session(unusual_spark, hostile_snapshot, name):
-    check(unusual_spark, name, hostile_snapshot)
+def test_returns_what_its_sql_returns(result, snapshots, name, tables):
+    assert_same_table(result.rows, run_sql(snapshots[tables], plain_sql.statement(name)))
+
+
+@pytest.mark.parametrize("tables", ["hostile", "empty"])
+@pytest.mark.parametrize("name", UNSTATED)
+def test_has_rows_exactly_if_the_tables_have(result, tables):
+    assert (result.rows.num_rows == 0) == (tables == "empty")
 
 
+@pytest.mark.parametrize("tables", ["hostile"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables(spark, tmp_path, name):
-    snapshot = write_snapshot(tmp_path, {})
-    if name in STATED:
-        check(spark, name, snapshot)
-    else:
-        assert QUERIES[name](spark, str(snapshot)).collect() == []
+def test_plan_has_no_product_and_no_row_wise_python(result, capsys):
+    result.frame.explain()
+    plan = capsys.readouterr().out
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
