@@ -7,7 +7,8 @@ WITH trips AS (
     FROM trips GROUP BY ALL
 )
 SELECT t.*, median_fare, route_trips,
-       CASE WHEN fare_inr > 2 * median_fare THEN 'high' WHEN fare_inr < median_fare / 2 THEN 'low' END
+       CASE WHEN fare_inr > 2 * median_fare THEN 'high'
+            WHEN fare_inr < median_fare / 2 THEN 'low' END
            AS direction
 FROM trips t
 JOIN usual u

@@ -12,7 +12,8 @@ WITH RECURSIVE trips AS (
         JOIN routes r ON r.pickup_zone = f.zone
         LEFT JOIN recurring.reached known ON known.zone = r.dropoff_zone
         WHERE known.zone IS NULL OR (f.total + r.minutes, f.legs + 1) < (known.total, known.legs)
-        QUALIFY row_number() OVER (PARTITION BY r.dropoff_zone ORDER BY f.total + r.minutes, f.legs) = 1
+        QUALIFY row_number()
+            OVER (PARTITION BY r.dropoff_zone ORDER BY f.total + r.minutes, f.legs) = 1
     )
 )
 SELECT zone, total AS travel_minutes, legs

@@ -1,10 +1,12 @@
 WITH days AS (
     SELECT pickup_zone,
-           unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE AS event_date
+           unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE
+               AS event_date
     FROM silver_trips
     GROUP BY pickup_zone
 ), series AS (
-    SELECT pickup_zone, event_date, count(event_id) AS trip_count, coalesce(sum(fare_inr), 0) AS revenue
+    SELECT pickup_zone, event_date,
+           count(event_id) AS trip_count, coalesce(sum(fare_inr), 0) AS revenue
     FROM days LEFT JOIN silver_trips USING (pickup_zone, event_date)
     GROUP BY ALL
 )

@@ -10,7 +10,8 @@ SELECT path, line_no, event_id,
                         path, line_no
            ) > 1 THEN 'repeat_in_batch'
            WHEN event_id IN (SELECT event_id FROM silver_trips) THEN 'in_silver'
-           WHEN source_batch_id > min(source_batch_id) OVER (PARTITION BY len(failed_rules), event_id)
+           WHEN source_batch_id
+                > min(source_batch_id) OVER (PARTITION BY len(failed_rules), event_id)
                THEN 'in_earlier_batch'
            ELSE 'new'
        END AS fate

@@ -1,5 +1,6 @@
 WITH loads AS (
-    SELECT DISTINCT event_date, pickup_zone, timezone('UTC', ingestion_timestamp)::DATE AS valid_from
+    SELECT DISTINCT event_date, pickup_zone,
+           timezone('UTC', ingestion_timestamp)::DATE AS valid_from
     FROM silver_trips
 )
 SELECT event_date,

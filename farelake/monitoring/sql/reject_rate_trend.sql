@@ -10,4 +10,5 @@ SELECT *,
        invalid_records / nullif(bronze_records, 0) AS reject_rate,
        sum(invalid_records) OVER week / nullif(sum(bronze_records) OVER week, 0) AS prior_rate
 FROM days
-WINDOW week AS (ORDER BY audit_date RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+WINDOW week AS (ORDER BY audit_date
+                RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)

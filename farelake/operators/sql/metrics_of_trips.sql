@@ -11,9 +11,11 @@ WITH amounts AS (
     GROUP BY ALL
 ), rounded AS (
     SELECT *,
-           if(isfinite(inexact), sign(millionths) * ((abs(millionths) + 5000) // 10000) / 100, inexact)
-               AS total,
-           if(isfinite(inexact), sign(millionths) * ((abs(millionths) + 5000 * n) // (10000 * n)) / 100,
+           if(isfinite(inexact),
+              sign(millionths) * ((abs(millionths) + 5000) // 10000) / 100,
+              inexact) AS total,
+           if(isfinite(inexact),
+              sign(millionths) * ((abs(millionths) + 5000 * n) // (10000 * n)) / 100,
               inexact) AS mean
     FROM totals
 )

@@ -8,12 +8,15 @@ WITH unmarked AS (
     SELECT *,
            regexp_extract(
                object ->> 'event_timestamp',
-               '^(\d{4}-\d\d-\d\d)(?:[T ](\d\d)(:\d\d)?(:\d\d(?:\.\d+)?)?)?(Z|[+-]\d\d(?::?\d\d)?)?$',
+               '^(\d{4}-\d\d-\d\d)(?:[T ](\d\d)(:\d\d)?(:\d\d(?:\.\d+)?)?)?'
+               || '(Z|[+-]\d\d(?::?\d\d)?)?$',
                ['day', 'hour', 'minute', 'second', 'zone']
            ) AS t,
            [
                try_cast(regexp_extract(
-                   object ->> field, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity) *$', 1
+                   object ->> field,
+                   '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity) *$',
+                   1
                ) AS DOUBLE)
                FOR field IN ['distance_km', 'duration_min', 'fare_inr', 'passenger_count']
            ] AS numbers

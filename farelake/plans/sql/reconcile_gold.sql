@@ -15,7 +15,8 @@ SELECT event_date,
        e.total_revenue AS expected_revenue, a.total_revenue AS actual_revenue,
        e.avg_fare AS expected_avg_fare, a.avg_fare AS actual_avg_fare,
        e.avg_distance_km AS expected_avg_distance_km, a.avg_distance_km AS actual_avg_distance_km,
-       e.avg_duration_min AS expected_avg_duration_min, a.avg_duration_min AS actual_avg_duration_min
+       e.avg_duration_min AS expected_avg_duration_min,
+       a.avg_duration_min AS actual_avg_duration_min
 FROM {{ daily_zone_metrics }} e
 FULL JOIN published_metrics a USING (event_date, pickup_zone)
 WHERE problem IS NOT NULL

@@ -15,4 +15,5 @@ FROM wrong w
 LEFT JOIN copies c
     ON c.event_date IS NOT DISTINCT FROM w.event_date
     AND c.pickup_zone IS NOT DISTINCT FROM w.pickup_zone
-LEFT JOIN {{ daily_zone_metrics }} e ON e.event_date = w.event_date AND e.pickup_zone = w.pickup_zone
+LEFT JOIN {{ daily_zone_metrics }} e
+    ON e.event_date = w.event_date AND e.pickup_zone = w.pickup_zone

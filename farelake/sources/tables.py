@@ -20,6 +20,9 @@ from farelake.sources.store import Store, literal_path
 
 log = logging.getLogger(__name__)
 
+_INFER_PARTITION_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
+
+# The marker of a saved rewrite, before and after it has been applied.
 _PENDING, _APPLIED = "_PENDING", "_APPLIED"
 
 
@@ -68,8 +71,13 @@ class Table:
 
     def files(self) -> DataFrame:
         """The `path`, `length` and partition values of every data file. None is opened."""
-        schema = StructType([*FILE, *[self.schema[name] for name in self.partition_by]])
-        return self._load("binaryFile", schema).select("path", "length", *self.partition_by)
+        types = {name: self.schema[name].dataType for name in self.partition_by}
+        with settings(self.spark, {_INFER_PARTITION_TYPES: "false"}):
+            found = self._load("binaryFile", FILE)
+        # Spark learns the partition columns from the files' paths, so it knows none without files.
+        values = {name: F.col(name) if name in found.columns else F.lit(None) for name in types}
+        typed = [values[name].cast(data_type).alias(name) for name, data_type in types.items()]
+        return found.select("path", "length", *typed)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""

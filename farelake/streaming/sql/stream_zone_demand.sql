@@ -4,5 +4,7 @@ SELECT pickup_zone,
        count(*) AS trip_count,
        sum(passenger_count)::BIGINT AS passengers,
        sum(fare_inr) AS revenue
-FROM (SELECT *, floor(epoch(event_timestamp) / 1800) - unnest([0, 1]) AS half_hour FROM silver_trips)
+FROM (
+    SELECT *, floor(epoch(event_timestamp) / 1800) - unnest([0, 1]) AS half_hour FROM silver_trips
+)
 GROUP BY pickup_zone, half_hour

@@ -70,6 +70,13 @@ def test_returns_what_its_sql_returns(result, snapshots, name, tables):
     assert_same_table(result.rows, run_sql(snapshots[tables], plain_sql.statement(name)))
 
 
+@pytest.mark.parametrize("tables", ["realistic", "hostile"])
+@pytest.mark.parametrize("name", ["process_next_batch"])
+def test_an_automatic_run_is_stated_but_for_its_attempt_id(result, snapshots, tables):
+    expected = run_sql(snapshots[tables], plain_sql.statement("next_run_summary"))
+    assert_same_table(result.rows.drop_columns("attempt_id"), expected)
+
+
 @pytest.mark.parametrize("tables", ["hostile", "empty"])
 @pytest.mark.parametrize("name", UNSTATED)
 def test_has_rows_exactly_if_the_tables_have(result, tables):
