@@ -20,7 +20,7 @@ from farelake.sources.bronze import BronzeFolder, read_lines
 from farelake.sources.lake import Lake
 from farelake.sources.landing import land_bronze
 from farelake.streaming.ingest import start_ingest
-from farelake.streaming.triggers import StreamOptions
+from farelake.streaming.triggers import StreamOptions, run_to_end
 
 log = logging.getLogger(__name__)
 
@@ -131,11 +131,23 @@ def _expire(arguments: Arguments) -> DataFrame:
     return ledger.expire_stale_attempts(_lake(arguments), utc_now(), arguments.minutes)
 
 
+def _record(arguments: Arguments) -> DataFrame | None:
+    """Enter runs made elsewhere in the attempt ledger, and show the outcomes that it refuses."""
+    lake = _lake(arguments)
+    if arguments.starts:
+        starts = lake.spark.read.schema(schemas.ATTEMPT_START).parquet(arguments.starts)
+        ledger.open_attempts(lake, starts)
+    if arguments.outcomes:
+        outcomes = lake.spark.read.schema(schemas.ATTEMPT_OUTCOME).parquet(arguments.outcomes)
+        return ledger.finalize_attempts(lake, outcomes)
+    return None
+
+
 def _stream(arguments: Arguments) -> None:
     """Ingest batches as they land in Bronze."""
     lake = _lake(arguments)
     options = StreamOptions(f"{lake.root}/checkpoints/ingest", arguments.interval)
-    start_ingest(lake, options).awaitTermination()
+    run_to_end(lake.spark, lambda: start_ingest(lake, options))
 
 
 def _query(arguments: Arguments) -> DataFrame:
@@ -191,6 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     job(_audit).add_argument("batch_id")
     for options in (job(_stale), job(_expire)):
         options.add_argument("--minutes", type=int, default=STALE_MINUTES, help="the age limit")
+    record = job(_record)
+    record.add_argument("--starts", help="a Parquet table of runs that began")
+    record.add_argument("--outcomes", help="a Parquet table of how runs ended")
     job(_stream).add_argument("--interval", help="keep running, e.g. every '1 minute'")
     query = command(_query)
     query.add_argument("name", choices=sorted(catalog.queries()), metavar="name")

@@ -1,20 +1,15 @@
 """Sums and means that are exact to the cent, whatever order the rows arrive in.
 
 Floating-point sums depend on row order, so a mean that lies on half a cent can round either way
-from one run to the next. Decimal sums are exact, but build an object for every row. Here each
-value becomes a whole number of millionths, cut into three 20-bit limbs that are summed as plain
-longs. That cannot overflow below eight trillion rows in one group, and decimals are touched once
-per group only.
+from one run to the next. Decimal sums are exact, but slow. Here each value is split into a whole
+number and its remaining millionths, and both parts add up without rounding. That holds until a
+group's amounts reach 2 ** 53, long after a double has stopped resolving cents.
 """
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_LIMB_BITS = 20
-_LIMB = 1 << _LIMB_BITS
-
-# From this size on, values do not fit three limbs and are summed as doubles, like NaN and infinity.
-_OUTSIZED = "1e12"
+_MILLIONTHS_PER_CENT = 10_000
 
 
 def is_finite(value: Column | str) -> Column:
@@ -24,50 +19,39 @@ def is_finite(value: Column | str) -> Column:
 
 def safe_log(column: str) -> Column:
     """The natural logarithm of a positive, finite value, and null for any other."""
-    return F.expr(f"IF(`{column}` > 0 AND `{column}` < double('inf'), ln(`{column}`), NULL)")
+    return F.when((F.col(column) > 0) & is_finite(column), F.log(column))
 
 
 def exact_total(column: str) -> Column:
     """Aggregate a column into an exact total, for `rounded_sum` and `rounded_mean` to finish.
 
-    Inputs are rounded half up to six places. Most need no rounding and take the cheap first branch.
+    Inputs are rounded half up to six places. NaN and infinity carry through in the whole part.
     """
-    value = f"CAST(`{column}` AS DOUBLE)"
-    millionths = f"""CASE
-        WHEN abs({value}) < 1e9 AND rint({value} * 1e6) / 1e6 = {value}
-            THEN CAST(rint({value} * 1e6) AS BIGINT)
-        WHEN abs({value}) < {_OUTSIZED}
-            THEN CAST(CAST({value} AS DECIMAL(19, 6)) * 1000000 AS BIGINT)
-    END"""
-    high = f"CAST(sum(shiftright({millionths}, {2 * _LIMB_BITS})) AS DECIMAL(19, 0))"
-    middle = f"sum(shiftright({millionths}, {_LIMB_BITS}) & {_LIMB - 1})"
-    low = f"sum({millionths} & {_LIMB - 1})"
-    return F.expr(f"""named_struct(
-        'millionths', ({high} * {_LIMB} + {middle}) * {_LIMB} + {low},
-        'outsized', sum(IF(abs({value}) < {_OUTSIZED}, NULL, {value}))
-    )""")
+    value = f"double(`{column}`)"
+    # `round` goes through decimals, and hardly any value needs it.
+    rounded = f"IF(rint({value} * 1e6) / 1e6 = {value}, {value}, round({value}, 6))"
+    millionths = f"try_cast(rint(({rounded} - rint({value})) * 1e6) AS BIGINT)"
+    return F.expr(f"struct(sum(rint({value})) AS whole, sum({millionths}) AS millionths)")
 
 
 def total_over(total: str, window: WindowSpec) -> Column:
     """Add up exact totals over a window frame, giving an exact total again."""
-    parts = ("millionths", "outsized")
+    parts = ("whole", "millionths")
     return F.struct(*[F.sum(f"{total}.{part}").over(window).alias(part) for part in parts])
 
 
 def rounded_sum(total: str) -> Column:
     """An exact total, rounded half up to two places."""
-    return _to_cents(total, f"{total}.millionths", "1")
+    return rounded_mean(total, count="1")
 
 
 def rounded_mean(total: str, count: str) -> Column:
     """An exact total divided by a row count, rounded half up to two places."""
-    # Cutting the quotient to whole millionths cannot carry it across a half cent.
-    return _to_cents(total, f"{total}.millionths div {count}", count)
-
-
-def _to_cents(total: str, millionths: str, divisor: str) -> Column:
-    return F.expr(f"""IF(
-        {total}.outsized IS NULL,
-        CAST(round(({millionths}) * 0.000001BD, 2) AS DOUBLE),
-        round(({total}.outsized + coalesce({total}.millionths, 0) / 1e6) / {divisor}, 2)
-    )""")
+    approximate = f"({total}.whole + coalesce({total}.millionths, 0) / 1e6)"
+    sign = f"IF({approximate} < 0, -1, 1)"
+    # The total's magnitude is raised by half a cent per row, and every division then rounds down.
+    raised = f"({sign} * {total}.millionths + {count} * {_MILLIONTHS_PER_CENT // 2})"
+    carried = f"({raised} - pmod({raised}, {_MILLIONTHS_PER_CENT})) div {_MILLIONTHS_PER_CENT}"
+    cents = f"({sign} * bigint({total}.whole) * 100 + {carried}) div {count}"
+    is_exact = f"abs({total}.whole) < {2**53}"
+    return F.expr(f"IF({is_exact}, {sign} * ({cents}) / 100, round({approximate} / {count}, 2))")

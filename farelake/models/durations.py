@@ -15,6 +15,9 @@ _SLOTS_PER_DAY = 48
 # A slot's pace is blended with the overall pace, as if from this many more trips.
 _PRIOR_TRIPS = 0.5
 
+# Paces are taken in steps of one per cent, so that an exact median has few values to count.
+_PACE_STEP = 0.01
+
 # Durations are stored as positive whole minutes of 32 bits.
 _SHORTEST_MINUTES, _LONGEST_MINUTES = 0.5, 2.0**31
 
@@ -39,10 +42,11 @@ def predict_trip_duration(silver: DataFrame, cutoff: date) -> DataFrame:
     )
     is_history = F.col("event_date") < cutoff
     log_pace = safe_log("duration_min") - safe_log("distance_km")
+    median_pace = F.median(F.rint(log_pace / _PACE_STEP)) * _PACE_STEP
     # The model is one row per slot and one for the whole day.
     paces = events.filter(is_history).rollup("slot").agg(
         F.count(log_pace).alias("trips"),
-        F.zeroifnull(F.percentile_approx(log_pace, 0.5)).alias("log_pace"),
+        F.zeroifnull(median_pace).alias("log_pace"),
         F.try_divide(F.sum("duration_min"), F.sum("distance_km")).alias("mean_pace"),
     )
     by_slot = {row.slot: row for row in paces.collect()}

@@ -19,8 +19,10 @@ _VALUE_BYTES = 16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that any join may send to every executor."""
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """The most bytes that any join may send to every executor; 0 where broadcasts are off."""
+    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    default = 0 if turned_off else DEFAULT_BROADCAST_BYTES
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
 
 
 def byte_size(table: DataFrame) -> int:

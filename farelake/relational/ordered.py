@@ -93,8 +93,8 @@ def _scan(
     folds: Mapping[str, Fold],
     combine_ties: bool,
 ) -> DataFrame:
-    is_large, slice_number = _slicing(rows, keys, order)
-    sliced = rows.withColumns({_SLICE: slice_number} | {n: fold.value for n, fold in folds.items()})
+    sliced, is_large = _with_slices(rows, keys, order)
+    sliced = sliced.withColumns({name: fold.value for name, fold in folds.items()})
     slice_keys = [*keys, _SLICE]
     spanning = {name: fold for name, fold in folds.items() if fold.span is not Span.HERE}
 
@@ -121,10 +121,10 @@ def _folded(rows: DataFrame, by: Sequence[str], folds: Mapping[str, Fold]) -> Da
     return rows.groupBy(*by).agg(*totals)
 
 
-def _slicing(
+def _with_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[Column | None, Column]:
-    """A test for the rows of large groups (None if there are none), and each row's slice.
+) -> tuple[DataFrame, Column | None]:
+    """`rows` with their slice, and a test for the rows of large groups, if there are any.
 
     A group is large if it would fill half a shuffle partition alone.
     """
@@ -146,23 +146,17 @@ def _slicing(
             large_groups.append(group_hash)
             cuts.extend(positions[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE])
     if not cuts:
-        return None, F.lit(0)
+        return rows.withColumn(_SLICE, F.lit(0)), None
 
-    cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sample.schema), _JSON_OPTIONS)
     is_large = group.isin(large_groups)
-    cuts_passed = _bisect(cut_array, len(cuts), F.struct(group, *order))
-    return is_large, F.when(is_large, cuts_passed).otherwise(0)
-
-
-def _bisect(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-
-    def advance(count: Column, step: Column) -> Column:
-        further = count + step
-        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(count)
-
-    steps = [1 << bit for bit in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    sliced = rows.withColumn(_SLICE, F.when(is_large, 0))
+    # A binary search among the cuts. Each level of the search tree adds one bit to the slice.
+    for bit in reversed(range(len(cuts).bit_length())):
+        level = F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]")
+        cut = F.get(F.from_json(level, ArrayType(sample.schema), _JSON_OPTIONS), _SLICE)
+        passed = F.when(cut <= F.struct(group, *order), 1).otherwise(0)
+        sliced = sliced.withColumn(_SLICE, 2 * F.col(_SLICE) + passed)
+    return sliced, is_large
 
 
 def exact_percentiles(

@@ -100,8 +100,9 @@ def batch_path(file_path: Column) -> Column:
     A piece lies in a folder that is named like a batch file, or is named like Spark's output.
     """
     name = F.substring_index(file_path, "/", -1)
+    in_batch_folder = file_path.endswith(F.concat(F.lit(f"{BATCH_ENDING}/"), name))
+    is_piece = in_batch_folder | (name.startswith("part-") & ~name.endswith(BATCH_ENDING))
     folder = F.left(file_path, F.length(file_path) - F.length(name) - 1)
-    is_piece = folder.endswith(BATCH_ENDING) | name.rlike(r"\Apart-\d{5}")
     return F.when(is_piece, folder).otherwise(file_path)
 
 
@@ -116,8 +117,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     # Spark reports the file as a URI, in which a plus sign stands for itself.
     uri = F.col("_metadata.file_path")
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    file_path = F.when(uri.contains("%"), decoded).otherwise(uri)
-    return lines.select(batch_path(file_path).alias("path"), "raw_line")
+    located = lines.withColumn("file", F.when(uri.contains("%"), decoded).otherwise(uri))
+    return located.select(batch_path(F.col("file")).alias("path"), "raw_line")
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:

@@ -43,15 +43,16 @@ class RevisedTable:
     def put(
         self, rows: DataFrame, revision: int | None = None, removed: DataFrame | None = None
     ) -> None:
-        """Drop the keys in `removed`, then set `rows`, as the next or the given revision."""
+        """Drop the `removed` rows by key, then set `rows`, as the next or a given revision."""
         changes = rows.select(*self.schema.names, F.lit(False).alias("removed"))
         if removed is not None:
-            tombstones = removed.select(*self.keys, F.lit(True).alias("removed"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
+            changes = changes.union(removed.select(*self.schema.names, F.lit(True)))
         folder = self._folder(self._generation())
         earlier = self._numbers(folder, "revision")
         number = max(earlier, default=-1) + 1 if revision is None else revision
-        changes.write.mode("overwrite").parquet(f"{folder}/revision={number}")
+        # If another writer took the same number meanwhile, its revision must not be overwritten.
+        mode = "errorifexists" if revision is None else "overwrite"
+        changes.write.parquet(f"{folder}/revision={number}", mode)
         if len(earlier) >= self.most_revisions:
             self._fold_before(number)
 

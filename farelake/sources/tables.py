@@ -15,13 +15,19 @@ from pyspark.sql.types import StructType
 from farelake.errors import LakeError
 from farelake.relational.joins import lookup
 from farelake.schemas import BOOLEAN, FILE, extended
-from farelake.session import file_settings, no_rows, shared_folder
+from farelake.session import file_settings, no_rows, settings, shared_folder
 from farelake.sources.store import Store, literal_path
 
 log = logging.getLogger(__name__)
 
 _INFER_PARTITION_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
 
+# On a mounted file system Hadoop puts a checksum file beside every file. Parquet has its own.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 # The marker of a saved rewrite, before and after it has been applied.
 _PENDING, _APPLIED = "_PENDING", "_APPLIED"
 
@@ -191,5 +197,7 @@ class Table:
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         writer = rows.write.partitionBy(*self.partition_by).mode(mode).options(**options)
+        if self._store.qualify(self.path).startswith("file:"):
+            writer = writer.options(**_NO_CHECKSUM_FILES)
         with file_settings(rows.sparkSession):
             writer.parquet(self.path)

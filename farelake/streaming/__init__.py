@@ -1,5 +1,5 @@
 """Continuous versions of the jobs and reports, on Structured Streaming.
 
 None uses a watermark: trips arrive weeks late and still count. Every sink can take the same
-trigger twice, so a restart from the checkpoint neither loses nor doubles a row.
+trigger twice, so a restart from the checkpoint neither loses nor doubles a trip.
 """

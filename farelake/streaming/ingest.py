@@ -31,7 +31,8 @@ def start_ingest(lake: Lake, options: StreamOptions, clock: Clock = utc_now) ->
 
     The stream carries file names, and each trigger ingests the batches they belong to whole. A
     batch whose files show up in two triggers is thus audited and quarantined in full both times.
-    Silver itself remembers the event IDs, so there is no state to expire.
+    Silver itself remembers the event IDs, so there is no state to expire, and a trigger that is
+    repeated after a crash adds nothing but another audit row.
     """
     reader = file_stream(lake.spark, FILE).format("binaryFile")
     with file_settings(lake.spark):

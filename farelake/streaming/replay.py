@@ -1,6 +1,7 @@
 """Replaying a stored table through a stream, to backfill it or to try it out."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from farelake.relational.skew import urn_sample
 from farelake.session import scratch_path
 from farelake.sources.landing import land_lines
 from farelake.sources.store import Store
-from farelake.streaming.triggers import StreamOptions, parquet_stream
+from farelake.streaming.triggers import StreamOptions, parquet_stream, run_to_end
 
 INSTALMENTS = 3
 
@@ -64,4 +65,4 @@ def replay(start: Callable[[StreamOptions], StreamingQuery], *feeds: Feed | Batc
     for instalment in range(INSTALMENTS):
         for feed in feeds:
             feed.release(instalment)
-        start(options).awaitTermination()
+        run_to_end(spark, partial(start, options))

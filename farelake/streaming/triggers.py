@@ -56,3 +56,9 @@ def start(
     # The stream copies the session's settings as it starts.
     with file_settings(changes.sparkSession), settings(changes.sparkSession, state):
         return writer.option("checkpointLocation", options.checkpoint).start()
+
+
+def run_to_end(spark: SparkSession, start_stream: Callable[[], StreamingQuery]) -> None:
+    """Start a stream and wait for it. Its file sources keep reading this session's settings."""
+    with file_settings(spark):
+        start_stream().awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.analytics.fleet import BREAK_MINUTES, SHIFT, merge_shifts, single_trip_shifts
 from farelake.functions.instants import plus_minutes
 from farelake.operators.metrics import daily_zone_metrics
-from farelake.relational.joins import lookup, narrow_to
+from farelake.relational.joins import lookup
 from farelake.schemas import DOUBLE, GOLD_KEYS, LONG, STRING, TIMESTAMP, struct_of
 from farelake.session import pin
 from farelake.sources.lake import Lake
@@ -85,12 +85,9 @@ def start_driver_shifts(
             )
         )
         earlier = table.history().filter(F.col("revision") < trigger)
-        stored = table.current(narrow_to(earlier, reach, "driver_id"))
-        nearby = pin(
-            lookup(stored, reach, ["driver_id"])
-            .filter("shift_end >= reach_from AND shift_start <= reach_to")
-            .select(*SHIFT.names)
-        )
+        # A shift only ever grows, so if one version of it is within reach, all newer ones are.
+        within_reach = "shift_end >= reach_from AND shift_start <= reach_to"
+        nearby = pin(table.current(lookup(earlier, reach, ["driver_id"]).filter(within_reach)))
         table.put(merge_shifts(nearby.unionByName(arrivals)), trigger, removed=nearby)
 
     return start(single_trip_shifts(trips), absorb, options)

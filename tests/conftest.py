@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pytest
 
-from farelake.relational.joins import BROADCAST_LIMIT_SETTING
 from farelake.session import build_session, settings
 from farelake.sources.lake import Lake
 from farelake.sources.snapshot import read_table
@@ -39,8 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(params=["may broadcast", "too large to broadcast"])
 def either_size(request, spark):
     """Runs a test twice, the second time on the path that joins take for large tables."""
-    limits = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, {} if request.param == "may broadcast" else limits):
+    turned_off = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, {} if request.param == "may broadcast" else turned_off):
         yield
 
 

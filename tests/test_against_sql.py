@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from farelake import catalog, plain_sql
-from farelake.relational.joins import BROADCAST_LIMIT_SETTING
 from tests.compare import assert_same_table, run_sql
 from tests.hostile import Hostile, write_snapshot
 
@@ -22,7 +21,6 @@ HOSTILE_SETTINGS = {
     "spark.sql.session.timeZone": "Pacific/Chatham",
     "spark.sql.ansi.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    BROADCAST_LIMIT_SETTING: "0",
 }
 
 

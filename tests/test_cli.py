@@ -61,6 +61,13 @@ def test_the_stale_check_writes_nothing(spark, lake, farelake, capsys):
     assert set(Path(lake.root).rglob("*")) == before
 
 
+def test_recording_shows_the_outcomes_that_are_refused(spark, farelake, tmp_path, capsys):
+    outcomes = rows.frame(spark, [rows.outcome("nobody", "SUCCESS")], schemas.ATTEMPT_OUTCOME)
+    outcomes.write.parquet(str(tmp_path / "outcomes"))
+    assert farelake("record", "--outcomes", str(tmp_path / "outcomes")) == 0
+    assert "unknown_attempt" in capsys.readouterr().out
+
+
 def test_a_badly_named_batch_fails_the_run(farelake):
     assert farelake("run", "--bronze-path", "elsewhere/batch.jsonl") == 1
 
