@@ -36,6 +36,12 @@ def expire_stale_attempts(
     return stale
 
 
+def find_attempts(lake: Lake, wanted: DataFrame) -> DataFrame:
+    """The ledger's row for each `attempt_id` in `wanted`."""
+    candidates = lake.attempts.current(_history_of(lake, wanted))
+    return candidates.join(wanted, "attempt_id", "left_semi")
+
+
 def _history_of(lake: Lake, entries: DataFrame) -> DataFrame:
     """At least the ledger's rows for these attempts. A few entries do not shuffle all the rest."""
     return narrow_to(lake.attempts.history(), entries, "attempt_id")

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from farelake.functions.instants import instant
 from farelake.operators.audit import latest_audits
 from farelake.operators.incremental import without_repeats
 from farelake.operators.metrics import gold_totals
-from farelake.plans import gold, ingest, ledger, maintenance, runs
+from farelake.plans import drills, gold, ingest, ledger, maintenance, runs
 from farelake.schemas import AUDIT_COUNTS, QUARANTINE
 from farelake.sources.lake import Lake
 from farelake.sources.sandbox import HISTORY, restore, restore_bronze_files
@@ -134,11 +134,11 @@ def process_next_batch(spark: SparkSession, snapshot: str) -> DataFrame:
     """What the lake records of one automatic run; no row if nothing is pending."""
     lake = restore(spark, snapshot, *HISTORY)
     run = _rehearse(runs.next_batch_run(lake, _clock))
-    attempt = lake.attempts.read().join(run.attempts, "attempt_id", "left_semi")
     audited = latest_audits(lake.audit.read().filter(F.col("processed_at") == instant(TAKEN_AT)))
     totals = gold_totals(lake.published.read()).first()
     return (
-        attempt.selectExpr("batch_id", "attempt_id", "status AS attempt_status")
+        run.recorded()
+        .selectExpr("batch_id", "attempt_id", "status AS attempt_status")
         .join(audited.selectExpr("batch_id", "status AS audit_status", *AUDIT_COUNTS), "batch_id")
         .withColumn("silver_rows", F.lit(lake.silver.read().count()).cast("long"))
         .withColumn("gold_rows", F.lit(totals.gold_rows).cast("long"))
@@ -154,6 +154,18 @@ def drain_pending_batches(spark: SparkSession, snapshot: str) -> DataFrame:
     )
 
 
+def resume_stopped_ingest(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Table sizes after an ingest that stops between its writes, its restart and a repeat."""
+    lake = restore(spark, snapshot, "silver_trips", "quarantine_trips", "batch_audit")
+    return drills.stop_and_resume_ingest(lake, lines_to_parse(spark, snapshot), TAKEN_AT)
+
+
+def fail_and_retry_batch(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The lake after a run whose Gold stage fails, and after the next run ten minutes later."""
+    lake = restore(spark, snapshot, *HISTORY)
+    return drills.fail_and_retry_run(lake, TAKEN_AT, timedelta(minutes=10))
+
+
 @contextmanager
 def _failed_check_logged() -> Iterator[None]:
     """A rehearsal shows what a job leaves behind even when one of its checks stops it."""

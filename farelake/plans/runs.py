@@ -52,6 +52,10 @@ class Run:
         log.info("Run complete: Gold is published and verified")
         return True
 
+    def recorded(self) -> DataFrame:
+        """This run's attempts, as the ledger holds them now."""
+        return ledger.find_attempts(self.lake, self.attempts)
+
     def _run_stages(self) -> None:
         lake = self.lake
         self.ingested = ingest.ingest_batches(lake, self.attempts, self._clock(), newest_first=True)

@@ -1,35 +1,24 @@
 """Writing Bronze: a batch appears whole under its name, and never changes afterwards.
 
-Spark's writer can only name its output `column=value`, and renaming a million batches one by one
-from a single process takes hours. So the tasks write and rename the files themselves, through
-Arrow's file systems: first out of sight, and then, once every piece exists, under the batch's name.
+All batches are first written out of sight, and then renamed. Renaming a million of them from one
+process takes hours, so wherever they can, the tasks do both.
 """
 
-import re
-import sys
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
+import logging
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 from posixpath import dirname
-from urllib.parse import quote
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, FileType
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.errors import BadBatchPath
 from farelake.functions.batch_names import BATCH_ENDING, has_batch_form
-from farelake.schemas import TRIP_FIELDS
+from farelake.schemas import BOOLEAN, STRING, TRIP_FIELDS, struct_of
 from farelake.session import pin, settings
+from farelake.sources import pieces
 from farelake.sources.store import Store
 
-# The tasks' functions travel with the job, so that executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+log = logging.getLogger(__name__)
 
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -37,8 +26,7 @@ _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
 
-# These cannot rename a folder, so there the pieces of a large batch appear one after another.
-_OBJECT_STORES = ("s3", "gcs")
+_OUTCOME = struct_of(path=STRING, landed=BOOLEAN)
 
 
 def land_bronze(events: DataFrame, folder: str) -> DataFrame:
@@ -54,85 +42,41 @@ def land_bronze(events: DataFrame, folder: str) -> DataFrame:
 
 
 def land_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Store each `raw_line` under its relative `path`: in one file or, if large, a folder of them.
+    """Store each `raw_line` under its relative `path`, in one file or in a folder of files.
 
     Returns every `path`, and whether it `landed` now. One that had landed before is left as it is.
     """
+    path = F.col("path")
+    leads_out = path.contains("..") & F.array_contains(F.split(path, "/"), "..")
+    if stray := lines.filter(leads_out).agg(F.min(path)).first()[0]:
+        raise BadBatchPath(f"{stray} would lie outside {folder}")
+
     store = Store(lines.sparkSession, folder)
     folder = store.qualify(folder)
-    texts = lines.select("path", F.concat("raw_line", F.lit("\n")).alias("text"))
     # Rebalancing keeps a small batch in one task, and splits a large one between many.
-    by_batch = texts.hint("rebalance", "path").sortWithinPartitions("path")
+    by_batch = lines.select("path", "raw_line").hint("rebalance", "path")
     adaptive = settings(lines.sparkSession, {"spark.sql.adaptive.enabled": "true"})
     with adaptive, store.work_folder(folder) as work:
-        # Only the pieces of tasks that succeeded are in this list, and so get published.
-        pieces = pin(by_batch.mapInArrow(partial(_write, work), "path string, piece string"))
-        if stray := pieces.filter(F.array_contains(F.split("path", "/"), "..")).first():
-            raise BadBatchPath(f"{stray.path} would lie outside {folder}")
-        batches = pieces.groupBy("path").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-        return pin(batches.mapInArrow(partial(_publish, folder), "path string, landed boolean"))
-
-
-def _write(work: str, lines: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write a task's share of each batch as one piece, under a name that no other try can take."""
-    files, work = _file_system(work)
-    paths, pieces = [], []
-    for path, blocks in groupby(_blocks(lines), key=itemgetter(0)):
-        paths.append(path)
-        pieces.append(f"{work}/{uuid.uuid4().hex}")
-        with files.open_output_stream(pieces[-1]) as piece:
-            for _, text in blocks:
-                piece.write(text.as_buffer())
-    if paths:
-        yield pa.record_batch({"path": paths, "piece": pieces})
-
-
-def _blocks(lines: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.StringScalar]]:
-    """Each run of lines with the same path, joined into one text."""
-    for chunk in lines:
-        runs = pc.run_end_encode(chunk["path"])
-        by_run = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], chunk["text"])
-        joined = pc.binary_join(by_run, pa.scalar("", chunk["text"].type))
-        yield from zip(runs.values.to_pylist(), joined, strict=True)
-
-
-def _publish(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = _file_system(folder)
-    for chunk in batches:
-        landed = [
-            publish_batch(files, batch["pieces"], f"{folder}/{batch['path']}")
-            for batch in chunk.to_pylist()
-        ]
-        yield pa.record_batch({"path": chunk["path"], "landed": landed})
-
-
-def publish_batch(files: FileSystem, pieces: Sequence[str], target: str) -> bool:
-    """Rename a batch's pieces to `target`. Returns False if something else lies there already.
-
-    Moves that an earlier try has made are skipped, so a task that was lost can run again.
-    """
-
-    def exists(path: str) -> bool:
-        return files.get_file_info(path).type != FileType.NotFound
-
-    def move(source: str, destination: str) -> None:
-        if source != destination and exists(source):
-            files.create_dir(dirname(destination))
-            files.move(source, destination)
-
-    if exists(target) and exists(pieces[0]):
-        return False
-    if len(pieces) == 1:
-        move(pieces[0], target)
-        return True
-    gathered = target if files.type_name in _OBJECT_STORES else f"{pieces[0]}-gathered"
-    for number, piece in enumerate(pieces):
-        move(piece, f"{gathered}/part-{number:05d}")
-    move(gathered, target)
-    return True
-
-
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop writes it, which is not escaped."""
-    scheme, host, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", location).groups("")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")
+        land = _land_from_tasks if pieces.can_reach(work) else _land_one_by_one
+        return land(by_batch, work, folder)
+
+
+def _land_from_tasks(by_batch: DataFrame, work: str, folder: str) -> DataFrame:
+    text = F.concat("raw_line", F.lit("\n")).alias("text")
+    texts = by_batch.sortWithinPartitions("path").select("path", text)
+    # Only the pieces of tasks that succeeded are in this list, and so get published.
+    written = pin(texts.mapInArrow(partial(pieces.write, work), "path string, piece string"))
+    # A batch has at most one piece per task.
+    batches = written.groupBy("path").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+    return pin(batches.mapInArrow(partial(pieces.publish, folder), _OUTCOME))
+
+
+def _land_one_by_one(by_batch: DataFrame, work: str, folder: str) -> DataFrame:
+    log.warning("Arrow cannot reach %s, so its batches are renamed one by one", folder)
+    store = Store(by_batch.sparkSession, folder)
+    by_batch.write.partitionBy("path").text(f"{work}/batches")
+    outcomes = []
+    for path, written in store.partitions(f"{work}/batches", "path").items():
+        store.make_folder(dirname(f"{folder}/{path}"))
+        outcomes.append((path, store.move(written, f"{folder}/{path}")))
+    return by_batch.sparkSession.createDataFrame(outcomes, _OUTCOME)

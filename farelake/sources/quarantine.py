@@ -71,15 +71,21 @@ class Quarantine(ABC):
 
 
 class _ByBatch(Quarantine):
+    # Spark reads an empty partition value back as null, which a batch ID never is.
+    _EMPTY_ID = {"source_batch_id": ""}
+
     def __init__(self, spark: SparkSession, root: str):
         folders = ("source_batch_id", "event_date")
         self.table = Table(spark, f"{root}/by_batch", STORED_REJECT, folders)
 
+    def read(self) -> DataFrame:
+        return super().read().fillna(self._EMPTY_ID)
+
     def _filed(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def _stored_near(self, batches: DataFrame) -> DataFrame:
-        return self.table.files()
+        return self.table.files().fillna(self._EMPTY_ID)
 
     def _exchange(self, outdated: DataFrame, rejects: DataFrame) -> None:
         self.table.clear_partitions(outdated)

@@ -77,4 +77,4 @@ class RevisedTable:
         return f"{self.path}/generation={generation}"
 
     def _numbers(self, folder: str, column: str) -> list[int]:
-        return [int(value) for value in Store(self.spark, folder).partition_values(folder, column)]
+        return [int(value) for value in Store(self.spark, folder).partitions(folder, column)]

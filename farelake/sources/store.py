@@ -39,10 +39,11 @@ class Store:
         entries = self._files.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def partition_values(self, folder: str, column: str) -> set[str]:
-        """The values of the `column=value` folders directly inside a folder, as text."""
-        pairs = [name.partition("=") for name in self.names(folder)]
-        return {unquote(value) for name, _, value in pairs if name == column}
+    def partitions(self, folder: str, column: str) -> dict[str, str]:
+        """The `column=value` folders directly inside a folder, by their value as text."""
+        start = f"{column}="
+        names = [name for name in self.names(folder) if name.startswith(start)]
+        return {unquote(name.removeprefix(start)): f"{folder}/{name}" for name in names}
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""

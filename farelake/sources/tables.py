@@ -4,11 +4,11 @@ Every change goes through Spark's own writer, and a table has one writer at a ti
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,7 +43,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     with Store(spark, shared).work_folder(shared) as folder:
         with file_settings(spark):
             rows.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(literal_path(f"{folder}/rows"))
 
 
 @dataclass(frozen=True)
@@ -111,7 +111,7 @@ class Table:
         markers = partitions.select(column).distinct().withColumn("marker", F.lit(""))
         options = {"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": "_cleared"}
         with file_settings(markers.sparkSession):
-            markers.write.partitionBy(column).mode("overwrite").options(**options).text(self.path)
+            self._writer(markers, "overwrite", options).partitionBy(column).text(self.path)
 
     def rewrite_partitions(self, rows: DataFrame, partitions: DataFrame) -> None:
         """Make `rows` the whole content of their own partitions and of those in `partitions`.
@@ -168,7 +168,7 @@ class Table:
             raise LakeError(f"The table {name} already exists over {found}, not over {location}")
 
     def _partition_values(self) -> set[str]:
-        return self._store.partition_values(self.path, self.partition_by[0])
+        return set(self._store.partitions(self.path, self.partition_by[0]))
 
     @property
     def _rewrites(self) -> str:
@@ -176,7 +176,7 @@ class Table:
 
     def _apply_rewrite(self, folder: str) -> None:
         schema = extended(self.schema, _keep=BOOLEAN)
-        plan = self.spark.read.schema(schema).parquet(f"{folder}/plan")
+        plan = self.spark.read.schema(schema).parquet(literal_path(f"{folder}/plan"))
         kept = self._arranged(plan.filter("_keep"))
         self._save(kept, "overwrite", partitionOverwriteMode="dynamic")
         sizes = plan.groupBy(self.partition_by[0]).agg(F.count("_keep").alias("kept_rows"))
@@ -196,8 +196,10 @@ class Table:
         return conformed.hint("rebalance", *self.partition_by) if self.partition_by else conformed
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = rows.write.partitionBy(*self.partition_by).mode(mode).options(**options)
-        if self._store.qualify(self.path).startswith("file:"):
-            writer = writer.options(**_NO_CHECKSUM_FILES)
         with file_settings(rows.sparkSession):
-            writer.parquet(self.path)
+            self._writer(rows, mode, options).partitionBy(*self.partition_by).parquet(self.path)
+
+    def _writer(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> DataFrameWriter:
+        writer = rows.write.mode(mode).options(**options)
+        is_mounted = self._store.qualify(self.path).startswith("file:")
+        return writer.options(**_NO_CHECKSUM_FILES) if is_mounted else writer

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     # Spark hands timestamps to Python in the process's own zone.
     os.environ["TZ"] = "UTC"
     time.tzset()
+    remote_folder = tmp_path_factory.mktemp("remote")
     session = build_session(
         "farelake-tests",
         {
@@ -27,6 +28,8 @@ def spark(tmp_path_factory):
             ),
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # Makes `viewfs://remote/` a file system that only Hadoop can reach, as on a cluster.
+            "spark.hadoop.fs.viewfs.mounttable.remote.link./data": remote_folder.as_uri(),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )

@@ -11,7 +11,8 @@ from farelake import schemas
 from farelake.errors import BadBatchPath
 from farelake.session import settings
 from farelake.sources.bronze import batch_manifest, read_bronze
-from farelake.sources.landing import land_bronze, land_lines, publish_batch
+from farelake.sources.landing import land_bronze, land_lines
+from farelake.sources.pieces import publish_batch
 from tests import rows
 from tests.compare import assert_same_table
 

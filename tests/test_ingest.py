@@ -9,7 +9,9 @@ from farelake import schemas
 from farelake.errors import CheckFailed, LakeError
 from farelake.operators import quality
 from farelake.plans import ingest, maintenance
+from farelake.session import SHARED_FOLDER_SETTING, settings
 from farelake.sources.lake import Lake
+from farelake.sources.landing import land_bronze
 from farelake.sources.quarantine import Quarantine
 from tests import rows
 
@@ -36,6 +38,19 @@ def test_a_stopped_ingest_is_completed_by_running_it_again(lake, monkeypatch):
     assert audited == [(rows.batch(1), "SUCCESS_WITH_REJECTIONS")]
 
 
+def test_a_lake_works_on_a_file_system_that_only_hadoop_can_reach(spark):
+    lake = Lake.at(spark, "viewfs://remote/data/lake")
+    events = rows.frame(spark, [rows.trip("fine"), rows.trip("free", fare_inr=0.0)], schemas.TRIP)
+    for landed in (True, False):
+        assert rows.values(land_bronze(events, lake.bronze.prefix), "landed") == [landed]
+
+    with settings(spark, {SHARED_FOLDER_SETTING: "viewfs://remote/data/shared"}):
+        ingest.ingest_batches(lake, lake.bronze.listing(), rows.NOW)
+
+    assert rows.values(spark.table(lake.register_silver()), "event_id") == ["fine"]
+    assert rows.values(lake.quarantine.read(), "source_batch_id") == [rows.batch(0)]
+
+
 def test_nothing_is_written_if_a_record_is_neither_valid_nor_invalid(lake, monkeypatch):
     monkeypatch.setattr(quality, "is_valid", lambda _rules: F.lit(False))
     with pytest.raises(CheckFailed, match="1 records, but 0 valid and 0 invalid"):
@@ -66,14 +81,14 @@ def test_a_backlog_read_in_several_scans_keeps_its_order_and_its_empty_files(spa
 def test_a_batch_replaces_its_own_rejects_and_no_others(spark, tmp_path, layout, other):
     lake = Lake.at(spark, str(tmp_path), quarantine_layout=layout)
     fixed, changed, left = rows.batch(1), "odd name=50%", rows.batch(3)
-    before = dict.fromkeys((fixed, changed, left), [rows.line("old", fare_inr=0)])
-    after = {fixed: [rows.line()], changed: ["not json"] * 2}
+    before = dict.fromkeys((fixed, changed, left, ""), [rows.line("old", fare_inr=0)])
+    after = {fixed: [rows.line()], changed: ["not json"] * 2, "": ["not json"]}
 
     for batches in (before, after):
         ingest.rebuild_quarantine(lake, rows.bronze(spark, batches), rows.NOW)
 
     stored = Lake.at(spark, str(tmp_path)).quarantine.read()
-    expected = [(left, "old"), (changed, None), (changed, None)]
+    expected = [("", None), (left, "old"), (changed, None), (changed, None)]
     assert rows.values(stored, "source_batch_id", "event_id") == expected
     with pytest.raises(LakeError, match="laid out by"):
         Lake.at(spark, str(tmp_path), quarantine_layout=other)
