@@ -151,7 +151,7 @@ def _stream(arguments: Arguments) -> None:
 
 
 def _query(arguments: Arguments) -> DataFrame:
-    """Run a report on a snapshot, or rehearse a job on a copy of it."""
+    """Run a report on a snapshot, or rehearse a job on it in a sandbox."""
     return catalog.queries()[arguments.name](build_session(), arguments.snapshot)
 
 

@@ -55,16 +55,17 @@ def score_trip_anomalies(silver: DataFrame, alert_score: float = ALERT_SCORE) ->
         distance.alias("distance"),
         (safe_log("duration_min") - distance).alias("duration"),
     )
-    habit = ("person", "pickup_zone")
+    priced_alike, habit = ("vehicle_type", "band"), ("person", "pickup_zone")
+    habits = trips.filter("person IS NOT NULL").groupBy(*habit).count()
     norms = {
-        ("vehicle_type", "band"): _usual(trips, ("vehicle_type", "band"), "fare"),
+        priced_alike: _usual(trips, priced_alike, "fare"),
         ("slot",): _usual(trips, ("slot",), "duration"),
-        ROUTE: _usual(trips, ROUTE, "distance").join(_rarity(trips, ROUTE, "route"), list(ROUTE)),
-        habit: _rarity(trips.filter("person IS NOT NULL"), habit, "driver"),
+        ROUTE: _with_rarity(_usual(trips, ROUTE, "distance"), "pickup_zone", "route"),
+        habit: _with_rarity(habits, "person", "driver"),
     }
     compared = trips
     for keys, norm in norms.items():
-        compared = lookup(compared, pin(norm), keys, "left")
+        compared = lookup(compared, pin(norm.drop("count")), keys, "left")
 
     surprises = {f"{name}_surprise": _deviation(name) for name in ("fare", "distance", "duration")}
     surprises |= {f"{name}_surprise": F.zeroifnull(name) for name in ("route", "driver")}
@@ -88,7 +89,9 @@ def _usual(trips: DataFrame, peers: Sequence[str], measure: str) -> DataFrame:
     observed = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_WIDTH, F.lit(_LEAST_SPREAD))
     spread = observed * F.sqrt(1 + _FEW_PEERS / F.count("*"))
     return trips.groupBy(*peers).agg(
-        quartiles[1].alias(f"{measure}_centre"), spread.alias(f"{measure}_spread")
+        F.count("*").alias("count"),
+        quartiles[1].alias(f"{measure}_centre"),
+        spread.alias(f"{measure}_spread"),
     )
 
 
@@ -98,9 +101,9 @@ def _deviation(measure: str) -> Column:
     return F.coalesce(F.expr(f"4 * log1p(pow({z}, 2) / 7)"), F.lit(_IMPOSSIBLE))
 
 
-def _rarity(trips: DataFrame, pair: Sequence[str], name: str) -> DataFrame:
-    """Per pair of values: the log of how much rarer it is than the first value's commonest pair."""
-    given = pair[0]
-    pairs = pin(trips.groupBy(*pair).count())
-    commonest = pairs.groupBy(given).agg(F.max("count").alias("most"))
-    return lookup(pairs, commonest, [given]).selectExpr(*pair, f"ln(most / count) AS {name}")
+def _with_rarity(groups: DataFrame, among: str, name: str) -> DataFrame:
+    """Add the log of how much rarer each group is than the commonest one that shares `among`."""
+    groups = pin(groups)
+    commonest = groups.groupBy(among).agg(F.max("count").alias("most"))
+    rarity = F.log(F.col("most") / F.col("count"))
+    return lookup(groups, commonest, [among]).withColumn(name, rarity).drop("most")

@@ -16,7 +16,7 @@ from farelake.operators.metrics import gold_totals
 from farelake.plans import drills, gold, ingest, ledger, maintenance, runs
 from farelake.schemas import AUDIT_COUNTS, QUARANTINE
 from farelake.sources.lake import Lake
-from farelake.sources.sandbox import HISTORY, restore, restore_bronze_files
+from farelake.sources.sandbox import HISTORY, over_snapshot_silver, restore, restore_bronze_files
 from farelake.sources.snapshot import (
     BRONZE_PREFIX,
     PUBLISHED_AT,
@@ -41,7 +41,7 @@ def bronze_to_silver(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def bronze_to_silver_audit(spark: SparkSession, snapshot: str) -> DataFrame:
     """The audit rows that ingesting every waiting batch appends, with the events each added."""
-    lake = restore(spark, snapshot, "silver_trips", "batch_audit")
+    lake = over_snapshot_silver(restore(spark, snapshot, "batch_audit"), snapshot)
     appended = ingest.ingest_lines(lake, lines_to_parse(spark, snapshot), TAKEN_AT)
     return appended.select("batch_id", *AUDIT_COUNTS, "new_records", "status", "processed_at")
 
@@ -75,14 +75,14 @@ def reconcile_gold(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def upsert_gold_groups(spark: SparkSession, snapshot: str) -> DataFrame:
     """The published table after the groups that gained trips since its publication are redone."""
-    lake = restore(spark, snapshot, "silver_trips", "published_metrics")
+    lake = over_snapshot_silver(restore(spark, snapshot, "published_metrics"), snapshot)
     gold.upsert_gold_groups(lake, PUBLISHED_AT)
     return lake.published.read()
 
 
 def repair_published_gold(spark: SparkSession, snapshot: str) -> DataFrame:
     """The inserts, replacements and deletes with which the published table is put right."""
-    lake = restore(spark, snapshot, "silver_trips", "published_metrics")
+    lake = over_snapshot_silver(restore(spark, snapshot, "published_metrics"), snapshot)
     changes, _ = gold.repair_published(lake)
     return changes
 

@@ -1,15 +1,19 @@
 """Disposable lakes restored from a snapshot, to see what a job would do without touching it."""
 
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import NoReturn
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from farelake.errors import LakeError
 from farelake.session import run_together, scratch_path
 from farelake.sources.bronze import BronzeArchive
 from farelake.sources.lake import Lake
 from farelake.sources.landing import land_lines
 from farelake.sources.quarantine import Layout
 from farelake.sources.snapshot import BRONZE_PREFIX, lines_to_parse, read_table
+from farelake.sources.tables import Table
 
 # The snapshot tables that hold what earlier runs left behind.
 HISTORY = ("silver_trips", "quarantine_trips", "published_metrics", "batch_audit", "batch_attempts")
@@ -38,6 +42,26 @@ def restore(
     return lake
 
 
+def over_snapshot_silver(lake: Lake, snapshot: str) -> Lake:
+    """A sandbox whose Silver starts as the snapshot's without a copy, and can only be added to."""
+    own, base = lake.silver, read_table(lake.spark, snapshot, "silver_trips")
+    overlay = _Overlay(own.spark, own.path, own.schema, own.partition_by, base=base)
+    return replace(lake, silver=overlay)
+
+
+@dataclass(frozen=True, kw_only=True)
+class _Overlay(Table):
+    base: DataFrame
+
+    def read(self) -> DataFrame:
+        return self.base.unionByName(super().read())
+
+    def _refuse(self, *_arguments: object) -> NoReturn:
+        raise LakeError("Part of this table lies in the snapshot; restore it into the sandbox")
+
+    overwrite = mirror = clear_partitions = rewrite_partitions = register = _refuse
+
+
 def restore_bronze_files(spark: SparkSession, snapshot: str) -> str:
     """A new folder under which the snapshot's Bronze lines lie as the files they came from."""
     folder = scratch_path(spark, "bronze")

@@ -121,7 +121,7 @@ class Table:
         """
         emptied = partitions.select(self.partition_by[0]).distinct()
         plan = rows.withColumn("_keep", F.lit(True)).unionByName(emptied, allowMissingColumns=True)
-        with self._store.work_folder(self._rewrites) as folder:
+        with file_settings(plan.sparkSession), self._store.work_folder(self._rewrites) as folder:
             plan.write.parquet(f"{folder}/plan")
             self._store.touch(f"{folder}/{_PENDING}")
             self._apply_rewrite(folder)

@@ -3,14 +3,11 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from farelake.functions.instants import instant
-from farelake.operators.incremental import distinct_event_ids
 from farelake.schemas import GOLD_KEYS
 from farelake.session import scratch_path
 from farelake.sources.bronze import BronzeFolder
-from farelake.sources.sandbox import restore
+from farelake.sources.sandbox import over_snapshot_silver, restore
 from farelake.sources.snapshot import (
     BRONZE_PREFIX,
     TAKEN_AT,
@@ -24,13 +21,11 @@ from farelake.streaming.replay import BatchFeed, Feed, replay
 
 def stream_bronze_to_silver(spark: SparkSession, snapshot: str) -> DataFrame:
     """The rows that Silver gains when the waiting batches land one after another."""
-    lake = restore(spark, snapshot, "silver_trips")
     feed = BatchFeed(read_table(spark, snapshot, "bronze_lines"))
-    lake = replace(lake, bronze=BronzeFolder(spark, feed.folder))
-    loaded_now = F.col("ingestion_timestamp") == instant(TAKEN_AT)
-    there_before = distinct_event_ids(lake.silver.read().filter(loaded_now))
+    additions = replace(restore(spark, snapshot), bronze=BronzeFolder(spark, feed.folder))
+    lake = over_snapshot_silver(additions, snapshot)
     replay(lambda options: ingest.start_ingest(lake, options, lambda: TAKEN_AT), feed)
-    return lake.silver.read().filter(loaded_now).join(there_before, "event_id", "left_anti")
+    return additions.silver.read()
 
 
 def stream_batch_quality(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Landing batches, listing them and reading them back."""
+"""Landing batches, listing them and reading them back. The odd text and names are made up."""
 
 import json
 import math

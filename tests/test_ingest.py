@@ -1,4 +1,4 @@
-"""Bronze to Silver on real files, and the jobs that rewrite Silver afterwards."""
+"""Bronze to Silver on files, and the jobs that rewrite Silver. The broken lines are made up."""
 
 from dataclasses import replace
 

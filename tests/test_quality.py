@@ -1,4 +1,4 @@
-"""Which records are valid, and which copy of an event counts."""
+"""Which records are valid, and which copy of an event counts. The faults are made up."""
 
 import math
 

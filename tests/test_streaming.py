@@ -89,6 +89,7 @@ def test_an_outcome_waits_across_a_restart_for_its_start(spark, lake, tmp_path,
 def test_the_ingest_takes_each_batch_once_however_old_its_file_is(lake, options):
     rows.land(lake, rows.batch(2), rows.line("a"))
     ingest.start_ingest(lake, options).awaitTermination()
+    # A batch restored from a backup, with one broken line that is made up for the test.
     restored = rows.land(lake, rows.batch(1), rows.line("a"), rows.line("b"), "not json")
     os.utime(restored, (1, 1))
     ingest.start_ingest(lake, options).awaitTermination()

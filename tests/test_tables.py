@@ -9,8 +9,10 @@ from py4j.protocol import Py4JJavaError
 from farelake.errors import LakeError
 from farelake.schemas import INT, STRING, struct_of
 from farelake.sources.revisions import RevisedTable
+from farelake.sources.sandbox import over_snapshot_silver
 from farelake.sources.tables import Table, staged
 from tests import rows
+from tests.hostile import write_snapshot
 
 SCHEMA = struct_of(key=STRING, part=INT)
 
@@ -82,6 +84,19 @@ def test_sql_sees_new_partitions_once_they_are_registered(spark, table, frame):
         replace(table, path=f"{table.path}-other").register("parts")
 
 
+def test_a_sandbox_adds_to_the_snapshots_silver_but_never_rewrites_it(spark, lake, tmp_path):
+    snapshot = write_snapshot(tmp_path, {"silver_trips": [rows.stored("old")]})
+    silver = over_snapshot_silver(lake, str(snapshot)).silver
+    new = rows.silver(spark, [rows.stored("new")])
+
+    silver.append(new)
+
+    assert rows.values(silver.read(), "event_id") == ["new", "old"]
+    assert rows.values(lake.silver.read(), "event_id") == ["new"]
+    with pytest.raises(LakeError, match="lies in the snapshot"):
+        silver.rewrite_partitions(new, new)
+
+
 def test_staged_rows_leave_nothing_behind(frame):
     with staged(frame(a=1)) as stored:
         assert dict(stored.collect()) == {"a": 1}
