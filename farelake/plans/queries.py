@@ -16,7 +16,7 @@ from farelake.operators.metrics import gold_totals
 from farelake.plans import drills, gold, ingest, ledger, maintenance, runs
 from farelake.schemas import AUDIT_COUNTS, QUARANTINE
 from farelake.sources.lake import Lake
-from farelake.sources.sandbox import HISTORY, over_snapshot_silver, restore, restore_bronze_files
+from farelake.sources.sandbox import HISTORY, bronze_files, over_snapshot_silver, restore
 from farelake.sources.snapshot import (
     BRONZE_PREFIX,
     PUBLISHED_AT,
@@ -35,7 +35,8 @@ BULK_REPLAY = f"{BRONZE_PREFIX}batch_20240227_030000.jsonl"
 def bronze_to_silver(spark: SparkSession, snapshot: str) -> DataFrame:
     """Silver after every waiting batch has been ingested, oldest first."""
     lake = restore(spark, snapshot, "silver_trips", "quarantine_trips", "batch_audit")
-    ingest.bronze_to_silver(lake, restore_bronze_files(spark, snapshot), TAKEN_AT)
+    with bronze_files(spark, snapshot) as folder:
+        ingest.bronze_to_silver(lake, folder, TAKEN_AT)
     return lake.silver.read()
 
 
@@ -63,8 +64,8 @@ def silver_to_gold(spark: SparkSession, snapshot: str) -> DataFrame:
 def first_load_to_gold(spark: SparkSession, snapshot: str) -> DataFrame:
     """The published table of a lake that is built from Bronze alone."""
     lake = restore(spark, snapshot)
-    with _failed_check_logged():
-        runs.load_to_gold(lake, restore_bronze_files(spark, snapshot), TAKEN_AT)
+    with bronze_files(spark, snapshot) as folder, _failed_check_logged():
+        runs.load_to_gold(lake, folder, TAKEN_AT)
     return lake.published.read()
 
 

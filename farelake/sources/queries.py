@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.instants import instant
-from farelake.session import scratch_path
+from farelake.session import pin, scratch_path
 from farelake.sources import bronze
-from farelake.sources.landing import land_bronze
-from farelake.sources.sandbox import restore, restore_bronze_files
+from farelake.sources.landing import land_bronze, land_lines
+from farelake.sources.sandbox import bronze_files, restore
 from farelake.sources.snapshot import PUBLISHED_AT, read_table
 
 
@@ -20,13 +20,16 @@ def land_bronze_batches(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def read_bronze(spark: SparkSession, snapshot: str) -> DataFrame:
     """The typed records of all waiting batch files, each naming the batch it came in."""
-    return bronze.read_bronze(spark, restore_bronze_files(spark, snapshot))
+    folder = scratch_path(spark, "bronze")
+    land_lines(read_table(spark, snapshot, "bronze_lines"), folder)
+    return bronze.read_bronze(spark, folder)
 
 
 def list_landed_batches(spark: SparkSession, snapshot: str) -> DataFrame:
     """The path and size of every waiting batch, as found on storage."""
-    root = restore_bronze_files(spark, snapshot)
-    return bronze.batch_manifest(spark, root).select(
+    with bronze_files(spark, snapshot) as root:
+        manifest = pin(bronze.batch_manifest(spark, root))
+    return manifest.select(
         F.substr("path", F.lit(len(f"{root}/") + 1)).alias("path"),
         F.col("batch_id").alias("source_batch_id"),
         "size_bytes",

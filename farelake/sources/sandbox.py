@@ -1,5 +1,7 @@
 """Disposable lakes restored from a snapshot, to see what a job would do without touching it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NoReturn
@@ -13,6 +15,7 @@ from farelake.sources.lake import Lake
 from farelake.sources.landing import land_lines
 from farelake.sources.quarantine import Layout
 from farelake.sources.snapshot import BRONZE_PREFIX, lines_to_parse, read_table
+from farelake.sources.store import temporary_path
 from farelake.sources.tables import Table
 
 # The snapshot tables that hold what earlier runs left behind.
@@ -62,8 +65,9 @@ class _Overlay(Table):
     overwrite = mirror = clear_partitions = rewrite_partitions = register = _refuse
 
 
-def restore_bronze_files(spark: SparkSession, snapshot: str) -> str:
-    """A new folder under which the snapshot's Bronze lines lie as the files they came from."""
-    folder = scratch_path(spark, "bronze")
-    land_lines(read_table(spark, snapshot, "bronze_lines"), folder)
-    return folder
+@contextmanager
+def bronze_files(spark: SparkSession, snapshot: str) -> Iterator[str]:
+    """A folder under which, for one block, the snapshot's Bronze lines lie as files again."""
+    with temporary_path(spark) as folder:
+        land_lines(read_table(spark, snapshot, "bronze_lines"), folder)
+        yield folder

@@ -11,6 +11,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from farelake.session import shared_folder
+
 
 def literal_path(path: str) -> str:
     """Escape a path, which Spark's readers would otherwise take as a glob pattern."""
@@ -69,3 +71,11 @@ class Store:
         self.make_folder(folder)
         yield folder
         self._files.delete(self._path(folder), True)
+
+
+@contextmanager
+def temporary_path(spark: SparkSession) -> Iterator[str]:
+    """An unused path in the shared folder. What a block writes there is removed if it succeeds."""
+    shared = shared_folder(spark)
+    with Store(spark, shared).work_folder(shared) as work:
+        yield f"{work}/data"

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 from farelake.errors import LakeError
 from farelake.relational.joins import lookup
 from farelake.schemas import BOOLEAN, FILE, extended
-from farelake.session import file_settings, no_rows, settings, shared_folder
-from farelake.sources.store import Store, literal_path
+from farelake.session import file_settings, no_rows, settings
+from farelake.sources.store import Store, literal_path, temporary_path
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +39,10 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     Unlike pinned rows, they are then read by column, which pays for wide rows that are read often.
     """
     spark = rows.sparkSession
-    shared = shared_folder(spark)
-    with Store(spark, shared).work_folder(shared) as folder:
+    with temporary_path(spark) as path:
         with file_settings(spark):
-            rows.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(literal_path(f"{folder}/rows"))
+            rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 @dataclass(frozen=True)

@@ -15,16 +15,18 @@ from farelake.sources.snapshot import (
     read_table,
     read_tables,
 )
+from farelake.sources.store import temporary_path
 from farelake.streaming import ingest, ledger, trips
 from farelake.streaming.replay import BatchFeed, Feed, replay
 
 
 def stream_bronze_to_silver(spark: SparkSession, snapshot: str) -> DataFrame:
     """The rows that Silver gains when the waiting batches land one after another."""
-    feed = BatchFeed(read_table(spark, snapshot, "bronze_lines"))
-    additions = replace(restore(spark, snapshot), bronze=BronzeFolder(spark, feed.folder))
-    lake = over_snapshot_silver(additions, snapshot)
-    replay(lambda options: ingest.start_ingest(lake, options, lambda: TAKEN_AT), feed)
+    with temporary_path(spark) as folder:
+        feed = BatchFeed(read_table(spark, snapshot, "bronze_lines"), folder)
+        additions = replace(restore(spark, snapshot), bronze=BronzeFolder(spark, folder))
+        lake = over_snapshot_silver(additions, snapshot)
+        replay(lambda options: ingest.start_ingest(lake, options, lambda: TAKEN_AT), feed)
     return additions.silver.read()
 
 

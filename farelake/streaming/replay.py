@@ -39,11 +39,10 @@ class Feed:
 
 
 class BatchFeed:
-    """A `folder` in which the batches of some Bronze lines land whole, oldest first."""
+    """Lands the batches of some Bronze lines in a folder: whole, oldest first, in instalments."""
 
-    def __init__(self, lines: DataFrame):
-        self.spark = lines.sparkSession
-        self.folder = scratch_path(self.spark, "feed")
+    def __init__(self, lines: DataFrame, folder: str):
+        self.spark, self._folder = lines.sparkSession, folder
         self._lines = lines.withColumn("batch", batch_id_of("path"))
         sample = urn_sample(self._lines.select("batch"), F.xxhash64("batch"), _SAMPLED_BATCHES)
         ids = ["", *[row.batch for row in sample.collect()]]
@@ -54,7 +53,7 @@ class BatchFeed:
         due = self._lines.filter(F.col("batch") >= self._first_ids[instalment])
         if instalment + 1 < INSTALMENTS:
             due = due.filter(F.col("batch") < self._first_ids[instalment + 1])
-        land_lines(due, self.folder)
+        land_lines(due, self._folder)
 
 
 def replay(start: Callable[[StreamOptions], StreamingQuery], *feeds: Feed | BatchFeed) -> None:

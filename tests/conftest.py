@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "farelake-tests",
         {
-            "spark.master": "local[*]",
+            # A task that fails is tried once more, as it would be on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             # No code runs long enough here to repay the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": (

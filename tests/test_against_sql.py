@@ -52,7 +52,7 @@ def running(request, spark, snapshots):
 
     selected = [item.callspec for item in request.session.items if item.module is request.module]
     cases = dict.fromkeys((spec.params["name"], spec.params["tables"]) for spec in selected)
-    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
+    pool = ThreadPoolExecutor(max_workers=8)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

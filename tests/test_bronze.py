@@ -6,13 +6,14 @@ from pathlib import Path
 
 import pytest
 from pyarrow.fs import LocalFileSystem
+from pyspark import TaskContext
 
 from farelake import schemas
 from farelake.errors import BadBatchPath
 from farelake.session import settings
+from farelake.sources import pieces
 from farelake.sources.bronze import batch_manifest, read_bronze
 from farelake.sources.landing import land_bronze, land_lines
-from farelake.sources.pieces import publish_batch
 from tests import rows
 from tests.compare import assert_same_table
 
@@ -67,6 +68,24 @@ def test_nothing_lands_if_a_path_leads_out_of_the_folder(spark, tmp_path):
     assert not list(tmp_path.rglob("*.jsonl"))
 
 
+def test_tasks_that_die_after_their_work_are_retried_without_doubles(spark, tmp_path, monkeypatch):
+    def dying_once(work):
+        def task(*arguments):
+            yield from work(*arguments)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+
+        return task
+
+    for step in ("write", "publish"):
+        monkeypatch.setattr(pieces, step, dying_once(getattr(pieces, step)))
+
+    outcome = land_lines(rows.bronze(spark, {"a": ["once"]}), str(tmp_path))
+
+    assert dict(outcome.collect()) == {"bronze/a.jsonl": True}
+    assert [path.read_text() for path in tmp_path.rglob("*") if path.is_file()] == ["once\n"]
+
+
 @pytest.mark.parametrize("moves_before_loss", range(3))
 def test_a_task_that_is_lost_while_publishing_can_run_again(tmp_path, moves_before_loss):
     class Dying(LocalFileSystem):
@@ -78,14 +97,14 @@ def test_a_task_that_is_lost_while_publishing_can_run_again(tmp_path, moves_befo
             self.moves_left -= 1
             super().move(source, destination)
 
-    pieces, target = [tmp_path / "a", tmp_path / "b"], tmp_path / "batch.jsonl"
-    for piece in pieces:
+    written, target = [tmp_path / "a", tmp_path / "b"], tmp_path / "batch.jsonl"
+    for piece in written:
         piece.write_text(piece.name)
-    task = ([*map(str, pieces)], str(target))
+    task = ([*map(str, written)], str(target))
 
     with pytest.raises(OSError):
-        publish_batch(Dying(), *task)
+        pieces.publish_batch(Dying(), *task)
     assert not target.exists()
     for _ in range(2):
-        assert publish_batch(LocalFileSystem(), *task)
+        assert pieces.publish_batch(LocalFileSystem(), *task)
         assert [part.read_text() for part in sorted(target.iterdir())] == ["a", "b"]

@@ -1,18 +1,18 @@
 """The command line, from landing events to verified Gold and back from a failure."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from farelake import catalog, schemas
-from farelake.cli import main
-from farelake.plans import gold
+from farelake import catalog, cli, schemas
+from farelake.plans import gold, ingest, ledger, maintenance, runs
 from tests import rows
 
 
 @pytest.fixture
 def farelake(lake):
-    return lambda *arguments: main([*arguments, "--lake", lake.root])
+    return lambda *arguments: cli.main([*arguments, "--lake", lake.root])
 
 
 def test_a_failed_run_is_finished_by_the_next(spark, lake, farelake, tmp_path, monkeypatch, capsys):
@@ -53,6 +53,31 @@ def test_reconciliation_fails_until_gold_is_repaired(spark, lake, farelake, capl
     assert [row.asDict() for row in lake.published.read().collect()] == [rows.gold()]
 
 
+def test_corrections_reach_gold_without_a_rebuild(spark, lake, farelake, capsys):
+    lake.silver.append(rows.silver(spark, [rows.stored()]))
+    assert farelake("correct", rows.land(lake, "fixes", rows.line(fare_inr=123.45))) == 0
+    assert farelake("gold", "--since", rows.NOW.isoformat()) == 0
+    assert "123.45" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "module", "job"),
+    [
+        (["load"], runs, "load_to_gold"),
+        (["ingest", "batches"], ingest, "bronze_to_silver"),
+        (["gold"], gold, "silver_to_gold"),
+        (["compact"], maintenance, "compact_silver"),
+        (["expire", "--minutes", "5"], ledger, "expire_stale_attempts"),
+        (["audit", "batch"], cli, "audit_for_batch"),
+        (["stream"], cli, "start_ingest"),
+    ],
+)
+def test_a_command_calls_its_job(farelake, command, module, job):
+    with patch.object(module, job, autospec=True) as stand_in:
+        assert farelake(*command) == 0
+    stand_in.assert_called_once()
+
+
 def test_the_stale_check_writes_nothing(spark, lake, farelake, capsys):
     lake.attempts.put(rows.frame(spark, [rows.attempt("dead", "b", "RUNNING")], schemas.ATTEMPT))
     before = set(Path(lake.root).rglob("*"))
@@ -74,11 +99,11 @@ def test_a_badly_named_batch_fails_the_run(farelake):
 
 def test_a_query_can_be_written_out_whole(spark, realistic_snapshot, tmp_path):
     output = str(tmp_path / "counts")
-    assert main(["query", "layer_counts", str(realistic_snapshot), "--output", output]) == 0
+    assert cli.main(["query", "layer_counts", str(realistic_snapshot), "--output", output]) == 0
     assert rows.values(spark.read.parquet(output), "layer") == ["gold", "silver"]
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
-    assert main(["queries"]) == 0
+    assert cli.main(["queries"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == catalog.queries().keys()

@@ -9,7 +9,7 @@ from farelake import schemas
 from farelake.errors import CheckFailed, LakeError
 from farelake.operators import quality
 from farelake.plans import ingest, maintenance
-from farelake.session import SHARED_FOLDER_SETTING, settings
+from farelake.sources import store
 from farelake.sources.lake import Lake
 from farelake.sources.landing import land_bronze
 from farelake.sources.quarantine import Quarantine
@@ -38,14 +38,14 @@ def test_a_stopped_ingest_is_completed_by_running_it_again(lake, monkeypatch):
     assert audited == [(rows.batch(1), "SUCCESS_WITH_REJECTIONS")]
 
 
-def test_a_lake_works_on_a_file_system_that_only_hadoop_can_reach(spark):
+def test_a_lake_works_on_a_file_system_that_only_hadoop_can_reach(spark, monkeypatch):
+    monkeypatch.setattr(store, "shared_folder", lambda _spark: "viewfs://remote/data/shared")
     lake = Lake.at(spark, "viewfs://remote/data/lake")
     events = rows.frame(spark, [rows.trip("fine"), rows.trip("free", fare_inr=0.0)], schemas.TRIP)
     for landed in (True, False):
         assert rows.values(land_bronze(events, lake.bronze.prefix), "landed") == [landed]
 
-    with settings(spark, {SHARED_FOLDER_SETTING: "viewfs://remote/data/shared"}):
-        ingest.ingest_batches(lake, lake.bronze.listing(), rows.NOW)
+    ingest.ingest_batches(lake, lake.bronze.listing(), rows.NOW)
 
     assert rows.values(spark.table(lake.register_silver()), "event_id") == ["fine"]
     assert rows.values(lake.quarantine.read(), "source_batch_id") == [rows.batch(0)]
