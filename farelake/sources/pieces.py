@@ -3,20 +3,20 @@
 Python tasks cannot use Hadoop, so they reach the store through Arrow's file systems.
 """
 
-import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from posixpath import dirname
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
+from farelake.sources.task_files import exists, file_system
+
 # These functions travel with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -27,14 +27,14 @@ _OBJECT_STORES = ("s3", "gcs")
 def can_reach(folder: str) -> bool:
     """Whether Arrow finds an existing folder, given with its scheme."""
     try:
-        return _exists(*_file_system(folder))
+        return exists(*file_system(folder))
     except (OSError, pa.ArrowException):
         return False
 
 
 def write(work: str, lines: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each run of `text` with one `path` as a `piece`, named so that no retry can clash."""
-    files, work = _file_system(work)
+    files, work = file_system(work)
     paths, pieces = [], []
     for path, blocks in groupby(_blocks(lines), key=itemgetter(0)):
         paths.append(path)
@@ -48,7 +48,7 @@ def write(work: str, lines: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def publish(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the `pieces` of each `path` in place under `folder`, and tell whether it `landed`."""
-    files, folder = _file_system(folder)
+    files, folder = file_system(folder)
     for chunk in batches:
         landed = [
             publish_batch(files, batch["pieces"], f"{folder}/{batch['path']}")
@@ -64,11 +64,11 @@ def publish_batch(files: FileSystem, pieces: Sequence[str], target: str) -> bool
     """
 
     def move(source: str, destination: str) -> None:
-        if source != destination and _exists(files, source):
+        if source != destination and exists(files, source):
             files.create_dir(dirname(destination))
             files.move(source, destination)
 
-    if _exists(files, target) and _exists(files, pieces[0]):
+    if exists(files, target) and exists(files, pieces[0]):
         return False
     if len(pieces) == 1:
         move(pieces[0], target)
@@ -87,13 +87,3 @@ def _blocks(lines: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.StringSca
         by_run = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], chunk["text"])
         joined = pc.binary_join(by_run, pa.scalar("", chunk["text"].type))
         yield from zip(runs.values.to_pylist(), joined, strict=True)
-
-
-def _exists(files: FileSystem, path: str) -> bool:
-    return files.get_file_info(path).type != FileType.NotFound
-
-
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop writes it, which is not escaped."""
-    scheme, host, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", location).groups("")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")
