@@ -48,3 +48,11 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     extended = rows.withColumn(name, record)
     fields = extended.schema[name].dataType.names
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def keep_where(
+    docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column
+) -> DataFrame:
+    """Filter by what `judge` derives from `text`. No column of `docs` is replaced on the way."""
+    judged = judge(docs.select("text", F.struct("*").alias("_row")))
+    return judged.filter(verdict).select("_row.*")

@@ -9,8 +9,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm import bpe, packing, token_counts, token_files
+from farelake.llm import (
+    bpe,
+    language,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality,
+    token_counts,
+    token_files,
+    warc,
+)
+from farelake.llm.bottom_k import BottomK
 from farelake.llm.vocabulary import BYTE_BPE, BYTE_BPE_RANKS, WORD_BPE, tokenizer_file
+from farelake.llm.warc_reader import read_warc
 from farelake.session import scratch_path
 
 # The ID that follows each document in a token stream, and in a packed sequence.
@@ -38,6 +50,15 @@ def bpe_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
+    """Archive all pages in the shared folder, and report each page's record from the archives."""
+    folder = scratch_path(spark, "warc")
+    warc.write_warc(spark.read.parquet(f"{corpus}/pages.parquet"), folder)
+    return warc.archived_pages(read_warc(spark, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
 def token_file_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
     """Write the corpus as token files in the shared folder, and report each document from them."""
     folder = scratch_path(spark, "token-files")
@@ -49,6 +70,11 @@ def token_file_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def near_duplicate_components(spark: SparkSession, corpus: str) -> DataFrame:
+    """The group of each document, where 80% of two-word shingles link two documents."""
+    return near_dedup.near_duplicates(read_documents(spark, corpus), BottomK(shingle_words=2))
+
+
 def best_fit_packing(spark: SparkSession, corpus: str) -> DataFrame:
     """The place of every piece of every document among sequences of 2,048 tokens."""
     docs = read_documents(spark, corpus)
@@ -57,6 +83,27 @@ def best_fit_packing(spark: SparkSession, corpus: str) -> DataFrame:
     return packing.pack_pieces(summed, packing.stream_count(docs))
 
 
+def repeated_line_removal(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every document without the three-line passages that occurred before, and what it lost."""
+    return line_dedup.remove_repeated_lines(read_documents(spark, corpus).select("doc_id", "text"))
+
+
+def language_identification(spark: SparkSession, corpus: str) -> DataFrame:
+    """The language of every document, by a model that never saw the third that is `held_out`."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    docs = read_documents(spark, corpus).withColumn("held_out", held_out)
+    model = language.fit_languages(docs.filter(~F.col("held_out")))
+    return language.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
+    """The word counts, the verdict and the compression figures of every document."""
+    assessed = quality.assess_quality(read_documents(spark, corpus).select("doc_id", "text"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    leading = ["doc_id", *counts, "base_failed", "kept"]
+    return assessed.select(*leading, *assessed.drop("text", *leading).columns)
+
+
 def token_length_histogram(spark: SparkSession, corpus: str) -> DataFrame:
     """Documents per encoded length, with totals, percentiles and the yield of each as a limit."""
     docs = read_documents(spark, corpus)
