@@ -192,7 +192,8 @@ def _cluster_language(texts: pa.Table, idf: np.ndarray, most: int) -> pa.Table:
 
 def _spherical_k_means(vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The cluster of each vector, and each cluster's sum. A few outliers get none of their own."""
-    clusters = np.arange(len(vectors)) % np.clip(len(vectors) // _LEAST_CLUSTER, 1, most)
+    seeds = _spread_seeds(vectors, min(len(vectors) // _LEAST_CLUSTER, most))
+    clusters = (vectors @ seeds.T).argmax(axis=1)
     for _ in range(_CLUSTER_STEPS):
         sizes = np.bincount(clusters)
         viable = np.flatnonzero(sizes >= min(_LEAST_CLUSTER, sizes.max()))
@@ -203,6 +204,15 @@ def _spherical_k_means(vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.n
     return clusters, sums
 
 
+def _spread_seeds(vectors: np.ndarray, count: int) -> np.ndarray:
+    """As in k-means++, a vector is drawn the likelier the farther it is from all seeds so far."""
+    draw, seeds = np.random.default_rng(0), [0]
+    while len(seeds) < count:
+        distances = np.maximum(1 - (vectors @ vectors[seeds].T).max(axis=1), 1e-6, dtype=float)
+        seeds.append(draw.choice(len(vectors), p=distances / distances.sum()))
+    return vectors[seeds]
+
+
 def _predict(
     counter: _NgramCounter, model: LanguageModel, strictness: float, text: str
 ) -> tuple[str, float, bool]:
