@@ -1,5 +1,8 @@
 """Strict conversions from raw text. Whatever does not convert becomes null, never an error."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
@@ -9,9 +12,19 @@ from farelake.schemas import DOUBLE, INT, STRING, TIMESTAMP
 _BYTE_ORDER_MARK = "\ufeff"
 _BLANK = rf"\A{_BYTE_ORDER_MARK}?[ \t\r]*+\z"
 
-# The accepted numbers. Spark hands over bare NaN and Infinity tokens with quotes around them.
+# The accepted numbers.
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_NUMBER = rf'\A *+(?:{_DECIMAL}|("?)(?:NaN|[+-]?Infinity)\1) *+\z'
+_NOT_FINITE = r"NaN|[+-]?Infinity"
+_NUMBER = rf"\A *+(?:{_DECIMAL}|{_NOT_FINITE}) *+\z"
+
+# A double keeps any number of this many digits.
+_SAFE_DIGITS = 15
+
+# All from the last match up to a value that is a bare JSON number, and that number.
+_BARE_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d+NI-]++)*+)'
+    rf"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|{_NOT_FINITE})(?=\s*+[,\]}}])"
+)
 
 # The accepted ISO-8601 forms: a date from year 1, then an optional time and an optional offset.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -42,14 +55,43 @@ def with_json_object(
     return rows.withColumn(name, values).withColumn(name, sole_value)
 
 
+def number_guard(line: Column, numeric_keys: Sequence[str]) -> Column:
+    """A mark for the rare line with a number that the JSON parser could alter; otherwise null.
+
+    That parser passes bare numbers through a double, and rejects very long ones. This is harmless
+    for a short, plain number under one of `numeric_keys`. The mark is the line's digest, which the
+    line itself cannot hold.
+    """
+    keys = "|".join(map(re.escape, numeric_keys))
+    unusual = rf"[\[{{NI+]|-I|-?[\d.]{{{_SAFE_DIGITS + 1}}}|-?[\d.]++[eE]"
+    at_risk = rf':(?!\s*+")(?:\s*+(?:{unusual})|(?<!"(?:{keys})":)\s*+[\d-])'
+    return F.when(line.rlike(at_risk), F.md5(line))
+
+
+def guard_numbers(line: Column, mark: Column) -> Column:
+    """Turn each bare number of a marked line into a string that starts with the mark."""
+    quoted = F.regexp_replace(line, F.lit(_BARE_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    return F.when(mark.isNull(), line).otherwise(quoted)
+
+
+def unguard_numbers(value: Column, mark: Column) -> Column:
+    """The text of a value parsed from a guarded line, with its numbers as they were written."""
+    guarded = F.concat(F.lit('"'), mark, F.lit('([^"]*+)"|'), mark)
+    return F.when(mark.isNull(), value).otherwise(F.regexp_replace(value, guarded, F.lit("$1")))
+
+
 def to_double(text: Column) -> Column:
     """A decimal number, NaN or Infinity. Outer spaces are ignored."""
-    return F.when(text.rlike(_NUMBER), F.replace(text, F.lit('"')).try_cast("double"))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def to_int(text: Column) -> Column:
     """A decimal number cut toward zero; null if it is not finite or needs more than 32 bits."""
-    return to_double(text).try_cast("int")
+    # A double would round 4.99999999999999999 up. Digits beyond those it keeps become zeros.
+    kept = rf"\A[ +0.-]*+(?:\d\.?){{0,{_SAFE_DIGITS}}}+"
+    shortened = F.regexp_replace(text, rf"({kept}|(?!\A)\G\.?)\d", r"$1\0")
+    exact = F.when(F.octet_length(text) <= _SAFE_DIGITS, text).otherwise(shortened)
+    return to_double(exact).try_cast("int")
 
 
 def to_timestamp(text: Column) -> Column:

@@ -25,6 +25,17 @@ CONVERSIONS = [
     ("fare_inr", '"inf"', None),
     ("fare_inr", "true", None),
     ("fare_inr", "[1]", None),
+    ("fare_inr", r'"\"NaN\""', None),
+    ("fare_inr", r'"\"Infinity\""', None),
+    ("fare_inr", "-Infinity", -math.inf),
+    ("fare_inr", "1e999", math.inf),
+    ("fare_inr", f"2.5{'0' * 1200}", 2.5),
+    ("passenger_count", "4.99999999999999999", 4),
+    ("passenger_count", "0.99999999999999999", 0),
+    ("passenger_count", f'" -009.{"9" * 50}"', -9),
+    ("passenger_count", f"4{'9' * 30}.9e-30", 4),
+    ("passenger_count", "3.00000000000000000001", 3),
+    ("duration_min", "2147483647.99999999999", 2**31 - 1),
     ("duration_min", "4.9", 4),
     ("duration_min", '"-2.7"', -2),
     ("duration_min", "2147483647.9", 2**31 - 1),
@@ -33,6 +44,12 @@ CONVERSIONS = [
     ("event_id", '" kept as is "', " kept as is "),
     ("event_id", '""', ""),
     ("event_id", "17", "17"),
+    ("event_id", "12345678901234567890.1", "12345678901234567890.1"),
+    ("event_id", "12345678901234567890.2", "12345678901234567890.2"),
+    ("event_id", "1e999", "1e999"),
+    ("event_id", "0.00010", "0.00010"),
+    ("event_id", "NaN", "NaN"),
+    ("event_id", r'[1.10, "2, 3]\"", {"4": -0}]', r'[1.10,"2, 3]\"",{"4":-0}]'),
     ("event_id", "false", "false"),
     ("event_id", '{"a": [1]}', '{"a":[1]}'),
     ("event_id", "null", None),
@@ -53,6 +70,11 @@ LINES = [
     (' {"event_id": "padded"} \r', "padded"),
     ('{"event_id": "first", "event_id": "last"}', "last"),
     ('{"event_id": "a], [b"}', "a], [b"),
+    (f'{{"event_id": "long", "unused": {"7" * 1200}}}', "long"),
+    ('{"event_id": "a:1e9, b", "unused": 1}', "a:1e9, b"),
+    ('{"event_id": 01}', None),
+    ('{"event_id": 1.}', None),
+    ('{"event_id": 1, 2: 3}', None),
     ('{"Event_ID": "other key", "trip": {"event_id": "nested"}}', None),
     ('{"event_id": "cut", "fare_inr": 1', None),
     ('{"event_id": "a"} trailing', None),
