@@ -25,6 +25,12 @@ _IMPOSSIBLE = 50.0
 _LEAST_SPREAD = 0.05
 _FEW_PEERS = 10
 
+# In a smaller group an odd trip would set the norm itself, so it is held against a wider one.
+_LEAST_PEERS = 8
+
+# However large the table, a rare route and an unusual zone are too little for an alert.
+_MOST_RARITY = 3.0
+
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_WIDTH = 1.349
 
@@ -41,6 +47,8 @@ def score_trip_anomalies(silver: DataFrame, alert_score: float = ALERT_SCORE) ->
     - duration: the pace, among trips at that time of day;
     - route: the destination, among trips from that zone;
     - driver: the pickup zone, among the trips under that `driver_id`, if it names a person.
+
+    With few such peers, a trip is compared with its whole vehicle type or with all trips.
     """
     distance = safe_log("distance_km")
     trips = valid_trips(silver).select(
@@ -59,6 +67,7 @@ def score_trip_anomalies(silver: DataFrame, alert_score: float = ALERT_SCORE) ->
     habits = trips.filter("person IS NOT NULL").groupBy(*habit).count()
     norms = {
         priced_alike: _usual(trips, priced_alike, "fare"),
+        ("vehicle_type",): _usual(trips, ("vehicle_type",), "fare", "tariff"),
         ("slot",): _usual(trips, ("slot",), "duration"),
         ROUTE: _with_rarity(_usual(trips, ROUTE, "distance"), "pickup_zone", "route"),
         habit: _with_rarity(habits, "person", "driver"),
@@ -67,7 +76,12 @@ def score_trip_anomalies(silver: DataFrame, alert_score: float = ALERT_SCORE) ->
     for keys, norm in norms.items():
         compared = lookup(compared, pin(norm.drop("count")), keys, "left")
 
-    surprises = {f"{name}_surprise": _deviation(name) for name in ("fare", "distance", "duration")}
+    peer_norms = {"fare": ["fare", "tariff"], "distance": ["distance"], "duration": ["duration"]}
+    overall = trips.agg(*[F.array(*_norm(name)).alias(name) for name in peer_norms]).first()
+    surprises = {
+        f"{name}_surprise": _deviation(name, among, *overall[name])
+        for name, among in peer_norms.items()
+    }
     surprises |= {f"{name}_surprise": F.zeroifnull(name) for name in ("route", "driver")}
     greatest = F.greatest(
         *[F.expr(f"struct({name}_surprise AS surprise, '{name}' AS aspect)") for name in ASPECTS]
@@ -83,27 +97,37 @@ def score_trip_anomalies(silver: DataFrame, alert_score: float = ALERT_SCORE) ->
     )
 
 
-def _usual(trips: DataFrame, peers: Sequence[str], measure: str) -> DataFrame:
-    """A measure's centre and spread among peers, from quartiles so that outliers do not count."""
+def _norm(measure: str) -> tuple[Column, Column]:
+    """Aggregates for a measure's centre and spread, from quartiles so that outliers do not count."""
     quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], 500)
     observed = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_WIDTH, F.lit(_LEAST_SPREAD))
-    spread = observed * F.sqrt(1 + _FEW_PEERS / F.count("*"))
+    return quartiles[1], observed * F.sqrt(1 + F.try_divide(F.lit(_FEW_PEERS), F.count(measure)))
+
+
+def _usual(trips: DataFrame, peers: Sequence[str], measure: str, name: str = "") -> DataFrame:
+    """The `count` of each group of peers, and its norm if there are enough of them."""
+    enough = F.count(measure) >= _LEAST_PEERS
+    centre, spread = (F.when(enough, part) for part in _norm(measure))
     return trips.groupBy(*peers).agg(
         F.count("*").alias("count"),
-        quartiles[1].alias(f"{measure}_centre"),
-        spread.alias(f"{measure}_spread"),
+        centre.alias(f"{name or measure}_centre"),
+        spread.alias(f"{name or measure}_spread"),
     )
 
 
-def _deviation(measure: str) -> Column:
-    """The surprise of a measure under Student's t with 7 degrees of freedom, for its long tails."""
-    z = f"({measure} - {measure}_centre) / {measure}_spread"
-    return F.coalesce(F.expr(f"4 * log1p(pow({z}, 2) / 7)"), F.lit(_IMPOSSIBLE))
+def _deviation(
+    measure: str, norms: Sequence[str], overall_centre: float, overall_spread: float
+) -> Column:
+    """The surprise by the first norm there is, under the long tails of Student's t with 7 df."""
+    centre = F.coalesce(*[f"{norm}_centre" for norm in norms], F.lit(overall_centre))
+    spread = F.coalesce(*[f"{norm}_spread" for norm in norms], F.lit(overall_spread))
+    z = (F.col(measure) - centre) / spread
+    return F.coalesce(4 * F.log1p(z * z / 7), F.lit(_IMPOSSIBLE))
 
 
 def _with_rarity(groups: DataFrame, among: str, name: str) -> DataFrame:
     """Add the log of how much rarer each group is than the commonest one that shares `among`."""
     groups = pin(groups)
     commonest = groups.groupBy(among).agg(F.max("count").alias("most"))
-    rarity = F.log(F.col("most") / F.col("count"))
+    rarity = F.least(F.log(F.col("most") / F.col("count")), F.lit(_MOST_RARITY))
     return lookup(groups, commonest, [among]).withColumn(name, rarity).drop("most")

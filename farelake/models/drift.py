@@ -23,7 +23,7 @@ def detect_batch_drift(
     Size and the shares of rejects and repeats are learnt from the sound audit rows; price, pace,
     distance and missing labels from the batches in Silver. A batch's mean may stray by as much as
     past batches differed from each other, plus the sampling error of its own number of records, so
-    a small batch needs a larger departure to raise an alert.
+    a small batch needs a larger departure to raise an alert. A batch without records always does.
     """
     records = pin(quality.classify_lines(lines).drop("raw_line", "path"))
     by_file = records.withColumn("batch_id", F.col("source_batch_id"))
@@ -36,6 +36,7 @@ def detect_batch_drift(
     expected_variance = F.col("between_batches") + F.col("within_batch") / F.col("records")
     deviation = F.greatest(F.sqrt(expected_variance), F.lit(_LEAST_DEVIATION))
     z_score = (F.col("observed") - F.col("usual")) / deviation
+    is_empty = (F.col("metric") == "log_size") & (F.col("observed") == 0)
     return waiting.join(F.broadcast(one_row_per_metric), "metric", "left").select(
         F.col("batch_id").alias("source_batch_id"),
         "metric",
@@ -43,7 +44,7 @@ def detect_batch_drift(
         "observed",
         "usual",
         z_score.alias("z_score"),
-        F.coalesce(F.abs(z_score) >= alert_z, F.lit(False)).alias("alert"),
+        F.coalesce(is_empty | (F.abs(z_score) >= alert_z), F.lit(False)).alias("alert"),
     )
 
 
@@ -66,11 +67,11 @@ def _batch_metrics(counts: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def _count_metrics(counts: DataFrame) -> DataFrame:
-    metrics = counts.filter("bronze_records > 0").selectExpr(
+    metrics = counts.selectExpr(
         "batch_id",
         """stack(3,
-            'log_size', 1L, ln(bronze_records),
-            'reject_share', bronze_records, invalid_records / bronze_records,
+            'log_size', 1L, log1p(bronze_records),
+            'reject_share', bronze_records, try_divide(invalid_records, bronze_records),
             'repeat_share', valid_records, 1 - try_divide(silver_records, valid_records)
         ) AS (metric, records, observed)""",
     )

@@ -150,6 +150,26 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     }
 
 
+def test_a_lone_wild_trip_is_flagged_but_an_ordinary_one_on_a_rare_route_is_not(spark):
+    usual = rows.silver(spark, [rows.stored(**changes) for changes in ordinary_trips(500, seed=1)])
+    hub = usual.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(400)))).drop("copy")
+    wild = {"distance_km": 900.0, "duration_min": 3600, "fare_inr": 9e6}
+    planted = [
+        rows.stored("wild", pickup_zone="Far", dropoff_zone="Away", **wild),
+        rows.stored("wild and new", pickup_zone="Far", vehicle_type="Rocket", **wild),
+        rows.stored("rare route", dropoff_zone="Quiet"),
+        rows.stored("rare zone", pickup_zone="Quiet"),
+    ]
+    scored = anomalies.score_trip_anomalies(hub.union(rows.silver(spark, planted)))
+    notable = scored.filter("is_anomaly OR event_id LIKE 'rare%'")
+    assert rows.values(notable, "event_id", "is_anomaly", "main_reason") == [
+        ("rare route", False, "route"),
+        ("rare zone", False, "driver"),
+        ("wild", True, "fare"),
+        ("wild and new", True, "fare"),
+    ]
+
+
 def test_only_batches_that_depart_from_the_past_raise_alerts(spark):
     past = {f"past {seed}": ordinary_trips(50 + seed, seed) for seed in range(20)}
     silver = [rows.stored(**trip, batch_id=name) for name in past for trip in past[name]]
@@ -162,6 +182,7 @@ def test_only_batches_that_depart_from_the_past_raise_alerts(spark):
         "sent twice": usual[:30] * 2,
     }
     lines = {name: [rows.line(**trip) for trip in trips] for name, trips in waiting.items()}
+    lines["blank"] = ["", " "]
 
     found = drift.detect_batch_drift(
         rows.bronze(spark, lines),
@@ -170,6 +191,7 @@ def test_only_batches_that_depart_from_the_past_raise_alerts(spark):
     )
 
     assert rows.values(found.filter("alert"), "source_batch_id", "metric") == [
+        ("blank", "log_size"),
         ("half broken", "reject_share"),
         ("in cents", "log_fare_per_km"),
         ("sent twice", "repeat_share"),
