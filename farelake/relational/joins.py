@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from farelake.relational import bloom
 from farelake.relational.skew import SALTS, hot_key_test, salt
 
 BROADCAST_LIMIT_SETTING = "spark.farelake.broadcastBytes"
@@ -16,6 +17,11 @@ DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 # A hash table's entry and row header, and the slot and padding of each value.
 _ROW_BYTES = 32
 _VALUE_BYTES = 16
+_HASH_BYTES = _ROW_BYTES + _VALUE_BYTES
+_PAGE_ROW_BYTES = 3 * _HASH_BYTES + bloom.PAGE_BYTES
+
+# With this much room per key, a Bloom filter lets hardly one other key in a million through.
+_AMPLE_BLOOM_BYTES = 8
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -85,15 +91,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 def hashes_fit_broadcast(rows: DataFrame) -> bool:
     """Whether one hash per row may be broadcast. Their width is fixed, so a count proves it."""
-    return rows.count() * (_ROW_BYTES + _VALUE_BYTES) <= broadcast_limit(rows.sparkSession)
+    return rows.count() * _HASH_BYTES <= broadcast_limit(rows.sparkSession)
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose key `wanted` lacks, where that can be done without shuffling them.
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str, count: int | None = None) -> DataFrame:
+    """Drop rows whose key `wanted` lacks, without shuffling them. An exact join must follow.
 
-    Too many wanted rows, or a hash collision, lets other rows through: an exact join must follow.
+    The wanted keys are broadcast as hashes if those fit the limit, and otherwise as a Bloom filter
+    that does. With less than a byte for each, no row is dropped. `count` saves counting `wanted`.
     """
-    if not hashes_fit_broadcast(wanted):
+    count, limit = wanted.count() if count is None else count, broadcast_limit(rows.sparkSession)
+    if count * _HASH_BYTES <= limit:
+        hashes = wanted.select(F.xxhash64(key).alias("_wanted"))
+        return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    pages = min(count * _AMPLE_BLOOM_BYTES + _PAGE_ROW_BYTES, limit) // _PAGE_ROW_BYTES
+    if pages * bloom.PAGE_BYTES < count:
         return rows
-    hashes = wanted.select(F.xxhash64(key).alias("_wanted"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    return bloom.possibly_among(rows, wanted, key, pages)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelake.relational import graphs
 from farelake.relational.intervals import count_overlaps
-from farelake.relational.joins import BROADCAST_LIMIT_SETTING, lookup
+from farelake.relational.joins import BROADCAST_LIMIT_SETTING, lookup, narrow_to
 from farelake.relational.ordered import Fold, Span, exact_percentiles, scan_rows
 from farelake.relational.ranking import top_per_key
 from farelake.schemas import DOUBLE, LONG, STRING, struct_of
@@ -173,3 +173,13 @@ def test_components_follow_long_chains_and_long_cycles(spark):
     links = table(spark, [*chain, *cycle, (300, None)], node=LONG, target=LONG)
     sizes = graphs.link_components(links).groupBy("component").count()
     assert rows.values(sizes, "component", "count") == [(100, 101), (200, 38), (300, 1)]
+
+
+@pytest.mark.parametrize(("bytes_per_key", "most_others"), [(47, 5), (2, 600), (0.5, 200_000)])
+def test_a_load_too_large_for_its_hashes_still_narrows_the_table(spark, bytes_per_key, most_others):
+    table = spark.range(220_000).selectExpr("nullif(string(id), '0') AS key")
+    wanted = spark.range(20_000).selectExpr("nullif(string(id * 11), '0') AS key")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(int(20_000 * bytes_per_key))}):
+        narrowed = narrow_to(table, wanted, "key")
+    assert wanted.exceptAll(narrowed).isEmpty()
+    assert narrowed.count() <= 20_000 + most_others
