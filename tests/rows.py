@@ -123,6 +123,11 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def table(rows: DataFrame) -> list[tuple]:
+    """All rows as sorted tuples."""
+    return values(rows, *rows.columns)
+
+
 def data_files(folder: str) -> set[Path]:
     """The Parquet files under a folder. A rewrite always gives them new names."""
     return set(Path(folder).rglob("part-*.parquet"))
