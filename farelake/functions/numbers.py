@@ -1,16 +1,21 @@
 """Sums and means that are exact to the cent, whatever order the rows arrive in.
 
 Floating-point sums depend on row order, so a mean that lies on half a cent can round either way
-from one run to the next. Decimal sums are exact, but slow. Here each value is split into a whole
-number and its remaining millionths, and both parts add up without rounding. That holds until a
-group's amounts reach 2 ** 53, long after a double has stopped resolving cents.
+from one run to the next. Decimal sums are exact, but slow. Here each value is split into groups of
+digits that add up as plain integers, and only a group's totals are put together as a decimal. NaN,
+infinity and amounts from 10 ** 27 on, whose totals no decimal holds, are summed as doubles.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _MILLIONTHS_PER_CENT = 10_000
 
+# The integer parts of an exact total, and the millionths that one of each is worth.
+_PARTS = {"millionths": 1, "ones": 10**6, "billions": 10**15, "quintillions": 10**24}
+
 
 def is_finite(value: Column | str) -> Column:
     """False for NaN and both infinities."""
@@ -25,18 +30,28 @@ def safe_log(column: str) -> Column:
 def exact_total(column: str) -> Column:
     """Aggregate a column into an exact total, for `rounded_sum` and `rounded_mean` to finish.
 
-    Inputs are rounded half up to six places. NaN and infinity carry through in the whole part.
+    Inputs are rounded half up to six places.
     """
     value = f"double(`{column}`)"
-    # `round` goes through decimals, and hardly any value needs it.
+    # `round` and the digits of a huge value go through decimals, and hardly any value needs them.
     rounded = f"IF(rint({value} * 1e6) / 1e6 = {value}, {value}, round({value}, 6))"
-    millionths = f"try_cast(rint(({rounded} - rint({value})) * 1e6) AS BIGINT)"
-    return F.expr(f"struct(sum(rint({value})) AS whole, sum({millionths}) AS millionths)")
+    digits = f"IF(abs({value}) < 1e27, CAST({value} AS DECIMAL(33, 6)), 0)"
+    ordinary_and_huge = {
+        "millionths": (f"rint(({rounded} - rint({value})) * 1e6)", f"{digits} % 1 * {10**6}"),
+        "ones": (f"rint({value})", f"{digits} % {10**9}"),
+        "billions": ("0", f"{digits} div {10**9} % {10**9}"),
+        "quintillions": ("0", f"{digits} div {10**18}"),
+    }
+    sums = [
+        f"sum(IF(abs({value}) < 1e9, bigint({ordinary}), bigint({huge}))) AS {part}"
+        for part, (ordinary, huge) in ordinary_and_huge.items()
+    ]
+    return F.expr(f"struct({', '.join(sums)}, sum(IF(abs({value}) < 1e27, 0, {value})) AS beyond)")
 
 
 def total_over(total: str, window: WindowSpec) -> Column:
     """Add up exact totals over a window frame, giving an exact total again."""
-    parts = ("whole", "millionths")
+    parts = (*_PARTS, "beyond")
     return F.struct(*[F.sum(f"{total}.{part}").over(window).alias(part) for part in parts])
 
 
@@ -47,11 +62,12 @@ def rounded_sum(total: str) -> Column:
 
 def rounded_mean(total: str, count: str) -> Column:
     """An exact total divided by a row count, rounded half up to two places."""
-    approximate = f"({total}.whole + coalesce({total}.millionths, 0) / 1e6)"
-    sign = f"IF({approximate} < 0, -1, 1)"
-    # The total's magnitude is raised by half a cent per row, and every division then rounds down.
-    raised = f"({sign} * {total}.millionths + {count} * {_MILLIONTHS_PER_CENT // 2})"
-    carried = f"({raised} - pmod({raised}, {_MILLIONTHS_PER_CENT})) div {_MILLIONTHS_PER_CENT}"
-    cents = f"({sign} * bigint({total}.whole) * 100 + {carried}) div {count}"
-    is_exact = f"abs({total}.whole) < {2**53}"
-    return F.expr(f"IF({is_exact}, {sign} * ({cents}) / 100, round({approximate} / {count}, 2))")
+    terms = [f"try_multiply({total}.{part}, {worth}BD)" for part, worth in _PARTS.items()]
+    millionths = reduce(lambda so_far, term: f"try_add({so_far}, {term})", terms)
+    # Cut to tenths of a cent first, because a decimal division would round on its own.
+    divisor = f"({count} * {_MILLIONTHS_PER_CENT // 10}L)"
+    cut = f"({millionths} - {millionths} % {divisor})"
+    exact = f"round(CAST({cut} * 0.000001BD AS DECIMAL(38, 6)) / {count}, 2)"
+    roughly = " + ".join(f"{total}.{part} * {worth / 10**6:e}" for part, worth in _PARTS.items())
+    inexact = f"({total}.beyond + {roughly}) / {count}"
+    return F.expr(f"coalesce(IF({total}.beyond = 0, double({exact}), NULL), {inexact})")
