@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import NamedTuple, get_args
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,7 @@ from farelake.session import build_session
 from farelake.sources.bronze import BronzeFolder, read_lines
 from farelake.sources.lake import Lake
 from farelake.sources.landing import land_bronze
+from farelake.sources.quarantine import Layout
 from farelake.streaming.ingest import start_ingest
 from farelake.streaming.triggers import StreamOptions, run_to_end
 
@@ -28,6 +30,24 @@ Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 100
 
+# 2 is taken: it reports a command line that cannot be parsed.
+EXIT_CODES = {
+    runs.Outcome.PROCESSED: 0,
+    runs.Outcome.FAILED: 1,
+    runs.Outcome.NOTHING_PENDING: 3,
+    runs.Outcome.NO_BATCHES: 4,
+}
+
+
+class _Ending(NamedTuple):
+    """What a command shows, and the code it exits with."""
+
+    result: DataFrame | None
+    exit_code: int = 0
+
+
+Command = Callable[[Arguments], _Ending | DataFrame | None]
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command that `argv` names, and return the exit code."""
@@ -35,15 +55,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farelake").setLevel(logging.INFO)
     try:
-        result = arguments.command(arguments)
+        ending = arguments.command(arguments)
     except LakeError as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1
+    result, exit_code = ending if isinstance(ending, _Ending) else _Ending(ending)
     if result is not None and arguments.output:
         result.write.parquet(arguments.output)
     elif result is not None:
         result.show(_SHOWN_ROWS, truncate=False)
-    return 0
+    return exit_code
 
 
 def _land(arguments: Arguments) -> DataFrame:
@@ -53,15 +74,19 @@ def _land(arguments: Arguments) -> DataFrame:
     return land_bronze(events, lake.bronze.prefix)
 
 
-def _run(arguments: Arguments) -> DataFrame:
-    """Take the newest pending batch through to verified Gold, and record the attempt."""
+def _run(arguments: Arguments) -> _Ending:
+    """Take the newest pending batch through to verified Gold, and record the attempt.
+
+    Exits with 3 if no batch is pending, and with 4 if Bronze holds no batch at all.
+    """
     lake = _lake(arguments)
     if arguments.bronze_path is not None:
         run = runs.named_batch_run(lake, arguments.bronze_path)
     else:
         run = runs.backlog_run(lake) if arguments.all else runs.next_batch_run(lake)
-    run.execute()
-    return run.ingested
+    outcome = run.execute_on_schedule()
+    log.info("Outcome: %s", outcome)
+    return _Ending(run.ingested, EXIT_CODES[outcome])
 
 
 def _load(arguments: Arguments) -> None:
@@ -103,9 +128,10 @@ def _compact(arguments: Arguments) -> None:
 
 
 def _correct(arguments: Arguments) -> None:
-    """Merge one batch, or a folder of them, into Silver with the newest version winning."""
+    """Merge one batch, or a folder of them, into Silver and Gold, the newest version winning."""
     lake = _lake(arguments)
-    maintenance.upsert_corrections(lake, read_lines(lake.spark, [arguments.path]), utc_now())
+    maintenance.backfill_corrections(lake, read_lines(lake.spark, [arguments.path]), utc_now())
+    gold.verify_published(lake)
 
 
 def _status(arguments: Arguments) -> DataFrame:
@@ -158,7 +184,7 @@ def _query(arguments: Arguments) -> DataFrame:
 def _queries(_: Arguments) -> None:
     """List what `query` can run."""
     for name, query in sorted(catalog.queries().items()):
-        print(f"{name:28}{query.__doc__.splitlines()[0]}")
+        print(f"{name:28} {query.__doc__.splitlines()[0]}")
 
 
 def _lake(arguments: Arguments) -> Lake:
@@ -171,19 +197,19 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(function: Callable[[Arguments], DataFrame | None]) -> argparse.ArgumentParser:
+    def command(function: Command) -> argparse.ArgumentParser:
         name, purpose = function.__name__.lstrip("_"), function.__doc__
         options = commands.add_parser(name, help=purpose, description=purpose)
         options.add_argument("--output", help="write the whole result to this new Parquet folder")
         options.set_defaults(command=function)
         return options
 
-    def job(function: Callable[[Arguments], DataFrame | None]) -> argparse.ArgumentParser:
+    def job(function: Command) -> argparse.ArgumentParser:
         options = command(function)
         options.add_argument("--lake", required=True, help="the lake's root folder")
         options.add_argument("--bronze", help="where batches land, if not in LAKE/bronze/trips")
         options.add_argument("--database", help="the catalog database for the lake's SQL tables")
-        options.add_argument("--quarantine-layout", choices=("day", "batch"), help="for a new lake")
+        options.add_argument("--quarantine-layout", choices=get_args(Layout), help="for a new lake")
         return options
 
     job(_land).add_argument("events")

@@ -15,3 +15,7 @@ class CheckFailed(LakeError):
 
 class OutcomeRefused(LakeError):
     """The ledger would not close an attempt because it is unknown or already closed."""
+
+
+class UnreadableBatch(LakeError):
+    """A batch is missing, has not landed completely, or cannot be opened."""

@@ -85,34 +85,40 @@ def failure_reason() -> Column:
     return F.when(F.col("status") == FAILED, F.left(reason, F.lit(REASON_LENGTH)))
 
 
-def closed_attempts(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The ledger rows that `outcomes` change: each RUNNING attempt takes its first outcome."""
-    return (
-        ledger.filter(F.col("status") == RUNNING)
-        .select("attempt_id", "batch_id", "started_at")
-        .join(first_per_key(outcomes, ["attempt_id"], OUTCOME_ORDER), "attempt_id")
-        .withColumn("failure_reason", failure_reason())
-        .select(*ATTEMPT.names)
-    )
+class JudgedOutcomes:
+    """Outcomes held against a ledger. Each RUNNING attempt takes its first, and refuses the rest.
+
+    They are ranked and joined once, so the result stays true after the ledger has changed.
+    """
+
+    def __init__(self, ledger: DataFrame, outcomes: DataFrame):
+        # Numbers tell identical reports apart; pinning keeps them the same wherever they are read.
+        self._reports = pin(outcomes.withColumn("report", F.monotonically_increasing_id()))
+        firsts = first_per_key(self._reports, ["attempt_id"], [*OUTCOME_ORDER, "report"])
+        known = ledger.selectExpr("attempt_id", "batch_id", "started_at", "status AS ledger_status")
+        explained = firsts.withColumn("failure_reason", failure_reason())
+        judged = explained.join(known, "attempt_id", "left")
+        self._firsts = pin(judged.select(*ATTEMPT.names, "ledger_status", "report"))
+
+    def closed(self) -> DataFrame:
+        """The ledger rows that the outcomes change."""
+        return self._firsts.filter(F.col("ledger_status") == RUNNING).select(*ATTEMPT.names)
+
+    def refused(self) -> DataFrame:
+        """The outcome rows that are not applied, each with its `reason`."""
+        verdicts = self._firsts.selectExpr("attempt_id", "ledger_status", "report AS first_report")
+        reason = (
+            F.when(F.isnull("ledger_status"), "unknown_attempt")
+            .when(F.col("ledger_status") != RUNNING, "not_running")
+            .when(F.expr("report != first_report"), "second_outcome")
+        )
+        return (
+            lookup(self._reports, verdicts, ["attempt_id"])
+            .select("attempt_id", "status", "finished_at", reason.alias("reason"))
+            .filter(F.isnotnull("reason"))
+        )
 
 
 def refused_outcomes(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The outcome rows that `closed_attempts` does not apply, each with its `reason`."""
-    columns = ["attempt_id", "status", "finished_at"]
-    # Numbers tell identical reports apart; pinning keeps them the same on both sides of the join.
-    reports = pin(outcomes.select(*columns, F.monotonically_increasing_id().alias("report")))
-    verdicts = (
-        first_per_key(reports, ["attempt_id"], ["finished_at", "status", "report"])
-        .selectExpr("attempt_id", "report AS first_report")
-        .join(ledger.selectExpr("attempt_id", "status AS ledger_status"), "attempt_id", "left")
-    )
-    reason = (
-        F.when(F.isnull("ledger_status"), "unknown_attempt")
-        .when(F.col("ledger_status") != RUNNING, "not_running")
-        .when(F.expr("report != first_report"), "second_outcome")
-    )
-    return (
-        lookup(reports, pin(verdicts), ["attempt_id"])
-        .select(*columns, reason.alias("reason"))
-        .filter(F.isnotnull("reason"))
-    )
+    """The outcome rows that the ledger would not apply, each with its `reason`."""
+    return JudgedOutcomes(ledger, outcomes).refused()

@@ -68,8 +68,8 @@ def distinct_event_ids(trips: DataFrame) -> DataFrame:
 def new_events(valid: DataFrame, silver: DataFrame, newest_first: bool = False) -> DataFrame:
     """The first copy of each event that Silver lacks. `valid` is read three times.
 
-    All dates of Silver are searched, because a replay can carry another timestamp. For a load of
-    ordinary size Silver's IDs are only scanned, not shuffled.
+    All dates of Silver are searched, because a replay can carry another timestamp. Silver's IDs
+    are scanned, and only those that the load may hold are shuffled.
     """
     known = distinct_event_ids(narrow_to(silver, valid, "event_id"))
     candidates = first_copies(valid, newest_first)
@@ -92,10 +92,10 @@ def changed_fields() -> Column:
 def corrections(incoming: DataFrame, silver: DataFrame) -> DataFrame:
     """Of one incoming record per event, those that are new or differ from their stored version.
 
-    `stored_event_date` says where the replaced row lies, and is null for a new event.
+    `stored_event_date` and `stored_pickup_zone` place the replaced row; a new event has none.
     """
     return (
         incoming.join(stored_versions(silver, incoming), "event_id", "left")
         .filter(F.size(changed_fields()) > 0)
-        .select(*TRIP_FIELDS, "stored_event_date")
+        .select(*TRIP_FIELDS, "stored_event_date", "stored_pickup_zone")
     )

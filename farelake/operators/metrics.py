@@ -37,15 +37,6 @@ def top_zone_days(gold: DataFrame, n: int = TOP_ZONE_DAYS) -> DataFrame:
     return gold.orderBy(*order).limit(n).select(position.alias("position"), "*")
 
 
-def newest_dates(silver: DataFrame, groups: int = TOP_ZONE_DAYS) -> DataFrame:
-    """The trips of just enough of the newest dates to make `groups` Gold rows.
-
-    Finding the cut reads two columns. Aggregating the result then skips all older partitions.
-    """
-    newest = silver.select(*GOLD_KEYS).distinct().orderBy(F.desc("event_date")).limit(groups)
-    return silver.filter(F.col("event_date") >= newest.agg(F.min("event_date")).first()[0])
-
-
 def gold_totals(gold: DataFrame) -> DataFrame:
     """One row: the number of Gold rows, and their revenue to the cent (0 without any)."""
     totals = gold.agg(F.count("*").alias("gold_rows"), exact_total("total_revenue").alias("fares"))

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.errors import CheckFailed
-from farelake.plans import ingest, runs
+from farelake.plans import gold, ingest, runs
 from farelake.schemas import INT, LONG, STRING, struct_of
+from farelake.session import from_rows, pin
 from farelake.sources.lake import Lake
 from farelake.sources.quarantine import Quarantine
 from farelake.sources.revisions import RevisedTable
 from farelake.sources.tables import Table
+from farelake.sources.versions import VersionedTable
 
 _AFTER_INGEST = struct_of(
     run_no=INT,
@@ -51,6 +53,13 @@ class _Unavailable:
         raise StorageOutage("the table is unavailable")
 
 
+class _NeverSwitching(VersionedTable):
+    """Stores a new version, and fails before it counts."""
+
+    def switch_to(self, version: int) -> NoReturn:
+        raise StorageOutage("the publication could not be completed")
+
+
 def stop_and_resume_ingest(lake: Lake, lines: DataFrame, now: datetime) -> DataFrame:
     """Table sizes after an ingest that stops behind its Silver append, its restart and a repeat."""
     silver_rows, results = _size(lake.silver), []
@@ -62,7 +71,7 @@ def stop_and_resume_ingest(lake: Lake, lines: DataFrame, now: datetime) -> DataF
         silver_rows, events = counts.first()
         other_sizes = map(_size, (lake.quarantine, lake.audit))
         results.append((run_no, silver_rows - rows_before, silver_rows, events, *other_sizes))
-    return lake.spark.createDataFrame(results, _AFTER_INGEST)
+    return from_rows(lake.spark, results, _AFTER_INGEST)
 
 
 def fail_and_retry_run(lake: Lake, now: datetime, pause: timedelta) -> DataFrame:
@@ -80,8 +89,19 @@ def fail_and_retry_run(lake: Lake, now: datetime, pause: timedelta) -> DataFrame
         rows_before, silver_rows = silver_rows, _size(lake.silver)
         other_sizes = map(_size, (lake.audit, lake.attempts, lake.published))
         results.append((run_no, *outcome, silver_rows - rows_before, silver_rows, *other_sizes))
-    return lake.spark.createDataFrame(results, _AFTER_RUN)
+    return from_rows(lake.spark, results, _AFTER_RUN)
+
+
+def stop_and_resume_publish(lake: Lake) -> DataFrame:
+    """What SQL shows after a publication that stops with its rows stored, and after the next."""
+    name, seen = lake.register_published(), []
+    stopping = replace(lake, published=_NeverSwitching(**vars(lake.published)))
+    for run_no, seen_as in enumerate([stopping, lake], 1):
+        with suppress(StorageOutage):
+            gold.silver_to_gold(seen_as)
+        seen.append(pin(lake.spark.table(name).select(F.lit(run_no).alias("run_no"), "*")))
+    return DataFrame.union(*seen)
 
 
-def _size(table: Table | Quarantine | RevisedTable) -> int:
+def _size(table: Table | Quarantine | RevisedTable | VersionedTable) -> int:
     return table.read().count()

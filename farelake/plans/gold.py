@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.errors import CheckFailed
 from farelake.functions.instants import instant
 from farelake.operators import reconciliation
-from farelake.operators.metrics import check_gold, daily_zone_metrics, layer_counts
+from farelake.operators.metrics import check_gold, daily_zone_metrics
 from farelake.schemas import GOLD_KEYS
 from farelake.session import pin
 from farelake.sources.lake import Lake
@@ -18,33 +18,38 @@ from farelake.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 
-def silver_to_gold(lake: Lake) -> dict[str, int]:
+def silver_to_gold(lake: Lake, silver: DataFrame | None = None) -> dict[str, int]:
     """Rebuild Gold from all of Silver and publish it. Returns the row count of both layers.
 
     Publishing starts only once Gold is complete, so a failed rebuild leaves readers undisturbed.
+    A caller that has just read `silver` passes it, which saves listing its files again.
     """
-    lake.silver.recover()
-    silver = lake.silver.read()
+    if silver is None:
+        lake.silver.recover()
+        silver = lake.silver.read()
     lake.gold.overwrite(daily_zone_metrics(silver))
-    publish_gold(lake)
-    sizes = dict(layer_counts(silver, lake.gold.read()).collect())
+    gold = publish_gold(lake)
+    # Every Silver row counts in exactly one group.
+    counts = gold.selectExpr("coalesce(sum(trip_count), 0) AS silver", "count(*) AS gold")
+    sizes = counts.first().asDict()
     log.info("Published %(gold)d Gold rows built from %(silver)d Silver rows", sizes)
     return sizes
 
 
-def publish_gold(lake: Lake) -> None:
-    """Make the stored Gold the whole content of the published table."""
-    lake.published.recover()
-    lake.published.mirror(lake.gold)
-    lake.register_published()
+def publish_gold(lake: Lake) -> DataFrame:
+    """Make the stored Gold the whole content of the published table in one step, and return it."""
+    gold = lake.gold.read()
+    lake.publish(gold)
+    return gold
 
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """The one-row `verdict` of a reconciliation, and the `report` of every mismatch."""
+    """The one-row `verdict`, the `report` of every mismatch, and a `sample` of those as JSON."""
 
     verdict: Row
     report: DataFrame
+    sample: list[str]
 
     def require_passed(self) -> None:
         """Raise `CheckFailed` on any mismatch, or if there was nothing to reconcile."""
@@ -55,21 +60,28 @@ class Reconciliation:
 
 
 def reconcile(silver: DataFrame, published: DataFrame) -> Reconciliation:
-    """Compare the published metrics with Silver, and log the counts and the first mismatches."""
-    aligned = reconciliation.align_metrics(daily_zone_metrics(silver), published)
+    """Compare the published metrics with Silver, and log the counts and the first mismatches.
+
+    If the reconciliation fails, these are warnings.
+    """
+    aligned = pin(reconciliation.align_metrics(daily_zone_metrics(silver), published))
     verdict = reconciliation.check_reconciliation(aligned).first()
     report = reconciliation.mismatch_report(aligned)
+    as_text = reconciliation.mismatch_sample(report).select(F.to_json(F.struct("*")))
+    sample = [text for (text,) in as_text.collect()] if verdict.mismatches else []
+
+    level = logging.INFO if verdict.passed else logging.WARNING
     counts = (verdict.expected_groups, verdict.actual_groups, verdict.mismatches)
-    log.info("%d groups expected, %d published, %d mismatched", *counts)
-    if verdict.mismatches and log.isEnabledFor(logging.INFO):
-        for mismatch in reconciliation.mismatch_sample(report).collect():
-            log.info("Mismatch: %s", mismatch.asDict())
-    return Reconciliation(verdict, report)
+    log.log(level, "%d groups expected, %d published, %d mismatched", *counts)
+    for mismatch in sample:
+        log.warning("Mismatch: %s", mismatch)
+    return Reconciliation(verdict, report, sample)
 
 
-def verify_published(lake: Lake) -> None:
+def verify_published(lake: Lake, silver: DataFrame | None = None) -> None:
     """Reconcile the lake's published table with its Silver, and raise unless they agree."""
-    reconcile(lake.silver.read(), lake.published.read()).require_passed()
+    silver = lake.silver.read() if silver is None else silver
+    reconcile(silver, lake.published.read()).require_passed()
 
 
 def verify_totals(lake: Lake) -> None:
@@ -80,17 +92,25 @@ def verify_totals(lake: Lake) -> None:
 
 
 def upsert_gold_groups(lake: Lake, since: datetime) -> None:
-    """Republish only the groups that gained a trip at or after `since`.
+    """Republish only the groups that gained a trip, or lost one to a correction, from `since` on.
 
-    Parquet statistics on the load time skip the old files while the groups are found, and only
-    their dates are then read and rewritten.
+    Parquet statistics on the load time skip the old files while the groups are found.
     """
     lake.silver.recover()
+    loaded = lake.silver.read().filter(F.col("ingestion_timestamp") >= instant(since))
+    corrected = lake.corrected_groups.read().filter(F.col("corrected_at") >= instant(since))
+    touched = loaded.select(*GOLD_KEYS).union(corrected.select(*GOLD_KEYS))
+    restate_groups(lake, pin(touched.distinct()))
+
+
+def restate_groups(lake: Lake, groups: DataFrame) -> None:
+    """Republish some distinct groups from Silver. Those without trips disappear.
+
+    Only their dates are read and rewritten. `groups` is read several times, so pin it.
+    """
     lake.published.recover()
-    loaded_since = lake.silver.read().filter(F.col("ingestion_timestamp") >= instant(since))
-    touched = pin(loaded_since.select(*GOLD_KEYS).distinct())
-    metrics = daily_zone_metrics(lake.silver.read_partitions(touched))
-    lake.published.merge(touched, pin(metrics.join(touched, list(GOLD_KEYS), "left_semi")))
+    metrics = daily_zone_metrics(lake.silver.read_partitions(groups))
+    lake.published.merge(groups, pin(metrics.join(groups, list(GOLD_KEYS), "left_semi")))
     lake.register_published()
 
 

@@ -67,9 +67,9 @@ def rebuild_quarantine(lake: Lake, lines: DataFrame, now: datetime) -> None:
         lake.quarantine.replace(batches, rejects)
 
 
-def verify_audits(lake: Lake, batches: DataFrame) -> None:
-    """Raise unless the newest audit row of each `batch_id` in `batches` is sound."""
-    ledger = narrow_to(lake.audit.read(), batches, "batch_id")
+def verify_audits(lake: Lake, batches: DataFrame, count: int | None = None) -> None:
+    """Raise unless the newest audit row of each of the `count` rows of `batches` is sound."""
+    ledger = narrow_to(lake.audit.read(), batches, "batch_id", count)
     if fault := audit.check_audits(batches, ledger).filter("NOT passed").first():
         raise CheckFailed(f"The audit of {fault.batch_id} is unsound: {fault.error}")
 

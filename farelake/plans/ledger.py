@@ -1,4 +1,4 @@
-"""Writing to the attempt ledger."""
+"""Writing to the attempt ledger. A caller that knows the `count` of its entries saves a job."""
 
 from datetime import datetime
 
@@ -10,17 +10,18 @@ from farelake.session import pin
 from farelake.sources.lake import Lake
 
 
-def open_attempts(lake: Lake, starts: DataFrame) -> None:
+def open_attempts(lake: Lake, starts: DataFrame, count: int | None = None) -> None:
     """Record a RUNNING attempt for each requested run that is new and names a well-formed path."""
-    known = _history_of(lake, starts)
+    known = _history_of(lake, starts, count)
     lake.attempts.put(attempts.opened_attempts(known, starts, lake.bronze.prefix))
 
 
-def finalize_attempts(lake: Lake, outcomes: DataFrame) -> DataFrame:
+def finalize_attempts(lake: Lake, outcomes: DataFrame, count: int | None = None) -> DataFrame:
     """Close each RUNNING attempt with its first outcome. Returns the outcomes that were refused."""
-    ledger = pin(lake.attempts.current(_history_of(lake, outcomes)).drop("failure_reason"))
-    lake.attempts.put(attempts.closed_attempts(ledger, outcomes))
-    return attempts.refused_outcomes(ledger, outcomes)
+    ledger = lake.attempts.current(_history_of(lake, outcomes, count))
+    judged = attempts.JudgedOutcomes(ledger, outcomes)
+    lake.attempts.put(judged.closed())
+    return judged.refused()
 
 
 def expire_stale_attempts(
@@ -32,16 +33,16 @@ def expire_stale_attempts(
     again. Only call it when those runs are known to be dead.
     """
     stale = pin(attempts.stale_attempts(lake.attempts.read(), now, stale_minutes))
-    lake.attempts.put(attempts.closed_attempts(stale, attempts.expiries(stale, now)))
+    lake.attempts.put(attempts.JudgedOutcomes(stale, attempts.expiries(stale, now)).closed())
     return stale
 
 
-def find_attempts(lake: Lake, wanted: DataFrame) -> DataFrame:
+def find_attempts(lake: Lake, wanted: DataFrame, count: int | None = None) -> DataFrame:
     """The ledger's row for each `attempt_id` in `wanted`."""
-    candidates = lake.attempts.current(_history_of(lake, wanted))
+    candidates = lake.attempts.current(_history_of(lake, wanted, count))
     return candidates.join(wanted, "attempt_id", "left_semi")
 
 
-def _history_of(lake: Lake, entries: DataFrame) -> DataFrame:
+def _history_of(lake: Lake, entries: DataFrame, count: int | None) -> DataFrame:
     """At least the ledger's rows for these attempts. A few entries do not shuffle all the rest."""
-    return narrow_to(lake.attempts.history(), entries, "attempt_id")
+    return narrow_to(lake.attempts.history(), entries, "attempt_id", count)

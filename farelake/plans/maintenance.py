@@ -5,8 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.instants import instant
 from farelake.operators import incremental, quality
+from farelake.plans import gold
 from farelake.relational.joins import lookup
+from farelake.schemas import GOLD_KEYS
 from farelake.session import pin
 from farelake.sources.lake import Lake
 
@@ -36,15 +39,31 @@ def _fragmented_dates(lake: Lake, small_file_bytes: int) -> DataFrame:
     return dates.filter("fragmented").select("event_date")
 
 
-def upsert_corrections(lake: Lake, lines: DataFrame, now: datetime) -> None:
+def upsert_corrections(lake: Lake, lines: DataFrame, now: datetime) -> DataFrame:
     """Merge Bronze `lines` into a compacted Silver, the newest version of an event winning.
 
     The normal ingest ignores an event it has seen. This applies the corrections it dropped, and
-    moves a trip whose time was corrected to its new date.
+    moves a trip whose time was corrected to its new date. Returns the Gold groups that trips
+    joined or left. Silver keeps no trace of the latter, so they are recorded before it changes.
     """
     lake.silver.recover()
     valid = quality.valid_trips(quality.bronze_records(lines))
     incoming = pin(incremental.first_copies(valid, newest_first=True))
-    changes = pin(incremental.corrections(incoming, lake.silver.read()))
+    corrections = pin(incremental.corrections(incoming, lake.silver.read()))
+    changes = quality.stamp_ingestion(corrections, now)
+    left = changes.select("stored_event_date", "stored_pickup_zone").dropna()
+    groups = pin(changes.select(*GOLD_KEYS).union(left).distinct())
+    lake.corrected_groups.append(groups.withColumn("corrected_at", instant(now)))
     replaced = changes.selectExpr("event_id", "stored_event_date AS event_date").dropna()
-    lake.silver.merge(replaced, quality.stamp_ingestion(changes, now))
+    lake.silver.merge(replaced, changes)
+    return groups
+
+
+def backfill_corrections(lake: Lake, lines: DataFrame, now: datetime) -> DataFrame:
+    """`upsert_corrections`, and restate the groups that it returns in the published table.
+
+    Should it stop between the two, `upsert_gold_groups` since `now` completes it.
+    """
+    groups = upsert_corrections(lake, lines, now)
+    gold.restate_groups(lake, groups)
+    return groups

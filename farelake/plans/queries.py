@@ -12,9 +12,10 @@ from farelake.errors import CheckFailed
 from farelake.functions.instants import instant
 from farelake.operators.audit import latest_audits
 from farelake.operators.incremental import without_repeats
-from farelake.operators.metrics import gold_totals
+from farelake.operators.metrics import daily_zone_metrics, gold_totals
 from farelake.plans import drills, gold, ingest, ledger, maintenance, runs
-from farelake.schemas import AUDIT_COUNTS, QUARANTINE
+from farelake.schemas import AUDIT_COUNTS, GOLD_KEYS, QUARANTINE
+from farelake.session import pin
 from farelake.sources.lake import Lake
 from farelake.sources.sandbox import HISTORY, bronze_files, over_snapshot_silver, restore
 from farelake.sources.snapshot import (
@@ -31,6 +32,27 @@ log = logging.getLogger(__name__)
 # The batch that `process_named_batch` takes unless it is given another: the bulk replay.
 BULK_REPLAY = f"{BRONZE_PREFIX}batch_20240227_030000.jsonl"
 
+_LEDGER_BY_STATUS = """
+    WITH per_batch AS (
+        SELECT batch_id, status,
+               count(*) AS attempts,
+               count(failure_reason) AS with_reason,
+               max(finished_at) AS finished_at,
+               max(struct(started_at, attempt_id)) AS latest
+        FROM IDENTIFIER(:ledger)
+        GROUP BY batch_id, status
+    ), marked AS (
+        SELECT *, latest = max(latest) OVER (PARTITION BY batch_id) AS is_current FROM per_batch
+    )
+    SELECT :stage AS stage, status,
+           sum(attempts) AS attempts,
+           sum(with_reason) AS with_reason,
+           max(finished_at) AS last_finished_at,
+           count_if(is_current) AS current_batches
+    FROM marked
+    GROUP BY status
+"""
+
 
 def bronze_to_silver(spark: SparkSession, snapshot: str) -> DataFrame:
     """Silver after every waiting batch has been ingested, oldest first."""
@@ -48,8 +70,8 @@ def bronze_to_silver_audit(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def replace_quarantine(spark: SparkSession, snapshot: str) -> DataFrame:
-    """A quarantine with a folder per batch, after every waiting batch has replaced its rejects."""
-    lake = restore(spark, snapshot, "quarantine_trips", quarantine_layout="batch")
+    """A quarantine by batch and date, after every waiting batch has replaced its rejects."""
+    lake = restore(spark, snapshot, "quarantine_trips", quarantine_layout="batch_and_date")
     ingest.rebuild_quarantine(lake, lines_to_parse(spark, snapshot), TAKEN_AT)
     return lake.quarantine.read().select(*QUARANTINE.names)
 
@@ -97,12 +119,22 @@ def compact_silver(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def upsert_corrected_trips(spark: SparkSession, snapshot: str) -> DataFrame:
     """A compacted Silver after the newest version of every waiting event is merged in."""
-    lake = restore(spark, snapshot)
-    lake.silver.append(without_repeats(read_table(spark, snapshot, "silver_trips")))
+    lake = _with_compacted_silver(spark, snapshot)
     maintenance.upsert_corrections(lake, lines_to_parse(spark, snapshot), TAKEN_AT)
     return lake.silver.read()
 
 
+def backfill_corrections_to_gold(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The published table after the waiting corrections, and which of its groups were restated."""
+    lake = _with_compacted_silver(spark, snapshot)
+    lake.publish(daily_zone_metrics(lake.silver.read()))
+    groups = maintenance.backfill_corrections(lake, lines_to_parse(spark, snapshot), TAKEN_AT)
+    with _failed_check_logged():
+        gold.verify_published(lake)
+    restated = groups.withColumn("restated", F.lit(True))
+    return lake.published.read().join(restated, list(GOLD_KEYS), "left").fillna({"restated": False})
+
+
 def open_attempts(spark: SparkSession, snapshot: str) -> DataFrame:
     """The attempt ledger after the requested runs are entered."""
     return _with_opened_attempts(spark, snapshot).attempts.read()
@@ -117,6 +149,21 @@ def finalize_attempts(spark: SparkSession, snapshot: str) -> DataFrame:
     return lake.attempts.read()
 
 
+def register_attempt_ledger(spark: SparkSession, snapshot: str) -> DataFrame:
+    """What SQL sees of the attempt ledger at first, after the starts and after the outcomes."""
+    lake = restore(spark, snapshot, "batch_attempts")
+    name = lake.register_attempts()
+
+    def by_status(stage: str) -> DataFrame:
+        return pin(spark.sql(_LEDGER_BY_STATUS, {"stage": stage, "ledger": name}))
+
+    initial = by_status("initial")
+    ledger.open_attempts(lake, read_table(spark, snapshot, "attempt_starts"))
+    opened = by_status("opened")
+    ledger.finalize_attempts(lake, read_table(spark, snapshot, "attempt_outcomes"))
+    return initial.union(opened).union(by_status("finalized"))
+
+
 def expire_stale_attempts(spark: SparkSession, snapshot: str) -> DataFrame:
     """The attempt ledger after its stale attempts are closed as FAILED, to be run again."""
     lake = restore(spark, snapshot, "batch_attempts")
@@ -161,6 +208,12 @@ def resume_stopped_ingest(spark: SparkSession, snapshot: str) -> DataFrame:
     return drills.stop_and_resume_ingest(lake, lines_to_parse(spark, snapshot), TAKEN_AT)
 
 
+def resume_stopped_publish(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The published table after a publication that stops midway, and after one that completes."""
+    lake = restore(spark, snapshot, "published_metrics")
+    return drills.stop_and_resume_publish(over_snapshot_silver(lake, snapshot))
+
+
 def fail_and_retry_batch(spark: SparkSession, snapshot: str) -> DataFrame:
     """The lake after a run whose Gold stage fails, and after the next run ten minutes later."""
     lake = restore(spark, snapshot, *HISTORY)
@@ -182,6 +235,12 @@ def _rehearse(run: runs.Run) -> runs.Run:
     return run
 
 
+def _with_compacted_silver(spark: SparkSession, snapshot: str) -> Lake:
+    lake = restore(spark, snapshot)
+    lake.silver.append(without_repeats(read_table(spark, snapshot, "silver_trips")))
+    return lake
+
+
 def _with_opened_attempts(spark: SparkSession, snapshot: str) -> Lake:
     lake = restore(spark, snapshot, "batch_attempts")
     ledger.open_attempts(lake, read_table(spark, snapshot, "attempt_starts"))

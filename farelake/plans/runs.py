@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from enum import StrEnum, auto
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.errors import BadBatchPath, OutcomeRefused
+from farelake.errors import BadBatchPath, CheckFailed, OutcomeRefused
 from farelake.functions.instants import instant, utc_now
 from farelake.operators import manifest
 from farelake.plans import gold, ingest, ledger
@@ -20,16 +21,26 @@ log = logging.getLogger(__name__)
 Clock = Callable[[], datetime]
 
 
+class Outcome(StrEnum):
+    """What a scheduler needs to know of a run."""
+
+    NO_BATCHES = auto()
+    NOTHING_PENDING = auto()
+    FAILED = auto()
+    PROCESSED = auto()
+
+
 class Run:
     """One pass over some batches, given by `batch_id` and `path`.
 
-    `attempts` holds the batches with their `attempt_id`. `ingested` is what the ingest returned,
-    and stays available when a later stage fails.
+    `attempts` holds the `size` batches with their `attempt_id`. `ingested` is what the ingest
+    returned, and stays available when a later stage fails.
     """
 
     def __init__(self, lake: Lake, batches: DataFrame, clock: Clock = utc_now):
         self.lake, self._clock = lake, clock
         self.attempts = pin(batches.select(F.uuid().alias("attempt_id"), "batch_id", "path"))
+        self.size = self.attempts.count()
         self.ingested = no_rows(lake.spark, ingest.SUMMARY)
 
     def execute(self) -> bool:
@@ -38,11 +49,11 @@ class Run:
         A failure is recorded and raised. If success cannot be recorded, that is raised too, and
         the attempts stay RUNNING for the stale check to find.
         """
-        if self.attempts.isEmpty():
+        if self.size == 0:
             log.info("No batch is waiting")
             return False
         starts = self.attempts.withColumn("started_at", instant(self._clock()))
-        ledger.open_attempts(self.lake, starts)
+        ledger.open_attempts(self.lake, starts, self.size)
         try:
             self._run_stages()
         except Exception as error:
@@ -52,15 +63,30 @@ class Run:
         log.info("Run complete: Gold is published and verified")
         return True
 
+    def execute_on_schedule(self) -> Outcome:
+        """Like `execute`, but a failed check is an outcome, and an idle run tells why it is idle."""
+        try:
+            if self.execute():
+                return Outcome.PROCESSED
+        except CheckFailed as failure:
+            log.error("The run stopped at a check: %s", failure)
+            return Outcome.FAILED
+        bronze = self.lake.bronze
+        if manifest.eligible_batches(bronze.listing(), bronze.prefix).isEmpty():
+            log.warning("No well-named batch lies under %s", bronze.prefix)
+            return Outcome.NO_BATCHES
+        return Outcome.NOTHING_PENDING
+
     def recorded(self) -> DataFrame:
         """This run's attempts, as the ledger holds them now."""
-        return ledger.find_attempts(self.lake, self.attempts)
+        return ledger.find_attempts(self.lake, self.attempts, self.size)
 
     def _run_stages(self) -> None:
         lake = self.lake
+        lake.register_attempts()
         self.ingested = ingest.ingest_batches(lake, self.attempts, self._clock(), newest_first=True)
         _publish_and_verify(lake)
-        ingest.verify_audits(lake, self.attempts)
+        ingest.verify_audits(lake, self.attempts, self.size)
         gold.verify_totals(lake)
 
     def _record_failure(self, error: Exception) -> None:
@@ -78,7 +104,7 @@ class Run:
             F.lit(type(error).__name__ if error else "").alias("error_type"),
             F.lit(str(error) if error else "").alias("error_message"),
         )
-        if refused := ledger.finalize_attempts(self.lake, outcomes).first():
+        if refused := ledger.finalize_attempts(self.lake, outcomes, self.size).first():
             raise OutcomeRefused(f"Attempt {refused.attempt_id} was not closed: {refused.reason}")
 
 
@@ -119,5 +145,6 @@ def load_to_gold(lake: Lake, path: str, now: datetime) -> None:
 def _publish_and_verify(lake: Lake) -> None:
     lake.register_silver()
     lake.register_audit()
-    gold.silver_to_gold(lake)
-    gold.verify_published(lake)
+    silver = lake.silver.read()
+    gold.silver_to_gold(lake, silver)
+    gold.verify_published(lake, silver)

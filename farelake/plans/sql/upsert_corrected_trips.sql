@@ -1,14 +1,4 @@
-WITH stored AS {{ compact_silver }}, incoming AS (
-    SELECT * FROM {{ dedupe_within_batch }}
-    QUALIFY source_batch_id = max(source_batch_id) OVER (PARTITION BY event_id)
-), changes AS (
-    SELECT * FROM incoming ANTI JOIN stored USING (event_id)
-    UNION ALL
-    SELECT * FROM incoming SEMI JOIN {{ conflicting_replays }} USING (source_batch_id, event_id)
-)
-SELECT * FROM stored ANTI JOIN changes USING (event_id)
+WITH changes AS {{ corrected_trips }}
+SELECT * FROM {{ compact_silver }} ANTI JOIN changes USING (event_id)
 UNION ALL
-SELECT * EXCLUDE (source_batch_id, copies),
-       TIMESTAMPTZ '2024-03-01 00:00:00+00',
-       timezone('UTC', event_timestamp)::DATE
-FROM changes
+SELECT * FROM changes

@@ -64,6 +64,7 @@ GOLD = struct_of(
 )
 GOLD_KEYS = ("event_date", "pickup_zone")
 GOLD_METRICS = tuple(name for name in GOLD.names if name not in GOLD_KEYS)
+CORRECTED_GROUP = struct_of(event_date=DATE, pickup_zone=STRING, corrected_at=TIMESTAMP)
 
 AUDIT = struct_of(
     batch_id=STRING,

@@ -2,13 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelake.errors import LakeError
@@ -102,6 +104,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).limit(0).selectExpr(*nulls)
 
 
+def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """Rows that this process holds as a table. Sent as Arrow, they need no Python workers."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    if not records:
+        return no_rows(spark, schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext

@@ -1,18 +1,22 @@
 """Reading Bronze: raw batches of JSON Lines, as files on storage or archived in a table."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.batch_names import BATCH_ENDING, batch_id_of
 from farelake.operators.quality import bronze_records, with_event_date
 from farelake.relational.joins import lookup
-from farelake.schemas import TRIP_FIELDS
-from farelake.session import file_settings
+from farelake.schemas import LONG, STRING, TRIP_FIELDS, struct_of
+from farelake.session import file_settings, from_rows
+from farelake.sources.hidden import is_hidden, read_hidden_lines
+from farelake.sources.listing import batch_files
 from farelake.sources.store import Store, literal_path
+from farelake.sources.task_files import Entry
 
 
 class Bronze(Protocol):
@@ -58,12 +62,9 @@ class BronzeFolder:
             # Cut by ID, in case the limit fell between two paths of one batch.
             taken = batch_id >= head[-1].batch_id if newest_first else batch_id <= head[-1].batch_id
             part, remaining = remaining.filter(taken), remaining.filter(~taken)
-            yield self._scan(part, part.collect())
+            yield read_lines(self.spark, [row.path for row in part.collect()])
         if head:
-            yield self._scan(remaining, head)
-
-    def _scan(self, batches: DataFrame, listed: Sequence[Row]) -> DataFrame:
-        return _with_blank_line(read_lines(self.spark, [row.path for row in listed]), batches)
+            yield read_lines(self.spark, [row.path for row in head])
 
 
 @dataclass(frozen=True)
@@ -86,12 +87,7 @@ class BronzeArchive:
         lines = self.lines.filter(F.col("path").between(first, last))
         if first != last:
             lines = lookup(lines, batches.select("path"), ["path"], "left_semi")
-        yield _with_blank_line(lines, batches)
-
-
-def _with_blank_line(lines: DataFrame, batches: DataFrame) -> DataFrame:
-    """A blank line is no record, but it gets a batch audited even if its file is empty."""
-    return lines.select("path", "raw_line").union(batches.select("path", F.lit("")))
+        yield lines.select("path", "raw_line").union(batches.select("path", F.lit("")))
 
 
 def batch_path(file_path: Column) -> Column:
@@ -109,11 +105,25 @@ def batch_path(file_path: Column) -> Column:
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every `raw_line` under the given batches or folders, with the `path` of its batch.
 
-    Large files are split between tasks, so one bulk batch does not hold up the rest.
+    Large files are split between tasks, so one bulk batch does not hold up the rest. An empty file
+    gives one blank line, which is no record but gets its batch audited. A path that cannot be read
+    raises `UnreadableBatch`.
     """
+    files = batch_files(spark, paths)
+    blanks = [(file.batch, "") for file in files if file.entry.size == 0]
+    lines = from_rows(spark, blanks, struct_of(path=STRING, raw_line=STRING))
+    filled = [file.entry for file in files if file.entry.size > 0]
+    if visible := [entry for entry in filled if not is_hidden(entry)]:
+        lines = _read_visible_lines(spark, visible).union(lines)
+    if hidden := list(filter(is_hidden, filled)):
+        lines = lines.union(read_hidden_lines(spark, hidden))
+    return lines
+
+
+def _read_visible_lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
     reader = spark.read.schema("raw_line string").options(recursiveFileLookup=True, lineSep="\n")
     with file_settings(spark):
-        lines = reader.text([literal_path(path) for path in paths])
+        lines = reader.text([literal_path(file.path) for file in files])
     # Spark reports the file as a URI, in which a plus sign stands for itself.
     uri = F.col("_metadata.file_path")
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
@@ -128,17 +138,14 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
 
 
 def batch_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path`, `batch_id` and `size_bytes` of every batch with data at or under `folder`.
+    """The `path`, `batch_id` and `size_bytes` of every whole batch at or under `folder`.
 
-    No file is opened and no name is validated. Paths start with `folder` as it was given.
+    No file is opened and no name is validated. Paths start with `folder` as it was given, and a
+    folder that does not exist yet has no batches.
     """
-    folder = folder.rstrip("/")
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    with file_settings(spark):
-        files = reader.load(literal_path(folder))
-    below_folder = F.substr("path", F.lit(len(Store(spark, folder).qualify(folder)) + 1))
-    return (
-        files.groupBy(batch_path(F.concat(F.lit(folder), below_folder)).alias("path"))
-        .agg(F.sum("length").alias("size_bytes"))
-        .select("path", batch_id_of("path").alias("batch_id"), "size_bytes")
-    )
+    folder, store, sizes = folder.rstrip("/"), Store(spark, folder), Counter()
+    location = store.qualify(folder)
+    for file in batch_files(spark, [location]) if store.exists(location) else []:
+        sizes[folder + file.batch.removeprefix(location)] += file.entry.size
+    listed = from_rows(spark, sizes.items(), struct_of(path=STRING, size_bytes=LONG))
+    return listed.select("path", batch_id_of("path").alias("batch_id"), "size_bytes")

@@ -4,7 +4,7 @@ import hashlib
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from farelake import schemas
 from farelake.sources.bronze import Bronze, BronzeFolder
@@ -12,6 +12,7 @@ from farelake.sources.quarantine import Layout, Quarantine
 from farelake.sources.revisions import RevisedTable
 from farelake.sources.store import Store
 from farelake.sources.tables import Table
+from farelake.sources.versions import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,8 @@ class Lake:
     silver: Table
     quarantine: Quarantine
     gold: Table
-    published: Table
+    corrected_groups: Table
+    published: VersionedTable
     audit: Table
     attempts: RevisedTable
 
@@ -54,7 +56,10 @@ class Lake:
             silver=Table(spark, f"{root}/silver/trips", schemas.SILVER, by_date),
             quarantine=Quarantine.at(spark, f"{root}/quarantine", quarantine_layout),
             gold=Table(spark, f"{root}/gold/daily_zone_metrics", schemas.GOLD, by_date),
-            published=Table(spark, f"{root}/serving/published_metrics", schemas.GOLD, by_date),
+            corrected_groups=Table(spark, f"{root}/gold/corrected_groups", schemas.CORRECTED_GROUP),
+            published=VersionedTable(
+                spark, f"{root}/serving/published_metrics", schemas.GOLD, by_date
+            ),
             audit=Table(spark, f"{root}/ledger/batch_audit", schemas.AUDIT),
             attempts=RevisedTable(
                 spark, f"{root}/ledger/batch_attempts", schemas.ATTEMPT, ("attempt_id",)
@@ -73,10 +78,21 @@ class Lake:
         """Make the audit ledger visible to SQL. Returns the table's name."""
         return self._register("batch_audit", self.audit)
 
-    def _register(self, name: str, table: Table) -> str:
+    def register_attempts(self) -> str:
+        """Make the current state of every attempt visible to SQL. Returns the view's name."""
+        return self._register("batch_attempts", self.attempts)
+
+    def publish(self, metrics: DataFrame) -> None:
+        """Replace the published metrics in one step, for readers of the folder and of SQL alike."""
+        self.published.replace(metrics, self._in_database("published_metrics"))
+
+    def _register(self, name: str, table: Table | VersionedTable | RevisedTable) -> str:
+        table.register(self._in_database(name))
+        return f"{self.database}.{name}"
+
+    def _in_database(self, name: str) -> str:
         home = Store(self.spark, self.root).qualify(f"{self.root}/catalog")
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :home", {"home": home}
         )
-        table.register(f"`{self.database}`.{name}")
-        return f"{self.database}.{name}"
+        return f"`{self.database}`.{name}"

@@ -5,8 +5,9 @@ process takes hours, so wherever they can, the tasks do both.
 """
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from posixpath import dirname
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from farelake.errors import BadBatchPath
 from farelake.functions.batch_names import BATCH_ENDING, has_batch_form
 from farelake.schemas import BOOLEAN, STRING, TRIP_FIELDS, struct_of
-from farelake.session import pin, settings
+from farelake.session import from_rows, pin, settings
 from farelake.sources import pieces
-from farelake.sources.store import Store
+from farelake.sources.store import PARALLEL_REQUESTS, Store
+from farelake.sources.tables import Table
+from farelake.sources.task_files import can_reach
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +30,7 @@ _JSON_OPTIONS = {
 }
 
 _OUTCOME = struct_of(path=STRING, landed=BOOLEAN)
+_BATCHES_PER_PAGE = 10_000
 
 
 def land_bronze(events: DataFrame, folder: str) -> DataFrame:
@@ -57,7 +61,7 @@ def land_lines(lines: DataFrame, folder: str) -> DataFrame:
     by_batch = lines.select("path", "raw_line").hint("rebalance", "path")
     adaptive = settings(lines.sparkSession, {"spark.sql.adaptive.enabled": "true"})
     with adaptive, store.work_folder(folder) as work:
-        land = _land_from_tasks if pieces.can_reach(work) else _land_one_by_one
+        land = _land_from_tasks if can_reach(work) else _land_through_hadoop
         return land(by_batch, work, folder)
 
 
@@ -66,17 +70,28 @@ def _land_from_tasks(by_batch: DataFrame, work: str, folder: str) -> DataFrame:
     texts = by_batch.sortWithinPartitions("path").select("path", text)
     # Only the pieces of tasks that succeeded are in this list, and so get published.
     written = pin(texts.mapInArrow(partial(pieces.write, work), "path string, piece string"))
-    # A batch has at most one piece per task.
-    batches = written.groupBy("path").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-    return pin(batches.mapInArrow(partial(pieces.publish, folder), _OUTCOME))
-
-
-def _land_one_by_one(by_batch: DataFrame, work: str, folder: str) -> DataFrame:
-    log.warning("Arrow cannot reach %s, so its batches are renamed one by one", folder)
-    store = Store(by_batch.sparkSession, folder)
-    by_batch.write.partitionBy("path").text(f"{work}/batches")
-    outcomes = []
-    for path, written in store.partitions(f"{work}/batches", "path").items():
-        store.make_folder(dirname(f"{folder}/{path}"))
-        outcomes.append((path, store.move(written, f"{folder}/{path}")))
-    return by_batch.sparkSession.createDataFrame(outcomes, _OUTCOME)
+    return pin(_pieces_by_batch(written).mapInArrow(partial(pieces.publish, folder), _OUTCOME))
+
+
+def _land_through_hadoop(by_batch: DataFrame, work: str, folder: str) -> DataFrame:
+    """Tasks write the pieces, and this process renames them side by side, a page at a time."""
+    log.warning("Arrow cannot reach %s, so tasks cannot rename its batches", folder)
+    spark = by_batch.sparkSession
+    written = Table(spark, f"{work}/pieces", struct_of(raw_line=STRING, batch=STRING), ("batch",))
+    by_batch.toDF("batch", "raw_line").write.partitionBy("batch").text(written.path)
+    listed = written.files().selectExpr("batch AS path", "path AS piece")
+    batches = _pieces_by_batch(listed).toLocalIterator()
+
+    outcomes = Table(spark, f"{work}/outcomes", _OUTCOME)
+    publish = partial(pieces.publish_batch, Store(spark, folder))
+    with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+        while page := list(islice(batches, _BATCHES_PER_PAGE)):
+            paths, parts = zip(*page, strict=True)
+            landed = pool.map(publish, parts, [f"{folder}/{path}" for path in paths])
+            outcomes.append(from_rows(spark, zip(paths, landed, strict=True), _OUTCOME))
+    return pin(outcomes.read())
+
+
+def _pieces_by_batch(written: DataFrame) -> DataFrame:
+    """A batch has at most one piece per task."""
+    return written.groupBy("path").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))

@@ -1,45 +1,58 @@
 """What tasks do to land batches: write their lines as pieces, and rename those into place.
 
-Python tasks cannot use Hadoop, so they reach the store through Arrow's file systems.
+An object store cannot rename a folder, so there the pieces of a large batch appear one by one.
+Each therefore names its landing and how many pieces that has, and counts only once all are there.
+A landing that stopped is ignored, and the next one completes the batch without deleting anything.
 """
 
+import hashlib
+import re
 import sys
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from posixpath import dirname
+from typing import Protocol
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
-from farelake.sources.task_files import exists, file_system
+from farelake.sources.task_files import ArrowStore, Entry, file_system
 
 # These functions travel with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# These cannot rename a folder, so there the pieces of a large batch appear one after another.
-_OBJECT_STORES = ("s3", "gcs")
+_PIECE = re.compile(r"part-([0-9a-f]{16})-\d+-of-(\d+)")
 
 
-def can_reach(folder: str) -> bool:
-    """Whether Arrow finds an existing folder, given with its scheme."""
-    try:
-        return exists(*file_system(folder))
-    except (OSError, pa.ArrowException):
-        return False
+class Files(Protocol):
+    """What `Store` and `ArrowStore` have in common."""
+
+    renames_folders: bool
+
+    def exists(self, path: str) -> bool: ...
+
+    def entry(self, path: str) -> Entry | None: ...
+
+    def entries(self, folder: str) -> list[Entry]: ...
+
+    def make_folder(self, folder: str) -> None: ...
+
+    def move(self, source: str, target: str) -> object: ...
 
 
 def write(work: str, lines: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each run of `text` with one `path` as a `piece`, named so that no retry can clash."""
-    files, work = file_system(work)
+    files, folder = file_system(work)
     paths, pieces = [], []
     for path, blocks in groupby(_blocks(lines), key=itemgetter(0)):
+        name = uuid.uuid4().hex
         paths.append(path)
-        pieces.append(f"{work}/{uuid.uuid4().hex}")
-        with files.open_output_stream(pieces[-1]) as piece:
+        pieces.append(f"{work}/{name}")
+        with files.open_output_stream(f"{folder}/{name}") as piece:
             for _, text in blocks:
                 piece.write(text.as_buffer())
     if paths:
@@ -48,7 +61,7 @@ def write(work: str, lines: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def publish(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the `pieces` of each `path` in place under `folder`, and tell whether it `landed`."""
-    files, folder = file_system(folder)
+    files = ArrowStore(folder)
     for chunk in batches:
         landed = [
             publish_batch(files, batch["pieces"], f"{folder}/{batch['path']}")
@@ -57,29 +70,42 @@ def publish(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
         yield pa.record_batch({"path": chunk["path"], "landed": landed})
 
 
-def publish_batch(files: FileSystem, pieces: Sequence[str], target: str) -> bool:
-    """Rename a batch's pieces to `target`. Returns False if something else lies there already.
+def publish_batch(files: Files, pieces: Sequence[str], target: str) -> bool:
+    """Rename a batch's pieces to `target`. Returns False if another whole batch lies there.
 
     Moves that an earlier try has made are skipped, so a task that was lost can run again.
     """
 
     def move(source: str, destination: str) -> None:
-        if source != destination and exists(files, source):
-            files.create_dir(dirname(destination))
+        if files.exists(source):
+            files.make_folder(dirname(destination))
             files.move(source, destination)
 
-    if exists(files, target) and exists(files, pieces[0]):
-        return False
-    if len(pieces) == 1:
+    found, gathered = files.entry(target), f"{pieces[0]}-gathered"
+    if found and (found.is_file or whole_pieces(files.entries(target))):
+        return not (files.exists(pieces[-1]) or files.exists(gathered))
+    if len(pieces) == 1 and not found:
         move(pieces[0], target)
         return True
-    gathered = target if files.type_name in _OBJECT_STORES else f"{pieces[0]}-gathered"
-    for number, piece in enumerate(pieces):
-        move(piece, f"{gathered}/part-{number:05d}")
+    landing = hashlib.sha256(pieces[0].encode()).hexdigest()[:16]
+    place = gathered if files.renames_folders and not found else target
+    for number, piece in enumerate(pieces, start=1):
+        move(piece, f"{place}/part-{landing}-{number:05d}-of-{len(pieces):05d}")
     move(gathered, target)
     return True
 
 
+def whole_pieces(entries: Iterable[Entry]) -> list[Entry]:
+    """Of a batch's folder, the pieces of one finished landing and the files of other writers."""
+    landings = defaultdict(list)
+    for entry in entries:
+        piece = _PIECE.fullmatch(entry.name)
+        landings[piece and piece.groups()].append(entry)
+    foreign = [entry for entry in landings.pop(None, []) if not entry.name.startswith(("_", "."))]
+    finished = [found for (_, count), found in sorted(landings.items()) if len(found) == int(count)]
+    return foreign + (finished[0] if finished else [])
+
+
 def _blocks(lines: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.StringScalar]]:
     """Each chunk's runs of lines with the same path, joined into one text."""
     for chunk in lines:

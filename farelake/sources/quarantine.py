@@ -1,12 +1,12 @@
 """The quarantine: the rejects of each batch, replaced whenever that batch is ingested again.
 
-There are two layouts with the same rows. A folder per batch suits large batches, because replacing
-one touches no other. When batches are many and small it leaves a file for every few rejects, and a
-folder per day is the better choice.
+Every batch has a folder of its own under its day, so replacing one neither lists nor rewrites the
+files of any other. Large batches can be partitioned further by `event_date`. For small ones that
+would leave a file for every few rejects.
 """
 
-from abc import ABC, abstractmethod
-from typing import Literal
+from dataclasses import dataclass
+from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,93 +15,55 @@ from pyspark.sql.types import ArrayType
 from farelake.errors import LakeError
 from farelake.functions.batch_names import batch_day
 from farelake.schemas import QUARANTINE, STRING, extended
-from farelake.session import pin
+from farelake.session import from_rows
+from farelake.sources.store import Store
 from farelake.sources.tables import Table
 
-Layout = Literal["batch", "day"]
+Layout = Literal["batch", "batch_and_date"]
 
 # Typing turns a bad value into null, so stored rejects also keep the line and what it broke.
 STORED_REJECT = extended(QUARANTINE, failed_rules=ArrayType(STRING), raw_line=STRING)
 
+_BATCH_FOLDER = ("batch_day", "source_batch_id")
+_FOLDERS = {"batch": _BATCH_FOLDER, "batch_and_date": (*_BATCH_FOLDER, "event_date")}
 
-class Quarantine(ABC):
-    """The rejects of a lake, in either layout."""
+
+@dataclass(frozen=True)
+class Quarantine:
+    """The rejects of a lake."""
 
     table: Table
 
-    @staticmethod
-    def at(spark: SparkSession, root: str, layout: Layout | None = None) -> "Quarantine":
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, layout: Layout | None = None) -> Self:
         """The quarantine under `root`. It keeps the layout it was first written in."""
-        layouts = {"batch": _ByBatch(spark, root), "day": _ByDay(spark, root)}
-        stored = next((name for name, found in layouts.items() if found.table.exists()), None)
+        schema = extended(STORED_REJECT, batch_day=STRING)
+        tables = {key: Table(spark, f"{root}/by_{key}", schema, by) for key, by in _FOLDERS.items()}
+        stored = next((name for name, table in tables.items() if table.exists()), None)
         if stored and layout and stored != layout:
             raise LakeError(f"The quarantine under {root} is laid out by {stored}, not by {layout}")
-        return layouts[stored or layout or "day"]
+        return cls(tables[stored or layout or "batch"])
 
     def read(self) -> DataFrame:
         """All stored rejects."""
-        return self.table.read().select(*STORED_REJECT.names)
+        # Spark reads an empty partition value back as null, which a batch ID never is.
+        return self.table.read().select(*STORED_REJECT.names).fillna({"source_batch_id": ""})
 
     def append(self, rejects: DataFrame) -> None:
         """Add rejects, leaving the earlier ones of their batches in place."""
-        self.table.append(self._filed(rejects))
+        self.table.append(rejects.withColumn("batch_day", batch_day("source_batch_id")))
 
     def replace(self, batches: DataFrame, rejects: DataFrame) -> None:
         """Make `rejects` the only rows of each `batch_id` in `batches`, and leave the others."""
-        self.table.recover()
-        replaced = self._filed(batches.select(F.col("batch_id").alias("source_batch_id")))
-        stored = self._stored_near(replaced).select(*replaced.columns).distinct()
-        outdated = pin(stored.join(replaced, replaced.columns, "left_semi"))
-        if outdated.isEmpty():
-            self.append(rejects)
-        else:
-            self._exchange(outdated, rejects)
-
-    @abstractmethod
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        """`rows` with the column that names the folder of their `source_batch_id`."""
-
-    @abstractmethod
-    def _stored_near(self, batches: DataFrame) -> DataFrame:
-        """A cheap scan that names every one of the filed `batches` that has stored rejects."""
-
-    @abstractmethod
-    def _exchange(self, outdated: DataFrame, rejects: DataFrame) -> None:
-        """Remove the rows of the `outdated` batches, and add `rejects`."""
-
-
-class _ByBatch(Quarantine):
-    # Spark reads an empty partition value back as null, which a batch ID never is.
-    _EMPTY_ID = {"source_batch_id": ""}
-
-    def __init__(self, spark: SparkSession, root: str):
-        folders = ("source_batch_id", "event_date")
-        self.table = Table(spark, f"{root}/by_batch", STORED_REJECT, folders)
-
-    def read(self) -> DataFrame:
-        return super().read().fillna(self._EMPTY_ID)
-
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _stored_near(self, batches: DataFrame) -> DataFrame:
-        return self.table.files().fillna(self._EMPTY_ID)
-
-    def _exchange(self, outdated: DataFrame, rejects: DataFrame) -> None:
-        self.table.clear_partitions(outdated)
+        folders = batches.select(batch_day("batch_id"), F.col("batch_id")).toDF(*_BATCH_FOLDER)
+        # A name for each folder of this load, as Spark itself holds while it commits a write.
+        replaced = set(map(tuple, folders.collect()))
+        store = Store(self.table.spark, self.table.path)
+        stored = {
+            (day, batch_id)
+            for day in {day for day, _ in replaced}
+            for batch_id in store.partitions(f"{self.table.path}/batch_day={day}", "source_batch_id")
+        }
+        if outdated := replaced & stored:
+            self.table.clear_partitions(from_rows(self.table.spark, outdated, folders.schema))
         self.append(rejects)
-
-
-class _ByDay(Quarantine):
-    def __init__(self, spark: SparkSession, root: str):
-        schema = extended(STORED_REJECT, batch_day=STRING)
-        self.table = Table(spark, f"{root}/by_day", schema, ("batch_day",))
-
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("batch_day", batch_day("source_batch_id"))
-
-    def _stored_near(self, batches: DataFrame) -> DataFrame:
-        return self.table.read_partitions(batches)
-
-    def _exchange(self, outdated: DataFrame, rejects: DataFrame) -> None:
-        self.table.merge(outdated, self._filed(rejects))

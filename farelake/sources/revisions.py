@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.errors import LakeError
 from farelake.relational.ranking import first_per_key
-from farelake.schemas import BOOLEAN, LONG, extended
-from farelake.sources.store import Store
-from farelake.sources.tables import Table
+from farelake.schemas import BOOLEAN, LONG, STRING, extended
+from farelake.session import file_settings, no_rows
+from farelake.sources.store import Store, literal_path
+from farelake.sources.tables import Table, register_view
 
 
 @dataclass(frozen=True)
@@ -18,7 +20,8 @@ class RevisedTable:
 
     An update costs only its own size, and writing the newest revision again has no further effect.
     Once there are `most_revisions`, they are folded together into a new generation. Readers take
-    only the newest generation, so the store's retention rules may expire the others.
+    only the newest generation, so the store's retention rules may expire the others. With
+    `sorted_by`, each file covers a range of that column, and a filter on it skips the other files.
     """
 
     spark: SparkSession
@@ -26,6 +29,7 @@ class RevisedTable:
     schema: StructType
     keys: tuple[str, ...]
     most_revisions: int = 100
+    sorted_by: str | None = None
 
     def history(self) -> DataFrame:
         """The stored changes: rows with their `revision`, and whether they `removed` their key."""
@@ -41,33 +45,76 @@ class RevisedTable:
         return self.current(self.history())
 
     def put(
-        self, rows: DataFrame, revision: int | None = None, removed: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        revision: int | None = None,
+        removed: DataFrame | None = None,
+        writer: str | None = None,
     ) -> None:
-        """Drop the `removed` rows by key, then set `rows`, as the next or a given revision."""
+        """Drop the `removed` rows by key, then set `rows`, as the next or a given revision.
+
+        A given revision is refused if another `writer` has stored that one or a later one.
+        """
         changes = rows.select(*self.schema.names, F.lit(False).alias("removed"))
         if removed is not None:
             changes = changes.union(removed.select(*self.schema.names, F.lit(True)))
+        changes = changes.withColumn("writer", F.lit(writer).cast(STRING))
         folder = self._folder(self._generation())
         earlier = self._numbers(folder, "revision")
-        number = max(earlier, default=-1) + 1 if revision is None else revision
-        # If another writer took the same number meanwhile, its revision must not be overwritten.
-        mode = "errorifexists" if revision is None else "overwrite"
-        changes.write.parquet(f"{folder}/revision={number}", mode)
+        unused = max(earlier, default=-1) + 1
+        number = unused if revision is None else revision
+        if number < unused:
+            self._require_own(number, writer)
+        # If another writer took an unused number meanwhile, its revision must not be overwritten.
+        mode = "overwrite" if number < unused else "errorifexists"
+        with file_settings(changes.sparkSession):
+            self._in_order(changes).write.parquet(f"{folder}/revision={number}", mode)
         if len(earlier) >= self.most_revisions:
             self._fold_before(number)
 
+    def register(self, name: str) -> None:
+        """Expose the current rows as the SQL view `name`, which follows every later change."""
+        store = Store(self.spark, self.path)
+        if not store.exists(self.path):
+            self.put(no_rows(self.spark, self.schema))
+        location = literal_path(store.qualify(self.path)).replace("`", "``")
+        query = f"""
+            WITH changes AS (SELECT * FROM parquet.`{location}`), ranked AS (
+                SELECT *, row_number() OVER (
+                    PARTITION BY {", ".join(self.keys)} ORDER BY revision DESC, removed
+                ) AS recency
+                FROM changes
+                WHERE generation = (SELECT max(generation) FROM changes)
+            )
+            SELECT {", ".join(self.schema.names)}
+            FROM ranked
+            WHERE recency = 1 AND removed IS NOT TRUE
+        """
+        register_view(self.spark, name, self.path, query)
+
+    def _require_own(self, revision: int, writer: str | None) -> None:
+        foreign = (F.col("revision") >= revision) & ~F.col("writer").eqNullSafe(writer)
+        if not self.history().filter(foreign).isEmpty():
+            raise LakeError(f"{self.path} holds another writer's revisions from {revision} on")
+
+    def _in_order(self, changes: DataFrame, *folders: str) -> DataFrame:
+        if self.sorted_by is None:
+            return changes
+        order = (*folders, self.sorted_by)
+        return changes.repartitionByRange(*order).sortWithinPartitions(*order)
+
     def _fold_before(self, newest: int) -> None:
         """The newest revision stays apart, because a restarted stream may write it again."""
         history, store = self.history(), Store(self.spark, self.path)
         is_older = F.col("revision") < newest
         base = self.current(history.filter(is_older)).withColumn("revision", F.lit(newest - 1))
-        with store.work_folder(self.path) as work:
-            folded = self._changes_in(f"{work}/folded")
-            folded.append(history.filter(~is_older).unionByName(base, allowMissingColumns=True))
-            store.move(folded.path, self._folder(self._generation() + 1))
+        folded = history.filter(~is_older).unionByName(base, allowMissingColumns=True)
+        with file_settings(self.spark), store.work_folder(self.path) as work:
+            self._in_order(folded, "revision").write.partitionBy("revision").parquet(f"{work}/new")
+            store.move(f"{work}/new", self._folder(self._generation() + 1))
 
     def _changes_in(self, folder: str) -> Table:
-        schema = extended(self.schema, removed=BOOLEAN, revision=LONG)
+        schema = extended(self.schema, removed=BOOLEAN, writer=STRING, revision=LONG)
         return Table(self.spark, folder, schema, ("revision",))
 
     def _generation(self) -> int:

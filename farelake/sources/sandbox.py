@@ -62,7 +62,7 @@ class _Overlay(Table):
     def _refuse(self, *_arguments: object) -> NoReturn:
         raise LakeError("Part of this table lies in the snapshot; restore it into the sandbox")
 
-    overwrite = mirror = clear_partitions = rewrite_partitions = register = _refuse
+    overwrite = clear_partitions = rewrite_partitions = register = _refuse
 
 
 @contextmanager

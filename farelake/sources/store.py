@@ -7,11 +7,21 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from posixpath import basename
 from urllib.parse import unquote
 
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from farelake.session import shared_folder
+from farelake.sources.task_files import Entry
+
+# How many listings or renames one process keeps in flight.
+PARALLEL_REQUESTS = 16
+
+# What Spark names the folder of a null or empty partition value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def literal_path(path: str) -> str:
@@ -22,7 +32,10 @@ def literal_path(path: str) -> str:
 class Store:
     """The file system on which `location` lies."""
 
+    renames_folders = True
+
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -34,18 +47,28 @@ class Store:
         """Whether a file or folder lies at `path`."""
         return self._files.exists(self._path(path))
 
+    def entry(self, path: str) -> Entry | None:
+        """What lies at `path`, if anything."""
+        if not self.exists(path):
+            return None
+        return _entry(path, self._files.getFileStatus(self._path(path)))
+
+    def entries(self, folder: str) -> list[Entry]:
+        """What lies directly inside a folder."""
+        listed = self._files.listStatus(self._path(folder))
+        return list(map(_entry, [f"{folder}/{name}" for name in self._names(listed)], listed))
+
     def names(self, folder: str) -> list[str]:
         """The names directly inside a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._files.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(self._names(self._files.listStatus(self._path(folder))))
 
-    def partitions(self, folder: str, column: str) -> dict[str, str]:
-        """The `column=value` folders directly inside a folder, by their value as text."""
+    def partitions(self, folder: str, column: str) -> list[str]:
+        """The values, as text, of the `column=value` folders directly inside a folder."""
         start = f"{column}="
-        names = [name for name in self.names(folder) if name.startswith(start)]
-        return {unquote(name.removeprefix(start)): f"{folder}/{name}" for name in names}
+        values = [name.removeprefix(start) for name in self.names(folder) if name.startswith(start)]
+        return ["" if value == _NO_VALUE else unquote(value) for value in values]
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""
@@ -72,6 +95,16 @@ class Store:
         yield folder
         self._files.delete(self._path(folder), True)
 
+    def _names(self, listed: JavaArray) -> list[str]:
+        """Joined in the JVM, because every call into it takes as long as listing many files."""
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [basename(path) for path in joined.split("\0") if path]
+
+
+def _entry(path: str, status: JavaObject) -> Entry:
+    return Entry(path, None if status.isDirectory() else status.getLen())
+
 
 @contextmanager
 def temporary_path(spark: SparkSession) -> Iterator[str]:

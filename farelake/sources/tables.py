@@ -3,6 +3,8 @@
 Every change goes through Spark's own writer, and a table has one writer at a time.
 """
 
+import hashlib
+import json
 import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -10,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from farelake.errors import LakeError
 from farelake.relational.joins import lookup
@@ -45,6 +47,18 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def register_view(spark: SparkSession, name: str, path: str, query: str) -> None:
+    """Create the SQL view `name` over the table at `path`, or redefine it in one step."""
+    location = Store(spark, path).qualify(path)
+    mark = f"location {hashlib.sha256(location.encode()).hexdigest()}"
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE VIEW {name} COMMENT '{mark}' AS {query}")
+    elif spark.catalog.getTable(name).description == mark:
+        spark.sql(f"ALTER VIEW {name} AS {query}")
+    else:
+        raise LakeError(f"The table {name} already exists, and not over {location}")
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder. "Partition" below means a value of the first partition column."""
@@ -68,11 +82,13 @@ class Table:
 
     def read_partitions(self, wanted: DataFrame) -> DataFrame:
         """The rows of the partitions that occur in `wanted`. No other partition is opened."""
-        column = F.col(self.partition_by[0])
-        # One value per folder, which is less than Spark's own file index holds.
-        values = [value for (value,) in wanted.select(column).distinct().collect()]
-        chosen = column.isin([value for value in values if value is not None])
-        return self.read().filter(chosen | column.isNull() if None in values else chosen)
+        name = self.partition_by[0]
+        # One value per folder, which is less than Spark's own file index holds. They stay text,
+        # because Python's dates cover fewer years than Spark's.
+        texts = [text for (text,) in wanted.selectExpr(f"string({name})").distinct().collect()]
+        values = F.from_json(F.lit(json.dumps(texts)), "array<string>")
+        chosen = F.array_contains(values.cast(ArrayType(self.schema[name].dataType)), F.col(name))
+        return self.read().filter(chosen | F.isnull(name) if None in texts else chosen)
 
     def files(self) -> DataFrame:
         """The `path`, `length` and partition values of every data file. None is opened."""
@@ -92,25 +108,17 @@ class Table:
         """Replace everything. The table is empty while this runs, so it must be rebuildable."""
         self._save(self._arranged(rows), "overwrite", partitionOverwriteMode="static")
 
-    def mirror(self, source: "Table") -> None:
-        """Take over the content of a table with the same layout, without an empty interval."""
-        column = self.partition_by[0]
-        dropped = sorted(self._partition_values() - source._partition_values())
-        self._save(source.read(), "overwrite", partitionOverwriteMode="dynamic")
-        if dropped:
-            self.clear_partitions(self.spark.tvf.explode(F.lit(dropped)).toDF(column))
-
     def clear_partitions(self, partitions: DataFrame) -> None:
-        """Empty the given partitions, all in one job.
+        """Empty the folders that `partitions` names by leading partition columns, in one job.
 
         A dynamic overwrite only replaces partitions that it writes to, so each gets one marker
         file. Its name starts with an underscore, which Spark and Hive readers skip.
         """
-        column = self.partition_by[0]
-        markers = partitions.select(column).distinct().withColumn("marker", F.lit(""))
+        columns = [name for name in self.partition_by if name in partitions.columns]
+        markers = partitions.select(*columns).distinct().withColumn("marker", F.lit(""))
         options = {"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": "_cleared"}
         with file_settings(markers.sparkSession):
-            self._writer(markers, "overwrite", options).partitionBy(column).text(self.path)
+            self._writer(markers, "overwrite", options).partitionBy(*columns).text(self.path)
 
     def rewrite_partitions(self, rows: DataFrame, partitions: DataFrame) -> None:
         """Make `rows` the whole content of their own partitions and of those in `partitions`.
@@ -155,8 +163,10 @@ class Table:
             layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
             definition = f"{name} ({self.schema.toDDL()}) USING parquet {layout}"
             sql(f"CREATE TABLE {definition} LOCATION :location", {"location": location})
-        if self.partition_by:
-            sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        if self.partition_by and not self._knows_all_partitions(name):
+            # Statistics would take a listing of every partition.
+            with settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+                sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         else:
             self.spark.catalog.refreshTable(name)
 
@@ -166,8 +176,9 @@ class Table:
         if found is None or Store(self.spark, found).qualify(found) != location:
             raise LakeError(f"The table {name} already exists over {found}, not over {location}")
 
-    def _partition_values(self) -> set[str]:
-        return set(self._store.partitions(self.path, self.partition_by[0]))
+    def _knows_all_partitions(self, name: str) -> bool:
+        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        return known == {folder for folder in self._store.names(self.path) if "=" in folder}
 
     @property
     def _rewrites(self) -> str:

@@ -2,21 +2,79 @@
 
 import re
 import sys
+from posixpath import basename
+from typing import NamedTuple
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem, FileType
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 
-# These functions travel with the job, so that executors need no copy of this package.
+# This code travels with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LOCATION = re.compile(r"(?s)(?P<scheme>[^:]+):(?://(?P<host>[^/]*))?(?P<path>.*)")
+_OBJECT_STORES = ("s3", "gcs")
+
+
+class Entry(NamedTuple):
+    """A file with its `size`, or a folder without one."""
+
+    path: str
+    size: int | None
+
+    @property
+    def name(self) -> str:
+        return basename(self.path)
+
+    @property
+    def is_file(self) -> bool:
+        return self.size is not None
+
 
 def file_system(location: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a location as Hadoop writes it, which is not escaped."""
-    scheme, host, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", location).groups("")
+    scheme, host, path = _LOCATION.fullmatch(location).groups("")
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")
 
 
 def exists(files: FileSystem, path: str) -> bool:
     """Whether a file or folder lies at `path`."""
     return files.get_file_info(path).type != FileType.NotFound
+
+
+def can_reach(location: str) -> bool:
+    """Whether Arrow finds an existing file or folder, given with its scheme."""
+    try:
+        return exists(*file_system(location))
+    except (OSError, pa.ArrowException):
+        return False
+
+
+class ArrowStore:
+    """Lists and moves as `Store` does, on the file system of `location`. Paths have its scheme."""
+
+    def __init__(self, location: str):
+        self._files, path = file_system(location)
+        self.renames_folders = self._files.type_name not in _OBJECT_STORES
+        self._bucket = path.removesuffix(_LOCATION.fullmatch(location)["path"].rstrip("/"))
+
+    def exists(self, path: str) -> bool:
+        return exists(self._files, self._native(path))
+
+    def entry(self, path: str) -> Entry | None:
+        found = self._files.get_file_info(self._native(path))
+        return None if found.type == FileType.NotFound else Entry(path, found.size)
+
+    def entries(self, folder: str) -> list[Entry]:
+        listed = self._files.get_file_info(FileSelector(self._native(folder)))
+        return [Entry(f"{folder}/{found.base_name}", found.size) for found in listed]
+
+    def make_folder(self, folder: str) -> None:
+        self._files.create_dir(self._native(folder))
+
+    def move(self, source: str, target: str) -> None:
+        self._files.move(self._native(source), self._native(target))
+
+    def _native(self, path: str) -> str:
+        return self._bucket + _LOCATION.fullmatch(path)["path"]

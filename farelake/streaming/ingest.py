@@ -1,5 +1,7 @@
 """Streams over Bronze: ingest batches as they land, and count records as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,11 +13,11 @@ from farelake.plans.ingest import ingest_batches
 from farelake.plans.runs import Clock
 from farelake.schemas import FILE, LONG, STRING, struct_of
 from farelake.session import file_settings, pin
-from farelake.sources.bronze import batch_path
+from farelake.sources.bronze import batch_manifest, batch_path
 from farelake.sources.lake import Lake
 from farelake.sources.revisions import RevisedTable
-from farelake.sources.store import literal_path
-from farelake.streaming.triggers import StreamOptions, file_stream, start
+from farelake.sources.store import Store, literal_path
+from farelake.streaming.triggers import StreamOptions, file_stream, revise, start
 
 BATCH_QUALITY = struct_of(
     source_batch_id=STRING,
@@ -29,20 +31,32 @@ BATCH_QUALITY = struct_of(
 def start_ingest(lake: Lake, options: StreamOptions, clock: Clock = utc_now) -> StreamingQuery:
     """Ingest every batch that lands in the lake's Bronze folder.
 
-    The stream carries file names, and each trigger ingests the batches they belong to whole. A
-    batch whose files show up in two triggers is thus audited and quarantined in full both times.
-    Silver itself remembers the event IDs, so there is no state to expire, and a trigger that is
-    repeated after a crash adds nothing but another audit row.
+    The stream carries file names, and each trigger ingests the batches they belong to, once those
+    are whole. Silver itself remembers the event IDs, so there is no state to expire, and a trigger
+    that is repeated after a crash adds nothing but another audit row.
     """
-    reader = file_stream(lake.spark, FILE).format("binaryFile")
-    with file_settings(lake.spark):
-        files = reader.option("recursiveFileLookup", True).load(literal_path(lake.bronze.prefix))
-    landed = files.select(batch_path(F.col("path")).alias("path"))
+    spark = lake.spark
+    folder = Store(spark, lake.bronze.prefix).qualify(lake.bronze.prefix)
+    reader = file_stream(spark, FILE).format("binaryFile")
+    with file_settings(spark):
+        files = reader.option("recursiveFileLookup", True).load(literal_path(folder))
+    # Ticks start a trigger even if all that landed is something that Spark does not report.
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    reported = files.select(batch_path(F.col("path")).alias("path")).union(ticks.select(F.lit("")))
 
     def ingest(paths: DataFrame, _trigger: int) -> None:
-        ingest_batches(lake, pin(paths.distinct()), clock())
+        ingest_batches(lake, pin(_due_batches(lake, folder, paths)), clock())
+
+    return start(reported, ingest, options)
+
 
-    return start(landed, ingest, options)
+def _due_batches(lake: Lake, folder: str, reported: DataFrame) -> DataFrame:
+    """The whole batches that were reported, and the unaudited ones that never will be."""
+    whole = batch_manifest(lake.spark, folder)
+    is_hidden = F.substr("path", F.lit(len(folder) + 1)).rlike("/[_.]")
+    overlooked = whole.filter(is_hidden | (F.col("size_bytes") == 0))
+    unaudited = overlooked.join(lake.audit.read(), "batch_id", "left_anti").select("path")
+    return whole.select("path").join(reported, "path", "left_semi").union(unaudited).distinct()
 
 
 def batch_quality(lines: DataFrame) -> DataFrame:
@@ -64,4 +78,4 @@ def start_batch_quality(
     lines: DataFrame, table: RevisedTable, options: StreamOptions
 ) -> StreamingQuery:
     """Keep `batch_quality` current while a batch's lines are still arriving."""
-    return start(batch_quality(lines), table.put, options)
+    return start(batch_quality(lines), partial(revise, table), options)

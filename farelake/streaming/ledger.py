@@ -1,5 +1,7 @@
 """The attempt ledger, kept from a stream of run starts and a stream of run outcomes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from farelake.functions.batch_names import batch_id_of
 from farelake.operators.attempts import OUTCOME_ORDER, START_ORDER, accepted_starts, failure_reason
 from farelake.schemas import RUNNING
 from farelake.sources.revisions import RevisedTable
-from farelake.streaming.triggers import StreamOptions, start
+from farelake.streaming.triggers import StreamOptions, revise, start
 
 
 def attempt_ledger(starts: DataFrame, outcomes: DataFrame, prefix: str) -> DataFrame:
@@ -40,5 +42,5 @@ def attempt_ledger(starts: DataFrame, outcomes: DataFrame, prefix: str) -> DataF
 def start_attempt_ledger(
     starts: DataFrame, outcomes: DataFrame, prefix: str, table: RevisedTable, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep `attempt_ledger` current in a table that nothing else writes to."""
-    return start(attempt_ledger(starts, outcomes, prefix), table.put, options)
+    """Keep `attempt_ledger` current in a table. It fails if anything else has written there."""
+    return start(attempt_ledger(starts, outcomes, prefix), partial(revise, table), options)

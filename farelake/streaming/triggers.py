@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelake.session import file_settings, settings
+from farelake.sources.revisions import RevisedTable
 
 # State that never expires must be able to outgrow the heap.
 _STATE_SETTINGS = {
@@ -58,6 +59,18 @@ def start(
         return writer.option("checkpointLocation", options.checkpoint).start()
 
 
+def revise(
+    table: RevisedTable, rows: DataFrame, trigger: int, removed: DataFrame | None = None
+) -> None:
+    """From within a trigger, store its changes as the revision with its number.
+
+    They are signed with the ID in the stream's checkpoint. So a repeated trigger replaces its own
+    revision, and a stream with another checkpoint fails rather than overwrite it.
+    """
+    stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    table.put(rows, trigger, removed, writer=f"stream {stream_id}")
+
+
 def run_to_end(spark: SparkSession, start_stream: Callable[[], StreamingQuery]) -> None:
     """Start a stream and wait for it. Its file sources keep reading this session's settings."""
     with file_settings(spark):

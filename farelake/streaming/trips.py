@@ -1,18 +1,24 @@
 """Streams over accepted trips. Their input must be append-only: a rewritten file counts again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+from itertools import accumulate, pairwise
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.analytics.fleet import BREAK_MINUTES, SHIFT, merge_shifts, single_trip_shifts
-from farelake.functions.instants import plus_minutes
+from farelake.functions.instants import plus_minutes, utc_date
 from farelake.operators.metrics import daily_zone_metrics
 from farelake.relational.joins import lookup
 from farelake.schemas import DOUBLE, GOLD_KEYS, LONG, STRING, TIMESTAMP, struct_of
 from farelake.session import pin
 from farelake.sources.lake import Lake
 from farelake.sources.revisions import RevisedTable
-from farelake.streaming.triggers import StreamOptions, start
+from farelake.streaming.triggers import StreamOptions, revise, start
+
+_MOST_TIME_RANGES = 32
 
 ZONE_DEMAND = struct_of(
     pickup_zone=STRING,
@@ -59,12 +65,12 @@ def start_zone_demand(
     trips: DataFrame, table: RevisedTable, options: StreamOptions
 ) -> StreamingQuery:
     """Keep `zone_demand` current. Each trigger writes only the windows it changed."""
-    return start(zone_demand(trips), table.put, options)
+    return start(zone_demand(trips), partial(revise, table), options)
 
 
 def driver_shifts_table(spark: SparkSession, path: str) -> RevisedTable:
     """The table that `start_driver_shifts` keeps."""
-    return RevisedTable(spark, path, SHIFT, ("driver_id", "shift_start"))
+    return RevisedTable(spark, path, SHIFT, ("driver_id", "shift_start"), sorted_by="shift_start")
 
 
 def start_driver_shifts(
@@ -74,7 +80,8 @@ def start_driver_shifts(
 
     Spark's streaming sessions need a watermark or emit everything on every trigger, so the table
     is the state: a trigger replaces the stored shifts near its trips. It builds on earlier
-    revisions only, and so writes the same rows again if it is repeated.
+    revisions only, and so writes the same rows again if it is repeated. Shifts are stored by time,
+    so a trigger opens only the files around the days of its trips.
     """
 
     def absorb(arrivals: DataFrame, trigger: int) -> None:
@@ -84,10 +91,31 @@ def start_driver_shifts(
                 plus_minutes(F.max("shift_end"), F.lit(BREAK_MINUTES)).alias("reach_to"),
             )
         )
-        earlier = table.history().filter(F.col("revision") < trigger)
+        earlier = table.history().filter((F.col("revision") < trigger) & _during(reach))
         # A shift only ever grows, so if one version of it is within reach, all newer ones are.
         within_reach = "shift_end >= reach_from AND shift_start <= reach_to"
         nearby = pin(table.current(lookup(earlier, reach, ["driver_id"]).filter(within_reach)))
-        table.put(merge_shifts(nearby.unionByName(arrivals)), trigger, removed=nearby)
+        revise(table, merge_shifts(nearby.unionByName(arrivals)), trigger, removed=nearby)
 
     return start(single_trip_shifts(trips), absorb, options)
+
+
+def _during(reach: DataFrame) -> Column:
+    """A test that Parquet can apply for shifts in a few ranges of time that cover all of `reach`."""
+    # One row per calendar day, however many trips arrived.
+    days = reach.groupBy(utc_date("reach_from")).agg(
+        F.unix_micros(F.min("reach_from")).alias("first"),
+        F.unix_micros(F.max("reach_to")).alias("last"),
+    )
+    spans = sorted(days.select("first", "last").dropna().collect())
+    if not spans:
+        return F.lit(False)
+    firsts, lasts = [first for first, _ in spans], list(accumulate((last for _, last in spans), max))
+    by_gap = sorted(range(1, len(spans)), key=lambda day: lasts[day - 1] - firsts[day])
+    cuts = [0, *sorted(by_gap[: _MOST_TIME_RANGES - 1]), len(spans)]
+    overlaps = [
+        (F.col("shift_end") >= F.timestamp_micros(F.lit(firsts[opening])))
+        & (F.col("shift_start") <= F.timestamp_micros(F.lit(lasts[following - 1])))
+        for opening, following in pairwise(cuts)
+    ]
+    return reduce(or_, overlaps)

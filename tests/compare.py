@@ -1,7 +1,6 @@
 """Comparing a query's result with what DuckDB computes from the same snapshot."""
 
 import math
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -35,14 +34,19 @@ def _kind(arrow_type: pa.DataType) -> str:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def text(value) -> str:
-        if isinstance(value, float):
-            return f"{value + 0.0:.9g}"
-        return repr(value.timestamp() if isinstance(value, datetime) else value)
+        return f"{value + 0.0:.9g}" if isinstance(value, float) else repr(value)
 
-    rows = zip(*[column.to_pylist() for column in table.columns], strict=True)
+    rows = zip(*map(_python_values, table.columns), strict=True)
     return sorted(rows, key=lambda row: list(map(text, row)))
 
 
+def _python_values(column: pa.ChunkedArray) -> list:
+    """Dates and times are compared as numbers, because Python's end with the year 9999."""
+    if pa.types.is_temporal(column.type):
+        column = column.cast(f"int{column.type.bit_width}")
+    return column.to_pylist()
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)

@@ -38,6 +38,12 @@ REASONS = [None, "", "Timeout: 12 s", "Timeout: 7 s\nat 3", "a\r\n", "\uff11"]
 BAD_TEXTS = ["", "n/a", "1,5", "0x10", "1d", " 3 ", "NaN"]
 BAD_VALUES = [*BAD_TEXTS, None, 0, -1, 0.9, 4.9, 2**32 + 2, True, [1]]
 
+# Names that Spark's own readers skip.
+HIDDEN_BATCHES = ["_late", ".x"]
+
+# What producers send for "unknown". In UTC they fall in the years 0 and 10000, which Python lacks.
+PLACEHOLDER_TIMES = {"Dawn": "0001-01-01T00:00:00+05:30", "Dusk": "9999-12-31T23:59:59-05:00"}
+
 
 def write_snapshot(folder: Path, tables: dict[str, list[dict]]) -> Path:
     """Write tables as a snapshot. Those that are not given are empty."""
@@ -56,7 +62,7 @@ class Hostile:
         silver = self._silver()
         attempts = [self._attempt(number) for number in range(400)]
         return {
-            "silver_trips": silver,
+            "silver_trips": silver + self._placeholder_trips(),
             "bronze_lines": self._lines(silver),
             "bronze_listing": self._listing(),
             "trip_events": self._with_copies([self._event() for _ in range(60)]),
@@ -115,6 +121,14 @@ class Hostile:
             table.append(trip | {"ingestion_timestamp": self._time(), "event_date": day})
         return self._with_copies(table)
 
+    def _placeholder_trips(self) -> list[dict]:
+        table = []
+        for zone, text in PLACEHOLDER_TIMES.items():
+            seconds = int(datetime.fromisoformat(text).timestamp())
+            when = {"event_timestamp": seconds * 10**6, "event_date": seconds // 86_400}
+            table.append(rows.stored(f"stored at {zone}", pickup_zone=zone) | when)
+        return table
+
     def _line(self, silver: list[dict]) -> str:
         source = self._mostly(self._trip(self._event_id()), self._any(*silver), odds=0.2)
         trip = {field: source[field] for field in TRIP_FIELDS}
@@ -140,6 +154,11 @@ class Hostile:
         drawn[0] = {"path": BULK_REPLAY, "raw_line": rows.line("sent again and again")}
         drawn.append({"path": self._path(BATCHES[5]), "raw_line": " "})
         drawn.append({"path": self._path(BATCHES[4]), "raw_line": rows.line("alone")})
+        drawn += [{"path": self._path(name), "raw_line": rows.line(name)} for name in HIDDEN_BATCHES]
+        for zone, text in PLACEHOLDER_TIMES.items():
+            for event_id in (f"sent at {zone}", f"stored at {zone}"):
+                line = rows.line(event_id, pickup_zone=zone, event_timestamp=text, fare_inr=70)
+                drawn.append({"path": BULK_REPLAY, "raw_line": line})
         return [row | {"line_no": n} for n, row in enumerate(self._with_copies(drawn), start=1)]
 
     def _path(self, batch_id: str) -> str:

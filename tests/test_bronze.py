@@ -5,15 +5,15 @@ import math
 from pathlib import Path
 
 import pytest
-from pyarrow.fs import LocalFileSystem
 from pyspark import TaskContext
 
 from farelake import schemas
-from farelake.errors import BadBatchPath
+from farelake.errors import BadBatchPath, UnreadableBatch
 from farelake.session import settings
-from farelake.sources import pieces
-from farelake.sources.bronze import batch_manifest, read_bronze
+from farelake.sources import hidden, landing, pieces
+from farelake.sources.bronze import batch_manifest, read_bronze, read_lines
 from farelake.sources.landing import land_bronze, land_lines
+from farelake.sources.task_files import ArrowStore
 from tests import rows
 from tests.compare import assert_same_table
 
@@ -86,25 +86,91 @@ def test_tasks_that_die_after_their_work_are_retried_without_doubles(spark, tmp_
     assert [path.read_text() for path in tmp_path.rglob("*") if path.is_file()] == ["once\n"]
 
 
-@pytest.mark.parametrize("moves_before_loss", range(3))
-def test_a_task_that_is_lost_while_publishing_can_run_again(tmp_path, moves_before_loss):
-    class Dying(LocalFileSystem):
-        moves_left = moves_before_loss
+class DyingStore(ArrowStore):
+    """Fails after some moves. It can pose as an object store, which cannot rename folders."""
 
-        def move(self, source, destination):
-            if self.moves_left == 0:
-                raise OSError("made-up loss of an executor")
-            self.moves_left -= 1
-            super().move(source, destination)
+    def __init__(self, folder: Path, moves: float = math.inf, renames_folders: bool = True):
+        super().__init__(folder.as_uri())
+        self.moves_left, self.renames_folders = moves, renames_folders
+
+    def move(self, source: str, target: str) -> None:
+        assert self.renames_folders or self.entry(source).is_file
+        if self.moves_left == 0:
+            raise OSError("made-up loss of an executor")
+        self.moves_left -= 1
+        super().move(source, target)
 
-    written, target = [tmp_path / "a", tmp_path / "b"], tmp_path / "batch.jsonl"
-    for piece in written:
-        piece.write_text(piece.name)
-    task = ([*map(str, written)], str(target))
+
+def written_pieces(folder: Path, names: str) -> list[str]:
+    for name in names:
+        (folder / name).write_text(name)
+    return [(folder / name).as_uri() for name in names]
+
+
+@pytest.mark.parametrize("moves_before_loss", range(3))
+def test_a_task_that_is_lost_while_publishing_can_run_again(tmp_path, moves_before_loss):
+    target = tmp_path / "batch.jsonl"
+    task = (written_pieces(tmp_path, "ab"), target.as_uri())
 
     with pytest.raises(OSError):
-        pieces.publish_batch(Dying(), *task)
+        pieces.publish_batch(DyingStore(tmp_path, moves_before_loss), *task)
     assert not target.exists()
     for _ in range(2):
-        assert pieces.publish_batch(LocalFileSystem(), *task)
+        assert pieces.publish_batch(DyingStore(tmp_path), *task)
         assert [part.read_text() for part in sorted(target.iterdir())] == ["a", "b"]
+
+
+@pytest.mark.parametrize(("moves_before_stop", "second"), [(0, "xy"), (1, "x"), (2, "xyz")])
+def test_a_landing_that_stops_on_an_object_store_is_unseen_until_another_completes(
+    spark, tmp_path, moves_before_stop, second
+):
+    folder = tmp_path / "bronze"
+    target = (folder / "batch.jsonl").as_uri()
+
+    def land(names: str, moves: float = math.inf) -> bool:
+        store = DyingStore(tmp_path, moves, renames_folders=False)
+        return pieces.publish_batch(store, written_pieces(tmp_path, names), target)
+
+    with pytest.raises(OSError):
+        land("abc", moves_before_stop)
+    assert batch_manifest(spark, str(folder)).isEmpty()
+    with pytest.raises(UnreadableBatch):
+        read_lines(spark, [target])
+
+    assert land(second)
+    assert not land("pq")
+    assert rows.values(batch_manifest(spark, str(folder)), "size_bytes") == [len(second)]
+    assert rows.values(read_lines(spark, [str(folder)]), "raw_line") == list(second)
+
+
+def test_without_arrow_batches_are_renamed_page_by_page(spark, monkeypatch):
+    monkeypatch.setattr(landing, "_BATCHES_PER_PAGE", 2)
+    folder = "viewfs://remote/data/paged"
+    batches = {"007": ["a"], "odd=50% name": ["b"], "bulk": list(map(str, range(3000)))}
+    land_lines(rows.bronze(spark, {"007": ["a"]}), folder)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        outcome = land_lines(rows.bronze(spark, batches).repartition(4), folder)
+
+    assert dict(outcome.collect()) == {f"bronze/{name}.jsonl": name != "007" for name in batches}
+    found = rows.values(read_lines(spark, [folder]), "raw_line")
+    assert found == sorted(line for lines in batches.values() for line in lines)
+
+
+def test_batches_are_found_by_name_whatever_it_starts_with_and_whatever_their_size(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(hidden, "_TASK_BYTES", 4)
+    data = {"_late.jsonl": "one\ntwo and more\n\n3", ".x.jsonl/part-0": "x\n", "empty.jsonl": ""}
+    other = ["_SUCCESS", ".empty.jsonl.crc", "b.jsonl._COPYING_", "_temporary/b.jsonl", ".x.jsonl/_ok"]
+    for name, content in (data | dict.fromkeys(other, "no data")).items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(content)
+
+    listed = rows.values(batch_manifest(spark, str(tmp_path)), "batch_id", "size_bytes")
+    assert listed == [(".x", 2), ("_late", 19), ("empty", 0)]
+    lines = rows.table(read_lines(spark, [str(tmp_path)]))
+    assert [(Path(path).stem, line) for path, line in lines] == [
+        (".x", "x"),
+        *[("_late", line) for line in ("", "3", "one", "two and more")],
+        ("empty", ""),
+    ]

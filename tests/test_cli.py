@@ -55,9 +55,28 @@ def test_reconciliation_fails_until_gold_is_repaired(spark, lake, farelake, capl
 
 def test_corrections_reach_gold_without_a_rebuild(spark, lake, farelake, capsys):
     lake.silver.append(rows.silver(spark, [rows.stored()]))
-    assert farelake("correct", rows.land(lake, "fixes", rows.line(fare_inr=123.45))) == 0
+    lake.published.append(rows.frame(spark, [rows.gold()], schemas.GOLD))
+    moved = rows.line(event_timestamp=rows.at(days=1), fare_inr=123.45)
+    assert farelake("correct", rows.land(lake, "fixes", moved)) == 0
     assert farelake("gold", "--since", rows.NOW.isoformat()) == 0
     assert "123.45" in capsys.readouterr().out
+    assert rows.values(lake.published.read(), "event_date") == [rows.at(days=1).date()]
+
+
+def test_a_scheduler_can_tell_every_outcome_apart(spark, lake, farelake):
+    assert farelake("run") == 4
+    rows.land(lake, "notes", "not a batch")
+    assert farelake("run") == 4
+    rows.land(lake, rows.batch(1))
+    assert farelake("run") == 1
+    lake.silver.append(rows.silver(spark, [rows.stored()]))
+    assert farelake("run") == 0
+    assert farelake("run") == 3
+
+    assert rows.values(lake.audit.read(), "bronze_records") == [0, 0]
+    in_sql = spark.table(f"{lake.database}.batch_attempts")
+    assert rows.table(in_sql) == rows.table(lake.attempts.read())
+    assert rows.values(in_sql, "status") == ["FAILED", "SUCCESS"]
 
 
 @pytest.mark.parametrize(

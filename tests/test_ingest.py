@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelake import schemas
 from farelake.errors import CheckFailed, LakeError
 from farelake.operators import quality
-from farelake.plans import ingest, maintenance
+from farelake.plans import gold, ingest, maintenance
 from farelake.sources import store
 from farelake.sources.lake import Lake
 from farelake.sources.landing import land_bronze
@@ -58,6 +58,11 @@ def test_nothing_is_written_if_a_record_is_neither_valid_nor_invalid(lake, monke
     assert rows.data_files(lake.root) == set()
 
 
+def test_an_empty_file_is_audited_with_zeros(lake):
+    ingest.bronze_to_silver(lake, rows.land(lake, rows.batch(1)), rows.NOW)
+    assert rows.values(lake.audit.read(), "status", *schemas.AUDIT_COUNTS) == [("SUCCESS", 0, 0, 0, 0)]
+
+
 def test_a_backlog_read_in_several_scans_keeps_its_order_and_its_empty_files(spark, lake):
     lake = replace(lake, bronze=replace(lake.bronze, scan_size=2))
     paths = [
@@ -77,16 +82,18 @@ def test_a_backlog_read_in_several_scans_keeps_its_order_and_its_empty_files(spa
     assert rows.values(lake.silver.read(), "event_id", "fare_inr") == [("own", 100), ("shared", 2)]
 
 
-@pytest.mark.parametrize(("layout", "other"), [("batch", "day"), ("day", "batch")])
+@pytest.mark.parametrize(("layout", "other"), [(None, "batch_and_date"), ("batch_and_date", "batch")])
 def test_a_batch_replaces_its_own_rejects_and_no_others(spark, tmp_path, layout, other):
     lake = Lake.at(spark, str(tmp_path), quarantine_layout=layout)
     fixed, changed, left = rows.batch(1), "odd name=50%", rows.batch(3)
     before = dict.fromkeys((fixed, changed, left, ""), [rows.line("old", fare_inr=0)])
     after = {fixed: [rows.line()], changed: ["not json"] * 2, "": ["not json"]}
 
-    for batches in (before, after):
-        ingest.rebuild_quarantine(lake, rows.bronze(spark, batches), rows.NOW)
+    ingest.rebuild_quarantine(lake, rows.bronze(spark, before), rows.NOW)
+    untouched = {path for path in rows.data_files(lake.root) if left in str(path)}
+    ingest.rebuild_quarantine(lake, rows.bronze(spark, after), rows.NOW)
 
+    assert untouched and untouched <= rows.data_files(lake.root)
     stored = Lake.at(spark, str(tmp_path)).quarantine.read()
     expected = [("", None), (left, "old"), (changed, None), (changed, None)]
     assert rows.values(stored, "source_batch_id", "event_id") == expected
@@ -125,3 +132,17 @@ def test_a_correction_moves_its_trip_and_a_plain_replay_changes_nothing(spark, l
         ("moved", rows.at(days=1).date(), rows.naive(rows.NOW)),
         ("same", rows.START.date(), rows.naive(rows.at(hours=1))),
     ]
+
+
+def test_a_backfill_that_stops_before_gold_is_completed_without_a_rebuild(spark, lake, monkeypatch):
+    lake.silver.append(rows.silver(spark, [rows.stored()]))
+    gold.silver_to_gold(lake)
+    lines = rows.bronze(spark, {"b": [rows.line(pickup_zone="East")]})
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(gold, "restate_groups", rows.failing())
+        maintenance.backfill_corrections(lake, lines, rows.NOW)
+
+    gold.upsert_gold_groups(lake, rows.NOW)
+
+    assert [row.asDict() for row in lake.published.read().collect()] == [rows.gold("East")]
+    assert maintenance.backfill_corrections(lake, lines, rows.NOW).isEmpty()

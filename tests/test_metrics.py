@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from farelake.operators import metrics, reconciliation
+from farelake.plans.gold import reconcile
 from farelake.schemas import GOLD
 from tests import rows
 
@@ -43,6 +44,8 @@ def test_sums_and_means_equal_decimal_arithmetic(spark):
         "negative half": [-1.005],
         "rounded twice": [0.0049995],
         "cancelling": [9e11, 0.015, -9e11],
+        "cancelling beyond doubles": [7e21, 1.0, 0.005, -3.5e21, -3.5e21],
+        "ones that doubles would drop": [2.0**53, *[1.0] * 9, 1e9 + 0.75, -1e9 - 0.125],
     } | {
         f"zone {number}": [round(draw.uniform(-50, 900), number % 9) for _ in range(1 + number % 7)]
         for number in range(200)
@@ -71,8 +74,7 @@ def test_gold_reads_only_the_columns_it_needs_and_shuffles_once(realistic_silver
 def test_the_top_zone_days_reach_back_as_far_as_needed(spark):
     places = [(0, "A"), (-1, "B"), (-1, "C"), (-1, "C"), (-9, "D")]
     trips = [rows.stored(event_timestamp=rows.at(days=d), pickup_zone=zone) for d, zone in places]
-    recent = metrics.newest_dates(rows.silver(spark, trips), groups=2)
-    top = metrics.top_zone_days(metrics.daily_zone_metrics(recent), n=2)
+    top = metrics.top_zone_days(metrics.daily_zone_metrics(rows.silver(spark, trips)), n=2)
     assert rows.values(top, "position", "pickup_zone", "trip_count") == [(1, "A", 1), (2, "C", 2)]
 
 
@@ -121,5 +123,14 @@ def test_a_right_row_published_twice_passes_but_is_counted(spark):
     assert (verdict.passed, verdict.actual_groups, verdict.repeated_keys) == (True, 2, 1)
 
 
+def test_mismatches_are_reported_at_the_default_log_level(spark, caplog):
+    caplog.set_level("WARNING", logger="farelake")
+    published = rows.frame(spark, [rows.gold(f"Zone {number}") for number in range(30)], GOLD)
+    reconciled = reconcile(rows.silver(spark, [rows.stored()]), published)
+    assert caplog.messages[0] == "1 groups expected, 30 published, 31 mismatched"
+    assert len(caplog.messages[1:]) == len(reconciled.sample) == 20
+    assert '"pickup_zone":"North","problem":"missing"' in caplog.messages[1]
+
+
 def test_nothing_to_reconcile_does_not_pass(spark):
     assert not reconciliation.check_reconciliation(aligned(spark, [], [])).first().passed

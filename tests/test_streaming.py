@@ -1,7 +1,11 @@
 """Streams take late rows, and a trigger that is repeated after a crash changes nothing."""
 
 import os
+from dataclasses import replace
+from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -56,6 +60,73 @@ def test_a_late_trip_joins_two_shifts_once(spark, lake, tmp_path, options, crash
     assert shifts == [(rows.naive(rows.START), rows.naive(rows.at(minutes=180)), 3)]
 
 
+def test_a_trigger_opens_only_the_shifts_near_its_trips(spark, lake, tmp_path, options):
+    table = trips.driver_shifts_table(spark, str(tmp_path / "shifts"))
+
+    def deliver(*days: int) -> None:
+        arrive(lake, *[rows.stored(event_timestamp=rows.at(days=d), driver_id=str(d)) for d in days])
+        parallel = replace(options, state_partitions=8)
+        trips.start_driver_shifts(silver_stream(lake), table, parallel).awaitTermination()
+
+    deliver(*range(40))
+    # Made-up damage to the rows of all files that the next trigger has no need of.
+    far = [
+        file
+        for file in rows.data_files(table.path)
+        if not {"0", "39"} & set(pq.ParquetFile(file).read()["driver_id"].to_pylist())
+    ]
+    for file in far:
+        file.write_bytes(b"PAR1" + b"\xff" * 60 + file.read_bytes()[64:])
+        file.with_name(f".{file.name}.crc").unlink()
+    deliver(0, 39)
+
+    changes = table.history().filter("revision = 1 AND NOT removed")
+    assert far and rows.values(changes, "driver_id", "trip_count") == [("0", 2), ("39", 2)]
+
+
+def test_a_trip_counts_in_the_two_windows_that_hold_it(spark, lake, tmp_path, options):
+    table = trips.zone_demand_table(spark, str(tmp_path / "demand"))
+    for began in (rows.at(minutes=30), rows.at(minutes=30, microseconds=-1)):
+        arrive(lake, rows.stored(event_timestamp=began, passenger_count=3))
+        trips.start_zone_demand(silver_stream(lake), table, options).awaitTermination()
+    assert rows.table(table.read()) == [
+        ("North", datetime(2024, 2, 1, 7, 30), datetime(2024, 2, 1, 8, 30), 1, 3, 100.0),
+        ("North", datetime(2024, 2, 1, 8), datetime(2024, 2, 1, 9), 2, 6, 200.0),
+        ("North", datetime(2024, 2, 1, 8, 30), datetime(2024, 2, 1, 9, 30), 1, 3, 100.0),
+    ]
+
+
+def test_batch_quality_adds_up_lines_from_several_triggers(spark, tmp_path, options):
+    table, folder = ingest.batch_quality_table(spark, str(tmp_path / "quality")), tmp_path / "lines"
+    first = {"b": [rows.line(), ""], "blank": [" "], "clean": [rows.line(passenger_count=4)]}
+    for batches in (first, {"b": [rows.line(), rows.line(passenger_count=5), "{"]}):
+        rows.bronze(spark, batches).write.parquet(str(folder), "append")
+        lines = parquet_stream(spark, str(folder), schemas.BRONZE_LINE)
+        ingest.start_batch_quality(lines, table, options).awaitTermination()
+    expected = [("b", 4, 2, 2, "SUCCESS_WITH_REJECTIONS"), ("clean", 1, 1, 0, "SUCCESS")]
+    assert rows.table(table.read()) == expected
+
+
+def test_a_stream_never_overwrites_revisions_that_it_did_not_write(spark, lake, tmp_path, options):
+    lake.attempts.put(rows.frame(spark, [rows.attempt("old", "b", "SUCCESS")], schemas.ATTEMPT))
+    start = {"attempt_id": "new", "path": f"bronze/{rows.batch(1)}.jsonl", "started_at": rows.START}
+    rows.frame(spark, [start], schemas.ATTEMPT_START).write.parquet(str(tmp_path / "starts"))
+    (tmp_path / "outcomes").mkdir()
+    starts = parquet_stream(spark, str(tmp_path / "starts"), schemas.ATTEMPT_START)
+    outcomes = parquet_stream(spark, str(tmp_path / "outcomes"), schemas.ATTEMPT_OUTCOME)
+
+    def run(table: RevisedTable, checkpoint: str) -> None:
+        fresh = replace(options, checkpoint=str(tmp_path / checkpoint))
+        ledger.start_attempt_ledger(starts, outcomes, "bronze/", table, fresh).awaitTermination()
+
+    streamed = replace(lake.attempts, path=str(tmp_path / "streamed"))
+    run(streamed, "first")
+    for table, kept in ((lake.attempts, "old"), (streamed, "new")):
+        with pytest.raises(StreamingQueryException, match="another writer"):
+            run(table, f"after {kept}")
+        assert rows.values(table.read(), "attempt_id") == [kept]
+
+
 def test_gold_takes_late_trips_once_and_rounds_only_its_output(lake, options, crash_after):
     def start():
         return trips.start_gold_metrics(silver_stream(lake), lake, options)
@@ -97,3 +168,22 @@ def test_the_ingest_takes_each_batch_once_however_old_its_file_is(lake, options)
     assert rows.values(lake.silver.read(), "event_id") == ["a", "b"]
     assert rows.values(lake.audit.read(), "batch_id") == [rows.batch(1), rows.batch(2)]
     assert rows.values(lake.quarantine.read(), "source_batch_id") == [rows.batch(1)]
+
+
+def test_the_ingest_takes_hidden_and_empty_batches_once_and_unfinished_ones_later(lake, options):
+    def audited() -> list[tuple]:
+        ingest.start_ingest(lake, options).awaitTermination()
+        return rows.values(lake.audit.read(), "batch_id", "bronze_records")
+
+    def piece(number: int) -> None:
+        path = Path(lake.bronze.prefix, "bulk.jsonl", f"part-{'0' * 16}-0000{number}-of-00002")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(rows.line(f"e{number}"))
+
+    piece(1)
+    assert audited() == []
+    rows.land(lake, "_late", rows.line("late"))
+    rows.land(lake, "empty")
+    assert audited() == [("_late", 1), ("empty", 0)]
+    piece(2)
+    assert audited() == [("_late", 1), ("bulk", 2), ("empty", 0)]

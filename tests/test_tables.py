@@ -11,6 +11,7 @@ from farelake.schemas import INT, STRING, struct_of
 from farelake.sources.revisions import RevisedTable
 from farelake.sources.sandbox import over_snapshot_silver
 from farelake.sources.tables import Table, staged
+from farelake.sources.versions import VersionedTable
 from tests import rows
 from tests.hostile import write_snapshot
 
@@ -66,11 +67,32 @@ def test_a_rewrite_that_stops_midway_loses_nothing(table, frame, monkeypatch):
     assert content(table) == {"b": 1, "f": 1, "later": 1, "c": 2, "d": 3, "e": None}
 
 
-def test_nothing_survives_a_mirror(table, frame):
-    source = replace(table, path=f"{table.path}-source")
-    source.append(frame(x=1, y=9))
-    table.mirror(source)
-    assert content(table) == {"x": 1, "y": 9}
+def test_reading_some_partitions_opens_no_other(table, frame):
+    Path(table.path, "part=3", "damaged.parquet").write_text("made-up damage")
+    assert dict(table.read_partitions(frame(x=2, y=None)).collect()) == {"c": 2, "e": None}
+
+
+@pytest.mark.parametrize("stopped_step", ["switch_to", "register"])
+def test_readers_see_one_whole_version_wherever_a_replacement_stops(
+    spark, table, frame, monkeypatch, stopped_step
+):
+    versioned, name = VersionedTable(**vars(table)), f"stopped_at_{stopped_step}"
+    versioned.register(name)
+    old, reader = content(table), spark.newSession()
+
+    def stop(step: str, **parts: int) -> dict:
+        with monkeypatch.context() as patched, pytest.raises(OSError):
+            patched.setattr(VersionedTable, step, rows.failing())
+            versioned.replace(frame(**parts), name)
+        return dict(reader.table(name).collect())
+
+    assert stop(stopped_step, first=1) == old
+    assert stop("switch_to", second=2) == content(versioned) in (old, {"first": 1})
+    for parts in ({"x": 1, "y": 9}, {"z": None}):
+        versioned.replace(frame(**parts), name)
+        assert dict(reader.table(name).collect()) == content(versioned) == parts
+    with pytest.raises(LakeError, match="already exists"):
+        replace(versioned, path=f"{table.path}-other").register(name)
 
 
 def test_sql_sees_new_partitions_once_they_are_registered(spark, table, frame):
@@ -116,3 +138,14 @@ def test_folding_revisions_keeps_the_rows_and_lets_the_newest_be_repeated(spark,
     table.put(frame(e=5), revision=3)
     table.put(frame(d=6))
     assert content(table) == {"a": 2, "c": 1, "d": 6, "e": 5}
+
+
+def test_the_view_of_a_revised_table_follows_every_change(spark, tmp_path, frame):
+    table = RevisedTable(spark, str(tmp_path / "odd [name]"), SCHEMA, ("key",), most_revisions=2)
+    for _ in range(2):
+        table.register("revised")
+        assert spark.table("revised").isEmpty()
+    changes = [(frame(a=1, b=1), None), (frame(a=2), frame(b=1)), (frame(c=3), None)]
+    for (added, removed), expected in zip(changes, [{"a": 1, "b": 1}, {"a": 2}, {"a": 2, "c": 3}]):
+        table.put(added, removed=removed)
+        assert dict(spark.table("revised").collect()) == expected
