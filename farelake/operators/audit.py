@@ -9,7 +9,7 @@ from farelake.functions.instants import instant
 from farelake.schemas import AUDIT, AUDIT_COUNTS, SUCCESS, SUCCESS_WITH_REJECTIONS
 
 # The newest row of a batch is the greatest in these columns.
-_RECENCY = ("processed_at", "status", *AUDIT_COUNTS)
+AUDIT_RECENCY = ("processed_at", "status", *AUDIT_COUNTS)
 
 
 def batch_counts(classified: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def latest_audits(audit: DataFrame) -> DataFrame:
     """The newest audit row of every batch, and how many `audit_rows` the batch has."""
     return (
         audit.groupBy("batch_id")
-        .agg(F.max(F.struct(*_RECENCY)).alias("latest"), F.count("*").alias("audit_rows"))
+        .agg(F.max(F.struct(*AUDIT_RECENCY)).alias("latest"), F.count("*").alias("audit_rows"))
         .select("batch_id", "latest.*", "audit_rows")
         .select(*AUDIT.names, "audit_rows")
     )

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.batch_names import batch_id_of, path_error
-from farelake.operators.attempts import latest_attempts
-from farelake.operators.audit import is_successful, latest_audits
+from farelake.operators.audit import AUDIT_RECENCY, is_successful, latest_audits
 from farelake.relational.ordered import Fold, Span, scan_rows
 from farelake.schemas import RUNNING, SUCCESS
 from farelake.session import pin
@@ -40,10 +39,17 @@ def processed_batches(attempts: DataFrame, audit: DataFrame) -> DataFrame:
 
     Attempts outrank audits: a run can ingest its batch and still fail before Gold is verified.
     """
-    claimed = latest_attempts(attempts).filter(claims_batch()).select("batch_id")
-    return claimed.withColumn("evidence", F.lit("attempt")).unionByName(
-        audit_only_batches(audit, attempts).withColumn("evidence", F.lit("audit"))
+    tried = attempts.selectExpr("batch_id", "struct(started_at, attempt_id, status) AS attempt")
+    audited = audit.select("batch_id", F.struct(*AUDIT_RECENCY).alias("audit"))
+    newest = (
+        tried.unionByName(audited, allowMissingColumns=True)
+        .groupBy("batch_id")
+        .agg(F.max("attempt").alias("attempt"), F.max("audit").alias("audit"))
     )
+    evidence = F.when(claims_batch("attempt.status"), "attempt").when(
+        F.isnull("attempt") & is_successful("audit.status"), "audit"
+    )
+    return newest.select("batch_id", evidence.alias("evidence")).dropna(subset="evidence")
 
 
 def pending_batches(
