@@ -6,14 +6,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from farelake.sources.snapshot import TABLES
-
 
 def run_sql(snapshot: Path | str, statement: str) -> pa.Table:
     """The result of a statement over the snapshot's tables."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{snapshot}/{name}.parquet'")
+        for table in Path(snapshot).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(database.sql(statement))
 
 
