@@ -98,7 +98,7 @@ def score_trip_anomalies(silver: DataFrame, alert_score: float = ALERT_SCORE) ->
 
 
 def _norm(measure: str) -> tuple[Column, Column]:
-    """Aggregates for a measure's centre and spread, from quartiles so that outliers do not count."""
+    """A measure's centre and spread, from quartiles so that outliers do not count."""
     quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], 500)
     observed = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_WIDTH, F.lit(_LEAST_SPREAD))
     return quartiles[1], observed * F.sqrt(1 + F.try_divide(F.lit(_FEW_PEERS), F.count(measure)))

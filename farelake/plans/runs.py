@@ -64,7 +64,7 @@ class Run:
         return True
 
     def execute_on_schedule(self) -> Outcome:
-        """Like `execute`, but a failed check is an outcome, and an idle run tells why it is idle."""
+        """Like `execute`, but a failed check is an outcome, and an idle run tells why."""
         try:
             if self.execute():
                 return Outcome.PROCESSED

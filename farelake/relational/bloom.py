@@ -31,7 +31,7 @@ def _probes(key: str, pages: int) -> tuple[Column, list[tuple[Column, Column]]]:
     def probe(number: int) -> tuple[Column, Column]:
         hashed = F.xxhash64(F.xxhash64(key), F.lit(number))
         places = [F.shiftright(hashed, 32 + 6 * n).bitwiseAND(63) for n in range(_BITS_PER_WORD)]
-        bits = [F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places]
+        bits = [F.call_function("shiftleft", F.expr("1L"), place.cast("int")) for place in places]
         mask = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
         return hashed.bitwiseAND(_WORDS_PER_PAGE - 1).cast("int"), mask
 

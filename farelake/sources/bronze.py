@@ -144,8 +144,8 @@ def batch_manifest(spark: SparkSession, folder: str) -> DataFrame:
     folder that does not exist yet has no batches.
     """
     folder, store, sizes = folder.rstrip("/"), Store(spark, folder), Counter()
-    location = store.qualify(folder)
+    location = store.qualify(f"{folder}/")
     for file in batch_files(spark, [location]) if store.exists(location) else []:
-        sizes[folder + file.batch.removeprefix(location)] += file.entry.size
+        sizes[folder + file.batch.removeprefix(location.rstrip("/"))] += file.entry.size
     listed = from_rows(spark, sizes.items(), struct_of(path=STRING, size_bytes=LONG))
     return listed.select("path", batch_id_of("path").alias("batch_id"), "size_bytes")

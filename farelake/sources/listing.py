@@ -39,9 +39,12 @@ def batch_files(spark: SparkSession, paths: Sequence[str]) -> list[BatchFile]:
     A path at which nothing lies, or that names an unfinished batch, raises `UnreadableBatch`.
     """
     store = Store(spark, paths[0])
+    # Many batches share a folder, and each call into the JVM takes time.
     qualify = cache(store.qualify)
-    parts = (split(path.rstrip("/")) for path in paths)
-    named = dict.fromkeys(join(qualify(parent or "."), name) for parent, name in parts)
+    named = dict.fromkeys(
+        join(qualify(parent or "."), name) if name.endswith(BATCH_ENDING) else qualify(path)
+        for path, (parent, name) in zip(paths, map(split, paths), strict=True)
+    )
     first = next(iter(named))
     files = ArrowStore(first) if can_reach(first) else store
 

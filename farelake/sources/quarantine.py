@@ -58,12 +58,13 @@ class Quarantine:
         folders = batches.select(batch_day("batch_id"), F.col("batch_id")).toDF(*_BATCH_FOLDER)
         # A name for each folder of this load, as Spark itself holds while it commits a write.
         replaced = set(map(tuple, folders.collect()))
-        store = Store(self.table.spark, self.table.path)
+        spark, root = self.table.spark, self.table.path
+        store = Store(spark, root)
         stored = {
             (day, batch_id)
             for day in {day for day, _ in replaced}
-            for batch_id in store.partitions(f"{self.table.path}/batch_day={day}", "source_batch_id")
+            for batch_id in store.partitions(f"{root}/batch_day={day}", "source_batch_id")
         }
         if outdated := replaced & stored:
-            self.table.clear_partitions(from_rows(self.table.spark, outdated, folders.schema))
+            self.table.clear_partitions(from_rows(spark, outdated, folders.schema))
         self.append(rejects)

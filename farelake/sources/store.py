@@ -7,7 +7,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from posixpath import basename
+from posixpath import basename, join
 from urllib.parse import unquote
 
 from py4j.java_collections import JavaArray
@@ -56,7 +56,7 @@ class Store:
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly inside a folder."""
         listed = self._files.listStatus(self._path(folder))
-        return list(map(_entry, [f"{folder}/{name}" for name in self._names(listed)], listed))
+        return list(map(_entry, [join(folder, name) for name in self._names(listed)], listed))
 
     def names(self, folder: str) -> list[str]:
         """The names directly inside a folder; none if it does not exist."""

@@ -2,7 +2,7 @@
 
 import re
 import sys
-from posixpath import basename
+from posixpath import basename, join
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -68,7 +68,7 @@ class ArrowStore:
 
     def entries(self, folder: str) -> list[Entry]:
         listed = self._files.get_file_info(FileSelector(self._native(folder)))
-        return [Entry(f"{folder}/{found.base_name}", found.size) for found in listed]
+        return [Entry(join(folder, found.base_name), found.size) for found in listed]
 
     def make_folder(self, folder: str) -> None:
         self._files.create_dir(self._native(folder))

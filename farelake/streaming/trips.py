@@ -101,7 +101,7 @@ def start_driver_shifts(
 
 
 def _during(reach: DataFrame) -> Column:
-    """A test that Parquet can apply for shifts in a few ranges of time that cover all of `reach`."""
+    """A test, which Parquet can apply, for shifts in a few time ranges that cover `reach`."""
     # One row per calendar day, however many trips arrived.
     days = reach.groupBy(utc_date("reach_from")).agg(
         F.unix_micros(F.min("reach_from")).alias("first"),
@@ -110,7 +110,9 @@ def _during(reach: DataFrame) -> Column:
     spans = sorted(days.select("first", "last").dropna().collect())
     if not spans:
         return F.lit(False)
-    firsts, lasts = [first for first, _ in spans], list(accumulate((last for _, last in spans), max))
+    firsts = [first for first, _ in spans]
+    lasts = list(accumulate((last for _, last in spans), max))
+    # Ranges end at the widest gaps, and bridge all others.
     by_gap = sorted(range(1, len(spans)), key=lambda day: lasts[day - 1] - firsts[day])
     cuts = [0, *sorted(by_gap[: _MOST_TIME_RANGES - 1]), len(spans)]
     overlaps = [

@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.sql.shuffle.partitions": "8",
+            # A join that degrades to a product fails, however deep inside a job it is.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Makes `viewfs://remote/` a file system that only Hadoop can reach, as on a cluster.
             "spark.hadoop.fs.viewfs.mounttable.remote.link./data": remote_folder.as_uri(),

@@ -154,7 +154,8 @@ class Hostile:
         drawn[0] = {"path": BULK_REPLAY, "raw_line": rows.line("sent again and again")}
         drawn.append({"path": self._path(BATCHES[5]), "raw_line": " "})
         drawn.append({"path": self._path(BATCHES[4]), "raw_line": rows.line("alone")})
-        drawn += [{"path": self._path(name), "raw_line": rows.line(name)} for name in HIDDEN_BATCHES]
+        for name in HIDDEN_BATCHES:
+            drawn.append({"path": self._path(name), "raw_line": rows.line(name)})
         for zone, text in PLACEHOLDER_TIMES.items():
             for event_id in (f"sent at {zone}", f"stored at {zone}"):
                 line = rows.line(event_id, pickup_zone=zone, event_timestamp=text, fare_inr=70)

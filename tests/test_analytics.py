@@ -13,7 +13,8 @@ def leg(route: str, minutes: int = 20, **changes) -> dict:
 
 
 def test_the_cube_tells_a_null_value_from_a_subtotal(spark):
-    trips = [rows.stored(), rows.stored(event_date=date(2024, 1, 31), vehicle_type=None, fare_inr=50.0)]
+    january = rows.stored(event_date=date(2024, 1, 31), vehicle_type=None, fare_inr=50.0)
+    trips = [january, rows.stored()]
     cube = table(revenue.revenue_cube(rows.silver(spark, trips)))
     assert len(cube) == 28
     assert [row for row in cube if row[0] in (7, 14, 15)] == [
@@ -37,7 +38,8 @@ def test_the_trend_fills_gaps_and_restarts_with_the_month(spark):
 def test_the_top_ten_rank_by_rounded_revenue_within_a_week_from_monday(spark):
     sunday, monday = date(2024, 2, 4), date(2024, 2, 5)
     tied = [rows.stored(driver_id=f"D{n}", fare_inr=100 + n / 10_000) for n in range(10)]
-    busy = [rows.stored(driver_id="Z", event_date=d) for d in (date(2024, 1, 29), sunday, sunday, monday)]
+    days = (date(2024, 1, 29), sunday, sunday, monday)
+    busy = [rows.stored(driver_id="Z", event_date=day) for day in days]
     unknown = [rows.stored(driver_id=name, fare_inr=900.0) for name in (None, "DRV_00000")]
     assert table(revenue.top_drivers_by_week(rows.silver(spark, tied + busy + unknown))) == [
         (date(2024, 1, 29), "Standard", 1, "Z", 3, 2, 300.0),
@@ -62,7 +64,7 @@ def test_an_outlier_lies_strictly_beyond_twice_the_median_of_five_fares(spark):
         "AC": [50.0, 100.0, 100.0, 100.0, 200.0],
         "AD": [1.0, 100.0, 100.0, 100.0, math.nan],
     }
-    trips = [leg(route, fare_inr=fare, vehicle_type=None) for route in fares for fare in fares[route]]
+    trips = [leg(key, fare_inr=fare, vehicle_type=None) for key in fares for fare in fares[key]]
     assert table(routes.fare_outliers(rows.silver(spark, trips))) == [
         ("e1", "A", "B", None, 49.99, 100.0, 5, "low"),
         ("e1", "A", "B", None, 200.01, 100.0, 5, "high"),

@@ -161,7 +161,7 @@ def test_batches_are_found_by_name_whatever_it_starts_with_and_whatever_their_si
 ):
     monkeypatch.setattr(hidden, "_TASK_BYTES", 4)
     data = {"_late.jsonl": "one\ntwo and more\n\n3", ".x.jsonl/part-0": "x\n", "empty.jsonl": ""}
-    other = ["_SUCCESS", ".empty.jsonl.crc", "b.jsonl._COPYING_", "_temporary/b.jsonl", ".x.jsonl/_ok"]
+    other = ["_SUCCESS", ".empty.jsonl.crc", "b._COPYING_", "_temporary/b.jsonl", ".x.jsonl/_ok"]
     for name, content in (data | dict.fromkeys(other, "no data")).items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(content)

@@ -60,7 +60,8 @@ def test_nothing_is_written_if_a_record_is_neither_valid_nor_invalid(lake, monke
 
 def test_an_empty_file_is_audited_with_zeros(lake):
     ingest.bronze_to_silver(lake, rows.land(lake, rows.batch(1)), rows.NOW)
-    assert rows.values(lake.audit.read(), "status", *schemas.AUDIT_COUNTS) == [("SUCCESS", 0, 0, 0, 0)]
+    audited = rows.values(lake.audit.read(), "status", *schemas.AUDIT_COUNTS)
+    assert audited == [("SUCCESS", 0, 0, 0, 0)]
 
 
 def test_a_backlog_read_in_several_scans_keeps_its_order_and_its_empty_files(spark, lake):
@@ -82,7 +83,9 @@ def test_a_backlog_read_in_several_scans_keeps_its_order_and_its_empty_files(spa
     assert rows.values(lake.silver.read(), "event_id", "fare_inr") == [("own", 100), ("shared", 2)]
 
 
-@pytest.mark.parametrize(("layout", "other"), [(None, "batch_and_date"), ("batch_and_date", "batch")])
+@pytest.mark.parametrize(
+    ("layout", "other"), [(None, "batch_and_date"), ("batch_and_date", "batch")]
+)
 def test_a_batch_replaces_its_own_rejects_and_no_others(spark, tmp_path, layout, other):
     lake = Lake.at(spark, str(tmp_path), quarantine_layout=layout)
     fixed, changed, left = rows.batch(1), "odd name=50%", rows.batch(3)

@@ -26,7 +26,8 @@ def listing(spark, landings: dict[str, datetime]):
 
 
 def test_a_record_counts_under_every_rule_it_breaks(spark):
-    mixed = ["", rows.line(), rows.line(fare_inr=0), *[rows.line(fare_inr=0, passenger_count=5)] * 2]
+    doubly_wrong = rows.line(fare_inr=0, passenger_count=5)
+    mixed = ["", rows.line(), rows.line(fare_inr=0), doubly_wrong, doubly_wrong]
     batches = {"broken": ["{"], "clean": [rows.line(passenger_count=4)], "mixed": mixed}
     assert table(bronze.reject_rule_counts(rows.bronze(spark, batches))) == [
         *[("broken", rule, 1, 0, 1.0) for rule in sorted(CHECKED_FIELDS)],
@@ -92,8 +93,8 @@ def test_attempts_that_only_touch_or_take_no_time_do_not_overlap(spark):
         for name, (a, z) in (minutes | {"instant": (5, 5)}).items()
     ]
     ledger, _ = ledgers(spark, [*attempts, rows.attempt("elsewhere", "B", "RUNNING")], [])
-    found = rows.values(runs.overlapping_attempts(ledger), "attempt_id", "ended_at", "rival_attempts")
-    assert found == [
+    found = runs.overlapping_attempts(ledger)
+    assert rows.values(found, "attempt_id", "ended_at", "rival_attempts") == [
         ("last", datetime(2024, 2, 1, 10), 1),
         ("open", datetime(2024, 2, 1, 10), 2),
         ("twin", datetime(2024, 2, 1, 8, 1), 1),
@@ -119,8 +120,8 @@ def test_the_backlog_fills_quiet_days_and_never_clears_before_landing(spark):
 
 
 def test_run_times_are_taken_at_exact_positions_among_the_successes(spark):
-    seconds = [-1, 0, *[n + 0.5 for n in range(1, 20)]]
-    attempts = [rows.attempt(str(s), "b", "SUCCESS", finished_at=rows.at(seconds=s)) for s in seconds]
+    ends = [rows.at(seconds=seconds) for seconds in (-1, 0, *[n + 0.5 for n in range(1, 20)])]
+    attempts = [rows.attempt(str(end), "b", "SUCCESS", finished_at=end) for end in ends]
     attempts += [rows.attempt(s, s, s, rows.at(hours=16)) for s in ("FAILED", "RUNNING", "success")]
     assert table(runs.daily_run_summary(ledgers(spark, attempts, [])[0])) == [
         (february(1), 21, 1, 21, 0, 0, 9.5, 18.5),
@@ -173,7 +174,8 @@ def test_silver_integrity_counts_each_defect_on_its_own(spark):
 
 
 def test_only_a_surplus_of_trips_contradicts_an_audit(spark):
-    counts = {"exact": (2, 1, 1, 1), "fewer": (5, 5, 0, 5), "lost": (1, 0, 1, 0), "more": (1, 1, 0, 1)}
+    counts = {"exact": (2, 1, 1, 1), "fewer": (5, 5, 0, 5)}
+    counts |= {"lost": (1, 0, 1, 0), "more": (1, 1, 0, 1)}
     trips = [rows.stored(batch_id=name) for name in ("exact", "lost", "more", "more", None)]
     rejects = [{"source_batch_id": name} for name in ("exact", "unknown")]
     gaps = layers.audit_storage_gaps(
@@ -224,7 +226,8 @@ def test_freshness_counts_whole_minutes_and_any_published_row(spark):
     published = [rows.gold(trip_count=None), rows.gold(event_date=None), rows.gold("Gone")]
     now = rows.at(minutes=62, microseconds=-1)
     newest = (datetime(2024, 2, 1, 8), datetime(2024, 2, 1, 9))
-    assert table(layers.zone_freshness(silver, rows.frame(spark, published, schemas.GOLD), now)) == [
+    found = layers.zone_freshness(silver, rows.frame(spark, published, schemas.GOLD), now)
+    assert table(found) == [
         ("North", *newest, 1, february(1), 2),
         ("north", *newest, 1, None, 1),
     ]

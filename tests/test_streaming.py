@@ -64,7 +64,8 @@ def test_a_trigger_opens_only_the_shifts_near_its_trips(spark, lake, tmp_path, o
     table = trips.driver_shifts_table(spark, str(tmp_path / "shifts"))
 
     def deliver(*days: int) -> None:
-        arrive(lake, *[rows.stored(event_timestamp=rows.at(days=d), driver_id=str(d)) for d in days])
+        starts = {str(day): rows.at(days=day) for day in days}
+        arrive(lake, *[rows.stored(driver_id=key, event_timestamp=starts[key]) for key in starts])
         parallel = replace(options, state_partitions=8)
         trips.start_driver_shifts(silver_stream(lake), table, parallel).awaitTermination()
 
