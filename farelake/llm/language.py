@@ -89,7 +89,9 @@ def fit_languages(
     )
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, strictness: float = 0.55) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, strictness: float = 0.55
+) -> DataFrame:
     """Add `lang_pred`, the cosine `score` of its nearest centroid, and whether it is `rejected`.
 
     A text is rejected if it scores below the share `strictness` of what is usual for that language

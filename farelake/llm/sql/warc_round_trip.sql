@@ -2,8 +2,9 @@
 WITH payloads AS (
     SELECT page_id, url, coalesce(html, '') AS payload FROM pages
 ), originals AS (
-    SELECT *, if(strlen(payload) >= 100, min(page_id) OVER (PARTITION BY payload), page_id) AS original
+    SELECT *, if(strlen(payload) >= 100, min(page_id) OVER copies, page_id) AS original
     FROM payloads
+    WINDOW copies AS (PARTITION BY payload)
 )
 SELECT page_id,
        strlen(payload) AS payload_bytes,

@@ -101,8 +101,8 @@ def archived_pages(records: DataFrame) -> DataFrame:
 
 
 def _record_id(page_id: str) -> Column:
-    number = F.coalesce(F.col(page_id).cast("string"), F.lit("none"))
-    return F.concat(F.lit("<urn:page:"), number, F.lit(":"), F.left("digest", F.lit(16)), F.lit(">"))
+    number = f"coalesce(string({page_id}), 'none')"
+    return F.expr(f"'<urn:page:' || {number} || ':' || left(digest, 16) || '>'")
 
 
 def _page_of(record_id: Column) -> Column:

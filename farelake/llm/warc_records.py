@@ -40,7 +40,8 @@ class Split:
             successor = self._inflate(offset, parts) if self._zipped else self._plain_end(offset)
             if not successor:
                 return
-            yield offset, b"".join(parts) if self._zipped else self._read(offset, successor - offset)
+            record = b"".join(parts) if self._zipped else self._read(offset, successor - offset)
+            yield offset, record
             offset = successor
 
     def _read(self, offset: int, size: int) -> bytes:

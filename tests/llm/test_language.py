@@ -45,10 +45,12 @@ def test_held_out_texts_of_any_length_are_named_and_kept(spark, model):
     assert all(0 < row.score <= 1 for row in found)
 
 
-def test_each_script_of_a_language_gets_a_centroid(spark, model):
-    assert set(model.languages) == {"north", "south"}
-    texts = [text for _, text in labelled(1, 2000)]
-    assert min(rows.values(language.identify_languages(documents(spark, texts), model), "score")) > 0.8
+def test_each_script_of_a_language_gets_a_centroid(spark, training, model):
+    docs = documents(spark, [text for lang, text in labelled(3, 130) if lang == "south"])
+    blended = language.fit_languages(training, sample_size=100, centroids=1)
+    assert blended.languages == ("north", "south")
+    several, one = (by_id(language.identify_languages(docs, fitted)) for fitted in (model, blended))
+    assert all(own.score > 1.15 * shared.score for own, shared in zip(several, one, strict=True))
 
 
 def test_the_whole_text_counts(spark, model):

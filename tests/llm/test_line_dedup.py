@@ -46,7 +46,7 @@ def test_equals_brute_force(spark, scattered, window):
 
 
 def test_repeated_rows_agree_and_null_ids_come_last(spark):
-    given = [(None, "a\nb\nc\nown"), (4, "a\nb\nc"), (4, "a\nb\nc"), (6, "x\ny\nz"), (6, "x\ny\nz\n")]
+    given = [(None, "a\nb\nc\nown"), *[(4, "a\nb\nc")] * 2, (6, "x\ny\nz"), (6, "x\ny\nz\n")]
     found = [row.text for row in by_id(remove_repeated_lines(numbered(spark, given)))]
     assert found[:2] + found[4:] == ["a\nb\nc", "a\nb\nc", "own"]
     assert sorted(text.strip() for text in found[2:4]) == ["", "x\ny\nz"]

@@ -40,7 +40,8 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, chain, distance
         (None, "!!!"),
         ("", story),
     ]
-    ones, others = (spot_sigs.spot_signatures(F.col(c), chain=chain, distance=distance) for c in "ab")
+    options = {"chain": chain, "distance": distance}
+    ones, others = (spot_sigs.spot_signatures(F.col(name), **options) for name in "ab")
     found = spark.createDataFrame(pairs, "a string, b string").select(
         F.size(ones), spot_sigs.likeness(ones, others)
     )
