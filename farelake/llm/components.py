@@ -9,6 +9,8 @@ from farelake.session import pin
 # Two longs as an entry of a broadcast hash table.
 _EDGE_BYTES = 64
 
+_EDGES_PER_TASK = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` with its `component`, the least node that two long columns of links join it to.
@@ -17,21 +19,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour, and hands its other links over to that neighbour, until only stars are left. Edges
     never grow in number, and each round is pinned, so a lost executor costs part of one round.
     """
+    cores = links.sparkSession.sparkContext.defaultParallelism
     edges = _merged(links, *map(F.col, links.columns), moved=F.lit(True))
-    while True:
+    count = edges.count()
+    any_moved = count > 0
+    while any_moved:
+        # Links are few beside the corpus for which the shuffle partitions were chosen.
+        readers = max(cores, count // _EDGES_PER_TASK)
+        edges = _shorten(edges.coalesce(readers), count).coalesce(readers)
         count, any_moved = edges.agg(F.count("*"), F.max("moved")).first()
-        if not any_moved:
-            return edges.drop("moved")
-        least = edges.groupBy("node").agg(F.min("component").alias("least"))
-        with_own = Lookup(edges, ["node"], count * _EDGE_BYTES).join(least)
-        onward = Lookup(with_own, ["component"], count * _EDGE_BYTES, like=edges)
-        is_least = F.col("component") == F.col("least")
-        edges = _merged(
-            onward.join(least.toDF("component", "onward"), "left"),
-            F.when(is_least, F.col("node")).otherwise(F.col("least")),
-            F.coalesce("onward", "component"),
-            moved=~is_least | F.col("onward").isNotNull(),
-        )
+    return edges.drop("moved")
+
+
+def _shorten(edges: DataFrame, count: int) -> DataFrame:
+    least = edges.groupBy("node").agg(F.min("component").alias("least"))
+    with_own = Lookup(edges, ["node"], count * _EDGE_BYTES).join(least)
+    onward = Lookup(with_own, ["component"], count * _EDGE_BYTES, like=edges)
+    is_least = F.col("component") == F.col("least")
+    return _merged(
+        onward.join(least.toDF("component", "onward"), "left"),
+        F.when(is_least, F.col("node")).otherwise(F.col("least")),
+        F.coalesce("onward", "component"),
+        moved=~is_least | F.col("onward").isNotNull(),
+    )
 
 
 def _merged(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:

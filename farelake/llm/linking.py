@@ -17,46 +17,76 @@ from pyspark.sql import functions as F
 
 from farelake.llm.batches import Columns, map_batches
 from farelake.llm.components import connected_components
-from farelake.relational.joins import lookup
+from farelake.relational.joins import Lookup, byte_size
 from farelake.relational.skew import shuffle_partitions
 from farelake.session import pin
 
 # Given some members, returns the test for pairs of their row numbers.
 PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+# A group that fills no more of a block than this is one tile.
+_SMALL_SHARE = 0.25
 
-def link_within_groups(members: DataFrame, pair_test: PairTest, block_weight: int) -> DataFrame:
+# Along the tree, small blocks spread a mass of copies over many tasks and still connect it.
+_TREE_BLOCK_MEMBERS = 32
+_TREE_BRANCHES = 16
+
+# However heavy its members, a block is meant to hold so many. Empty blocks would only add tiles.
+_LEAST_BLOCK_MEMBERS = 8
+
+
+def link_within_groups(
+    members: DataFrame, pair_test: PairTest, block_weight: int, most_weight: Column | None = None
+) -> DataFrame:
     """The `connected_components` of the nodes that share a group and pass the test.
 
     `members` has a long `group`, `node` and positive `weight`, and whatever the test needs. A node
-    may be in many groups. The table is read several times, so it should be stored.
+    may be in many groups. The table is read several times, so it should be stored. Where members
+    know the `most_weight` that their group can have, small groups need not be weighed.
     """
-    blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
-    large = pin(members.groupBy("group").agg(blocks).filter("blocks > 1"))
-    along_tree = _tree_tiles(lookup(members, large, ["group"], "left"))
-    found = connected_components(_links(along_tree.withColumn("label", F.col("node")), pair_test))
-    if large.isEmpty():
+    weight = F.least("weight", F.lit(-(-block_weight // _LEAST_BLOCK_MEMBERS)))
+    members = members.withColumn("weight", weight)
+    is_small = F.lit(False) if most_weight is None else most_weight <= block_weight * _SMALL_SHARE
+    unsure = members.filter(~is_small)
+    large = pin(_large_groups(unsure, block_weight))
+    large_bytes = byte_size(large)
+    by_group = Lookup(unsure, ["group"], large_bytes)
+    small = members.filter(is_small)
+    cut = by_group.join(large, "left").unionByName(small, allowMissingColumns=True)
+    along_tree = _tree_tiles(cut).withColumn("label", F.col("node"))
+    found = connected_components(_links(along_tree, pair_test))
+    if large_bytes == 0:
         return found
 
-    in_large = lookup(members, large, ["group"], "left_semi").join(found, "node", "left")
-    labelled = in_large.withColumn("label", F.coalesce("component", "node")).drop("component")
+    in_large = by_group.join(large, "left_semi").join(found, "node", "left")
+    labelled = pin(in_large.withColumn("label", F.coalesce("component", "node")).drop("component"))
     divided = pin(_divided_groups(labelled, block_weight))
-    if divided.isEmpty():
+    if (divided_bytes := byte_size(divided)) == 0:
         return found
-    missed = pin(_links(_remaining_tiles(lookup(labelled, divided, ["group"])), pair_test))
+    remaining = _remaining_tiles(Lookup(labelled, ["group"], divided_bytes).join(divided))
+    missed = pin(_links(remaining, pair_test))
     return found if missed.isEmpty() else connected_components(found.union(missed))
 
 
+def _large_groups(members: DataFrame, block_weight: int) -> DataFrame:
+    """The groups that are cut, and into how many `blocks`."""
+    filled = F.sum("weight") / block_weight
+    blocks = F.ceil(F.greatest(filled, F.count("*") / _TREE_BLOCK_MEMBERS))
+    sized = members.groupBy("group").agg(F.when(filled > _SMALL_SHARE, blocks).alias("blocks"))
+    return sized.filter("blocks > 1")
+
+
 def _block_among(blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("node", "group"), blocks)
 
 
 def _tree_tiles(members: DataFrame) -> DataFrame:
-    """Tile t holds the blocks t and t / 2."""
+    """Every block but the first has a tile, in which it meets its parent."""
     block = _block_among("blocks")
-    meetings = F.filter(
-        F.array(block, 2 * block, 2 * block + 1), lambda tile: tile.between(1, F.col("blocks") - 1)
-    )
+    last_child = F.least((block + 1) * _TREE_BRANCHES, F.col("blocks") - 1)
+    first_child = block * _TREE_BRANCHES + 1
+    children = F.when(first_child <= last_child, F.sequence(first_child, last_child))
+    meetings = F.array_remove(F.array_append(F.coalesce(children, F.array()), block), 0)
     tiles = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(meetings)
     return members.withColumn("tile", F.explode(tiles)).drop("blocks")
 

@@ -29,6 +29,9 @@ BLOCK_BYTES = 1024 * 1024
 # What a member adds to a block besides its text, so that a block of tiny texts is bounded too.
 _MEMBER_BYTES = 1024
 
+# The weight of an entry in an inverted list, which has no text.
+_ENTRY_BYTES = 256
+
 
 def near_duplicates(
     docs: DataFrame, method: BottomK = BottomK(), block_bytes: int = BLOCK_BYTES
@@ -69,7 +72,8 @@ def _keepers(docs: DataFrame, method: BottomK, block_bytes: int) -> DataFrame:
         sets = save("sets", _distinct_sets(sketched))
 
         listed = save("lists", _inverted_lists(sets))
-        neighbourhoods = link_within_groups(listed, method.overlap_test, block_bytes)
+        list_bytes = F.col("length") * _ENTRY_BYTES
+        neighbourhoods = link_within_groups(listed, method.overlap_test, block_bytes, list_bytes)
         neighbours = save("neighbours", _with_texts(neighbourhoods, sets, texts))
         components = link_within_groups(neighbours, method.similarity_test, block_bytes)
 
@@ -99,18 +103,18 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
 
 
 def _inverted_lists(sets: DataFrame) -> DataFrame:
-    """The sets in the list, or `group`, of each retained value."""
+    """The sets in the list, or `group`, of each retained value, and the list's full `length`."""
     entries = sets.select("node", F.explode("sketch").alias("value"))
     lengths = entries.groupBy("value").agg(F.count("*").alias("length")).filter("length > 1")
     # The lengths grow with the corpus, so they are never broadcast.
     shared = Lookup(entries, ["value"], table_bytes=math.inf).join(lengths)
-    by_length = F.sort_array(F.collect_list(F.struct("length", "value")))["value"]
+    by_length = F.sort_array(F.collect_list(F.struct("length", "value")))
     ranked = shared.repartition("node").groupBy("node").agg(by_length.alias("values"))
     shortest = F.slice("values", 1, F.greatest(F.size("values") - F.col("needed") + 1, F.lit(0)))
     return ranked.join(sets, "node").select(
-        F.explode(shortest).alias("group"),
+        F.inline(shortest).alias("length", "group"),
         "node",
-        F.lit(_MEMBER_BYTES).alias("weight"),
+        F.lit(_ENTRY_BYTES).alias("weight"),
         "n_shingles",
         "outline",
     )

@@ -12,6 +12,7 @@ from farelake.llm import bottom_k, near_dedup
 from farelake.llm.bottom_k import BottomK
 from farelake.llm.components import connected_components
 from farelake.llm.linking import link_within_groups
+from farelake.session import pin
 from tests import rows
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, numbered, prose
 
@@ -89,7 +90,7 @@ def test_rare_links_in_a_large_group_are_all_found(spark, scattered):
         return lambda ones, others: abs(values[ones] - values[others]) == 7
 
     members = spark.range(120).selectExpr("0L AS group", "id AS node", "1 AS weight", "id AS value")
-    found = link_within_groups(members, seven_apart, block_weight=10)
+    found = link_within_groups(pin(members), seven_apart, block_weight=10)
     assert rows.values(found, "node", "component") == [(n, n % 7) for n in range(7, 120)]
 
 
