@@ -54,6 +54,12 @@ class BottomK:
                 sets.append(window_hashes(words[start:stop], max(stop - start, 1)))
         return sets
 
+    def shingles(self, texts: pa.Array) -> Columns:
+        """The `shingle_sets` as the column `shingles`."""
+        sets = self.shingle_sets(texts)
+        bounds = bounds_of(list(map(len, sets)))
+        return {"shingles": lists(np.concatenate(sets).view(np.int64), bounds)}
+
     def needed(self, sizes: np.ndarray) -> np.ndarray:
         """How many of their union's k least values a set must share with a near duplicate."""
         whole_overlap = -(-sizes * self.percent // 100)

@@ -15,9 +15,9 @@ _EDGES_PER_TASK = 500_000
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` with its `component`, the least node that two long columns of links join it to.
 
-    That least node has no row itself. In every round a node follows the pointer of its least
+    That least node has no row itself. In every step a node follows the pointer of its least
     neighbour, and hands its other links over to that neighbour, until only stars are left. Edges
-    never grow in number, and each round is pinned, so a lost executor costs part of one round.
+    never grow in number, and each step is pinned, so a lost executor costs part of one step.
     """
     cores = links.sparkSession.sparkContext.defaultParallelism
     edges = _merged(links, *map(F.col, links.columns), moved=F.lit(True))

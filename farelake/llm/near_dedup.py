@@ -11,6 +11,7 @@ No step makes a row per pair, and no list or neighbourhood must fit in a task (s
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from farelake.llm.batches import with_computed
 from farelake.llm.bottom_k import SKETCH_COLUMNS, BottomK
 from farelake.llm.columns import document_key, unused_name, whole_text
 from farelake.llm.linking import link_within_groups
-from farelake.relational.joins import Lookup, lookup, narrow_to
+from farelake.relational.joins import Lookup, byte_size, lookup, narrow_to
 from farelake.session import pin, settings
 from farelake.sources.store import literal_path, temporary_path
 
@@ -32,6 +33,9 @@ _MEMBER_BYTES = 1024
 # The weight of an entry in an inverted list, which has no text.
 _ENTRY_BYTES = 256
 
+# From this many blocks on, counting a neighbourhood's shingles is cheaper than comparing in vain.
+_CROWD_BLOCKS = 8
+
 
 def near_duplicates(
     docs: DataFrame, method: BottomK = BottomK(), block_bytes: int = BLOCK_BYTES
@@ -75,7 +79,8 @@ def _keepers(docs: DataFrame, method: BottomK, block_bytes: int) -> DataFrame:
         list_bytes = F.col("length") * _ENTRY_BYTES
         neighbourhoods = link_within_groups(listed, method.overlap_test, block_bytes, list_bytes)
         neighbours = save("neighbours", _with_texts(neighbourhoods, sets, texts))
-        components = link_within_groups(neighbours, method.similarity_test, block_bytes)
+        linkable = _without_loners(neighbours, method, _CROWD_BLOCKS * block_bytes, save)
+        components = link_within_groups(linkable, method.similarity_test, block_bytes)
 
         keepers = pin(_keeper_by_digest(sets, components))
         found = lookup(sketched.select("key", "n_shingles", "digest"), keepers, ["digest"], "left")
@@ -131,6 +136,34 @@ def _with_texts(neighbourhoods: DataFrame, sets: DataFrame, texts: DataFrame) ->
     return fetched.select(F.col("component").alias("group"), "node", weight.alias("weight"), "text")
 
 
+def _without_loners(
+    neighbours: DataFrame,
+    method: BottomK,
+    crowd_bytes: int,
+    save: Callable[[str, DataFrame], DataFrame],
+) -> DataFrame:
+    """Drop the texts in crowded neighbourhoods that have too many shingles to themselves.
+
+    Pages of one template are all neighbours, though few are linked. This spares their comparison.
+    """
+    weighed = neighbours.groupBy("group").agg(F.sum("weight").alias("weight"))
+    crowds = pin(weighed.filter(F.col("weight") > crowd_bytes).select("group"))
+    if (crowds_bytes := byte_size(crowds)) == 0:
+        return neighbours
+    crowded = Lookup(neighbours, ["group"], crowds_bytes).join(crowds, "left_semi")
+    loners = (
+        with_computed(crowded, F.col("text"), method.shingles, "shingles array<long>")
+        .select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .filter("texts = 1")
+        .groupBy("node", "size")
+        .count()
+        .filter(f"100 * (size - count) < {method.percent}L * size")
+    )
+    return save("linkable", neighbours.join(loners, "node", "left_anti"))
+
+
 def _keeper_by_digest(sets: DataFrame, components: DataFrame) -> DataFrame:
     """The fields of its component's least key, for each set that is linked or repeated."""
     placed = sets.join(_with_roots(components), "node", "left")

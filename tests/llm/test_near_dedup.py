@@ -62,6 +62,22 @@ def test_components_equal_brute_force(spark, scattered, width, block_bytes):
     assert by_id(found) == brute_force(texts, width)
 
 
+def test_pages_of_one_template_are_not_compared_unless_they_can_be_linked(spark, monkeypatch):
+    template = prose(140, "template")
+    texts = [f"{template} {prose(60, seed)}" for seed in range(200)]
+    texts += [edited(texts[7], 1, 1), f"{template} {prose(5, 1)}", f"{template} {prose(5, 2)}"]
+    compared = []
+
+    def counting_link(members, *arguments):
+        compared.append(members.select("node").distinct().count())
+        return link_within_groups(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "link_within_groups", counting_link)
+    found = near_dedup.near_duplicates(documents(spark, texts), block_bytes=30_000)
+    assert by_id(found) == brute_force(texts, 5)
+    assert compared[0] > 190 and compared[1] == 4
+
+
 def test_one_row_stays_even_if_ids_are_null_or_repeat(spark, either_size):
     story, other = prose(200, 1), prose(200, 2)
     given = [(5, story), (5, story), (None, edited(story, 1, 1)), (5, other), (None, None), (9, "")]
