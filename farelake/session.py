@@ -84,13 +84,14 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if context.master == "local" or context.master.startswith("local["):
-        return _single_machine_folder()
+        return _single_machine_folder().name
     raise LakeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="farelake-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """Made for this process, and removed when it ends."""
+    return tempfile.TemporaryDirectory(prefix="farelake-", ignore_cleanup_errors=True)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
