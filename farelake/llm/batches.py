@@ -45,35 +45,27 @@ def with_computed(
 
     Only `source` goes to Python. The other columns stay in the JVM.
     """
-    return with_streamed(rows, source, lambda batches: map(compute, batches), schema)
-
-
-def with_streamed(
-    rows: DataFrame,
-    source: Column,
-    compute: Callable[[Iterator[pa.Array]], Iterable[Columns]],
-    schema: str,
-) -> DataFrame:
-    """Like `with_computed`, for a function that sees all batches of a partition in turn."""
     _bound_batches(rows.sparkSession)
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     @F.arrow_udf(spark_schema)
-    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for columns in compute(batches):
-            yield _record_batch(columns, arrow_schema).to_struct_array()
+    def computed(batch: pa.Array) -> pa.Array:
+        return _record_batch(compute(batch), arrow_schema).to_struct_array()
 
     # Otherwise a filter on a result would run the function a second time.
     return with_fields(rows, computed.asNondeterministic()(source))
 
 
 def map_batches(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: StructType | str,
 ) -> DataFrame:
     """Replace the rows of each partition by any number of other rows."""
     _bound_batches(rows.sparkSession)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow_schema = to_arrow_schema(schema)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_record_batch(columns, arrow_schema) for columns in compute(batches))

@@ -5,6 +5,7 @@ keeps a fixed number of sequences open and only knows their free space, so its m
 with the stream. The result depends on the rows alone, so a retried task repeats it exactly.
 """
 
+import re
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import partial
@@ -13,10 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelake.llm import bpe
-from farelake.llm.batches import Columns, with_streamed
-from farelake.llm.columns import unused_name
+from farelake.llm.batches import Columns, map_batches
+from farelake.schemas import LONG, struct_of
 
 CONTEXT = 2048
 OPEN_SEQUENCES = 1024
@@ -63,14 +65,17 @@ def pack_pieces(
     of its own, also a repeated one or one without an ID. Among equally good sequences the one that
     has waited longest wins. An empty table stays empty, and outputs replace clashing columns.
     """
-    stream = unused_name(pieces, "_stream")
     lot = F.xxhash64("doc_id", "piece")
-    dealt = pieces.withColumn(stream, F.pmod(lot, F.lit(streams))).repartition(stream)
+    stream = F.pmod(lot, F.lit(streams)).cast("int")
+    dealt = pieces.drop("sequence_id", "offset").select(
+        stream.alias("stream"), lot.alias("lot"), F.struct("*").alias("row")
+    )
     # Arriving by lot mixes long and short pieces, however the corpus was ordered.
-    arriving = dealt.sortWithinPartitions(stream, lot, _content_hash(pieces))
-    source = F.struct(F.col(stream).alias("stream"), "length")
-    place = partial(_place_pieces, context, open_sequences)
-    return with_streamed(arriving, source, place, "sequence_id long, offset long").drop(stream)
+    order = "stream", "lot", _content_hash(dealt.schema["row"].dataType)
+    arriving = dealt.repartitionById(streams, "stream").sortWithinPartitions(*order)
+    schema = struct_of(row=dealt.schema["row"].dataType, sequence_id=LONG, offset=LONG)
+    placed = map_batches(arriving, partial(_place_pieces, context, open_sequences), schema)
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -132,20 +137,23 @@ class BestFit:
         self._open += 1
 
 
-def _content_hash(pieces: DataFrame) -> Column:
+def _content_hash(row: StructType) -> Column:
     """Orders the pieces of documents that share an ID. Spark cannot hash maps and variants."""
-    plain = [name for name, kind in pieces.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.xxhash64(*[F.col(f"`{name.replace('`', '``')}`") for name in plain])
+    kinds = {field.name: field.dataType.simpleString() for field in row}
+    plain = [name for name, kind in kinds.items() if not re.search("map<|variant", kind)]
+    return F.xxhash64(*[F.col("row")[name] for name in plain])
 
 
-def _place_pieces(context: int, most_open: int, batches: Iterator[pa.Array]) -> Iterator[Columns]:
+def _place_pieces(
+    context: int, most_open: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     current, bins = None, None
     for batch in batches:
         places = np.empty((2, len(batch)), np.int64)
-        streams, lengths = batch.field("stream").to_pylist(), batch.field("length").to_pylist()
+        streams, lengths = batch["stream"].to_pylist(), batch["row"].field("length").to_pylist()
         for row, (stream, length) in enumerate(zip(streams, lengths, strict=True)):
             if stream != current:
                 current, bins = stream, BestFit(context, most_open)
             number, offset = bins.place(length)
             places[:, row] = stream * _SEQUENCES_PER_STREAM + number, offset
-        yield {"sequence_id": places[0], "offset": places[1]}
+        yield {"row": batch["row"], "sequence_id": places[0], "offset": places[1]}

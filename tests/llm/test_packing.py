@@ -13,7 +13,8 @@ from farelake.session import pin
 from tests.llm.texts import ODD_TEXTS, documents, numbered, prose
 
 CONTEXT = 256
-TEXTS = [*ODD_TEXTS, "a " * 255, "a " * 256, prose(9000, 0), *[prose(n % 90, n) for n in range(400)]]
+TEXTS = [*ODD_TEXTS, "a " * 255, "a " * 256, prose(9000, 0)]
+TEXTS += [prose(seed % 90, seed) for seed in range(400)]
 
 
 def plain_best_fit(lengths: list[int], capacity: int, most_open: int) -> list[tuple[int, int]]:
@@ -82,6 +83,13 @@ def test_the_packing_does_not_depend_on_how_rows_arrive(pieces):
     assert sorted(packings[0]) == sorted(packings[1])
 
 
+def test_a_filter_on_the_result_does_not_change_the_packing(pieces):
+    placed = packing.pack_pieces(pieces.selectExpr("*", "'extra' AS offset", "map(1, 2) AS row"), 1)
+    last = [row for row in placed.collect() if row.doc_id == len(TEXTS) - 1]
+    assert placed.filter(placed.doc_id == len(TEXTS) - 1).collect() == last
+    assert last[0].row == {1: 2} and last[0].sequence_id > 0
+
+
 def test_repeated_rows_and_null_ids_each_get_a_place(spark):
     docs = numbered(spark, [(1, "a"), (1, "a"), (None, "a"), (None, None)])
     placed = packing.pack_pieces(packing.cut_pieces(docs, tokenizer_file(WORD_BPE), 0), streams=1)
