@@ -2,16 +2,21 @@
 
 Repetitive text compresses far better than prose, and encoded or random data far worse. Short texts
 compress less than long ones, so the limits depend on the length. Fixed chunks are judged as well,
-because half filler and half noise can average out over a whole document. Nothing is shuffled.
+because half filler and half noise can average out over a whole document.
+
+The default bands suit any prose. `fit_bands` narrows them to what is usual in a given corpus. No
+text is shuffled in either step.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +27,14 @@ from farelake.llm.words import is_space, window_hashes, word_hashes
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
 _LEVEL = 3
+_CLASSES_PER_DOUBLING = 4
+_LENGTH_CLASSES = 31 * _CLASSES_PER_DOUBLING + 1
+_RATIO_STEP = 0.001
+_FEW_TEXTS = 10
+
+# The interquartile range of a normal distribution, in standard deviations.
+_QUARTILE_WIDTH = 1.349
+
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "compression_ratio double, n_chunks long, n_repetitive_chunks long, "
@@ -40,7 +53,7 @@ class QualityRules:
 
     least_words: int = 50
     most_repeat_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = (
+    bands: tuple[tuple[float, float, float], ...] = (
         (1, 0.00, 10.00),
         (16, 0.50, 2.00),
         (64, 0.50, 1.25),
@@ -61,6 +74,41 @@ class QualityRules:
         return low, high
 
 
+def fit_bands(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    deviations: float = 3.0,
+    least_margin: float = 0.08,
+) -> QualityRules:
+    """Raise the lower limits of `rules` toward the ratios of all texts in `docs`.
+
+    For each length, the limit lies `deviations` below the median, at least the share
+    `least_margin` of it, and farther where texts are few. It is then the median of five
+    neighbouring lengths, so that a mass of copies cannot move it. No limit is ever lowered, and
+    without texts the rules stay as they are. Only a histogram of bounded size is collected.
+    """
+    measured = with_computed(
+        docs.select("text"), whole_text(), _whole_ratios, "size long, ratio double"
+    ).filter("size > 0")
+    length_class = F.round(F.log2("size") * _CLASSES_PER_DOUBLING).cast("int").alias("class")
+    ratio = (F.round(F.col("ratio") / _RATIO_STEP) * _RATIO_STEP).alias("ratio")
+    histogram = measured.groupBy(length_class, ratio).count().toArrow().to_pandas()
+
+    fitted = np.zeros(_LENGTH_CLASSES)
+    for number, found in histogram.groupby("class"):
+        lower, median, upper = np.quantile(
+            found["ratio"], [0.25, 0.5, 0.75], weights=found["count"], method="inverted_cdf"
+        )
+        margin = max(deviations * (upper - lower) / _QUARTILE_WIDTH, least_margin * median)
+        fitted[number] = median - margin * np.sqrt(1 + _FEW_TEXTS / found["count"].sum())
+    steady = np.median(sliding_window_view(np.pad(fitted, 2), 5), axis=1)
+
+    sizes = 2 ** (np.arange(_LENGTH_CLASSES) / _CLASSES_PER_DOUBLING)
+    low, high = rules.limits(sizes)
+    bands = np.column_stack([sizes, np.maximum(low, steady), high])
+    return replace(rules, bands=tuple(map(tuple, bands.tolist())))
+
+
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add the measures of each whole `text` and the verdict `kept`.
 
@@ -122,10 +170,20 @@ def _in_repeated_window(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return covered
 
 
-def _judge_compression(rules: QualityRules, contents: list[bytes]) -> Columns:
+def _ratios(contents: Iterable[bytes]) -> np.ndarray:
+    """The share of each content that is left after compression; NaN for an empty one."""
     compress = zstandard.ZstdCompressor(level=_LEVEL).compress
+    return np.array([len(compress(data)) / len(data) if data else np.nan for data in contents])
+
+
+def _whole_ratios(texts: pa.Array) -> Columns:
+    contents = texts.cast(pa.large_binary()).to_pylist()
+    return {"size": list(map(len, contents)), "ratio": _ratios(contents)}
+
+
+def _judge_compression(rules: QualityRules, contents: list[bytes]) -> Columns:
     sizes, width = np.array(list(map(len, contents))), rules.chunk_bytes
-    ratios = np.array([len(compress(whole)) / len(whole) if whole else np.nan for whole in contents])
+    ratios = _ratios(contents)
     low, high = rules.limits(sizes)
 
     n_chunks = np.where(sizes > width, -(-sizes // width), 0)
@@ -135,7 +193,7 @@ def _judge_compression(rules: QualityRules, contents: list[bytes]) -> Columns:
         for content, count in zip(contents, n_chunks, strict=True)
         for start in range(0, count * width, width)
     )
-    chunk_ratios = np.array([len(compress(chunk)) / width for chunk in chunks])
+    chunk_ratios = _ratios(chunks)
     chunk_low, chunk_high = rules.limits(width)
     below = _count_marked(chunk_ratios < chunk_low, bounds_of(n_chunks))
     above = _count_marked(chunk_ratios > chunk_high, bounds_of(n_chunks))

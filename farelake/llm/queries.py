@@ -93,12 +93,14 @@ def language_identification(spark: SparkSession, corpus: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     docs = read_documents(spark, corpus).withColumn("held_out", held_out)
     model = language.fit_languages(docs.filter(~F.col("held_out")))
-    return language.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+    unlabelled = docs.select("doc_id", "held_out", "text")
+    return language.identify_languages(unlabelled, model).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """The word counts, the verdict and the compression figures of every document."""
-    assessed = quality.assess_quality(read_documents(spark, corpus).select("doc_id", "text"))
+    docs = read_documents(spark, corpus).select("doc_id", "text")
+    assessed = quality.assess_quality(docs, quality.fit_bands(docs))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     leading = ["doc_id", *counts, "base_failed", "kept"]
     return assessed.select(*leading, *assessed.drop("text", *leading).columns)

@@ -6,7 +6,7 @@ import random
 import zstandard
 
 from farelake.llm import quality
-from tests.llm.texts import by_id, documents, prose
+from tests.llm.texts import by_id, documents, edited, prose
 
 
 def noise(words: int) -> str:
@@ -69,3 +69,17 @@ def test_filler_and_noise_are_rejected_even_inside_prose(spark):
 def test_the_same_ratio_can_suit_a_short_text_and_not_a_long_one():
     (short_low, long_low), (short_high, long_high) = quality.QualityRules().limits([300, 30_000])
     assert long_low < 0.3 < short_low and long_high < 0.75 < short_high
+
+
+def test_fitted_bands_catch_padding_and_withstand_a_mass_of_near_copies(spark):
+    clean = [prose(round(100 * 1.01**seed), seed) for seed in range(300)]
+    padded = [prose(words, "padded").replace(" ", " --- ") for words in (300, 600)]
+    dense = prose(400, "dense", syllables=list("abcdefghijklmnop"), small_words=["q"])
+    copies = [edited(dense, 3, seed) for seed in range(200)]
+    docs = documents(spark, [None, *padded, *clean, *copies])
+
+    def rejected(rules: quality.QualityRules) -> list[int]:
+        return [row.doc_id for row in by_id(quality.assess_quality(docs, rules)) if not row.kept]
+
+    assert rejected(quality.fit_bands(docs.filter("text IS NULL"))) == [0]
+    assert rejected(quality.fit_bands(docs)) == [0, 1, 2]

@@ -4,15 +4,14 @@ import hashlib
 import zlib
 from itertools import accumulate
 
-import duckdb
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from farelake import plain_sql
 from farelake.llm import queries
 from farelake.llm.vocabulary import BYTE_BPE, WORD_BPE
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, run_sql
 from tests.llm.texts import by_id
 
 
@@ -45,10 +44,7 @@ def packed(ids: list[int]) -> bytes:
     ],
 )
 def test_returns_what_its_sql_returns(spark, corpus, query, statement):
-    with duckdb.connect() as database:
-        for table in ("documents", "pages"):
-            database.execute(f"CREATE VIEW {table} AS FROM '{corpus}/{table}.parquet'")
-        expected = pa.table(database.sql(plain_sql.statement(statement)))
+    expected = run_sql(corpus, plain_sql.statement(statement))
     assert_same_table(query(spark, corpus).select(*expected.column_names).toArrow(), expected)
 
 
@@ -89,3 +85,11 @@ def test_held_out_languages_are_right(spark, corpus, docs):
     assert [row.held_out for row in found] == [zlib.crc32(b"%d" % d.doc_id) % 3 == 1 for d in docs]
     held_out = [(row, doc) for row, doc in zip(found, docs, strict=True) if row.held_out]
     assert np.mean([row.lang_pred == doc.lang and not row.rejected for row, doc in held_out]) > 0.98
+
+
+def test_compression_rejects_junk_that_the_base_rules_miss_and_spares_good_texts(spark, corpus):
+    labels = spark.read.parquet(f"{corpus}/labels.parquet")
+    verdicts = queries.quality_verdicts(spark, corpus)
+    judged = verdicts.filter("NOT base_failed").join(labels, "doc_id")
+    shares = dict(judged.groupBy("quality").agg(F.avg(judged.kept.cast("int"))).collect())
+    assert shares[1] > 0.995 and shares[0] < 0.7
