@@ -4,19 +4,21 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the one before ke
 stored as Parquet in the shared folder, so no stage is computed twice or lost with an executor.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm import language, line_dedup, near_dedup, packing, quality
 from farelake.llm.queries import SEQUENCE_END_ID, read_documents
 from farelake.llm.vocabulary import WORD_BPE, tokenizer_file
-from farelake.session import scratch_path
+from farelake.session import build_session, scratch_path
 from farelake.sources.store import literal_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive or do not compress like prose."""
-    return quality.drop_low_quality(docs)
+    """Drop documents that are null, short, repetitive or do not compress like the others."""
+    return quality.drop_low_quality(docs, quality.fit_bands(docs))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(literal_path(f"{folder}/{name}"))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
