@@ -35,18 +35,26 @@ def exact_total(column: str) -> Column:
     value = f"double(`{column}`)"
     # `round` and the digits of a huge value go through decimals, and hardly any value needs them.
     rounded = f"IF(rint({value} * 1e6) / 1e6 = {value}, {value}, round({value}, 6))"
-    digits = f"IF(abs({value}) < 1e27, CAST({value} AS DECIMAL(33, 6)), 0)"
-    ordinary_and_huge = {
-        "millionths": (f"rint(({rounded} - rint({value})) * 1e6)", f"{digits} % 1 * {10**6}"),
-        "ones": (f"rint({value})", f"{digits} % {10**9}"),
-        "billions": ("0", f"{digits} div {10**9} % {10**9}"),
-        "quintillions": ("0", f"{digits} div {10**18}"),
-    }
-    sums = [
-        f"sum(IF(abs({value}) < 1e9, bigint({ordinary}), bigint({huge}))) AS {part}"
-        for part, (ordinary, huge) in ordinary_and_huge.items()
-    ]
-    return F.expr(f"struct({', '.join(sums)}, sum(IF(abs({value}) < 1e27, 0, {value})) AS beyond)")
+    digits = f"IF(abs({value}) >= 1e27, 0, CAST({value} AS DECIMAL(33, 6)))"
+    is_ordinary = f"abs({value}) < 1e9"
+    millionths = f"bigint(rint(({rounded} - rint({value})) * 1e6))"
+
+    def among_huge(part: str) -> str:
+        return f"coalesce(sum({part}) FILTER (WHERE NOT {is_ordinary}), 0)"
+
+    return F.expr(f"""struct(
+        sum(IF({is_ordinary}, {millionths}, bigint({digits} % 1 * {10**6}))) AS millionths,
+        sum(IF({is_ordinary}, bigint(rint({value})), bigint({digits} % {10**9}))) AS ones,
+        {among_huge(f"{digits} div {10**9} % {10**9}")} AS billions,
+        {among_huge(f"{digits} div {10**18}")} AS quintillions,
+        {among_huge(f"IF(abs({value}) < 1e27, 0, {value})")} AS beyond
+    )""")
+
+
+def integer_total(column: str) -> Column:
+    """`exact_total` for a column of 32-bit integers, which need no splitting."""
+    zeros = "0L AS billions, 0L AS quintillions, 0D AS beyond"
+    return F.expr(f"struct(0L AS millionths, sum(`{column}`) AS ones, {zeros})")
 
 
 def total_over(total: str, window: WindowSpec) -> Column:

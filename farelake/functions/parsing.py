@@ -1,13 +1,14 @@
 """Strict conversions from raw text. Whatever does not convert becomes null, never an error."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from farelake.schemas import DOUBLE, INT, STRING, TIMESTAMP
+from farelake.schemas import DOUBLE, INT, STRING, TIMESTAMP, struct_of
 
 _BYTE_ORDER_MARK = "\ufeff"
 _BLANK = rf"\A{_BYTE_ORDER_MARK}?[ \t\r]*+\z"
@@ -20,6 +21,9 @@ _NUMBER = rf"\A *+(?:{_DECIMAL}|{_NOT_FINITE}) *+\z"
 # A double keeps any number of this many digits.
 _SAFE_DIGITS = 15
 
+# The JSON parser takes no number of more characters.
+_LONGEST_NUMBER = 1000
+
 # All from the last match up to a value that is a bare JSON number, and that number.
 _BARE_NUMBER = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d+NI-]++)*+)'
@@ -41,43 +45,61 @@ def is_blank(line: Column) -> Column:
 def with_json_object(
     rows: DataFrame, name: str, line: Column, shape: StructType | MapType
 ) -> DataFrame:
-    """Add the column `name`: the parsed `line` if it is exactly one JSON object, otherwise null.
+    """Add the column `name`: the parsed `line` if it is exactly one JSON object, otherwise null."""
+    return _with_sole_value(rows, name, line, _json_values(line, shape))
+
 
-    `from_json` ignores whatever follows the first value, so the line is parsed as the content of
-    an array, which must then have one element. A line with a closing bracket could end that array
-    early. It is padded with more nulls than it has commas, and these must all be found too.
+def with_json_texts(
+    rows: DataFrame, name: str, line: Column, types: Mapping[str, DataType]
+) -> DataFrame:
+    """`with_json_object` for the text of each key in `types`, with no number altered.
+
+    The JSON parser passes bare numbers through a double, and rejects very long ones. The rare line
+    that shows signs of this is parsed again, with its numbers as strings that start with a mark.
+    The mark is the line's digest, which the line itself cannot hold.
     """
+    shape = struct_of(**dict.fromkeys(types, STRING))
+
+    def guarded(mark: Column) -> Column:
+        as_string = F.concat(F.lit('$1"'), mark, F.lit('$2"'))
+        marked = F.concat(F.lit('"'), mark, F.lit('([^"]*+)"|'), mark)
+        return F.transform(
+            _json_values(F.regexp_replace(line, F.lit(_BARE_NUMBER), as_string), shape),
+            lambda texts: F.struct(
+                *[F.regexp_replace(texts[key], marked, F.lit("$1")).alias(key) for key in types]
+            ),
+        )
+
+    first = F.get(name, 0)
+    signs = [_may_be_altered(first[key], kind) for key, kind in types.items()]
+    in_doubt = reduce(or_, signs, first.isNull() & (F.octet_length(line) > _LONGEST_NUMBER))
+    values = F.when(in_doubt, F.transform(F.array(F.md5(line)), guarded)[0]).otherwise(F.col(name))
+    return _with_sole_value(rows.withColumn(name, _json_values(line, shape)), name, line, values)
+
+
+def _json_values(line: Column, shape: StructType | MapType) -> Column:
+    """`from_json` ignores what follows the first value, so a line is read as an array's content."""
     text = F.when(line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
-    padding = F.when(line.contains("]"), F.regexp_count(line, F.lit(",")) + 1).otherwise(0)
-    framed = F.concat(F.lit("["), text, F.repeat(F.lit(",null"), padding), F.lit("]"))
-    values = F.from_json(framed, ArrayType(shape), {"allowSingleQuotes": "false"})
-    sole_value = F.when(F.size(name) == padding + 1, F.get(name, 0))
-    return rows.withColumn(name, values).withColumn(name, sole_value)
+    framed = F.concat(F.lit("["), text, F.repeat(F.lit(",null"), _padding(line)), F.lit("]"))
+    return F.from_json(framed, ArrayType(shape), {"allowSingleQuotes": "false"})
 
 
-def number_guard(line: Column, numeric_keys: Sequence[str]) -> Column:
-    """A mark for the rare line with a number that the JSON parser could alter; otherwise null.
-
-    That parser passes bare numbers through a double, and rejects very long ones. This is harmless
-    for a short, plain number under one of `numeric_keys`. The mark is the line's digest, which the
-    line itself cannot hold.
-    """
-    keys = "|".join(map(re.escape, numeric_keys))
-    unusual = rf"[\[{{NI+]|-I|-?[\d.]{{{_SAFE_DIGITS + 1}}}|-?[\d.]++[eE]"
-    at_risk = rf':(?!\s*+")(?:\s*+(?:{unusual})|(?<!"(?:{keys})":)\s*+[\d-])'
-    return F.when(line.rlike(at_risk), F.md5(line))
+def _padding(line: Column) -> Column:
+    """A bracket could end the array early, so more nulls than the line has commas must follow."""
+    return F.when(line.contains("]"), F.regexp_count(line, F.lit(",")) + 1).otherwise(0)
 
 
-def guard_numbers(line: Column, mark: Column) -> Column:
-    """Turn each bare number of a marked line into a string that starts with the mark."""
-    quoted = F.regexp_replace(line, F.lit(_BARE_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
-    return F.when(mark.isNull(), line).otherwise(quoted)
+def _with_sole_value(rows: DataFrame, name: str, line: Column, values: Column) -> DataFrame:
+    sole_value = F.when(F.size(name) == _padding(line) + 1, F.get(name, 0))
+    return rows.withColumn(name, values).withColumn(name, sole_value)
 
 
-def unguard_numbers(value: Column, mark: Column) -> Column:
-    """The text of a value parsed from a guarded line, with its numbers as they were written."""
-    guarded = F.concat(F.lit('"'), mark, F.lit('([^"]*+)"|'), mark)
-    return F.when(mark.isNull(), value).otherwise(F.regexp_replace(value, guarded, F.lit("$1")))
+def _may_be_altered(text: Column, data_type: DataType) -> Column:
+    """Whether a parsed text looks as if it had passed through a double, and that could matter."""
+    if data_type == STRING:
+        return text.rlike(r'\A(?:-?\d++\.|0\z|["\[{])')
+    # NaN and infinity come back with quotes around them.
+    return text.contains(".") if data_type == INT else text.startswith('"')
 
 
 def to_double(text: Column) -> Column:
@@ -91,7 +113,7 @@ def to_int(text: Column) -> Column:
     kept = rf"\A[ +0.-]*+(?:\d\.?){{0,{_SAFE_DIGITS}}}+"
     shortened = F.regexp_replace(text, rf"({kept}|(?!\A)\G\.?)\d", r"$1\0")
     exact = F.when(F.octet_length(text) <= _SAFE_DIGITS, text).otherwise(shortened)
-    return to_double(exact).try_cast("int")
+    return F.when(text.rlike(_NUMBER), exact.try_cast("double").try_cast("int"))
 
 
 def to_timestamp(text: Column) -> Column:

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.numbers import exact_total, is_finite, rounded_mean, rounded_sum
+from farelake.functions.numbers import (
+    exact_total,
+    integer_total,
+    is_finite,
+    rounded_mean,
+    rounded_sum,
+)
 from farelake.schemas import GOLD_KEYS
 
 TOP_ZONE_DAYS = 20
@@ -18,7 +24,7 @@ def daily_zone_metrics(silver: DataFrame) -> DataFrame:
         F.count("*").alias("trip_count"),
         exact_total("fare_inr").alias("fares"),
         exact_total("distance_km").alias("distances"),
-        exact_total("duration_min").alias("durations"),
+        integer_total("duration_min").alias("durations"),
     )
     return totals.select(
         *GOLD_KEYS,

@@ -5,13 +5,12 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
+from pyspark.sql.types import DataType
 
-from farelake.functions import parsing
 from farelake.functions.batch_names import batch_id_of
 from farelake.functions.instants import instant, utc_date
-from farelake.functions.parsing import is_blank
-from farelake.schemas import STRING, TRIP_FIELDS, TRIP_TYPES, struct_of
+from farelake.functions.parsing import convert, is_blank, with_json_texts
+from farelake.schemas import TRIP_FIELDS, TRIP_TYPES
 
 # What a trip must satisfy to reach Silver, as SQL conditions named after the field they check.
 # A condition that is null counts as broken.
@@ -39,14 +38,8 @@ def coerce_types(lines: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
     Keys are read as text first, so that one bad value costs only its own field. A line that is not
     one JSON object gives nulls throughout.
     """
-    as_text = struct_of(**dict.fromkeys(types, STRING))
-    numeric = [name for name, kind in types.items() if isinstance(kind, NumericType)]
-    line, mark = F.col("raw_line"), F.col("_mark")
-    marked = lines.withColumn("_mark", parsing.number_guard(line, numeric))
-    guarded = marked.withColumn("_line", parsing.guard_numbers(line, mark))
-    texts = {f"_{name}": parsing.unguard_numbers(F.col(f"_text.{name}"), mark) for name in types}
-    parsed = parsing.with_json_object(guarded, "_text", F.col("_line"), as_text).withColumns(texts)
-    typed = [parsing.convert(F.col(f"_{name}"), kind).alias(name) for name, kind in types.items()]
+    typed = [convert(F.col(f"_text.{name}"), kind).alias(name) for name, kind in types.items()]
+    parsed = with_json_texts(lines, "_text", F.col("raw_line"), types)
     # Filters cannot be pushed below a generator. Below a plain projection, each condition would
     # get its own copy of the parse.
     return parsed.select(*lines.columns, F.inline(F.array(F.struct(*typed))))

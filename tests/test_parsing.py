@@ -8,6 +8,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from farelake.functions import parsing
 from farelake.operators import quality
 from farelake.schemas import TRIP_FIELDS
 from tests import rows
@@ -110,6 +111,12 @@ def test_only_one_whole_json_object_gives_values(parsed, line, event_id):
     assert [parsed[line][field] for field in TRIP_FIELDS] == [event_id, *[None] * 11]
 
 
+def test_an_ordinary_line_is_parsed_only_once(spark, monkeypatch):
+    monkeypatch.setattr(parsing, "_BARE_NUMBER", "(a pattern that fails when it is used")
+    lines = rows.bronze(spark, {"b": [rows.line("0815-4e"), rows.line(fare_inr="1.5"), "{"]})
+    assert len(quality.bronze_records(lines).collect()) == 3
+
+
 def test_blank_lines_are_no_records_and_repeated_lines_are(spark):
     lines = rows.bronze(spark, {"b": ["", " \t\r", "\ufeff", rows.line(), rows.line()]})
     assert rows.values(quality.bronze_records(lines), "event_id") == ["e1", "e1"]
