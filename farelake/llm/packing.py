@@ -18,12 +18,14 @@ from pyspark.sql.types import StructType
 
 from farelake.llm import bpe
 from farelake.llm.batches import Columns, map_batches
+from farelake.llm.columns import let
 from farelake.schemas import LONG, struct_of
 
 CONTEXT = 2048
 OPEN_SEQUENCES = 1024
-DOCS_PER_STREAM = 16_384
+PIECES_PER_STREAM = 16_384
 
+_BYTES_PER_TOKEN = 4
 _SEQUENCES_PER_STREAM = 2**32
 
 
@@ -37,9 +39,8 @@ def cut_pieces(
     """
     texts = docs.select("doc_id", "text")
     encoded = bpe.encode(texts, tokenizer_path, end_id=end_id, packed=packed)
-    ids = F.col("token_ids")
 
-    def piece(start: Column, number: Column) -> Column:
+    def piece(ids: Column, start: Column, number: Column) -> Column:
         length = F.least(F.col("n_tokens") - start, F.lit(context))
         width = bpe.ID.itemsize if packed else 1
         cut = F.substring if packed else F.slice
@@ -48,12 +49,15 @@ def cut_pieces(
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     starts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(context))
-    return encoded.select("doc_id", F.inline(F.transform(starts, piece)))
+    pieces = let(F.col("token_ids"), lambda ids: F.transform(starts, partial(piece, ids)))
+    return encoded.select("doc_id", F.inline(pieces))
 
 
-def stream_count(docs: DataFrame) -> int:
+def stream_count(docs: DataFrame, context: int = CONTEXT) -> int:
     """Enough streams to share the work, and few enough that their last sequences waste little."""
-    return max(1, -(-docs.count() // DOCS_PER_STREAM))
+    full_pieces = F.floor(F.zeroifnull(F.octet_length("text")) / (context * _BYTES_PER_TOKEN))
+    (expected,) = docs.agg(F.sum(full_pieces + 1)).first()
+    return -(-(expected or 1) // PIECES_PER_STREAM)
 
 
 def pack_pieces(
