@@ -153,13 +153,14 @@ def _without_loners(
     crowded = Lookup(neighbours, ["group"], crowds_bytes).join(crowds, "left_semi")
     loners = (
         with_computed(crowded, F.col("text"), method.shingles, "shingles array<long>")
-        .select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        .withColumn("size", F.size("shingles"))
+        .select("node", "size", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.min("size").alias("size"))
         .filter("texts = 1")
         .groupBy("node", "size")
         .count()
-        .filter(f"100 * (size - count) < {method.percent}L * size")
+        .filter(f"100L * (size - count) < {method.percent}L * size")
     )
     return save("linkable", neighbours.join(loners, "node", "left_anti"))
 

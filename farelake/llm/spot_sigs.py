@@ -88,6 +88,22 @@ def likeness(ones: Column, others: Column) -> Column:
     )
 
 
+def length_partition(signatures: Column, percent: int = 80) -> Column:
+    """The partition of a set by its length; null if it is empty.
+
+    The bounds grow by the factor that two sets with a likeness of `percent` may differ in, so
+    such sets lie in the same partition or in neighbouring ones.
+    """
+    return F.floor(F.log(F.size(signatures)) / math.log(100.1 / percent))
+
+
+def pruned_likeness(ones: Column, others: Column, percent: int = 80) -> Column:
+    """The `likeness` if it reaches `percent`, or else null. Sets too unequal are not compared."""
+    sizes = F.size(ones).cast("long"), F.size(others).cast("long")
+    reached = let(likeness(ones, others), lambda alike: F.when(alike >= percent / 100, alike))
+    return F.when(100 * F.least(*sizes) >= percent * F.greatest(*sizes), reached)
+
+
 def with_fingerprints(docs: DataFrame, anchors: Sequence[str] = COMMON_WORDS) -> DataFrame:
     """Add the `signatures` of each `text` and its `fingerprint`, which is empty without any.
 
@@ -117,32 +133,32 @@ def match_fingerprints(fingerprinted: DataFrame, percent: int = 80) -> Matches:
 
     other_sets = sets.toDF("other_digest", "other_class_id", "other_signatures")
     compared = _candidates(sets, percent).join(sets, "digest").join(other_sets, "other_digest")
-    pairs = compared.select(
-        "class_id",
-        "other_class_id",
-        likeness(F.col("signatures"), F.col("other_signatures")).alias("likeness"),
-    )
-    return Matches(classes, pairs.filter(F.col("likeness") >= percent / 100))
+    alike = pruned_likeness(F.col("signatures"), F.col("other_signatures"), percent)
+    # As a generator, the comparison is made once. A filter would get a copy of it.
+    matched = F.explode(F.array_compact(F.array(alike))).alias("likeness")
+    return Matches(classes, compared.select("class_id", "other_class_id", matched))
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of similar length that share one of their rarest signatures.
 
-    The bounds of the length partitions grow by the factor that two similar sets may differ in, so
-    a set need only meet its own partition and the one below. Long lists are dealt over many tasks.
+    A set meets only its own length partition and the one below. Long lists are dealt over tasks.
     """
-    size = F.size("signatures").cast("long").alias("size")
-    entries = sets.select("digest", size, F.explode("signatures").alias("signature"))
+    signatures, described = F.col("signatures"), ("digest", "size", "partition")
+    entries = (
+        sets.withColumn("size", F.size(signatures).cast("long"))
+        .withColumn("partition", length_partition(signatures, percent))
+        .select(*described, F.explode(signatures).alias("signature"))
+    )
     lengths = pin(entries.groupBy("signature").agg(F.count("*").alias("n")).filter("n > 1"))
     ranked = (
         lookup(entries, lengths, ["signature"])
-        .groupBy("digest", "size")
+        .groupBy(*described)
         .agg(F.sort_array(F.collect_list(F.struct("n", "signature"))).alias("shared"))
     )
     needed = F.ceil(F.col("size") * percent / 100)
     rarest = F.slice("shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)))
-    partition = F.floor(F.log("size") / math.log(100.1 / percent))
-    index = pin(ranked.select("digest", "size", partition.alias("partition"), F.inline(rarest)))
+    index = pin(ranked.select(*described, F.inline(rarest)))
 
     salts = F.ceil(F.col("n") / _ENTRIES_PER_SALT)
     shorter = index.withColumn("salt", F.pmod(F.xxhash64("digest"), salts))
