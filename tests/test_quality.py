@@ -5,6 +5,8 @@ import math
 import pytest
 
 from farelake.operators import audit, incremental, quality
+from farelake.relational.joins import BROADCAST_LIMIT_SETTING
+from farelake.session import pin, settings
 from tests import rows
 
 # Changes to a valid trip, and the rules that it then breaks.
@@ -32,6 +34,16 @@ def records(spark):
     return records_of(spark, b=[rows.line(**changes) for changes, _ in VERDICTS])
 
 
+def test_a_load_beyond_the_limit_for_hashes_finds_the_same_new_events(spark, capsys):
+    silver = rows.silver(spark, [rows.stored(f"e{number}") for number in range(0, 9000, 2)])
+    lines = rows.bronze(spark, {"b": [rows.line(f"e{number}") for number in range(3000)]})
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):
+        new = incremental.new_events(pin(quality.bronze_records(lines)), silver)
+    assert rows.values(new, "event_id") == sorted(f"e{number}" for number in range(1, 3000, 2))
+    new.explain()
+    assert "_words" in capsys.readouterr().out
+
+
 def test_each_record_names_the_rules_it_breaks(records):
     found = quality.classify(records).orderBy("line_no").collect()
     expected = [(not broken, broken) for _, broken in VERDICTS]
