@@ -2,6 +2,9 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before kept. Its result is
 stored as Parquet in the shared folder, so no stage is computed twice or lost with an executor.
+
+All stages take whole texts of any length, turn an empty table into an empty one, and allow nulls
+in any column. The first four return the columns they were given, whatever those are called.
 """
 
 import argparse
@@ -17,17 +20,27 @@ from farelake.sources.store import literal_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive or do not compress like the others."""
+    """Drop documents that are short, repetitive or do not compress like the others.
+
+    Null and empty texts go. Repeated rows stay or go together.
+    """
     return quality.drop_low_quality(docs, quality.fit_bands(docs))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the rows that have a `lang`, and drop texts far from all of them."""
+    """Learn the languages from the rows that have a `lang`, and drop texts far from all of them.
+
+    Null texts and those without a letter go. Without any label, all others stay. Repeated rows
+    stay or go together, and `lang` is left as it is.
+    """
     return language.drop_unknown_languages(docs, language.fit_languages(docs))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occurred before, drop documents that held nothing else, and recount."""
+    """Cut passages that occurred before, drop documents that held nothing else, and recount.
+
+    The least `doc_id` keeps a passage. Null and empty texts stay, and repeated rows fare alike.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     cleaned = line_dedup.remove_repeated_lines(rows)
     untouched = F.col("n_removed_lines") == 0
@@ -43,12 +56,18 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least `doc_id` of each group that 80% of five-word shingles link."""
+    """Keep the least `doc_id` of each group that 80% of five-word shingles link.
+
+    Null and empty texts are linked with nothing and stay. Of repeated rows, one stays.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token IDs and its place in a sequence."""
+    """One row per piece of a document, with its token IDs and its place in a sequence.
+
+    A null or empty text is one piece of the end ID alone. Repeated rows are each packed.
+    """
     pieces = packing.cut_pieces(docs, tokenizer_file(WORD_BPE), SEQUENCE_END_ID)
     return packing.pack_pieces(pieces, packing.stream_count(docs))
 
