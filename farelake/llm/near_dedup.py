@@ -42,9 +42,9 @@ def near_duplicates(
 ) -> DataFrame:
     """Per row, its `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
 
-    Letters A to Z are compared without case. A component holds all documents that a chain of near
-    duplicates connects. It is named by its least `doc_id`, and that document is kept.
-    `block_bytes` bounds what a task compares at once, and has no effect on the result.
+    Texts of any length are compared whole, A to Z without case. A component holds all documents
+    that a chain of near duplicates connects. It is named by its least `doc_id`, and that document
+    is kept. `block_bytes` bounds what a task compares at once, and has no effect on the result.
 
     A null, empty or blank text has no shingles and stands alone. Null IDs count as the greatest,
     and of two texts with one ID the lesser hash is kept. Rows equal in `doc_id` and `text` get

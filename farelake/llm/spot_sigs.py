@@ -119,7 +119,8 @@ def match_fingerprints(fingerprinted: DataFrame, percent: int = 80) -> Matches:
 
     `classes` has each row's `doc_id` and its `class_id`, the least ID with the same signatures. A
     document without signatures is a class of its own and matches nothing. `pairs` has a `class_id`,
-    an `other_class_id` and their `likeness`, once for any two similar classes.
+    an `other_class_id` and their `likeness`, once for any two similar classes. Null IDs count as
+    the greatest, and repeated rows each get their class.
     """
     digest = F.sha2(fingerprint(F.col("signatures")), 256).alias("digest")
     signed = pin(fingerprinted.select("doc_id", "signatures", digest))

@@ -46,7 +46,8 @@ def write_warc(
     Of equal payloads with at least `least_revisit_bytes`, the least `page_id` is the response and
     the others revisit it. Repeated rows each get the same record. A null `page_id` counts as the
     greatest, a null `html` as empty, and a null `url` becomes `about:blank`. Line breaks in a URL
-    are percent-encoded. An empty table writes no archive, and other columns are ignored.
+    are percent-encoded. A page of any length is one record. An empty table writes no archive, and
+    other columns are ignored.
     """
     payload = whole_text("html").cast("binary")
     payloads = pages.select(
