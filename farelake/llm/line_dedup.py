@@ -27,7 +27,9 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     """
     lines = F.split(whole_text(), "\n")
     hashes = let(F.filter(lines, _has_word), lambda filled: _window_hashes(filled, window))
-    windows = docs.select(document_key().alias("key"), F.posexplode(hashes).alias("start", "hash"))
+    # Beside the generator, the key would hash the whole text again for each of its windows.
+    keyed = docs.select(document_key().alias("key"), "text")
+    windows = keyed.select("key", F.posexplode(hashes).alias("start", "hash"))
     first_places = windows.groupBy("hash.high", "hash.low").agg(
         F.min(F.struct("key", "start")).alias("first")
     )

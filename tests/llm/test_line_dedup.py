@@ -1,10 +1,12 @@
 """Later occurrences of a window of lines go, and the first stays."""
 
 import random
+import re
 
 import pytest
 
 from farelake.llm.line_dedup import remove_repeated_lines
+from farelake.session import pin
 from tests.llm.texts import ODD_TEXTS, by_id, documents, numbered
 
 
@@ -50,3 +52,10 @@ def test_repeated_rows_agree_and_null_ids_come_last(spark):
     found = [row.text for row in by_id(remove_repeated_lines(numbered(spark, given)))]
     assert found[:2] + found[4:] == ["a\nb\nc", "a\nb\nc", "own"]
     assert sorted(text.strip() for text in found[2:4]) == ["", "x\ny\nz"]
+
+
+def test_no_window_carries_its_whole_text_and_none_is_joined(spark, capsys):
+    remove_repeated_lines(pin(documents(spark, ["a"]))).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"\[key#\d+\], false, \[start#\d+, hash#\d+\]", plan)
+    assert plan.count("Join") == 1 and "Python" not in plan
