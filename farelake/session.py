@@ -102,7 +102,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer recognizes as such."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(0).limit(0).selectExpr(*nulls)
+    return spark.range(1).selectExpr(*nulls).filter("false")
 
 
 def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
