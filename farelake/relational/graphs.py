@@ -1,6 +1,6 @@
 """Iterative algorithms on a table of directed edges from `node` to `target`.
 
-The graph stays distributed. Each loop pins its state in the shared folder, which bounds the plan
+The graph stays distributed. Each loop keeps its state in the shared folder, which bounds the plan
 and survives a lost executor, and runs until its result is proven rather than for a set number of
 steps.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from farelake.relational.joins import Lookup, byte_size, lookup
 from farelake.session import pin
+from farelake.steps import stored_steps
 
 # The columns for a PageRank estimate and the five steps that are taken from it between checks.
 _STEPS = tuple(f"step_{number}" for number in range(6))
@@ -118,19 +119,20 @@ def link_components(links: DataFrame) -> DataFrame:
     doubles how far every node has looked ahead, so a chain of n nodes takes about log2(n) steps.
     """
     start = links.selectExpr("node", "coalesce(target, node) AS ahead", "node AS least")
-    state = pin(start.withColumn("root", F.lit(None).cast(links.schema["node"].dataType)))
-    while not state.filter("root IS NULL").isEmpty():
-        onward = state.toDF("ahead", "next_ahead", "next_least", "next_root")
-        # A node that is the least of two stretches in a row was passed twice: it is on the cycle.
-        state = pin(
-            lookup(state, onward, ["ahead"]).selectExpr(
+    unknown = F.lit(None).cast(links.schema["node"].dataType)
+    with stored_steps(links.sparkSession) as save:
+        state = save("start", start.withColumn("root", unknown))
+        while not state.filter("root IS NULL").isEmpty():
+            onward = state.toDF("ahead", "next_ahead", "next_least", "next_root")
+            # The least of two stretches in a row was passed twice, so it is on the cycle.
+            jumped = lookup(state, onward, ["ahead"]).selectExpr(
                 "node",
                 "next_ahead AS ahead",
                 "least(least, next_least) AS least",
                 "coalesce(root, next_root, IF(least = next_least, least, NULL)) AS root",
             )
-        )
-    return state.selectExpr("node", "root AS component")
+            state = save("jumped", jumped)
+        return pin(state.selectExpr("node", "root AS component"))
 
 
 def shortest_paths(edges: DataFrame, nodes: DataFrame, origins: DataFrame) -> DataFrame:

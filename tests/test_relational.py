@@ -3,6 +3,7 @@
 import heapq
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -175,6 +176,13 @@ def test_components_follow_long_chains_and_long_cycles(spark):
     assert rows.values(sizes, "component", "count") == [(100, 101), (200, 38), (300, 1)]
 
 
+def test_many_steps_do_not_inflate_the_estimated_size(spark, capsys):
+    """An estimate that is multiplied from step to step stalls the planning of long chains."""
+    chain = spark.range(60).selectExpr("id AS node", "nullif(id + 1, 60) AS target")
+    graphs.link_components(chain).explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize(("bytes_per_key", "most_others"), [(47, 5), (2, 600), (0.5, 200_000)])
 def test_a_load_too_large_for_its_hashes_still_narrows_the_table(spark, bytes_per_key, most_others):
     table = spark.range(220_000).selectExpr("nullif(string(id), '0') AS key")
