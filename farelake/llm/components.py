@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.relational.joins import Lookup
 from farelake.session import pin
+from farelake.steps import stored_steps
 
 # Two longs as an entry of a broadcast hash table.
 _EDGE_BYTES = 64
@@ -17,18 +18,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That least node has no row itself. In every step a node follows the pointer of its least
     neighbour, and hands its other links over to that neighbour, until only stars are left. Edges
-    never grow in number, and each step is pinned, so a lost executor costs part of one step.
+    never grow in number, and each step is stored, so a lost executor costs part of one step.
     """
     cores = links.sparkSession.sparkContext.defaultParallelism
-    edges = _merged(links, *map(F.col, links.columns), moved=F.lit(True))
-    count = edges.count()
-    any_moved = count > 0
-    while any_moved:
-        # Links are few beside the corpus for which the shuffle partitions were chosen.
-        readers = max(cores, count // _EDGES_PER_TASK)
-        edges = _shorten(edges.coalesce(readers), count).coalesce(readers)
-        count, any_moved = edges.agg(F.count("*"), F.max("moved")).first()
-    return edges.drop("moved")
+    with stored_steps(links.sparkSession) as save:
+        edges = save("edges", _merged(links, *map(F.col, links.columns), moved=F.lit(True)))
+        count = edges.count()
+        any_moved = count > 0
+        while any_moved:
+            # Links are few beside the corpus for which the shuffle partitions were chosen.
+            writers = max(cores, count // _EDGES_PER_TASK)
+            edges = save("edges", _shorten(edges, count).coalesce(writers))
+            count, any_moved = edges.agg(F.count("*"), F.max("moved")).first()
+        return pin(edges.drop("moved"))
 
 
 def _shorten(edges: DataFrame, count: int) -> DataFrame:
@@ -48,4 +50,4 @@ def _merged(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataF
     """Each edge once, pointing from its greater end to its lesser."""
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("component")
     edges = rows.select(*ends, moved.alias("moved")).filter("node != component")
-    return pin(edges.groupBy("node", "component").agg(F.max("moved").alias("moved")))
+    return edges.groupBy("node", "component").agg(F.max("moved").alias("moved"))

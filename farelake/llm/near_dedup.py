@@ -11,8 +11,6 @@ No step makes a row per pair, and no list or neighbourhood must fit in a task (s
 """
 
 import math
-from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +20,8 @@ from farelake.llm.bottom_k import SKETCH_COLUMNS, BottomK
 from farelake.llm.columns import document_key, unused_name, whole_text
 from farelake.llm.linking import link_within_groups
 from farelake.relational.joins import Lookup, byte_size, lookup, narrow_to
-from farelake.session import pin, settings
-from farelake.sources.store import literal_path, temporary_path
+from farelake.session import pin
+from farelake.steps import Save, stored_steps
 
 BLOCK_BYTES = 1024 * 1024
 
@@ -69,8 +67,7 @@ def drop_near_duplicates(docs: DataFrame, method: BottomK = BottomK()) -> DataFr
 def _keepers(docs: DataFrame, method: BottomK, block_bytes: int) -> DataFrame:
     """The `key` and `n_shingles` of each row, and the key of its component's `keeper`."""
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
-    with temporary_path(docs.sparkSession) as work:
-        save = partial(_save, work)
+    with stored_steps(docs.sparkSession) as save:
         sketches = with_computed(texts, F.col("text"), method.sketch, SKETCH_COLUMNS)
         sketched = save("sketched", sketches.drop("text"))
         sets = save("sets", _distinct_sets(sketched))
@@ -88,14 +85,6 @@ def _keepers(docs: DataFrame, method: BottomK, block_bytes: int) -> DataFrame:
         return pin(found.select("key", "n_shingles", F.coalesce(keeper, "key").alias("keeper")))
 
 
-def _save(work: str, name: str, rows: DataFrame) -> DataFrame:
-    """Store a step as Parquet, of which later steps read few columns, and free its shuffles."""
-    spark, path = rows.sparkSession, f"{work}/{name}"
-    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
-
-
 def _distinct_sets(sketched: DataFrame) -> DataFrame:
     """One `node` per set, with the least `key` that has it. Stored, the numbers cannot change."""
     alike = [F.first(name).alias(name) for name in ("n_shingles", "sketch", "needed", "outline")]
@@ -137,10 +126,7 @@ def _with_texts(neighbourhoods: DataFrame, sets: DataFrame, texts: DataFrame) ->
 
 
 def _without_loners(
-    neighbours: DataFrame,
-    method: BottomK,
-    crowd_bytes: int,
-    save: Callable[[str, DataFrame], DataFrame],
+    neighbours: DataFrame, method: BottomK, crowd_bytes: int, save: Save
 ) -> DataFrame:
     """Drop the texts in crowded neighbourhoods that have too many shingles to themselves.
 

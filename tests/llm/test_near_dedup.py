@@ -118,3 +118,11 @@ def test_components_of_chains_stars_and_tangles(spark, either_size):
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
     least = least_reachable(range(300), links)
     assert sorted(found.collect()) == [(node, root) for node, root in least.items() if node != root]
+
+
+def test_many_steps_do_not_inflate_the_estimated_size(spark, capsys):
+    """An estimate that is multiplied from step to step stalls the planning of long chains."""
+    found = connected_components(spark.range(300).selectExpr("xxhash64(id)", "xxhash64(id + 1)"))
+    assert [size for _, size in found.groupBy("component").count().collect()] == [300]
+    found.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
