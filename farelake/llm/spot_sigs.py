@@ -1,19 +1,17 @@
 """SpotSigs document fingerprints (Theobald, Siddharth and Paepcke, SIGIR 2008), all in the JVM.
 
 A signature is a common word together with the content words that follow it. Common words mark
-running prose, so menus, tables and other page furniture leave few signatures.
+running prose, so menus, tables and other page furniture leave few signatures. `spot_matching`
+finds the similar fingerprints of a whole corpus.
 """
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.columns import let, positions, whole_text
-from farelake.relational.joins import lookup
-from farelake.session import pin
 
 # Articles, conjunctions, prepositions and forms of "to be" in English, German, French and Spanish.
 COMMON_WORDS = tuple(
@@ -27,14 +25,6 @@ COMMON_WORDS = tuple(
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _MOST_WORDS_PER_ANCHOR = 25
-_ENTRIES_PER_SALT = 256
-
-
-class Matches(NamedTuple):
-    """Documents with equal fingerprints form a class, and `pairs` joins the similar classes."""
-
-    classes: DataFrame
-    pairs: DataFrame
 
 
 def spot_signatures(
@@ -88,20 +78,25 @@ def likeness(ones: Column, others: Column) -> Column:
     )
 
 
-def length_partition(signatures: Column, percent: int = 80) -> Column:
-    """The partition of a set by its length; null if it is empty.
+def length_partition(size: Column, percent: int = 80) -> Column:
+    """The partition of a set of `size` signatures; null if it is empty.
 
     The bounds grow by the factor that two sets with a likeness of `percent` may differ in, so
     such sets lie in the same partition or in neighbouring ones.
     """
-    return F.floor(F.log(F.size(signatures)) / math.log(100.1 / percent))
+    return F.floor(F.log(size) / math.log(100.1 / percent))
+
+
+def sizes_allow(size: Column, other_size: Column, percent: int = 80) -> Column:
+    """Whether sets of these sizes can have a likeness of `percent`."""
+    sizes = size.cast("long"), other_size.cast("long")
+    return 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
 
 
 def pruned_likeness(ones: Column, others: Column, percent: int = 80) -> Column:
     """The `likeness` if it reaches `percent`, or else null. Sets too unequal are not compared."""
-    sizes = F.size(ones).cast("long"), F.size(others).cast("long")
     reached = let(likeness(ones, others), lambda alike: F.when(alike >= percent / 100, alike))
-    return F.when(100 * F.least(*sizes) >= percent * F.greatest(*sizes), reached)
+    return F.when(sizes_allow(F.size(ones), F.size(others), percent), reached)
 
 
 def with_fingerprints(docs: DataFrame, anchors: Sequence[str] = COMMON_WORDS) -> DataFrame:
@@ -112,63 +107,3 @@ def with_fingerprints(docs: DataFrame, anchors: Sequence[str] = COMMON_WORDS) ->
     """
     signed = docs.withColumn("signatures", spot_signatures(whole_text(), anchors))
     return signed.withColumn("fingerprint", fingerprint(F.col("signatures")))
-
-
-def match_fingerprints(fingerprinted: DataFrame, percent: int = 80) -> Matches:
-    """Find all documents whose `signatures` have a likeness of at least `percent`.
-
-    `classes` has each row's `doc_id` and its `class_id`, the least ID with the same signatures. A
-    document without signatures is a class of its own and matches nothing. `pairs` has a `class_id`,
-    an `other_class_id` and their `likeness`, once for any two similar classes. Null IDs count as
-    the greatest, and repeated rows each get their class.
-    """
-    digest = F.sha2(fingerprint(F.col("signatures")), 256).alias("digest")
-    signed = pin(fingerprinted.select("doc_id", "signatures", digest))
-    sets = pin(
-        signed.filter(F.size("signatures") > 0)
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("class_id"), F.first("signatures").alias("signatures"))
-    )
-    members = lookup(signed.drop("signatures"), sets.drop("signatures"), ["digest"], "left")
-    classes = members.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
-
-    other_sets = sets.toDF("other_digest", "other_class_id", "other_signatures")
-    compared = _candidates(sets, percent).join(sets, "digest").join(other_sets, "other_digest")
-    alike = pruned_likeness(F.col("signatures"), F.col("other_signatures"), percent)
-    # As a generator, the comparison is made once. A filter would get a copy of it.
-    matched = F.explode(F.array_compact(F.array(alike))).alias("likeness")
-    return Matches(classes, compared.select("class_id", "other_class_id", matched))
-
-
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets of similar length that share one of their rarest signatures.
-
-    A set meets only its own length partition and the one below. Long lists are dealt over tasks.
-    """
-    signatures, described = F.col("signatures"), ("digest", "size", "partition")
-    entries = (
-        sets.withColumn("size", F.size(signatures).cast("long"))
-        .withColumn("partition", length_partition(signatures, percent))
-        .select(*described, F.explode(signatures).alias("signature"))
-    )
-    lengths = pin(entries.groupBy("signature").agg(F.count("*").alias("n")).filter("n > 1"))
-    ranked = (
-        lookup(entries, lengths, ["signature"])
-        .groupBy(*described)
-        .agg(F.sort_array(F.collect_list(F.struct("n", "signature"))).alias("shared"))
-    )
-    needed = F.ceil(F.col("size") * percent / 100)
-    rarest = F.slice("shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)))
-    index = pin(ranked.select(*described, F.inline(rarest)))
-
-    salts = F.ceil(F.col("n") / _ENTRIES_PER_SALT)
-    shorter = index.withColumn("salt", F.pmod(F.xxhash64("digest"), salts))
-    longer = (
-        index.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .withColumn("partition", F.explode(F.array("partition", F.col("partition") - 1)))
-        .withColumnsRenamed({"digest": "other_digest", "size": "other_size"})
-    )
-    in_order = "size < other_size OR (size = other_size AND digest < other_digest)"
-    met = shorter.join(longer, ["signature", "partition", "salt"]).filter(in_order)
-    close_enough = met.filter(100 * F.col("size") >= percent * F.col("other_size"))
-    return close_enough.select("digest", "other_digest").distinct()

@@ -12,6 +12,7 @@ from farelake.llm import (
     near_dedup,
     packing,
     quality,
+    spot_matching,
     spot_sigs,
     token_counts,
     token_files,
@@ -44,6 +45,10 @@ def round_trip_archives(docs):
     return warc.archived_pages(read_warc(docs.sparkSession, folder))
 
 
+def match(docs):
+    return spot_matching.match_fingerprints(spot_sigs.with_fingerprints(docs))
+
+
 def pack(docs):
     pieces = packing.cut_pieces(docs, tokenizer_file(BYTE_BPE), end_id=0)
     return packing.pack_pieces(pieces, packing.stream_count(docs))
@@ -64,6 +69,7 @@ def count_tokens(docs):
         round_trip_archives,
         round_trip_token_files,
         spot_sigs.with_fingerprints,
+        match,
         near_dedup.near_duplicates,
         pack,
         line_dedup.remove_repeated_lines,

@@ -1,12 +1,13 @@
 """Spot signatures and their matching equal a plain statement of the method."""
 
+import random
 import re
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.llm import spot_sigs
+from farelake.llm import spot_matching, spot_sigs
 from tests.llm.texts import by_id, documents, edited, prose
 
 
@@ -57,23 +58,69 @@ def test_page_furniture_leaves_the_fingerprint_alone(spark):
     assert found[3:] == ["", ""]
 
 
+def plain_matches(sets: list[frozenset], percent: int) -> list[tuple[int, int, int]]:
+    groups = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if sets[a] and groups[a] != groups[b] and jaccard(sets[a], sets[b]) >= percent / 100:
+            least, other = sorted((groups[a], groups[b]))
+            groups = [least if group == other else group for group in groups]
+    return [(n, sets.index(own) if own else n, groups[n]) for n, own in enumerate(sets)]
+
+
+def matched_sets(spark, sets: list[frozenset], percent: int = 80) -> list[tuple]:
+    rows = [(number, sorted(own)) for number, own in enumerate(sets)]
+    signed = spark.createDataFrame(rows, "doc_id long, signatures array<long>")
+    return list(map(tuple, by_id(spot_matching.match_fingerprints(signed, percent))))
+
+
 @pytest.mark.parametrize("percent", [50, 80])
-def test_pruning_loses_no_pair(spark, percent, monkeypatch):
-    monkeypatch.setattr(spot_sigs, "_ENTRIES_PER_SALT", 4)
+def test_groups_equal_those_of_comparing_all_texts(spark, percent, monkeypatch):
+    monkeypatch.setattr(spot_matching, "_TILE_SIDE", 2)
     stories = [prose(20 + 17 * seed, seed) for seed in range(12)]
     texts = [None, "", *stories, *stories[:3]]
-    texts += [edited(story, changes, changes) for story in stories for changes in (1, 3, 8)]
+    texts += [edited(story, changes, changes) for story in stories for changes in (1, 2, 3, 8)]
     texts += [story[: len(story) * tenths // 10] for story in stories for tenths in (5, 8, 9)]
-    sets = list(map(plain_signatures, texts))
-    classes = {n: sets.index(own) if own else n for n, own in enumerate(sets)}
-    heads = [n for n, head in classes.items() if n == head and sets[n]]
-    likenesses = {frozenset((a, b)): jaccard(sets[a], sets[b]) for a, b in combinations(heads, 2)}
 
     fingerprinted = spot_sigs.with_fingerprints(documents(spark, texts))
-    matches = spot_sigs.match_fingerprints(fingerprinted, percent)
+    found = by_id(spot_matching.match_fingerprints(fingerprinted, percent))
+
+    assert list(map(tuple, found)) == plain_matches(list(map(plain_signatures, texts)), percent)
+    assert sum(row.class_id != row.group_id for row in found) > 30
+
+
+def test_pruning_loses_no_pair(spark):
+    """Every pair stands alone, so no chain could make up for a lost one."""
+    sets = []
+    for size in range(2, 130):
+        least = -(-size * 80 // 100)
+        for kept in (least, least - 1):
+            first = 1000 * len(sets)
+            sets += [frozenset(range(first, first + n)) for n in (size, kept)]
+    assert matched_sets(spark, sets) == plain_matches(sets, 80)
+
+
+def test_sparse_links_in_long_lists_are_all_found(spark, either_size, monkeypatch):
+    monkeypatch.setattr(spot_matching, "_TILE_SIDE", 8)
+    draw = random.Random(1)
+    sets = [frozenset(draw.sample(range(16), 9)) for _ in range(200)]
+    expected = plain_matches(sets, 80)
+    assert 50 < len({group for *_, group in expected}) < 150
+    assert matched_sets(spark, sets) == expected
+
+
+def test_a_mass_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, similar = [], spot_matching._similar
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return similar(pairs, *arguments)
+
+    monkeypatch.setattr(spot_matching, "_similar", counting)
+    draw = random.Random(2)
+    copies = [frozenset([*draw.sample(range(50), 48), -number]) for number in range(1, 2001)]
+    strangers = [frozenset([*range(40), *range(100 * n, 100 * n + 10)]) for n in (1, 2)]
+
+    found = matched_sets(spark, [*copies, *strangers])
 
-    assert dict(matches.classes.collect()) == classes
-    expected = {pair: alike for pair, alike in likenesses.items() if alike >= percent / 100}
-    found = matches.pairs.collect()
-    assert len(found) == len(expected) > 30
-    assert {frozenset(row[:2]): row.likeness for row in found} == expected
+    assert [group for *_, group in found] == [0] * 2000 + [2000, 2001]
+    assert sum(compared) < 10 * len(copies)
