@@ -16,8 +16,8 @@ from farelake.errors import LakeError
 from farelake.functions.batch_names import batch_day
 from farelake.schemas import QUARANTINE, STRING, extended
 from farelake.session import from_rows
+from farelake.sources.scattered import ScatteredTable
 from farelake.sources.store import Store
-from farelake.sources.tables import Table
 
 Layout = Literal["batch", "batch_and_date"]
 
@@ -32,22 +32,27 @@ _FOLDERS = {"batch": _BATCH_FOLDER, "batch_and_date": (*_BATCH_FOLDER, "event_da
 class Quarantine:
     """The rejects of a lake."""
 
-    table: Table
+    table: ScatteredTable
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, layout: Layout | None = None) -> Self:
         """The quarantine under `root`. It keeps the layout it was first written in."""
         schema = extended(STORED_REJECT, batch_day=STRING)
-        tables = {key: Table(spark, f"{root}/by_{key}", schema, by) for key, by in _FOLDERS.items()}
+        tables = {
+            key: ScatteredTable(spark, f"{root}/by_{key}", schema, columns)
+            for key, columns in _FOLDERS.items()
+        }
         stored = next((name for name, table in tables.items() if table.exists()), None)
         if stored and layout and stored != layout:
             raise LakeError(f"The quarantine under {root} is laid out by {stored}, not by {layout}")
         return cls(tables[stored or layout or "batch"])
 
-    def read(self) -> DataFrame:
-        """All stored rejects."""
-        # Spark reads an empty partition value back as null, which a batch ID never is.
-        return self.table.read().select(*STORED_REJECT.names).fillna({"source_batch_id": ""})
+    def read(self, batch_id: str | None = None) -> DataFrame:
+        """All stored rejects, or those of one batch, for which no other file is opened."""
+        # An empty partition value is read back as null, which a batch ID never is.
+        source = F.ifnull("source_batch_id", F.lit(""))
+        rows = self.table.read() if batch_id is None else self.table.read_where(source == batch_id)
+        return rows.withColumn("source_batch_id", source).select(*STORED_REJECT.names)
 
     def append(self, rejects: DataFrame) -> None:
         """Add rejects, leaving the earlier ones of their batches in place."""

@@ -21,7 +21,7 @@ from farelake.sources.task_files import Entry
 PARALLEL_REQUESTS = 16
 
 # What Spark names the folder of a null or empty partition value.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def literal_path(path: str) -> str:
@@ -68,7 +68,7 @@ class Store:
         """The values, as text, of the `column=value` folders directly inside a folder."""
         start = f"{column}="
         values = [name.removeprefix(start) for name in self.names(folder) if name.startswith(start)]
-        return ["" if value == _NO_VALUE else unquote(value) for value in values]
+        return ["" if value == NO_VALUE else unquote(value) for value in values]
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""
