@@ -56,11 +56,18 @@ class Quarantine:
 
     def append(self, rejects: DataFrame) -> None:
         """Add rejects, leaving the earlier ones of their batches in place."""
-        self.table.append(rejects.withColumn("batch_day", batch_day("source_batch_id")))
+        self.table.append(_with_day(rejects))
 
     def replace(self, batches: DataFrame, rejects: DataFrame) -> None:
         """Make `rejects` the only rows of each `batch_id` in `batches`, and leave the others."""
         folders = batches.select(batch_day("batch_id"), F.col("batch_id")).toDF(*_BATCH_FOLDER)
+        if self.table.open_to_tasks():
+            self.table.replace_folders(folders, _with_day(rejects))
+        else:
+            self._clear_through_hadoop(folders)
+            self.append(rejects)
+
+    def _clear_through_hadoop(self, folders: DataFrame) -> None:
         # A name for each folder of this load, as Spark itself holds while it commits a write.
         replaced = set(map(tuple, folders.collect()))
         spark, root = self.table.spark, self.table.path
@@ -72,4 +79,7 @@ class Quarantine:
         }
         if outdated := replaced & stored:
             self.table.clear_partitions(from_rows(spark, outdated, folders.schema))
-        self.append(rejects)
+
+
+def _with_day(rejects: DataFrame) -> DataFrame:
+    return rejects.withColumn("batch_day", batch_day("source_batch_id"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farelake.schemas import STRING, extended, struct_of
+from farelake.relational.joins import join_null_safe
+from farelake.schemas import BOOLEAN, STRING, extended, struct_of
 from farelake.session import file_settings, from_rows, pin
 from farelake.sources import small_files
 from farelake.sources.store import NO_VALUE
@@ -50,13 +51,42 @@ class ScatteredTable(Table):
         return rows.withColumns(self._values_in("_folder")).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        self._store.make_folder(self.path)
-        if not can_reach(self._root):
+        if not self.open_to_tasks():
             super().append(rows)
             return
         with self._pieces(rows) as written:
             self._publish(written)
 
+    def open_to_tasks(self) -> bool:
+        """Create the table's folder if it is missing, and tell whether tasks can write to it."""
+        self._store.make_folder(self.path)
+        return can_reach(self._root)
+
+    def replace_folders(self, folders: DataFrame, rows: DataFrame) -> None:
+        """Empty the `folders` that leading partition columns name, and add `rows`.
+
+        The table must be open to tasks. Nothing is cleared before all rows are written, and a
+        folder that already holds the very same files is left alone.
+        """
+        columns = [name for name in self.partition_by if name in folders.columns]
+        texts = [F.nullif(F.col(name).cast(STRING), F.lit("")).alias(name) for name in columns]
+        compare = partial(small_files.compare, self._root, columns)
+        state = struct_of(**dict.fromkeys(columns, STRING), is_current=BOOLEAN)
+        with self._pieces(rows) as written:
+            located = written.withColumns(self._values_in("path"))
+            new = located.select(*texts, F.struct(*_WRITTEN.names).alias("file"))
+            states = pin(
+                new.unionByName(folders.select(*texts), allowMissingColumns=True)
+                .groupBy(*columns)
+                .agg(F.collect_list("file").alias("new"), F.some(F.isnull("file")).alias("named"))
+                .filter("named")
+                .mapInArrow(compare, state)
+            )
+            if not (outdated := states.filter("NOT is_current")).isEmpty():
+                self.clear_partitions(outdated)
+            missing = join_null_safe(new, states.filter("is_current"), columns, "left_anti")
+            self._publish(missing.select("file.*"))
+
     @property
     def _root(self) -> str:
         return self._store.qualify(self.path)
@@ -65,7 +95,9 @@ class ScatteredTable(Table):
     def _pieces(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Write `rows` out of sight. Only the files of tasks that succeeded are in the result."""
         texts = {name: F.col(name).cast(STRING) for name in self.partition_by}
-        ordered = self._arranged(rows).withColumns(texts).sortWithinPartitions(*self.partition_by)
+        # In a fixed order, the same rows make the same file.
+        order = (*self.partition_by, F.xxhash64(*self.schema.names))
+        ordered = self._arranged(rows).withColumns(texts).sortWithinPartitions(*order)
         with file_settings(rows.sparkSession), self._store.work_folder(self._root) as work:
             write = partial(small_files.write, work, self.partition_by)
             yield pin(ordered.mapInArrow(write, _WRITTEN))

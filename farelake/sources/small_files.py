@@ -2,6 +2,7 @@
 them out. Paths are relative to the table's `root`, and partition values are text.
 """
 
+import hashlib
 import re
 import sys
 import uuid
@@ -32,6 +33,9 @@ _MANY_ROWS = 1000
 # How much a reader gathers before it hands rows to Spark.
 _CHUNK_ROWS, _CHUNK_BYTES = 2048, 16 * 1024 * 1024
 
+# A larger folder is replaced without a look at its content.
+_MOST_COMPARED_BYTES = 4 * 1024 * 1024
+
 
 def write(work: str, columns: Sequence[str], rows: Chunks) -> Chunks:
     """Write each run of rows that agree in `columns` as a `piece`, which belongs at `path`."""
@@ -76,6 +80,32 @@ def publish(root: str, written: Chunks) -> Chunks:
         yield chunk.select(["path"])
 
 
+def compare(root: str, columns: Sequence[str], folders: Chunks) -> Chunks:
+    """Whether the folder that `columns` name `is_current`: it holds just what its `new` files do.
+
+    This is null for a folder without data.
+    """
+    files, base = file_system(root)
+
+    def digest(file: str) -> bytes:
+        with files.open_input_file(file) as content:
+            length = min(content.size(), _MOST_COMPARED_BYTES + 1)
+            return hashlib.sha256(content.read(length)).digest()
+
+    def is_current(row: dict) -> bool | None:
+        stored = _data_files(files, base, _folder({name: row[name] for name in columns}))
+        if not stored:
+            return None
+        if len(stored) != len(row["new"]) or sum(size for _, size in stored) > _MOST_COMPARED_BYTES:
+            return False
+        old = sorted((dirname(path), digest(f"{base}/{path}")) for path, _ in stored)
+        return old == sorted((dirname(file["path"]), digest(file["piece"])) for file in row["new"])
+
+    for chunk in folders:
+        states = pa.array(map(is_current, chunk.to_pylist()), pa.bool_())
+        yield chunk.select(list(columns)).append_column("is_current", states)
+
+
 def children(root: str, folders: Chunks) -> Chunks:
     """The `path` of every folder directly inside each `path`."""
     files, base = file_system(root)

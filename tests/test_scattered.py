@@ -71,3 +71,21 @@ def test_a_task_that_renames_files_can_run_again(tmp_path):
     for _ in range(2):
         list(small_files.publish(f"file:{tmp_path}", [written]))
     assert (tmp_path / "a=1/b=2/part").read_text() == "rows"
+
+
+def test_a_repeated_replacement_touches_only_the_batches_whose_rejects_differ(spark, lake):
+    same = [rows.line("free", fare_inr=0), "not json", "not json"]
+    before = {"same": same, "": same, "changed": ["cut 1"], "halved": ["cut"] * 2}
+    after = {"same": same[::-1], "": same, "changed": ["cut 2"], "halved": ["cut"]}
+    ingest.rebuild_quarantine(lake, rows.bronze(spark, before), rows.NOW)
+    first_files = rows.data_files(lake.root)
+
+    ingest.rebuild_quarantine(lake, rows.bronze(spark, after), rows.NOW)
+
+    assert len(first_files & rows.data_files(lake.root)) == 2
+    expected = sorted((batch, line) for batch, lines in after.items() for line in lines)
+    assert rows.values(lake.quarantine.read(), "source_batch_id", "raw_line") == expected
+
+    later = rows.at(days=99)
+    ingest.rebuild_quarantine(lake, rows.bronze(spark, after), later)
+    assert rows.values(lake.quarantine.read(), "ingestion_timestamp") == [rows.naive(later)] * 8
