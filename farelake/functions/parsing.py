@@ -97,7 +97,8 @@ def _with_sole_value(rows: DataFrame, name: str, line: Column, values: Column) -
 def _may_be_altered(text: Column, data_type: DataType) -> Column:
     """Whether a parsed text looks as if it had passed through a double, and that could matter."""
     if data_type == STRING:
-        return text.rlike(r'\A(?:-?\d++\.|0\z|["\[{])')
+        is_fraction = text.contains(".") & text.rlike(r"\A-?\d++\.")
+        return is_fraction | (text == "0") | F.left(text, F.lit(1)).isin('"', "[", "{")
     # NaN and infinity come back with quotes around them.
     return text.contains(".") if data_type == INT else text.startswith('"')
 
@@ -118,15 +119,12 @@ def to_int(text: Column) -> Column:
 
 def to_timestamp(text: Column) -> Column:
     """An ISO-8601 date with an optional time and offset, which default to midnight and UTC."""
-
-    def part(group: int, default: str) -> Column:
-        found = F.nullif(F.regexp_extract(text, _ANY_TIME, group), F.lit(""))
-        return F.coalesce(found, F.lit(default))
-
-    defaults = ("no date", "00", "00", "00", "0", "Z")
-    parts = [part(group, default) for group, default in enumerate(defaults, start=1)]
-    completed = F.format_string("%sT%s:%s:%s.%s%s", *parts)
-    return F.when(text.rlike(_COMPLETE_TIME), text).otherwise(completed).try_cast("timestamp")
+    # Few expressions keep the generated conversion of a record small enough for the JVM to compile.
+    spread = F.regexp_replace(text, _ANY_TIME, r"$1T$2:$3:$4.$5\0$6")
+    timed = F.regexp_replace(spread, r"(?<=[T:])(?=[:.])", "00")
+    completed = F.regexp_replace(timed, r"\.\d++\z", "$0Z")
+    accepted = F.when(text.rlike(_COMPLETE_TIME), text).when(text.rlike(_ANY_TIME), completed)
+    return accepted.try_cast("timestamp")
 
 
 def convert(text: Column, data_type: DataType) -> Column:

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from datetime import datetime
 
 import pytest
@@ -58,6 +59,9 @@ CONVERSIONS = [
     ("event_timestamp", '"2024-01-01 01:02:03.000004"', datetime(2024, 1, 1, 1, 2, 3, 4)),
     ("event_timestamp", '"2024-01-01T01:02-0100"', datetime(2024, 1, 1, 2, 2)),
     ("event_timestamp", '"2024-01-01"', datetime(2024, 1, 1)),
+    ("event_timestamp", '"2024-01-01T07"', datetime(2024, 1, 1, 7)),
+    ("event_timestamp", '"2024-01-01-02:30"', datetime(2024, 1, 1, 2, 30)),
+    ("event_timestamp", '"2024-01-01T01:02:03,5+01"', datetime(2024, 1, 1, 0, 2, 3, 500000)),
     ("event_timestamp", '"2024-02-30T00:00:00Z"', None),
     ("event_timestamp", '"2024-01-01T25:00:00Z"', None),
     ("event_timestamp", '"01/02/2024 10:00"', None),
@@ -117,6 +121,13 @@ def test_an_ordinary_line_is_parsed_only_once(spark, monkeypatch):
     assert len(quality.bronze_records(lines).collect()) == 3
 
 
+def test_the_generated_parser_is_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    rows.bronze(spark, {"b": [rows.line()]}).write.parquet(folder := str(tmp_path / "lines"))
+    quality.classify_lines(spark.read.parquet(folder)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_blank_lines_are_no_records_and_repeated_lines_are(spark):
     lines = rows.bronze(spark, {"b": ["", " \t\r", "\ufeff", rows.line(), rows.line()]})
     assert rows.values(quality.bronze_records(lines), "event_id") == ["e1", "e1"]
