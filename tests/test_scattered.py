@@ -7,11 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from farelake.plans import ingest
+from farelake.plans import ingest, runs
 from farelake.schemas import DATE, INT, STRING, struct_of
 from farelake.sources import small_files
 from farelake.sources.lake import Lake
 from farelake.sources.scattered import ScatteredTable
+from farelake.sources.store import Store
 from farelake.sources.tables import Table
 from tests import rows
 
@@ -89,3 +90,15 @@ def test_a_repeated_replacement_touches_only_the_batches_whose_rejects_differ(sp
     later = rows.at(days=99)
     ingest.rebuild_quarantine(lake, rows.bronze(spark, after), later)
     assert rows.values(lake.quarantine.read(), "ingestion_timestamp") == [rows.naive(later)] * 8
+
+
+def test_a_backlog_run_leaves_the_listing_of_stored_batches_to_the_tasks(lake, monkeypatch):
+    listed, names = [], Store.names
+    monkeypatch.setattr(Store, "names", lambda store, at: listed.append(at) or names(store, at))
+    for number in (1, 2):
+        rows.land(lake, rows.batch(number), rows.line(), "not json")
+
+    runs.backlog_run(lake, lambda: rows.NOW).execute()
+
+    assert rows.values(lake.quarantine.read(), "source_batch_id") == [rows.batch(1), rows.batch(2)]
+    assert not any("batch_day=" in folder for folder in listed)
