@@ -1,8 +1,10 @@
 """The quarantine: the rejects of each batch, replaced whenever that batch is ingested again.
 
-Every batch has a folder of its own under its day, so replacing one neither lists nor rewrites the
-files of any other. Large batches can be partitioned further by `event_date`. For small ones that
-would leave a file for every few rejects.
+A load of a few batches gives each a folder of its own under its day, so replacing one rewrites the
+files of no other. For a backlog that would leave a file for every few rejects, so its batches are
+pooled: they share their day's files. Replacing a pooled batch rewrites the pool of that day only.
+
+Where batches are large, they can be partitioned further by `event_date`, and are never pooled.
 """
 
 from dataclasses import dataclass
@@ -14,25 +16,31 @@ from pyspark.sql.types import ArrayType
 
 from farelake.errors import LakeError
 from farelake.functions.batch_names import batch_day
+from farelake.relational.joins import join_null_safe
 from farelake.schemas import QUARANTINE, STRING, extended
-from farelake.session import from_rows
+from farelake.session import from_rows, no_rows, pin
 from farelake.sources.scattered import ScatteredTable
 from farelake.sources.store import Store
+from farelake.sources.tables import Table
 
 Layout = Literal["batch", "batch_and_date"]
 
 # Typing turns a bad value into null, so stored rejects also keep the line and what it broke.
 STORED_REJECT = extended(QUARANTINE, failed_rules=ArrayType(STRING), raw_line=STRING)
 
+# A load of more batches than this is pooled.
+MOST_OWN_FOLDERS = 200
+
 _BATCH_FOLDER = ("batch_day", "source_batch_id")
 _FOLDERS = {"batch": _BATCH_FOLDER, "batch_and_date": (*_BATCH_FOLDER, "event_date")}
 
 
 @dataclass(frozen=True)
 class Quarantine:
-    """The rejects of a lake."""
+    """The rejects of a lake: in `table` by batch, and in the `pool` by day, if it has one."""
 
     table: ScatteredTable
+    pool: Table | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, layout: Layout | None = None) -> Self:
@@ -42,30 +50,78 @@ class Quarantine:
             key: ScatteredTable(spark, f"{root}/by_{key}", schema, columns)
             for key, columns in _FOLDERS.items()
         }
-        stored = next((name for name, table in tables.items() if table.exists()), None)
+        pools = {"batch": Table(spark, f"{root}/by_day", schema, ("batch_day",))}
+        places = [*tables.items(), *pools.items()]
+        stored = next((name for name, table in places if table.exists()), None)
         if stored and layout and stored != layout:
             raise LakeError(f"The quarantine under {root} is laid out by {stored}, not by {layout}")
-        return cls(tables[stored or layout or "batch"])
+        chosen = stored or layout or "batch"
+        return cls(tables[chosen], pools.get(chosen))
 
     def read(self, batch_id: str | None = None) -> DataFrame:
-        """All stored rejects, or those of one batch, for which no other file is opened."""
+        """All stored rejects, or those of one batch, from its folder and its day's pool alone."""
         # An empty partition value is read back as null, which a batch ID never is.
         source = F.ifnull("source_batch_id", F.lit(""))
         rows = self.table.read() if batch_id is None else self.table.read_where(source == batch_id)
+        if self.pool:
+            pooled = self.pool.read()
+            if batch_id is not None:
+                on_day = (F.col("batch_day") == batch_day(F.lit(batch_id))) | F.isnull("batch_day")
+                pooled = pooled.filter(on_day & (source == batch_id))
+            rows = rows.unionByName(pooled)
         return rows.withColumn("source_batch_id", source).select(*STORED_REJECT.names)
 
     def append(self, rejects: DataFrame) -> None:
         """Add rejects, leaving the earlier ones of their batches in place."""
-        self.table.append(_with_day(rejects))
+        if self._pools(rejects.select("source_batch_id")):
+            self.pool.recover()
+            self.pool.append(_with_day(rejects))
+        else:
+            self.table.append(_with_day(rejects))
 
     def replace(self, batches: DataFrame, rejects: DataFrame) -> None:
-        """Make `rejects` the only rows of each `batch_id` in `batches`, and leave the others."""
+        """Make `rejects` the only rows of each `batch_id` in `batches`, and leave the others.
+
+        A batch that moves into or out of the pool is stored before its old rows go. A replacement
+        that stops in between is completed by repeating it.
+        """
         folders = batches.select(batch_day("batch_id"), F.col("batch_id")).toDF(*_BATCH_FOLDER)
+        rows = _with_day(rejects).to(self.table.schema)
+        nothing = no_rows(self.table.spark, self.table.schema)
+        if self._pools(folders):
+            self._replace_pooled(folders, rows)
+            if self.table.exists():
+                self._replace_folders(folders, nothing)
+        else:
+            self._replace_folders(folders, rows)
+            if (outdated := self._pooled_among(folders)) is not None:
+                self.pool.merge(outdated, nothing)
+
+    def _pools(self, batches: DataFrame) -> bool:
+        """Whether a load of these batches, which may repeat, belongs in the pool."""
+        return self.pool is not None and batches.distinct().count() > MOST_OWN_FOLDERS
+
+    def _replace_pooled(self, folders: DataFrame, rows: DataFrame) -> None:
+        if (outdated := self._pooled_among(folders)) is None:
+            self.pool.append(rows)
+        else:
+            self.pool.merge(outdated, rows)
+
+    def _pooled_among(self, folders: DataFrame) -> DataFrame | None:
+        """Finish any rewrite of the pool, and find which of the batches it holds, if any."""
+        if self.pool is None or not self.pool.exists():
+            return None
+        self.pool.recover()
+        stored = self.pool.read_partitions(folders).select(*_BATCH_FOLDER).distinct()
+        found = pin(join_null_safe(stored, folders, _BATCH_FOLDER, "left_semi"))
+        return None if found.isEmpty() else found
+
+    def _replace_folders(self, folders: DataFrame, rows: DataFrame) -> None:
         if self.table.open_to_tasks():
-            self.table.replace_folders(folders, _with_day(rejects))
+            self.table.replace_folders(folders, rows)
         else:
             self._clear_through_hadoop(folders)
-            self.append(rejects)
+            self.table.append(rows)
 
     def _clear_through_hadoop(self, folders: DataFrame) -> None:
         # A name for each folder of this load, as Spark itself holds while it commits a write.
