@@ -56,6 +56,19 @@ def test_sums_and_means_equal_decimal_arithmetic(spark):
         assert found[zone] == (float(rounded(total, 2)), float(rounded(total / len(fares), 2)))
 
 
+def test_totals_on_either_side_of_the_switch_to_decimals_are_exact(spark):
+    fares_by_zone = {
+        f"{sign} {copies} {last}": [*[sign * 5e8] * copies, sign * last]
+        for sign in (1, -1)
+        for copies in (0, 1999, 2000, 2001)
+        for last in (0.004999, 0.005, 1.005)
+    }
+    found = fare_metrics(spark, fares_by_zone)
+    for zone, fares in fares_by_zone.items():
+        total = sum(Decimal(repr(fare)) for fare in fares)
+        assert found[zone] == (float(rounded(total, 2)), float(rounded(total / len(fares), 2)))
+
+
 def test_values_beyond_decimals_carry_through(spark):
     odd = {"nan": math.nan, "infinite": math.inf, "huge": 4e15}
     found = fare_metrics(spark, {zone: [2.0, fare] for zone, fare in odd.items()})
